@@ -1,0 +1,56 @@
+"""A small document that changes atomically, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from bisect import bisect_left
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer published first. Nothing was changed; running the job again builds on their revision."""
+
+
+class Revisions:
+    """A folder of files numbered from 1, of which the highest is current.
+
+    A revision is written under a temporary name and then renamed, so readers see all of it or none of it.
+    Earlier revisions are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest(self) -> int:
+        """The number of the current revision, or 0. Probing stays cheap where listing a long history would not."""
+        beyond = 1
+        while not self._is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_absent) - 1
+
+    def read(self, number: int) -> bytes:
+        stream = self._files.open(self._path(number))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish(self, number: int, content: bytes) -> None:
+        """Add revision ``number``, which must be one more than the revision that the caller started from."""
+        draft = self._hadoop_path(f"{self._folder}/draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self._is_absent(number) or not self._files.rename(draft, self._path(number)):
+            raise ConcurrentWrite(f"{self._folder} already has revision {number}")
+
+    def _path(self, number: int):
+        return self._hadoop_path(f"{self._folder}/{number:010d}")
+
+    def _is_absent(self, number: int) -> bool:
+        return not self._files.exists(self._path(number))
