@@ -28,3 +28,9 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
     """A finite double limited to ``[low, high]``; anything else gives null rather than a bound."""
     value = as_column(value)
     return F.when(F.abs(value) < math.inf, F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+
+
+def round_half_up(name: str, decimals: int) -> Column:
+    """The named column rounded in plain arithmetic. Spark's ``round`` prints every double to build a decimal."""
+    scaled = f"abs(`{name}`) * 1e{decimals}"
+    return F.expr(f"if({scaled} < 1e15, signum(`{name}`) * floor({scaled} + 0.5D) / 1e{decimals}, `{name}`)")

@@ -21,9 +21,8 @@ IS_VALIDATION = "split = 'validation'"
 def usable_examples(rows: DataFrame) -> DataFrame:
     """The rows with a label date whose inputs and label are all finite numbers, with those as doubles."""
     numbers = (*INPUTS, LABEL)
-    coerced = rows.withColumns(
-        {name: F.expr(f"try_cast({name} AS DOUBLE)") for name, kind in rows.dtypes if name in numbers and kind != "double"}
-    )
+    uncast = [name for name, kind in rows.dtypes if name in numbers and kind != "double"]
+    coerced = rows.withColumns({name: F.col(name).try_cast("double") for name in uncast})
     return coerced.where(all_finite(numbers)).where(f"{LABEL_DATE} IS NOT NULL")
 
 
@@ -92,7 +91,7 @@ def scaler_statistics(rows: DataFrame, names: Sequence[str] = INPUTS) -> DataFra
                    if(min({name}) = max({name}), 1D, stddev_pop({name})) AS scaler_scale)"""
         for number, name in enumerate(names, start=1)
     )
-    return rows.selectExpr(f"array({per_column}) AS statistics").selectExpr("inline(statistics)").where("train_rows > 0")
+    return rows.selectExpr(f"array({per_column}) AS measured").selectExpr("inline(measured)").where("train_rows > 0")
 
 
 class Scaler(NamedTuple):
@@ -105,7 +104,8 @@ class Scaler(NamedTuple):
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str] = INPUTS) -> Scaler:
         """Measure the columns in one pass. Without rows, the scaler changes nothing."""
-        measured = {row.feature: (row.scaler_mean, row.scaler_scale) for row in scaler_statistics(rows, names).collect()}
+        statistics = scaler_statistics(rows, names).collect()
+        measured = {row.feature: (row.scaler_mean, row.scaler_scale) for row in statistics}
         return cls(tuple(names), *np.array([measured.get(name, (0.0, 1.0)) for name in names]).T)
 
     def by_name(self) -> dict[str, tuple[float, float]]:

@@ -90,7 +90,7 @@ class Network(NamedTuple):
             if layer_input is not inputs:
                 slope = slope @ weights.T
                 slope *= layer_input > 0
-        return losses(labels, mu, log_var).sum(), Network.of(gradients).parameters
+        return float(losses(labels, mu, log_var).sum()), Network.of(gradients).parameters
 
 
 def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:

@@ -90,7 +90,7 @@ class Progress(NamedTuple):
 
 def deal_for_training(split: Split, settings: TrainingSettings) -> AbstractContextManager[Shards]:
     if not split.train_rows or not split.validation_rows:
-        raise EmptySplit(f"the examples divide into {split.train_rows} to train and {split.validation_rows} to validate")
+        raise EmptySplit(f"there are {split.train_rows} examples to train on and {split.validation_rows} to validate")
     return deal(split, settings.seed, settings.shards or shard_count(split))
 
 
@@ -128,11 +128,13 @@ def train_to_end(shards: Shards, progress: Progress, settings: TrainingSettings)
 
 def _run_pass(shards: Shards, scaler: Scaler, start: Adam, epoch: int, settings: TrainingSettings) -> Sums:
     def validate_and_train(shard: Shard) -> Sums:
-        inputs, labels = scaler.standardise(shard.training.inputs), shard.training.labels
+        # A batch's gradient is noisy anyway, and three times as fast in single precision. The weights stay double.
+        inputs, labels = np.float32(scaler.standardise(shard.training.inputs)), np.float32(shard.training.labels)
         optimizer, total_loss = start, 0.0
         for batch in epoch_batches(len(labels), settings.batch_size, settings.seed, epoch, shard.number):
-            loss, gradient = optimizer.network.loss_and_gradient(inputs[batch], labels[batch])
-            optimizer = optimizer.step(gradient / len(batch), settings.learning_rate)
+            network = Network(start.network.widths, np.float32(optimizer.network.parameters))
+            loss, gradient = network.loss_and_gradient(inputs[batch], labels[batch])
+            optimizer = optimizer.step(np.float64(gradient) / len(batch), settings.learning_rate)
             total_loss += loss
         trained = {"training": [len(labels), total_loss], "optimizer": len(labels) * optimizer.to_vector()}
         return trained | _validation_sums(start.network, scaler, shard.validation)

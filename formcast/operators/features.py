@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
-from formcast.operators.keyed import last_per_key, narrowed, top_per_key
+from formcast.operators.keyed import KeyScope, last_per_key, top_per_key
 from formcast.operators.timeline import Timeline
 from formcast.schemas import INPUTS, LABEL, LABEL_DATE, LINE_KEY, SNAPSHOT_KEY
+from formcast.session import materialize
 
 GAME_ORDER = ("game_date", "game_id")
 
@@ -28,6 +29,7 @@ ROLLING_INPUTS = {
     "min_std_10": ("stddev_samp", "minutes", 10),
 }
 HISTORY_LINES = max(lines for _, _, lines in ROLLING_INPUTS.values())
+RECENT_LINES = 2 * HISTORY_LINES
 
 # A line is given a feature row only if these are known, which takes at least two earlier lines.
 REQUIRED_HISTORY = ("rolling_pts_10", "pts_std_10", "rolling_min_10")
@@ -60,9 +62,9 @@ def player_timeline(stats: DataFrame, games: DataFrame, through: date | None = N
     return timeline_of(game_log(stats, games, through), row_bound=stats.count())
 
 
-def last_lines(log: DataFrame, *within: str) -> DataFrame:
-    """Each player's last ten lines, per value of ``within`` if given. The latest has ``recency`` 1."""
-    return top_per_key(log, ["player_id", *within], [F.desc(name) for name in GAME_ORDER], HISTORY_LINES, "recency")
+def last_lines(log: DataFrame, *within: str, count: int = HISTORY_LINES) -> DataFrame:
+    """Each player's last ``count`` lines, per value of ``within`` if given. The latest has ``recency`` 1."""
+    return top_per_key(log, ["player_id", *within], [F.desc(name) for name in GAME_ORDER], count, "recency")
 
 
 def with_previous_date(timeline: Timeline) -> DataFrame:
@@ -101,10 +103,25 @@ def labelled_features(timeline: Timeline, horizon: int = 1) -> DataFrame:
     )
 
 
-def current_features(timeline: Timeline) -> DataFrame:
-    """The feature row of each player's latest line that has one."""
-    features = pregame_features(timeline).where(HAS_HISTORY).select("player_id", *GAME_ORDER, *INPUTS)
-    return last_per_key(features, ["player_id"], GAME_ORDER)
+def current_features(recent: DataFrame, log: DataFrame) -> DataFrame:
+    """The feature row of the latest line that has one, for each player of ``recent``.
+
+    ``recent`` holds their last ``RECENT_LINES`` lines, as ``last_lines`` gives them, and should be cached. Those
+    settle it for nearly everyone. The whole ``log`` is read only for players who sat out too many of them.
+    """
+    window = Window.partitionBy("player_id").orderBy(*GAME_ORDER)
+    sees_all_it_needs = f"oldest < {RECENT_LINES} OR recency + {HISTORY_LINES} <= {RECENT_LINES}"
+    features = recent.withColumns(_trailing_inputs(window) | {"oldest": F.first("recency").over(window)})
+    candidates = features.where(sees_all_it_needs).where(HAS_HISTORY).select("player_id", *GAME_ORDER, *INPUTS)
+    settled = materialize(last_per_key(candidates, ["player_id"], GAME_ORDER), "current-features")
+
+    unsettled = recent.where(f"recency = {RECENT_LINES}").select("player_id").join(settled, "player_id", "left_anti")
+    scope = KeyScope(unsettled, "player_id")
+    if scope.is_empty:
+        return settled
+    theirs = materialize(scope.narrow(log).join(unsettled, "player_id", "left_semi"), "long-absences")
+    earlier = pregame_features(timeline_of(theirs)).where(HAS_HISTORY).select(*settled.columns)
+    return settled.unionByName(last_per_key(earlier, ["player_id"], GAME_ORDER))
 
 
 def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -115,7 +132,7 @@ def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
     since = new_lines.agg(F.min("game_date")).first()[0]
     if since is None:
         return log.limit(0)
-    theirs = narrowed(log, new_lines.select("player_id"))
+    theirs = KeyScope(new_lines.select("player_id").distinct(), "player_id").narrow(log)
     earlier = last_lines(theirs.where(F.col("game_date") < since)).drop("recency")
     return theirs.where(F.col("game_date") >= since).unionByName(earlier)
 

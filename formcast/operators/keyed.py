@@ -70,19 +70,26 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected.withColumn("reason", F.expr(f"if({key} IS NULL, 'null_key', 'conflicting')"))
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Thin out a large table to about the rows that match the one column of ``keys``, without shuffling it.
+class KeyScope:
+    """The values that a batch has in one key column, for thinning out a large table without shuffling it.
 
-    Every matching row stays. The range of the keys goes to the scan, where it skips files. The keys themselves
-    are broadcast only if they measure at most ``max_bytes``; beyond that some rows that do not match stay too,
-    so this is a saving for a later join or filter, never a substitute for it.
+    The range of the values goes to the table's scan, where it skips files. The values themselves are broadcast
+    only if they measure at most ``max_bytes``. Beyond that, rows within the range stay whether they match or
+    not, so narrowing is a saving for a later join and never a substitute for it.
     """
-    (name,) = keys.columns
-    keys = keys.distinct()
-    low, high, size = keys.selectExpr(
-        f"min({name})", f"max({name})", f"sum(octet_length(string({name})) + {_BYTES_PER_HASH_ENTRY})"
-    ).first()
-    if size is None:
-        return rows.limit(0)
-    rows = rows.where(F.col(name).between(low, high))
-    return rows.join(F.broadcast(keys), name, "left_semi") if size <= max_bytes else rows
+
+    def __init__(self, batch: DataFrame, column: str, max_bytes: int = MAX_BROADCAST_BYTES):
+        self._column = column
+        self._values = batch.select(column)
+        self._low, self._high, size = batch.selectExpr(
+            f"min({column})", f"max({column})", f"sum(octet_length(string({column})) + {_BYTES_PER_HASH_ENTRY})"
+        ).first()
+        self.is_empty = size is None
+        self._fits = self.is_empty or size <= max_bytes
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All of ``rows`` that match the batch, and as few others as can be had cheaply."""
+        if self.is_empty:
+            return rows.limit(0)
+        in_range = rows.where(F.col(self._column).between(self._low, self._high))
+        return in_range.join(F.broadcast(self._values), self._column, "left_semi") if self._fits else in_range

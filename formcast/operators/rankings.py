@@ -73,9 +73,8 @@ def likeliest_and_safest(predictions: DataFrame) -> DataFrame:
             F.expr(f"min_by({player}, struct(sigma_pts, -p20, player_id)) AS safest"),
         )
     )
-    fields = [
-        f"{role}.{field} AS {role}_{field}" for role in ("likeliest", "safest") for field in ("player_id", "p20", "sigma")
-    ]
+    roles, details = ("likeliest", "safest"), ("player_id", "p20", "sigma")
+    fields = [f"{role}.{detail} AS {role}_{detail}" for role in roles for detail in details]
     return per_game.selectExpr("as_of_date", "game_id", "player_count", *fields)
 
 

@@ -23,7 +23,7 @@ from formcast.operators.boxscores import (
     screen_lines,
 )
 from formcast.operators.feeds import announced_games, conform_headers, lookback
-from formcast.operators.keyed import first_per_key
+from formcast.operators.keyed import KeyScope, first_per_key
 from formcast.schemas import (
     BOXSCORE_FEED,
     GAMES,
@@ -76,7 +76,7 @@ def load_games(warehouse: Warehouse, scoreboard: DataFrame) -> LoadCounts:
     with cached(conform_headers(scoreboard)) as headers:
         attempted, rejected = headers.selectExpr("count(*)", "count(reason)").first()
         earliest = first_per_key(headers.where("reason IS NULL").select(*GAMES.columns, "seq"), GAMES.key, ["seq"])
-        inserted = warehouse.table(GAMES).insert_new(earliest)
+        inserted = warehouse.table(GAMES).insert_new(earliest, KeyScope(headers, "game_id"))
         warehouse.table(REJECTED_HEADERS).insert_new(headers.where("reason IS NOT NULL").distinct())
     counts = LoadCounts(attempted, inserted.count, rejected)
     log.info("game headers: %s", counts)
@@ -96,7 +96,8 @@ def load_boxscores(warehouse: Warehouse, feed: DataFrame, lenient: bool = False)
     ):
         lines = screened.where("line_no IS NOT NULL")
         attempted, rejected = lines.selectExpr("count(*)", f"count({fault})").first()
-        inserted = warehouse.table(STATS).insert_new(first_lines(lines.where(f"{fault} IS NULL")))
+        accepted = lines.where(f"{fault} IS NULL")
+        inserted = warehouse.table(STATS).insert_new(first_lines(accepted), KeyScope(accepted, "game_id"))
         if lenient:
             bad_lines = lines.where("line_fault IS NOT NULL").withColumnRenamed("line_fault", "reason")
             warehouse.table(REJECTED_LINES).insert_new(bad_lines)

@@ -96,7 +96,8 @@ def unknown_players(spark: SparkSession, data_dir: str) -> DataFrame:
 UNKNOWN_PLAYERS_SQL = f"""
 WITH {sql.LINES}
 SELECT player_id, count(*) AS line_count, count(DISTINCT seq) AS record_count,
-       count(DISTINCT record_game_id) AS game_count, min(feed_date) AS first_feed_date, max(feed_date) AS last_feed_date,
+       count(DISTINCT record_game_id) AS game_count,
+       min(feed_date) AS first_feed_date, max(feed_date) AS last_feed_date,
        player_id IN (SELECT id FROM player_feed WHERE id IS NOT NULL) AS in_roster_feed
 FROM lines ANTI JOIN players USING (player_id) WHERE player_id IS NOT NULL GROUP BY player_id
 """
@@ -126,7 +127,8 @@ FROM records LEFT JOIN checked USING (seq) LEFT JOIN winners USING (seq, line_no
 def ingest_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date of the season so far, how many listed games are loaded and whether it needs a reload."""
     sandbox = Sandbox(spark, data_dir)
-    return audits.ingest_calendar(sandbox.read(SCOREBOARD_FEED), sandbox.read(GAMES), sandbox.read(STATS), *SEASON_SO_FAR)
+    scoreboard, games, stats = sandbox.read(SCOREBOARD_FEED), sandbox.read(GAMES), sandbox.read(STATS)
+    return audits.ingest_calendar(scoreboard, games, stats, *SEASON_SO_FAR)
 
 
 INGEST_CALENDAR_SQL = """

@@ -10,6 +10,7 @@ from formcast.plans import ingest, rosters
 from formcast.queries import sql_parts as sql
 from formcast.queries.sandbox import RUN_DATE, SEASON_SO_FAR, Sandbox
 from formcast.schemas import BOXSCORE_FEED, GAMES, PLAYER_FEED, PLAYERS, SCOREBOARD_FEED, STATS, TEAM_FEED, TEAMS
+from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
 
 
@@ -55,16 +56,14 @@ def cascade_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     tables = (PLAYERS, GAMES, *rosters.PLAYER_DEPENDENTS)
     roster, _ = split_by_key(conform_players(sandbox.read(PLAYER_FEED)), "player_id")
-    before = [sandbox.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS rows_before") for spec in tables]
-    after = []
-    for policy in rosters.Cascade:
-        warehouse = sandbox.warehouse(*tables)
-        rosters.replace_players(warehouse, roster, policy)
-        for spec in tables:
-            labels = [f"'{policy}' AS policy", f"'{spec.name}' AS table_name"]
-            after.append(warehouse.read(spec).selectExpr(*labels, "count(*) AS rows_after"))
-    counts = union_all(after).join(union_all(before), "table_name")
-    return counts.select("policy", "table_name", "rows_before", "rows_after")
+    before, after = sandbox.warehouse(*tables).describe(tables), []
+    with cached(roster):
+        for policy in rosters.Cascade:
+            warehouse = sandbox.warehouse(*tables)
+            rosters.replace_players(warehouse, roster, policy)
+            after.append(warehouse.describe(tables).selectExpr(f"'{policy}' AS policy", "table_name", "row_count"))
+    counts = union_all(after).join(before.withColumnRenamed("row_count", "rows_before"), "table_name")
+    return counts.selectExpr("policy", "table_name", "rows_before", "row_count AS rows_after")
 
 
 CASCADE_REFRESH_SQL = f"""

@@ -115,7 +115,8 @@ measured AS (
     GROUP BY ALL
 )
 SELECT c.*, coalesce(judged_count, 0) AS judged_count, mae, mean_nll, mean_mu, mean_outcome, mean_sigma
-FROM counted c LEFT JOIN measured m ON m.as_of_date = c.as_of_date AND m.model_version IS NOT DISTINCT FROM c.model_version
+FROM counted c
+LEFT JOIN measured m ON m.as_of_date = c.as_of_date AND m.model_version IS NOT DISTINCT FROM c.model_version
 """
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formcast.functions.numeric import round_half_up
 from formcast.model.bundle import ModelBundle, ModelStore, UnknownModel, read_bundles
 from formcast.schemas import BUNDLES, SCORES, TableSpec
 from formcast.session import scratch_folder
@@ -71,4 +72,4 @@ class Sandbox:
 
 def rounded(rows: DataFrame, names: Sequence[str] = SCORES) -> DataFrame:
     """Round probabilities and scores for display. They are stored at full precision."""
-    return rows.withColumns({name: F.expr(f"round({name}, {SHOWN_DECIMALS})") for name in names})
+    return rows.withColumns({name: round_half_up(name, SHOWN_DECIMALS) for name in names})

@@ -262,10 +262,8 @@ def stored_forecast(rows: str, version: str = "v1_hetero_nll") -> str:
 
 def stored_features(stats: str = "player_game_stats", games: str = "games") -> str:
     """``snapshots``: the feature table after building today's snapshot."""
-    batch = f"SELECT {FEATURE_COLUMNS} FROM features"
-    return ",".join(
-        [game_log(f"game_date <= {TODAY}", stats, games), PREGAME, upserted("snapshots", "player_features_daily", batch)]
-    )
+    snapshots = upserted("snapshots", "player_features_daily", f"SELECT {FEATURE_COLUMNS} FROM features")
+    return ",".join([game_log(f"game_date <= {TODAY}", stats, games), PREGAME, snapshots])
 
 
 DAILY_RUN = ",".join(

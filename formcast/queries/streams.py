@@ -8,7 +8,7 @@ from formcast.model.bundle import DEFAULT_VERSION
 from formcast.queries import sql_parts as sql
 from formcast.queries.sandbox import RUN_DATE, Sandbox, rounded
 from formcast.schemas import BOXSCORE_FEED, FEATURES, GAMES, PLAYERS, PREDICTIONS, SCOREBOARD_FEED, STATS
-from formcast.streaming import features, ingest, predictions
+from formcast.streaming import features, forecasts, ingest, predictions
 from formcast.streaming.state import LiveTable
 
 _WHOLE_FEEDS_LOADED = f"""
@@ -110,8 +110,8 @@ def stream_feeds_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both game feeds all the way to forecasts, and return the current one of every player."""
     sandbox = Sandbox(spark, data_dir)
     warehouse, models = sandbox.warehouse(GAMES, PLAYERS, STATS), sandbox.models(DEFAULT_VERSION)
-    sandbox.replay(ingest.GAME_FEEDS, predictions.stream_forecasts, warehouse, models, DEFAULT_VERSION, RUN_DATE)
-    return rounded(LiveTable(warehouse, predictions.CURRENT_FORECASTS).read())
+    sandbox.replay(ingest.GAME_FEEDS, forecasts.stream_forecasts, warehouse, models, DEFAULT_VERSION, RUN_DATE)
+    return rounded(LiveTable(warehouse, forecasts.CURRENT_FORECASTS).read())
 
 
 STREAM_FEEDS_TO_FORECASTS_SQL = f"""

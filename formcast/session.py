@@ -19,8 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached batches be coalesced too, so that a small load writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording a Python call site for every column operation dominates the time of small micro-batches.
+    # A micro-batch runs more distinct stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording call sites and describing plans in full take longer than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

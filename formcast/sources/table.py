@@ -17,16 +17,19 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import narrowed
+from formcast.operators.keyed import KeyScope, union_all
 from formcast.schemas import TableSpec
-from formcast.session import cached
 from formcast.sources.revisions import Revisions
 
+_ADOPTED = "adopted"
+_UNIX_EPOCH = date(1970, 1, 1)
+_MAX_BROADCAST_KEYS = 200_000
+
 
 class TableNotFound(LookupError):
     pass
@@ -50,9 +53,16 @@ class Version:
     superseded: list[str] = field(default_factory=list)
     tag: str | None = None
 
-    @property
-    def is_empty(self) -> bool:
-        return not self.folders and not self.adopted
+    def without(self, folders: Iterable[str]) -> Version:
+        """This version less some folders. The adopted dataset and its dates are named as if they were folders."""
+        gone = set(folders)
+        dates = {_date_of(folder) for folder in gone if folder.startswith(f"{_ADOPTED}/")}
+        return dataclasses.replace(
+            self,
+            folders=[folder for folder in self.folders if folder not in gone],
+            adopted=None if _ADOPTED in gone else self.adopted,
+            superseded=sorted(dates.union(self.superseded)) if self.adopted else [],
+        )
 
 
 @dataclass(frozen=True)
@@ -67,7 +77,7 @@ class Written:
     @property
     def rows(self) -> DataFrame:
         """Just the rows of this write, read from where they were stored."""
-        return self.table.read_folders(self.folders)
+        return self.table.read(Version(folders=self.folders))
 
 
 class Table:
@@ -87,61 +97,50 @@ class Table:
         """Create the table unless it exists: empty, or holding the Parquet dataset ``adopt`` without copying it."""
         if self._versions.latest():
             return False
-        self._commit(Version(), adopted=adopt)
+        self._commit(Version(adopted=adopt))
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows under the declared schema. Columns that older files lack come back as null."""
-        version = self.version()
-        if not version.number:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Columns that older files lack come back as null."""
+        if version is None and not (version := self.version()).number:
             raise TableNotFound(f"there is no table at {self.path}")
-        return self._read(version)
-
-    def read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_rows(self.spark, self.spec)
-        reader = self.spark.read.schema(f"{self.spec.ddl}, write string").option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).selectExpr(*self.spec.columns)
+        return self._located(version).drop("_folder")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows without looking at the stored ones."""
         return self._append(self.version(), rows, tag)
 
-    def insert_new(self, rows: DataFrame) -> Written:
-        """Add the rows whose key is not stored yet. ``rows`` must not repeat a key."""
+    def insert_new(self, rows: DataFrame, scope: KeyScope | None = None) -> Written:
+        """Add the rows whose key is not stored yet. ``rows`` must not repeat a key.
+
+        A ``scope`` that covers the rows spares a large table from being shuffled for the comparison.
+        """
         version = self.version()
-        if version.is_empty:
-            return self._append(version, rows)
-        key = list(self.spec.key)
-        with cached(rows.selectExpr(*self.spec.columns)) as batch:
-            stored = narrowed(self._read(version), batch.select(key[0]))
-            return self._append(version, batch.join(stored, key, "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> Written:
+        stored = scope.narrow(self.read(version)) if scope else self.read(version)
+        return self._append(version, rows.join(stored, list(self.spec.key), "left_anti"))
+
+    def upsert(self, rows: DataFrame, scope: KeyScope | None = None) -> Written:
         """Add rows, each replacing any stored row with its key. ``rows`` must not repeat a key.
 
-        The rows are written first, so they are computed once and never cached. Of the stored rows, only the
-        survivors in the partitions that were touched are written again.
+        The rows are written first, so they are computed once and never cached. Their keys then show which
+        stored folders they collide with, and only the other rows of those folders are written again.
         """
-        version = self.version()
+        version, key = self.version(), list(self.spec.key)
         written = self._write(rows)
-        if not written.count:
-            return written
+        stored = self._located(version)
         if self.spec.partition:
-            dates = sorted(map(_date_of, written.folders))
-            remainder = _without_dates(version, dates)
-            stored = self._read(version).where(self._on_dates(dates))
-        else:
-            remainder, stored = Version(version.number, tag=version.tag), self._read(version)
-        if not version.adopted and remainder.folders == version.folders:
-            self._commit(remainder, folders=remainder.folders + written.folders)
-            return written
-
-        matches = Observation()
-        marked = stored.join(written.rows.selectExpr(*self.spec.key, "true AS matched"), list(self.spec.key), "left")
-        survivors = self._write(marked.observe(matches, F.expr("count(matched) AS rows")).where("matched IS NULL"))
-        self._commit(remainder, folders=remainder.folders + survivors.folders + written.folders)
-        return dataclasses.replace(written, replaced=matches.get["rows"])
+            stored = stored.where(self._on_dates(map(_date_of, written.folders)))
+        # The count is a safer guide to broadcasting than Spark's estimate from compressed files.
+        new_keys = written.rows.select(*key).hint("broadcast" if written.count <= _MAX_BROADCAST_KEYS else "merge")
+
+        compared = (scope.narrow(stored) if scope else stored).join(new_keys, key, "left_semi")
+        collisions = dict(compared.groupBy("_folder").count().collect())
+        added = written.folders
+        if collisions:
+            survivors = stored.where(F.col("_folder").isin(*collisions)).join(new_keys, key, "left_anti")
+            added = added + self._write(survivors).folders
+        self._add(version.without(collisions), added)
+        return dataclasses.replace(written, replaced=sum(collisions.values()))
 
     def replace(self, rows: DataFrame, check: Callable[[Written], None] | None = None) -> Written:
         """Replace all rows. ``check`` sees the new ones before they take effect, and can raise to refuse them."""
@@ -149,36 +148,51 @@ class Table:
         written = self._write(rows)
         if check:
             check(written)
-        self._commit(Version(version.number, tag=version.tag), folders=written.folders)
+        self._commit(Version(version.number, written.folders, tag=version.tag))
         return written
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> Written:
         """Replace the partitions that ``rows`` fall in, and empty those of ``dates`` that they do not."""
         version = self.version()
         written = self._write(rows)
-        remainder = _without_dates(version, [*map(date.isoformat, dates), *map(_date_of, written.folders)])
-        self._commit(remainder, folders=remainder.folders + written.folders)
+        days = {*map(date.isoformat, dates), *map(_date_of, written.folders)}
+        stale = [folder for folder in version.folders if _date_of(folder) in days]
+        remainder = version.without([*stale, *(self._partition_folder(_ADOPTED, day) for day in days)])
+        self._commit(dataclasses.replace(remainder, folders=remainder.folders + written.folders))
         return written
 
     def truncate(self) -> None:
         self._commit(Version(self.version().number))
 
-    def _read(self, version: Version) -> DataFrame:
-        if not version.adopted:
-            return self.read_folders(version.folders)
-        rows = self.spark.read.schema(self.spec.ddl).parquet(version.adopted).selectExpr(*self.spec.columns)
-        if version.superseded:
+    def compact(self) -> Written:
+        """Rewrite the table as evenly sized files in one folder, for when many small appends have slowed reads."""
+        return self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition])))
+
+    def _located(self, version: Version) -> DataFrame:
+        """The rows of a version, each with the ``_folder`` that it lies in."""
+        spec, data = self.spec, f"{self.path}/data"
+        within = f", '/{spec.partition}=', string({spec.partition})" if spec.partition else ""
+        parts = []
+        if version.adopted:
+            rows = self.spark.read.schema(spec.ddl).parquet(version.adopted)
             rows = rows.where(f"NOT {self._on_dates(version.superseded)}")
-        return rows.unionByName(self.read_folders(version.folders)) if version.folders else rows
+            parts.append(rows.selectExpr(*spec.columns, f"concat('{_ADOPTED}'{within}) AS _folder"))
+        if version.folders:
+            reader = self.spark.read.schema(f"{spec.ddl}, write string").option("basePath", data)
+            rows = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
+            parts.append(rows.selectExpr(*spec.columns, f"concat('write=', write{within}) AS _folder"))
+        return union_all(parts or [empty_rows(self.spark, spec).withColumn("_folder", F.lit(""))])
 
     def _on_dates(self, dates: Iterable[str]) -> str:
         listed = ", ".join(f"DATE '{day}'" for day in dates)
-        return f"({self.spec.partition} IN ({listed}))"
+        return f"({self.spec.partition} IN ({listed}))" if listed else "false"
+
+    def _partition_folder(self, folder: str, day: date | str) -> str:
+        return f"{folder}/{self.spec.partition}={day}"
 
     def _append(self, version: Version, rows: DataFrame, tag: str | None = None) -> Written:
         written = self._write(rows)
-        if written.count or not version.number:
-            self._commit(version, folders=version.folders + written.folders, tag=tag or version.tag)
+        self._add(dataclasses.replace(version, tag=tag or version.tag), written.folders)
         return written
 
     def _write(self, rows: DataFrame) -> Written:
@@ -187,7 +201,7 @@ class Table:
         incomplete = " OR ".join(f"{name} IS NULL" for name in spec.required) or "false"
         measures = ["count(*) AS rows", f"count_if({incomplete}) AS incomplete"]
         if spec.partition:
-            measures.append(f"collect_set({spec.partition}) AS dates")
+            measures.append(f"collect_set(unix_date({spec.partition})) AS days")
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.types.items()])
         typed = typed.observe(seen, *map(F.expr, measures))
         typed.write.parquet(f"{self.path}/data/{folder}", partitionBy=spec.partition)
@@ -196,14 +210,20 @@ class Table:
         if measured["incomplete"]:
             raise ConstraintViolation(f"{measured['incomplete']} rows for {spec.name} lack one of {spec.required}")
         if spec.partition:
-            folders = [f"{folder}/{spec.partition}={day}" for day in sorted(measured["dates"])]
+            folders = [self._partition_folder(folder, _UNIX_EPOCH + timedelta(day)) for day in sorted(measured["days"])]
         else:
             folders = [folder] if measured["rows"] else []
         return Written(self, folders, measured["rows"])
 
-    def _commit(self, base: Version, **changes) -> None:
-        version = dataclasses.replace(base, number=base.number + 1, **changes)
-        self._versions.publish(version.number, json.dumps(dataclasses.asdict(version), indent=1).encode())
+    def _add(self, version: Version, folders: list[str]) -> None:
+        """Commit ``version`` with more folders. Without any, a table that exists is left as it is."""
+        if folders or not version.number:
+            self._commit(dataclasses.replace(version, folders=version.folders + folders))
+
+    def _commit(self, changed: Version) -> None:
+        """Publish the successor of the version that ``changed`` was made from."""
+        successor = dataclasses.replace(changed, number=changed.number + 1)
+        self._versions.publish(successor.number, json.dumps(dataclasses.asdict(successor), indent=1).encode())
 
 
 def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -214,12 +234,3 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _without_dates(version: Version, dates: Iterable[str]) -> Version:
-    dates = set(dates)
-    return dataclasses.replace(
-        version,
-        folders=[folder for folder in version.folders if _date_of(folder) not in dates],
-        superseded=sorted(dates.union(version.superseded)) if version.adopted else [],
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.keyed import union_all
@@ -26,12 +28,12 @@ class Warehouse:
         """Create those of the six core tables that are absent, empty and typed, and return their names."""
         return [spec.name for spec in WAREHOUSE_TABLES if self.table(spec).create()]
 
-    def describe(self) -> DataFrame:
-        """The columns and the number of rows of each core table, as it reads back."""
+    def describe(self, tables: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
+        """The columns and the number of rows of each table, as it reads back."""
 
         def summary(spec: TableSpec) -> DataFrame:
             rows = self.read(spec)
-            names = ",".join(rows.columns)
-            return rows.selectExpr(f"'{spec.name}' AS table_name", f"'{names}' AS column_names", "count(*) AS row_count")
+            labels = [f"'{spec.name}' AS table_name", f"'{','.join(rows.columns)}' AS column_names"]
+            return rows.selectExpr(*labels, "count(*) AS row_count")
 
-        return union_all(map(summary, WAREHOUSE_TABLES))
+        return union_all(map(summary, tables))

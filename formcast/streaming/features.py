@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.operators.features import HAS_HISTORY, ROLLING_INPUTS, affected_features, game_log, history_around
 from formcast.operators.form import current_form
+from formcast.operators.keyed import KeyScope
 from formcast.schemas import GAMES, INPUT_TYPES, LINE_KEY, LINE_KEY_TYPES, STATS, TableSpec, doubles
 from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
 
-_RECENT_LINE = TableSpec("recent_line", {"game_id": "string", "game_date": "date", "minutes": "double", "points": "int"})
+_RECENT_LINE = TableSpec("line", {"game_id": "string", "game_date": "date", "minutes": "double", "points": "int"})
 
 CURRENT_FORM = TableSpec(
     "current_form",
@@ -33,7 +33,9 @@ FEATURE_LINES = TableSpec(
     {"player_id": "bigint", **_RECENT_LINE.types, "home_flag": "int", "opponent_team_id": "bigint"},
     key=LINE_KEY,
 )
-LIVE_FEATURES = TableSpec("live_features", {**LINE_KEY_TYPES, "opponent_team_id": "bigint", **INPUT_TYPES}, key=LINE_KEY)
+LIVE_FEATURES = TableSpec(
+    "live_features", {**LINE_KEY_TYPES, "opponent_team_id": "bigint", **INPUT_TYPES}, key=LINE_KEY
+)
 
 
 def stream_player_form(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
@@ -47,33 +49,26 @@ def stream_player_form(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     def merge_batch(batch: MicroBatch) -> None:
         if form.has_applied(batch.label):
             return
+        new = game_log(batch.rows(STATS), warehouse.read(GAMES)).select("player_id", *_RECENT_LINE.columns)
         with (
-            cached(game_log(batch.rows(STATS), warehouse.read(GAMES)).select("player_id", *_RECENT_LINE.columns)) as new,
-            cached(form.read(new.select("player_id"))) as stored,
+            cached(new.groupBy("player_id").agg(F.count("*").alias("new_lines"))) as players,
+            cached(players.join(form.read(KeyScope(players, "player_id")), "player_id", "left")) as stored,
         ):
-            form.apply(_merged_form(stored, new), batch.label)
+            counts = stored.selectExpr("player_id", "new_lines + coalesce(line_count, 0) AS line_count")
+            lines = new.unionByName(stored.selectExpr("player_id", "inline(recent_lines)"))
+            recent_lines = F.collect_list(F.struct(*_RECENT_LINE.columns)).alias("recent_lines")
+            form.apply(current_form(lines, recent_lines).join(counts, "player_id"), batch.label)
 
     return runner.start([STATS], merge_batch)
 
 
-def _merged_form(stored: DataFrame, new: DataFrame) -> DataFrame:
-    counts = (
-        new.groupBy("player_id")
-        .count()
-        .join(stored, "player_id", "left")
-        .selectExpr("player_id", "count + coalesce(line_count, 0) AS line_count")
-    )
-    lines = new.unionByName(stored.selectExpr("player_id", "inline(recent_lines)"))
-    recent_lines = F.collect_list(F.struct(*_RECENT_LINE.columns)).alias("recent_lines")
-    return current_form(lines, recent_lines).join(counts, "player_id")
-
-
 def stream_features(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     """Keep a feature row for every line. A late line revises, adds or removes the rows of the ten after it."""
     lines, features = Arrivals(warehouse, FEATURE_LINES), LiveTable(warehouse, LIVE_FEATURES).create()
 
     def revise(batch: MicroBatch) -> None:
-        log = lines.add(game_log(batch.rows(STATS), warehouse.read(GAMES)), batch.label)
+        landed = batch.rows(STATS)
+        log = lines.add(game_log(landed, warehouse.read(GAMES)), batch.label, KeyScope(landed, "game_id"))
         with cached(history_around(log, log.where("is_new"))) as history:
             features.apply(affected_features(history), batch.label, keep=HAS_HISTORY)
 

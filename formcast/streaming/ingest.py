@@ -14,7 +14,7 @@ from formcast.operators.boxscores import (
     rejected_records,
     screen_lines,
 )
-from formcast.operators.keyed import narrowed
+from formcast.operators.keyed import KeyScope
 from formcast.plans.ingest import load_games
 from formcast.schemas import (
     BOXSCORE_FEED,
@@ -27,7 +27,7 @@ from formcast.schemas import (
     STATS,
     TableSpec,
 )
-from formcast.session import cached
+from formcast.session import cached, materialize
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
@@ -49,7 +49,9 @@ _HEALTH_COUNTS = {
 FETCHES = TableSpec(
     "boxscore_fetches", {"seq": "bigint", **_HOUR_TYPES, "payload_fault": "string", "line_count": "int"}, key=("seq",)
 )
-FEED_HEALTH = TableSpec("feed_health", {**_HOUR_TYPES, **dict.fromkeys(_HEALTH_COUNTS, "bigint")}, key=tuple(_HOUR_TYPES))
+FEED_HEALTH = TableSpec(
+    "feed_health", {**_HOUR_TYPES, **dict.fromkeys(_HEALTH_COUNTS, "bigint")}, key=tuple(_HOUR_TYPES)
+)
 
 
 def stream_games(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
@@ -82,33 +84,31 @@ class FeedLoader:
         games, held = self._warehouse.read(GAMES), self._held.read()
         due = held.join(games.selectExpr("game_id AS awaited_game_id"), "awaited_game_id", "left_semi")
         offered = batch.rows(BOXSCORE_FEED).select(*RECORD_COLUMNS).unionByName(due.select(*RECORD_COLUMNS))
-        with (
-            cached(distinct_records(offered)) as records,
-            cached(screen_lines(records, games, self._warehouse.read(PLAYERS))) as screened,
-            cached(rejected_records(records, screened)) as rejected,
-        ):
-            self._store_lines(screened.where("record_fault IS NULL"), batch.label)
-            self._warehouse.table(REJECTED_BOXSCORES).insert_new(rejected.where("reason != 'unknown_game'"))
-            # Released records are let go last, so that a repeat of this batch still finds them.
-            waiting = rejected.where("reason = 'unknown_game'").select(*HELD_BOXSCORES.columns)
-            self._held.replace(held.join(records, "seq", "left_anti").unionByName(waiting))
-
-    def lines_written(self, label: str) -> DataFrame:
-        """The keys of the lines that a batch stored or revised."""
-        return self._origins.read().where(F.col("batch") == label).select(*LINE_KEY)
+        with cached(distinct_records(offered)) as records:
+            screened = materialize(screen_lines(records, games, self._warehouse.read(PLAYERS)), "screened-lines")
+            rejected = materialize(rejected_records(records, screened), "rejected-records")
+        self._store_lines(screened.where("record_fault IS NULL"), batch.label)
+        self._warehouse.table(REJECTED_BOXSCORES).insert_new(rejected.where("reason != 'unknown_game'"))
+        # Released records are let go last, so that a repeat of this batch still finds them.
+        waiting = rejected.where("reason = 'unknown_game'").select(*HELD_BOXSCORES.columns)
+        self._held.replace(held.join(screened, "seq", "left_anti").unionByName(waiting))
+
+    def games_written(self, label: str) -> DataFrame:
+        """The ``game_id`` of each line that a batch stored or revised."""
+        return self._origins.read().where(F.col("batch") == label).select("game_id")
 
     def _store_lines(self, accepted: DataFrame, label: str) -> None:
-        stats, key, games = self._warehouse.table(STATS), list(LINE_KEY), accepted.select("game_id")
+        stats, key, scope = self._warehouse.table(STATS), list(LINE_KEY), KeyScope(accepted, "game_id")
         values = f"struct({', '.join(STATS.values)})"
-        stored = narrowed(stats.read(), games).selectExpr(*key, f"{values} AS stored")
-        origins = narrowed(self._origins.read(), games).groupBy(*key).agg(F.min("seq").alias("stored_seq"))
+        stored = scope.narrow(stats.read()).selectExpr(*key, f"{values} AS stored")
+        origins = scope.narrow(self._origins.read()).groupBy(*key).agg(F.min("seq").alias("stored_seq"))
         compared = first_lines(accepted).join(stored, key, "left").join(origins, key, "left")
         with cached(compared.where("stored IS NULL OR seq <= stored_seq")) as winners:
             self._origins.append(winners.withColumn("batch", F.lit(label)))
             stats.append(winners.where("stored IS NULL"))
             revised = winners.where(f"stored != {values}")
             if not revised.isEmpty():
-                stats.upsert(revised)
+                stats.upsert(revised, scope)
 
 
 def stream_feed_health(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
@@ -126,7 +126,8 @@ def stream_feed_health(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
             "payload_fault",
             "if(payload_fault IS NULL, size(lines), 0) AS line_count",
         )
-        unseen = fetches.add(classified, batch.label).where("is_new").groupBy(*FEED_HEALTH.key)
+        scope = KeyScope(batch.rows(BOXSCORE_FEED), "seq")
+        unseen = fetches.add(classified, batch.label, scope).where("is_new").groupBy(*FEED_HEALTH.key)
         added = unseen.agg(*[F.expr(f"{count} AS added_{name}") for name, count in _HEALTH_COUNTS.items()])
         totals = added.join(health.read(), list(FEED_HEALTH.key), "left").selectExpr(
             *FEED_HEALTH.key, *[f"coalesce({name}, 0) + added_{name} AS {name}" for name in _HEALTH_COUNTS]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -10,22 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formcast.model.bundle import ModelStore
 from formcast.operators.backtests import outcome_columns
-from formcast.operators.features import current_features, game_log, history_around, player_timeline, timeline_of
-from formcast.operators.feeds import announced_games
+from formcast.operators.features import game_log, history_around, timeline_of
 from formcast.operators.forecasts import CONFIDENCE_THRESHOLDS
-from formcast.operators.keyed import narrowed
+from formcast.operators.keyed import KeyScope
 from formcast.operators.rankings import most_confident, with_names
 from formcast.operators.snapshots import with_game_date
 from formcast.plans.scoring import score_rows
 from formcast.schemas import (
     FEATURES,
-    FORECAST,
     GAMES,
     LINE_KEY,
     LINE_KEY_TYPES,
     PLAYERS,
     PREDICTIONS,
-    SCOREBOARD_FEED,
     SNAPSHOT_KEY,
     SNAPSHOT_KEY_TYPES,
     STATS,
@@ -34,7 +31,6 @@ from formcast.schemas import (
 )
 from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
-from formcast.streaming.ingest import GAME_FEEDS, FeedLoader
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
 
@@ -47,9 +43,6 @@ LIVE_LEADERBOARD = TableSpec(
     {"as_of_date": "date", "board_rank": "int", **LINE_KEY_TYPES, "player_name": "string", **doubles(*_BOARD_VALUES)},
     key=("as_of_date", "board_rank"),
 )
-CURRENT_FORECASTS = TableSpec(
-    "current_forecasts", {"player_id": "bigint", "game_id": "string", **doubles(*FORECAST)}, key=("player_id",)
-)
 RESULT_LINES = TableSpec("result_lines", {**LINE_KEY_TYPES, "game_date": "date", "points": "int"}, key=LINE_KEY)
 TRACKED_PREDICTIONS = TableSpec(
     "tracked_predictions", {**SNAPSHOT_KEY_TYPES, "game_date": "date", **doubles("mu_pts", "p20")}, key=SNAPSHOT_KEY
@@ -91,35 +84,6 @@ def stream_leaderboard(runner: Runner, warehouse: Warehouse, size: int = BOARD_S
     return runner.start([PREDICTIONS], rank)
 
 
-def stream_forecasts(
-    runner: Runner, warehouse: Warehouse, models: ModelStore, version: str, through: date | None = None
-) -> StreamingQuery:
-    """Load both game feeds and keep a forecast for every player, from games dated ``through`` a day if given.
-
-    The first start forecasts everyone. After that a batch scores only the players whose history it changed:
-    those with new lines, and those with stored lines of a game that it announces.
-    """
-    bundle, loader = models.load(version), FeedLoader(warehouse)
-    forecasts = LiveTable(warehouse, CURRENT_FORECASTS)
-    if not forecasts.exists():
-        everyone = player_timeline(warehouse.read(STATS), warehouse.read(GAMES), through)
-        forecasts.apply(bundle.forecast(current_features(everyone)))
-
-    def refresh(batch: MicroBatch) -> None:
-        loader.load(batch)
-        stats = warehouse.read(STATS)
-        announced = announced_games(batch.rows(SCOREBOARD_FEED))
-        newly_dated = narrowed(stats, announced).join(announced, "game_id", "left_semi").select(*LINE_KEY)
-        with (
-            cached(loader.lines_written(batch.label).unionByName(newly_dated).select("player_id").distinct()) as players,
-            cached(game_log(narrowed(stats, players), warehouse.read(GAMES), through)) as log,
-        ):
-            features = players.join(current_features(timeline_of(log)), "player_id", "left")
-            forecasts.apply(bundle.forecast(features), batch.label, keep="game_id IS NOT NULL")
-
-    return runner.start(GAME_FEEDS, refresh)
-
-
 def stream_settlements(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     """Match each prediction with the player's following line while both keep landing.
 
@@ -132,14 +96,15 @@ def stream_settlements(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
         return outcome_columns(window) | {"outcome_changed": F.max("is_new").over(window.rowsBetween(0, 1))}
 
     def settle(batch: MicroBatch) -> None:
-        games = warehouse.read(GAMES)
-        lines = results.add(game_log(batch.rows(STATS), games), batch.label)
-        predictions = tracked.add(with_game_date(batch.rows(PREDICTIONS), games), batch.label)
+        games, played, predicted = warehouse.read(GAMES), batch.rows(STATS), batch.rows(PREDICTIONS)
+        lines = results.add(game_log(played, games), batch.label, KeyScope(played, "game_id"))
+        predictions = tracked.add(with_game_date(predicted, games), batch.label, KeyScope(predicted, "game_id"))
         news = lines.unionByName(predictions, allowMissingColumns=True).where("is_new")
         with cached(history_around(lines, news)) as history:
             outcomes = timeline_of(history).with_window(outcome, after=1).drop("is_new", "game_date")
             changes = (
-                narrowed(predictions, history.select("game_id"))
+                KeyScope(history, "game_id")
+                .narrow(predictions)
                 .join(outcomes, list(LINE_KEY))
                 .where("is_new OR outcome_changed")
                 .withColumns({name: F.expr(reached) for name, reached in _HITS.items()})

@@ -7,7 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import last_per_key, narrowed
+from formcast.operators.keyed import KeyScope, last_per_key
 from formcast.schemas import TableSpec
 from formcast.sources.warehouse import Warehouse
 
@@ -21,10 +21,10 @@ class Arrivals:
         self._spec = spec
         self._table = warehouse.table(dataclasses.replace(spec, types={**spec.types, "batch": "string"}))
 
-    def add(self, rows: DataFrame, label: str) -> DataFrame:
+    def add(self, rows: DataFrame, label: str, scope: KeyScope) -> DataFrame:
         """Store the unseen rows, and return all rows with ``is_new``, which a repeat of the batch sets alike."""
         distinct = rows.select(*self._spec.columns).dropDuplicates(list(self._spec.key))
-        self._table.insert_new(distinct.withColumn("batch", F.lit(label)))
+        self._table.insert_new(distinct.withColumn("batch", F.lit(label)), scope)
         return self._table.read().withColumn("is_new", F.col("batch") == label).drop("batch")
 
 
@@ -48,9 +48,9 @@ class LiveTable:
         self._log.create()
         return self
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; given values of one key column, at least those with these values."""
-        changes = self._log.read() if keys is None else narrowed(self._log.read(), keys)
+    def read(self, scope: KeyScope | None = None) -> DataFrame:
+        """The current rows, or with a ``scope`` on a key column at least those within it."""
+        changes = scope.narrow(self._log.read()) if scope else self._log.read()
         return self._current(changes).select(*self._spec.columns)
 
     def has_applied(self, label: str) -> bool:
