@@ -17,7 +17,7 @@ from formcast.model.examples import Scaler
 from formcast.model.network import Network
 from formcast.operators.forecasts import with_scores
 from formcast.schemas import BUNDLES
-from formcast.sources.revisions import Revisions
+from formcast.sources.files import Revisions
 
 DEFAULT_VERSION = "v1_hetero_nll"
 MAX_BUNDLES_AT_ONCE = 256
@@ -82,7 +82,8 @@ class ModelBundle(NamedTuple):
 
         @F.arrow_udf("mu double, log_var double")
         def predict(*columns: pa.Array) -> pa.Array:
-            inputs = scaler.standardise(np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+            arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
+            inputs = scaler.standardise(dict(zip(scaler.names, arrays)))
             incomplete = ~np.isfinite(inputs).all(axis=1)
             inputs[incomplete] = 0
             if masked:

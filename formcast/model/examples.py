@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -111,8 +111,9 @@ class Scaler(NamedTuple):
     def by_name(self) -> dict[str, tuple[float, float]]:
         return dict(zip(self.names, zip(self.mean.tolist(), self.scale.tolist())))
 
-    def standardise(self, matrix: np.ndarray) -> np.ndarray:
-        return (matrix - self.mean) / self.scale
+    def standardise(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Columns, given by name, as a standardised matrix in this scaler's order."""
+        return (np.column_stack([columns[name] for name in self.names]) - self.mean) / self.scale
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a standardised ``z_<name>`` for each column."""

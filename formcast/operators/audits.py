@@ -12,7 +12,7 @@ from formcast.functions.numeric import finite
 from formcast.functions.parsing import leading_date
 from formcast.operators.boxscores import first_lines, rejected_records
 from formcast.operators.feeds import date_spine
-from formcast.operators.keyed import last_per_key, summarize_keys, union_all
+from formcast.operators.keyed import as_lookup, last_per_key, summarize_keys, union_all
 from formcast.schemas import FOREIGN_KEYS, LINE_KEY, PLAYER_FEED, SCOREBOARD_FEED, TEAM_FEED, ForeignKey, TableSpec
 
 # Minutes that differ by no more than this are the same figure, rounded differently.
@@ -48,7 +48,8 @@ def feed_key_problems(team_feed: DataFrame, player_feed: DataFrame, scoreboard:
 def unloadable_records(records: DataFrame, screened: DataFrame) -> DataFrame:
     """The rejected records, each ``recovered`` if another fetch of the same game can load."""
     loadable = screened.where("record_fault IS NULL").selectExpr("record_game_id AS game_id", "true AS recovered")
-    return rejected_records(records, screened).join(loadable.distinct(), "game_id", "left").fillna({"recovered": False})
+    rejected = rejected_records(records, screened)
+    return rejected.join(as_lookup(loadable.distinct()), "game_id", "left").fillna({"recovered": False})
 
 
 def unknown_players(lines: DataFrame, players: DataFrame, player_feed: DataFrame) -> DataFrame:
@@ -56,21 +57,18 @@ def unknown_players(lines: DataFrame, players: DataFrame, player_feed: DataFrame
     strangers = (
         lines.where("player_id IS NOT NULL")
         .join(players, "player_id", "left_anti")
-        .groupBy("player_id", "record_game_id")
+        # Grouping on the join's own partitions would keep adaptive execution from splitting a busy player.
+        .repartition("player_id", "seq")
+        .groupBy("player_id", "seq", "record_game_id", "feed_date")
+        .agg(F.expr("count(*) AS lines"))
+        .groupBy("player_id")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT seq) AS record_count"),
+            F.expr("sum(lines) AS line_count"),
+            F.expr("count(*) AS record_count"),
+            F.expr("count(DISTINCT record_game_id) AS game_count"),
             F.expr("min(feed_date) AS first_feed_date"),
             F.expr("max(feed_date) AS last_feed_date"),
         )
-        .groupBy("player_id")
-        .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("sum(record_count) AS record_count"),
-            F.expr("count(*) AS game_count"),
-            F.expr("min(first_feed_date) AS first_feed_date"),
-            F.expr("max(last_feed_date) AS last_feed_date"),
-        )
     )
     listed = player_feed.selectExpr("id AS player_id", "true AS in_roster_feed").distinct()
     return strangers.join(listed, "player_id", "left").fillna({"in_roster_feed": False})

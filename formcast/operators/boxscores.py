@@ -26,7 +26,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def distinct_records(feed: DataFrame) -> DataFrame:
     """Each record once, however often it was delivered. Copies collapse ahead of the shuffle."""
-    return feed.select(*RECORD_COLUMNS).distinct()
+    return feed.select(*RECORD_COLUMNS).dropDuplicates(["seq"])
 
 
 def read_payloads(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
-from formcast.operators.keyed import KeyScope, last_per_key, top_per_key
+from formcast.operators.keyed import KeyScope, as_lookup, last_per_key, top_per_key
 from formcast.operators.timeline import Timeline
 from formcast.schemas import INPUTS, LABEL, LABEL_DATE, LINE_KEY, SNAPSHOT_KEY
 from formcast.session import materialize
@@ -119,7 +119,7 @@ def current_features(recent: DataFrame, log: DataFrame) -> DataFrame:
     scope = KeyScope(unsettled, "player_id")
     if scope.is_empty:
         return settled
-    theirs = materialize(scope.narrow(log).join(unsettled, "player_id", "left_semi"), "long-absences")
+    theirs = materialize(scope.narrow(log).join(as_lookup(unsettled), "player_id", "left_semi"), "long-absences")
     earlier = pregame_features(timeline_of(theirs)).where(HAS_HISTORY).select(*settled.columns)
     return settled.unionByName(last_per_key(earlier, ["player_id"], GAME_ORDER))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.parsing import leading_date
-from formcast.operators.keyed import last_per_key
+from formcast.operators.keyed import as_lookup, last_per_key
 
 LOOKBACK_DAYS = 7
 
@@ -60,7 +60,7 @@ def announced_games(scoreboard: DataFrame) -> DataFrame:
 
 def known_games(games: DataFrame, scoreboard: DataFrame) -> DataFrame:
     """The ids that ``games`` would hold once the whole scoreboard had been loaded."""
-    return games.select("game_id").unionByName(announced_games(scoreboard)).distinct()
+    return as_lookup(games.select("game_id").unionByName(announced_games(scoreboard)).distinct())
 
 
 def scheduled_games(scoreboard: DataFrame, day: date) -> DataFrame:

@@ -20,6 +20,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate or join as the lookup side of a join that may have a dominant key.
+
+    Adaptive execution splits such a key only if both sides are shuffled for that join itself. Rebalancing keeps
+    Spark from joining on the partitions that the earlier step left.
+    """
+    return rows.hint("rebalance")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the least ``order`` for each key. Null sorts before any value."""
     return _unpack(rows, key, F.min_by(_packed(rows, key), F.struct(*order)))
@@ -66,7 +75,7 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """
     keys = summarize_keys(rows, key, [name for name in rows.columns if name != key])
     accepted = keys.where(f"{key} IS NOT NULL AND agree").select(key, "variant.*")
-    rejected = rows.distinct().join(accepted, key, "left_anti")
+    rejected = rows.distinct().join(as_lookup(accepted.select(key)), key, "left_anti")
     return accepted, rejected.withColumn("reason", F.expr(f"if({key} IS NULL, 'null_key', 'conflicting')"))
 
 

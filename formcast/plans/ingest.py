@@ -23,7 +23,7 @@ from formcast.operators.boxscores import (
     screen_lines,
 )
 from formcast.operators.feeds import announced_games, conform_headers, lookback
-from formcast.operators.keyed import KeyScope, first_per_key
+from formcast.operators.keyed import KeyScope, as_lookup, first_per_key
 from formcast.schemas import (
     BOXSCORE_FEED,
     GAMES,
@@ -60,7 +60,8 @@ def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) ->
     """Load the games listed from ``start`` through ``end``, and every box score of those games, in one go."""
     with cached(landing.read(SCOREBOARD_FEED).where(F.col("feed_date").between(start, end))) as scoreboard:
         games = load_games(warehouse, scoreboard)
-        boxscores = landing.read(BOXSCORE_FEED).join(announced_games(scoreboard), "game_id", "left_semi")
+        listed = as_lookup(announced_games(scoreboard).distinct())
+        boxscores = landing.read(BOXSCORE_FEED).join(listed, "game_id", "left_semi")
         report = IngestReport(games, *load_boxscores(warehouse, boxscores))
     log.info("loaded %s to %s: %s", start, end, report)
     return report

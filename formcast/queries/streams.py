@@ -90,6 +90,12 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(warehouse.read(PREDICTIONS))
 
 
+UNSTAMPED_STREAM_SCORES_SQL = f"""
+WITH {sql.stored_forecast("player_features_daily")}
+SELECT as_of_date, game_id, player_id, {sql.ROUNDED_FORECAST}, model_version FROM predictions
+"""
+
+
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the predictions, and return each day's hundred most confident for 20 points."""
     sandbox = Sandbox(spark, data_dir)

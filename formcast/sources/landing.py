@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.schemas import TableSpec
+from formcast.sources.files import Folder
 
 # A line that is not JSON means a damaged file. Skipping it could pass off half a roster as the whole.
 _READ_OPTIONS = {"mode": "FAILFAST"}
@@ -32,7 +33,8 @@ class Landing:
         return rows.selectExpr(*spec.columns)
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """The same rows as a stream, in the order in which their files landed."""
+        """The same rows as a stream, in the order in which their files landed. None need have landed yet."""
+        Folder(self.spark, self.folder(spec)).create()
         reader = self.spark.readStream
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)

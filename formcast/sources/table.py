@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.keyed import KeyScope, union_all
 from formcast.schemas import TableSpec
-from formcast.sources.revisions import Revisions
+from formcast.sources.files import Folder, Revisions
 
 _ADOPTED = "adopted"
 _UNIX_EPOCH = date(1970, 1, 1)
@@ -168,6 +168,12 @@ class Table:
         """Rewrite the table as evenly sized files in one folder, for when many small appends have slowed reads."""
         return self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition])))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, which may be removed while no job is using the table."""
+        data = Folder(self.spark, f"{self.path}/data")
+        in_use = {folder.partition("/")[0] for folder in self.version().folders}
+        return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
+
     def _located(self, version: Version) -> DataFrame:
         """The rows of a version, each with the ``_folder`` that it lies in."""
         spec, data = self.spec, f"{self.path}/data"

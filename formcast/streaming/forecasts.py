@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formcast.model.bundle import ModelBundle, ModelStore
 from formcast.operators.features import RECENT_LINES, current_features, game_log, last_lines
 from formcast.operators.feeds import announced_games
-from formcast.operators.keyed import KeyScope
+from formcast.operators.keyed import KeyScope, as_lookup
 from formcast.schemas import FORECAST, GAMES, LINE_KEY, SCOREBOARD_FEED, STATS, TableSpec, doubles
 from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
@@ -62,24 +62,25 @@ class Forecaster:
 
     def cover_everyone(self) -> None:
         if not self._forecasts.exists():
-            self._score(self._log(self._warehouse.read(STATS)))
+            self._score(self._log(self._warehouse.read(STATS), self._warehouse.read(GAMES)))
 
-    def revise(self, games: DataFrame) -> None:
+    def revise(self, game_ids: DataFrame) -> None:
         """Take in the stored lines of these games, new or not, and forecast their players again."""
-        lines = KeyScope(games, "game_id").narrow(self._warehouse.read(STATS)).join(games, "game_id", "left_semi")
-        with cached(self._log(lines)) as new:
+        scope = KeyScope(game_ids, "game_id")
+        games = scope.narrow(self._warehouse.read(GAMES)).join(game_ids, "game_id", "left_semi")
+        with cached(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games))) as new:
             players = new.select("player_id").distinct()
             remembered = self._history.read(KeyScope(players, "player_id")).join(players, "player_id")
             earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
             self._score(earlier.unionByName(new))
 
-    def _log(self, stats: DataFrame) -> DataFrame:
-        return game_log(stats, self._warehouse.read(GAMES), self._through).select("player_id", *_LINE.columns)
+    def _log(self, stats: DataFrame, games: DataFrame) -> DataFrame:
+        return game_log(stats, games, self._through).select("player_id", *_LINE.columns)
 
     def _score(self, lines: DataFrame) -> None:
         with cached(last_lines(lines, count=RECENT_LINES)) as recent:
             as_array = F.collect_list(F.struct(*_LINE.columns)).alias("lines")
             self._history.apply(recent.groupBy("player_id").agg(as_array))
-            features = current_features(recent, self._log(self._warehouse.read(STATS)))
+            features = current_features(recent, self._log(self._warehouse.read(STATS), self._warehouse.read(GAMES)))
             players = recent.where("recency = 1").select("player_id").join(features, "player_id", "left")
             self._forecasts.apply(self._bundle.forecast(players), keep="game_id IS NOT NULL")

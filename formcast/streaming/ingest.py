@@ -127,7 +127,7 @@ def stream_feed_health(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
             "if(payload_fault IS NULL, size(lines), 0) AS line_count",
         )
         scope = KeyScope(batch.rows(BOXSCORE_FEED), "seq")
-        unseen = fetches.add(classified, batch.label, scope).where("is_new").groupBy(*FEED_HEALTH.key)
+        unseen = fetches.add(classified.distinct(), batch.label, scope).where("is_new").groupBy(*FEED_HEALTH.key)
         added = unseen.agg(*[F.expr(f"{count} AS added_{name}") for name, count in _HEALTH_COUNTS.items()])
         totals = added.join(health.read(), list(FEED_HEALTH.key), "left").selectExpr(
             *FEED_HEALTH.key, *[f"coalesce({name}, 0) + added_{name} AS {name}" for name in _HEALTH_COUNTS]

@@ -23,7 +23,9 @@ class Arrivals:
 
     def add(self, rows: DataFrame, label: str, scope: KeyScope) -> DataFrame:
         """Store the unseen rows, and return all rows with ``is_new``, which a repeat of the batch sets alike."""
-        distinct = rows.select(*self._spec.columns).dropDuplicates(list(self._spec.key))
+        key = list(self._spec.key)
+        # Rows that come out of a join on part of the key would otherwise stay together by that part.
+        distinct = rows.select(*self._spec.columns).repartition(*key).dropDuplicates(key)
         self._table.insert_new(distinct.withColumn("batch", F.lit(label)), scope)
         return self._table.read().withColumn("is_new", F.col("batch") == label).drop("batch")
 
