@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from formcast.operators.keyed import top_per_key, union_all
 
 MIN_SEGMENT_ROWS_SETTING = "spark.formcast.minSegmentRows"
 DEFAULT_MIN_SEGMENT_ROWS = 32_768
-MAX_NUMBERED_BLOCKS = 1_000_000
+MAX_COLLECTED_BLOCKS = 1_000_000
 
 # Together these bound the cut points and the sample by the number of shuffle partitions, not by the data.
 _SEGMENTS_PER_PARTITION = 4
@@ -59,7 +60,7 @@ class Timeline:
         if not self.cuts:
             return self._rows.withColumns(columns(Window.partitionBy(*self._entity).orderBy(*self._order)))
 
-        segmented = self.segmented()
+        segmented = self._segmented()
         long_histories = segmented.where(self._is_long())
         parts = [segmented.withColumn("_copy", F.lit(False))]
         if before:
@@ -72,11 +73,11 @@ class Timeline:
 
     def with_row_number(self, name: str) -> DataFrame:
         """Number all rows from 1, by entity and then by order. Meant for few entities, such as dates."""
-        return number_rows(self.segmented(), self._block, self._order, name).drop(_SEGMENT)
+        return number_rows(self._segmented(), self._block, self._order, name).drop(_SEGMENT)
 
     def middle_rows(self) -> DataFrame:
-        """The middle row of each entity, or the middle two. Only the segments that hold them are sorted."""
-        segmented = self.segmented()
+        """The middle row or two of each of a few entities. Only the segments that hold them are shuffled."""
+        segmented = self._segmented()
         by_entity = Window.partitionBy(*self._entity)
         blocks = segmented.groupBy(*self._block).agg(F.count("*").alias("_size"))
         blocks = blocks.withColumns(
@@ -85,28 +86,29 @@ class Timeline:
                 "_middle": (F.sum("_size").over(by_entity) + 1) / 2,
             }
         )
+        middle_blocks = _collect_blocks(blocks.where("_middle > _before AND _middle < _before + _size + 1"))
         return (
-            segmented.join(blocks.where("_middle > _before AND _middle < _before + _size + 1"), self._block)
+            segmented.join(F.broadcast(segmented.sparkSession.createDataFrame(middle_blocks)), self._block)
             .withColumn("_place", F.row_number().over(self._within_block()))
             .where("abs(_before + _place - _middle) < 1")
             .select(*self._rows.columns)
         )
 
-    def segmented(self) -> DataFrame:
-        """The rows with a ``_segment`` number, which rises by one at each cut of an entity's history."""
-        if not self.cuts:
-            return self._rows.withColumn(_SEGMENT, F.lit(0))
+    def _segmented(self) -> DataFrame:
+        """The rows with a ``_segment`` number, which rises by one at each cut of an entity's history.
+
+        Each step of the search is a projection that holds only the cuts it could compare with, and adds one
+        binary digit to the number. Unlike a higher-order function, that stays inside generated code.
+        """
+        rows = self._rows.withColumn(_SEGMENT, F.lit(0))
         names = self._entity + self._order
-        position = F.struct(*names)
-        listed = json.dumps([cut.asDict() for cut in self.cuts], default=str)
-        cuts = F.from_json(F.lit(listed), ArrayType(self._rows.select(*names).schema))
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0),
-        )
-        return self._rows.withColumn(_SEGMENT, F.when(self._is_long(), cuts_passed).otherwise(0))
+        position, segment, is_long = F.struct(*names), F.col(_SEGMENT), self._is_long()
+        as_cuts = ArrayType(self._rows.select(*names).schema)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            candidates = [cut.asDict() for cut in self.cuts[2**power - 1 :: 2 ** (power + 1)]]
+            cut = F.get(F.from_json(F.lit(json.dumps(candidates, default=str)), as_cuts), segment)
+            rows = rows.withColumn(_SEGMENT, segment * 2 + F.when(is_long & (cut <= position), 1).otherwise(0))
+        return rows
 
     def _find_cuts(self, row_bound: int) -> list[Row]:
         """Cut at every 32nd sampled row of an entity, so that at least 32 real rows lie between two cuts."""
@@ -142,10 +144,16 @@ def number_rows(rows: DataFrame, block: Sequence[str], order: Sequence[str], nam
 
     Only the size of each block is collected, to work out where its numbers start.
     """
-    sizes = rows.groupBy(*block).count().orderBy(*block).limit(MAX_NUMBERED_BLOCKS + 1).toArrow()
-    if len(sizes) > MAX_NUMBERED_BLOCKS:
-        raise ValueError(f"{list(block)} form more than {MAX_NUMBERED_BLOCKS} blocks; number by coarser ones")
+    sizes = _collect_blocks(rows.groupBy(*block).count())
     before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
     offsets = rows.sparkSession.createDataFrame(sizes.select(list(block)).append_column("_before", before))
     place = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
     return rows.join(F.broadcast(offsets), list(block)).withColumn(name, F.col("_before") + place).drop("_before")
+
+
+def _collect_blocks(blocks: DataFrame) -> pa.Table:
+    """A table with a row per block, in order, refused if it is too long to broadcast."""
+    collected = blocks.orderBy(*blocks.columns).limit(MAX_COLLECTED_BLOCKS + 1).toArrow()
+    if len(collected) > MAX_COLLECTED_BLOCKS:
+        raise ValueError(f"the rows form more than {MAX_COLLECTED_BLOCKS} blocks; group them more coarsely")
+    return collected

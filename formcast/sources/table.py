@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.keyed import KeyScope, union_all
 from formcast.schemas import TableSpec
+from formcast.session import cached
 from formcast.sources.files import Folder, Revisions
 
 _ADOPTED = "adopted"
@@ -130,17 +131,16 @@ class Table:
         stored = self._located(version)
         if self.spec.partition:
             stored = stored.where(self._on_dates(map(_date_of, written.folders)))
-        # The count is a safer guide to broadcasting than Spark's estimate from compressed files.
-        new_keys = written.rows.select(*key).hint("broadcast" if written.count <= _MAX_BROADCAST_KEYS else "merge")
+        candidates = (scope.narrow(stored) if scope else stored).select(*key, "_folder")
 
-        compared = (scope.narrow(stored) if scope else stored).join(new_keys, key, "left_semi")
-        collisions = dict(compared.groupBy("_folder").count().collect())
         added = written.folders
-        if collisions:
-            survivors = stored.where(F.col("_folder").isin(*collisions)).join(new_keys, key, "left_anti")
-            added = added + self._write(survivors).folders
+        with cached(candidates.join(_sized(written.rows, written.count), key, "left_semi")) as displaced:
+            collisions = dict(displaced.groupBy("_folder").count().collect())
+            if replaced := sum(collisions.values()):
+                neighbours = stored.where(F.col("_folder").isin(*collisions))
+                added = added + self._write(neighbours.join(_sized(displaced, replaced), key, "left_anti")).folders
         self._add(version.without(collisions), added)
-        return dataclasses.replace(written, replaced=sum(collisions.values()))
+        return dataclasses.replace(written, replaced=replaced)
 
     def replace(self, rows: DataFrame, check: Callable[[Written], None] | None = None) -> Written:
         """Replace all rows. ``check`` sees the new ones before they take effect, and can raise to refuse them."""
@@ -238,5 +238,10 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def _sized(keys: DataFrame, count: int) -> DataFrame:
+    """Choose a join by the counted rows, a safer guide than Spark's estimate from well-compressed key columns."""
+    return keys.hint("broadcast" if count <= _MAX_BROADCAST_KEYS else "merge")
+
+
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]
