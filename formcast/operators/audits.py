@@ -8,12 +8,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.functions.numeric import finite
+from formcast.functions.numeric import all_finite, finite
 from formcast.functions.parsing import leading_date
 from formcast.operators.boxscores import first_lines, rejected_records
 from formcast.operators.feeds import date_spine
 from formcast.operators.keyed import as_lookup, last_per_key, summarize_keys, union_all
-from formcast.schemas import FOREIGN_KEYS, LINE_KEY, PLAYER_FEED, SCOREBOARD_FEED, TEAM_FEED, ForeignKey, TableSpec
+from formcast.schemas import (
+    FOREIGN_KEYS,
+    INPUTS,
+    LINE_KEY,
+    PLAYER_FEED,
+    SCOREBOARD_FEED,
+    SNAPSHOT_KEY,
+    TEAM_FEED,
+    ForeignKey,
+    TableSpec,
+)
 
 # Minutes that differ by no more than this are the same figure, rounded differently.
 MINUTES_TOLERANCE = 0.001
@@ -132,6 +142,36 @@ def stat_corrections(lines: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def minutes_formats(lines: DataFrame) -> DataFrame:
+    """How the feed writes minutes, with each run of digits shown as 9, and how often that cannot be read.
+
+    Unreadable minutes load as null without complaint, so this is where a change of format shows. Minutes that
+    are absent or not text have a null ``shape``.
+    """
+    shape = F.regexp_replace("minutes_text", "[0-9]+", "9").alias("shape")
+    return lines.groupBy(shape).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count_if(minutes IS NULL) AS unreadable"),
+        F.expr("count_if(minutes IS NULL AND points > 0) AS unreadable_with_points"),
+        F.expr("min(feed_date) AS first_feed_date"),
+        F.expr("max(feed_date) AS last_feed_date"),
+    )
+
+
+def scoring_coverage(features: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per run date, whether scoring kept up with the features, and so which dates are worth scoring again."""
+    inputs = features.select(*SNAPSHOT_KEY, F.coalesce(all_finite(INPUTS), F.lit(False)).alias("scorable"))
+    outputs = predictions.select(*SNAPSHOT_KEY, finite("mu_pts").isNotNull().alias("scored"))
+    per_date = inputs.join(outputs, list(SNAPSHOT_KEY), "full").groupBy("as_of_date")
+    return per_date.agg(
+        F.expr("count(scorable) AS feature_rows"),
+        F.expr("count(scored) AS prediction_rows"),
+        F.expr("count_if(scored IS NULL) AS never_scored"),
+        F.expr("count_if(scorable AND NOT scored) AS blank_but_scorable"),
+        F.expr("count_if(scorable IS NULL) AS without_features"),
+    )
+
+
 def _named(link: ForeignKey) -> list[str]:
     return [
         f"'{link.child.name}' AS child_table",

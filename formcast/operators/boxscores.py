@@ -61,6 +61,7 @@ def lines_or_fault(records: DataFrame) -> DataFrame:
             "team_id": json_integer("line.teamId", "bigint"),
             # A JSON number prints as a decimal, so numbers and text take the same way.
             "minutes": F.expr("try_cast(line.minutes AS STRING)"),
+            "minutes_text": json_text("line.minutes"),
             "points": json_integer("line.points", "int"),
         }
     ).drop("place", "line")
@@ -68,7 +69,7 @@ def lines_or_fault(records: DataFrame) -> DataFrame:
 
 
 def parse_lines(records: DataFrame) -> DataFrame:
-    """The typed lines of distinct records, each with ``seq``, ``line_no``, ``feed_date`` and ``record_game_id``."""
+    """The typed lines of distinct records, each with its place in its record and its raw ``minutes_text``."""
     return lines_or_fault(records).where("line_no IS NOT NULL").drop("payload_fault")
 
 
@@ -93,7 +94,7 @@ def screen_lines(records: DataFrame, games: DataFrame, players: DataFrame) -> Da
         .join(players.selectExpr("player_id", "true AS player_known"), "player_id", "left")
         .withColumn("line_fault", F.expr(line_fault))
         .withColumn("record_fault", F.coalesce("payload_fault", first_fault))
-        .drop("game_known", "player_known", "payload_fault")
+        .drop("game_known", "player_known", "payload_fault", "minutes_text")
     )
 
 

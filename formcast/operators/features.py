@@ -129,9 +129,10 @@ def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
 
     That is their players' lines from the earliest new date on, and the ten of each before it.
     """
-    since = new_lines.agg(F.min("game_date")).first()[0]
-    if since is None:
+    first_day = new_lines.selectExpr("string(min(game_date))").first()[0]
+    if first_day is None:
         return log.limit(0)
+    since = F.lit(first_day).cast("date")
     theirs = KeyScope(new_lines.select("player_id").distinct(), "player_id").narrow(log)
     earlier = last_lines(theirs.where(F.col("game_date") < since)).drop("recency")
     return theirs.where(F.col("game_date") >= since).unionByName(earlier)

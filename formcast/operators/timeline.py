@@ -127,8 +127,10 @@ class Timeline:
         return sorted(cuts.drop("_place").collect())
 
     def _is_long(self) -> Column:
-        leading = self._entity[0]
-        return F.col(leading).isin(sorted({cut[leading] for cut in self.cuts}))
+        """True for the entities that have cuts, and perhaps for others that share their first column."""
+        leading = self._rows.schema[self._entity[0]]
+        values = sorted({str(cut[0]) for cut in self.cuts})
+        return F.col(leading.name).isin([F.lit(value).cast(leading.dataType) for value in values])
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self._block).orderBy(*self._order)

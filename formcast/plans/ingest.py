@@ -114,6 +114,6 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     faults = Observation()
     counts = [F.expr(f"count_if(payload_fault = '{fault}') AS {fault}") for fault in PAYLOAD_FAULTS]
     parsed = lines_or_fault(distinct_records(feed)).observe(faults, *counts)
-    lines = materialize(parsed.where("line_no IS NOT NULL").drop("payload_fault"), "lines")
+    lines = materialize(parsed.where("line_no IS NOT NULL").select("seq", "line_no", *STATS.columns), "lines")
     log.info("payloads without lines: %s", faults.get)
     return lines, faults.get

@@ -12,10 +12,12 @@ from formcast.queries import sql_parts as sql
 from formcast.queries.sandbox import SEASON_SO_FAR, Sandbox
 from formcast.schemas import (
     BOXSCORE_FEED,
+    FEATURES,
     FOREIGN_KEYS,
     GAMES,
     PLAYER_FEED,
     PLAYERS,
+    PREDICTIONS,
     SCOREBOARD_FEED,
     STATS,
     TEAM_FEED,
@@ -156,3 +158,34 @@ FROM newest JOIN player_game_stats s USING (game_id, player_id)
 WHERE stored_points IS DISTINCT FROM feed_points
    OR coalesce(abs(stored_minutes - feed_minutes) > 0.001, stored_minutes IS DISTINCT FROM feed_minutes)
 """
+
+
+def minutes_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each way in which the box-score feed writes minutes, and how many lines lose theirs to it."""
+    return audits.minutes_formats(parse_lines(distinct_records(Sandbox(spark, data_dir).read(BOXSCORE_FEED))))
+
+
+MINUTES_FORMATS_SQL = f"""
+WITH {sql.LINES}
+SELECT regexp_replace(minutes_text, '[0-9]+', '9', 'g') AS shape, count(*) AS line_count,
+       count(*) - count(minutes) AS unreadable,
+       count(*) FILTER (minutes IS NULL AND points > 0) AS unreadable_with_points,
+       min(feed_date) AS first_feed_date, max(feed_date) AS last_feed_date
+FROM lines GROUP BY shape
+"""
+
+
+def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run date, the feature rows that lack a usable prediction and the predictions that lack features."""
+    sandbox = Sandbox(spark, data_dir)
+    return audits.scoring_coverage(sandbox.read(FEATURES), sandbox.read(PREDICTIONS))
+
+
+SCORING_COVERAGE_SQL = f"""
+SELECT as_of_date, count(f.game_id) AS feature_rows, count(p.game_id) AS prediction_rows,
+       count(*) - prediction_rows AS never_scored,
+       count(p.game_id) FILTER (len([x FOR x IN [{sql.INPUTS}] IF isfinite(x)]) = 10
+                                AND isfinite(mu_pts) IS NOT TRUE) AS blank_but_scorable,
+       count(*) - feature_rows AS without_features
+FROM player_features_daily f FULL JOIN predictions_daily p USING (as_of_date, game_id, player_id) GROUP BY as_of_date
+"""

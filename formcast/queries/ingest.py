@@ -51,6 +51,19 @@ UNION ALL SELECT 'player', player_id, NULL, player_name FROM roster
 """
 
 
+def rejected_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the player feed that a roster refresh turns away, with the names that conflict."""
+    _, rejected = split_by_key(conform_players(Sandbox(spark, data_dir).read(PLAYER_FEED)), "player_id")
+    return rejected
+
+
+REJECTED_PLAYERS_SQL = f"""
+WITH {sql.ROSTER}
+SELECT DISTINCT id AS player_id, full_name AS player_name, if(id IS NULL, 'null_key', 'conflicting') AS reason
+FROM player_feed ANTI JOIN roster ON id = roster.player_id
+"""
+
+
 def cascade_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the players under each cascade policy in turn, and count every table's rows before and after."""
     sandbox = Sandbox(spark, data_dir)
@@ -121,7 +134,7 @@ INGEST_RECENT_SQL = _lines_with_games_sql(sql.LAST_WEEK)
 def parse_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of every box score, checked against nothing. Unreadable payloads are counted in the log."""
     lines, _ = ingest.parse_feed(Sandbox(spark, data_dir).read(BOXSCORE_FEED))
-    return lines.select("seq", "line_no", *STATS.columns)
+    return lines
 
 
 PARSE_BOXSCORES_SQL = f"WITH {sql.LINES} SELECT seq, line_no, game_id, player_id, team_id, minutes, points FROM lines"

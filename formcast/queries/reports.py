@@ -20,6 +20,22 @@ PICKS_PER_DAY = 25
 RISK_CUTS = (5.0, 8.0)
 
 
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's predictions with player names, most confident for 20 points first."""
+    sandbox = Sandbox(spark, data_dir)
+    board = rankings.leaderboard(sandbox.read(PREDICTIONS), sandbox.read(PLAYERS), RUN_DATE)
+    return board.orderBy(*rankings.by_confidence())
+
+
+_BY_CONFIDENCE = "ORDER BY CASE WHEN NOT isnan(conf20) THEN conf20 END DESC NULLS LAST, game_id, player_id"
+
+LEADERBOARD_SQL = f"""
+SELECT as_of_date, game_id, player_id, player_name, mu_pts, sigma_pts, p15, p20, p25, p30, conf20, conf25, conf30,
+       model_version
+FROM predictions_daily LEFT JOIN players USING (player_id) WHERE as_of_date = {sql.TODAY} {_BY_CONFIDENCE}
+"""
+
+
 def export_leaderboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export today's ranked predictions as CSV, and return the rows read back with their positions."""
     export = scratch_folder(spark, "export")
@@ -27,13 +43,7 @@ def export_leaderboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered_csv(spark, export, rankings.LEADERBOARD)
 
 
-EXPORT_LEADERBOARD_CSV_SQL = f"""
-SELECT row_number() OVER (
-           ORDER BY CASE WHEN NOT isnan(conf20) THEN conf20 END DESC NULLS LAST, game_id, player_id) AS row_no,
-       as_of_date, game_id, player_id, player_name, mu_pts, sigma_pts, p15, p20, p25, p30, conf20, conf25, conf30,
-       model_version
-FROM predictions_daily LEFT JOIN players USING (player_id) WHERE as_of_date = {sql.TODAY}
-"""
+EXPORT_LEADERBOARD_CSV_SQL = f"SELECT row_number() OVER ({_BY_CONFIDENCE}) AS row_no, * FROM ({LEADERBOARD_SQL})"
 
 
 def top_picks(spark: SparkSession, data_dir: str) -> DataFrame:

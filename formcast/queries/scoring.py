@@ -60,6 +60,21 @@ WITH {sql.LATEST_FEATURES}, {sql.stored_forecast("latest")} SELECT {sql.ROUNDED_
 """
 
 
+def score_latest_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the newest feature row of every game and player, and return the whole prediction table."""
+    sandbox = Sandbox(spark, data_dir)
+    warehouse = sandbox.warehouse(FEATURES, PREDICTIONS)
+    scoring.score_latest(warehouse, sandbox.models(DEFAULT_VERSION), DEFAULT_VERSION, RUN_TIME, per_game=True)
+    return rounded(warehouse.read(PREDICTIONS))
+
+
+SCORE_LATEST_PER_GAME_SQL = f"""
+WITH newest AS (FROM player_features_daily QUALIFY as_of_date = max(as_of_date) OVER (PARTITION BY game_id, player_id)),
+{sql.stored_forecast("newest")}
+SELECT {sql.ROUNDED_PREDICTION} FROM predictions
+"""
+
+
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored snapshot with the candidate model, and return the whole prediction table."""
     sandbox = Sandbox(spark, data_dir)

@@ -48,6 +48,7 @@ durations AS (
 ),
 lines AS (
     SELECT seq, feed_date, record_game_id, line_no::INT AS line_no,
+           CASE WHEN json_type(item, '$.minutes') = 'VARCHAR' THEN item ->> 'minutes' END AS minutes_text,
            CASE WHEN json_type(item, '$.gameId') = 'VARCHAR' THEN item ->> 'gameId' END AS game_id,
            CASE WHEN json_type(item, '$.personId') LIKE '%BIGINT'
                 THEN try_cast(item ->> 'personId' AS BIGINT) END AS player_id,
