@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
-from formcast.operators.keyed import KeyScope, as_lookup, last_per_key, top_per_key
+from formcast.operators.keyed import top_per_key
 from formcast.operators.timeline import Timeline
 from formcast.schemas import INPUTS, LABEL, LABEL_DATE, LINE_KEY, SNAPSHOT_KEY
-from formcast.session import materialize
 
 GAME_ORDER = ("game_date", "game_id")
 
@@ -29,7 +28,6 @@ ROLLING_INPUTS = {
     "min_std_10": ("stddev_samp", "minutes", 10),
 }
 HISTORY_LINES = max(lines for _, _, lines in ROLLING_INPUTS.values())
-RECENT_LINES = 2 * HISTORY_LINES
 
 # A line is given a feature row only if these are known, which takes at least two earlier lines.
 REQUIRED_HISTORY = ("rolling_pts_10", "pts_std_10", "rolling_min_10")
@@ -62,6 +60,17 @@ def player_timeline(stats: DataFrame, games: DataFrame, through: date | None = N
     return timeline_of(game_log(stats, games, through), row_bound=stats.count())
 
 
+def timeline_from(rows: DataFrame, stats: DataFrame, games: DataFrame) -> Timeline:
+    """The histories from the earliest game that ``rows`` name onwards, which is all that looking ahead needs."""
+    since = earliest_date(games.join(rows.select("game_id").distinct(), "game_id"))
+    return player_timeline(stats, games.where(F.col("game_date") >= since))
+
+
+def earliest_date(rows: DataFrame) -> Column:
+    """The least ``game_date`` as a literal that scans can use, or null. Text carries dates that Python cannot."""
+    return F.lit(rows.selectExpr("string(min(game_date))").first()[0]).cast("date")
+
+
 def last_lines(log: DataFrame, *within: str, count: int = HISTORY_LINES) -> DataFrame:
     """Each player's last ``count`` lines, per value of ``within`` if given. The latest has ``recency`` 1."""
     return top_per_key(log, ["player_id", *within], [F.desc(name) for name in GAME_ORDER], count, "recency")
@@ -71,7 +80,8 @@ def with_previous_date(timeline: Timeline) -> DataFrame:
     return timeline.with_window(lambda window: {"prev_game_date": F.lag("game_date").over(window)}, before=1)
 
 
-def _trailing_inputs(window: WindowSpec) -> dict[str, Column]:
+def trailing_inputs(window: WindowSpec) -> dict[str, Column]:
+    """The nine inputs that come from earlier lines, over a window that holds one player's lines in order."""
     rolling = {
         name: F.expr(f"{aggregate}({measure})").over(window.rowsBetween(-lines, -1))
         for name, (aggregate, measure, lines) in ROLLING_INPUTS.items()
@@ -93,60 +103,16 @@ def _label(window: WindowSpec, horizon: int) -> dict[str, Column]:
 
 def pregame_features(timeline: Timeline) -> DataFrame:
     """Every line with the ten model inputs. Filter by ``HAS_HISTORY`` for the rows worth storing."""
-    return timeline.with_window(_trailing_inputs, before=HISTORY_LINES)
+    return timeline.with_window(trailing_inputs, before=HISTORY_LINES)
 
 
 def labelled_features(timeline: Timeline, horizon: int = 1) -> DataFrame:
     """``pregame_features`` with the points and date of the line ``horizon`` places on, from the same sort."""
     return timeline.with_window(
-        lambda window: _trailing_inputs(window) | _label(window, horizon), before=HISTORY_LINES, after=horizon
+        lambda window: trailing_inputs(window) | _label(window, horizon), before=HISTORY_LINES, after=horizon
     )
 
 
-def current_features(recent: DataFrame, log: DataFrame) -> DataFrame:
-    """The feature row of the latest line that has one, for each player of ``recent``.
-
-    ``recent`` holds their last ``RECENT_LINES`` lines, as ``last_lines`` gives them, and should be cached. Those
-    settle it for nearly everyone. The whole ``log`` is read only for players who sat out too many of them.
-    """
-    window = Window.partitionBy("player_id").orderBy(*GAME_ORDER)
-    sees_all_it_needs = f"oldest < {RECENT_LINES} OR recency + {HISTORY_LINES} <= {RECENT_LINES}"
-    features = recent.withColumns(_trailing_inputs(window) | {"oldest": F.first("recency").over(window)})
-    candidates = features.where(sees_all_it_needs).where(HAS_HISTORY).select("player_id", *GAME_ORDER, *INPUTS)
-    settled = materialize(last_per_key(candidates, ["player_id"], GAME_ORDER), "current-features")
-
-    unsettled = recent.where(f"recency = {RECENT_LINES}").select("player_id").join(settled, "player_id", "left_anti")
-    scope = KeyScope(unsettled, "player_id")
-    if scope.is_empty:
-        return settled
-    theirs = materialize(scope.narrow(log).join(as_lookup(unsettled), "player_id", "left_semi"), "long-absences")
-    earlier = pregame_features(timeline_of(theirs)).where(HAS_HISTORY).select(*settled.columns)
-    return settled.unionByName(last_per_key(earlier, ["player_id"], GAME_ORDER))
-
-
-def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The part of a log that new lines can affect or depend on.
-
-    That is their players' lines from the earliest new date on, and the ten of each before it.
-    """
-    first_day = new_lines.selectExpr("string(min(game_date))").first()[0]
-    if first_day is None:
-        return log.limit(0)
-    since = F.lit(first_day).cast("date")
-    theirs = KeyScope(new_lines.select("player_id").distinct(), "player_id").narrow(log)
-    earlier = last_lines(theirs.where(F.col("game_date") < since)).drop("recency")
-    return theirs.where(F.col("game_date") >= since).unionByName(earlier)
-
-
-def affected_features(log: DataFrame) -> DataFrame:
-    """The features of the lines that are marked ``is_new`` or have such a line among their previous ten."""
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return _trailing_inputs(window) | {"affected": F.max("is_new").over(window.rowsBetween(-HISTORY_LINES, 0))}
-
-    return timeline_of(log).with_window(columns, before=HISTORY_LINES).where("affected").drop("affected")
-
-
 def missing_counts() -> list[Column]:
     """Aggregates over feature rows: ``row_count`` and, under each profiled column's name, its nulls."""
     nulls = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in PROFILED_COLUMNS]

@@ -47,7 +47,7 @@ def form_by_date(stats: DataFrame, games: DataFrame, start: date, end: date) ->
     Form changes only on a player's game days. It is computed once for each of those and then repeated until
     the next, rather than by pairing every date with every earlier line.
     """
-    takes_effect = F.greatest(F.date_add("game_date", 1), F.lit(start))
+    takes_effect = F.greatest(F.date_add("game_date", 1), F.lit(start)) if start < end else F.lit(start)
     lines = last_lines(log_before(stats, games, end).withColumn("valid_from", takes_effect), "valid_from")
 
     history = Window.partitionBy("player_id").orderBy(*GAME_ORDER)

@@ -157,8 +157,8 @@ PLAYER_FORM_HISTORY_SQL = _form_sql("DATE '2025-10-01'", days=91)
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's feature rows, labelled once with the points of their own game and once with those of the next."""
     sandbox = Sandbox(spark, data_dir)
-    timeline = features.player_timeline(sandbox.read(STATS), sandbox.read(GAMES))
-    return features.attach_labels(snapshots.snapshot(sandbox.read(FEATURES), RUN_DATE), timeline)
+    today = snapshots.snapshot(sandbox.read(FEATURES), RUN_DATE)
+    return features.attach_labels(today, features.timeline_from(today, sandbox.read(STATS), sandbox.read(GAMES)))
 
 
 TRAINING_LABELS_SQL = f"""

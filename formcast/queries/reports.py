@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators import backtests, profiles, rankings
-from formcast.operators.features import player_timeline
+from formcast.operators.features import timeline_from
 from formcast.operators.snapshots import snapshot
 from formcast.plans.exchange import export_leaderboard
 from formcast.queries import sql_parts as sql
@@ -106,7 +106,8 @@ def approx_sigma_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
-    return backtests.with_outcomes(sandbox.read(PREDICTIONS), player_timeline(sandbox.read(STATS), sandbox.read(GAMES)))
+    predictions = sandbox.read(PREDICTIONS)
+    return backtests.with_outcomes(predictions, timeline_from(predictions, sandbox.read(STATS), sandbox.read(GAMES)))
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formcast.operators.features import HAS_HISTORY, ROLLING_INPUTS, affected_features, game_log, history_around
+from formcast.operators.features import HAS_HISTORY, ROLLING_INPUTS, game_log
 from formcast.operators.form import current_form
+from formcast.operators.incremental import RECENT_LINE, affected_features, history_around
 from formcast.operators.keyed import KeyScope
 from formcast.schemas import GAMES, INPUT_TYPES, LINE_KEY, LINE_KEY_TYPES, STATS, TableSpec, doubles
 from formcast.session import cached
@@ -14,8 +15,6 @@ from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
 
-_RECENT_LINE = TableSpec("line", {"game_id": "string", "game_date": "date", "minutes": "double", "points": "int"})
-
 CURRENT_FORM = TableSpec(
     "current_form",
     {
@@ -24,13 +23,13 @@ CURRENT_FORM = TableSpec(
         "last_game_id": "string",
         "last_game_date": "date",
         **doubles("last_game_pts", "last_game_min", *ROLLING_INPUTS),
-        "recent_lines": f"array<struct<{_RECENT_LINE.ddl}>>",
+        "recent_lines": f"array<struct<{RECENT_LINE.ddl}>>",
     },
     key=("player_id",),
 )
 FEATURE_LINES = TableSpec(
     "feature_lines",
-    {"player_id": "bigint", **_RECENT_LINE.types, "home_flag": "int", "opponent_team_id": "bigint"},
+    {"player_id": "bigint", **RECENT_LINE.types, "opponent_team_id": "bigint"},
     key=LINE_KEY,
 )
 LIVE_FEATURES = TableSpec(
@@ -49,14 +48,14 @@ def stream_player_form(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     def merge_batch(batch: MicroBatch) -> None:
         if form.has_applied(batch.label):
             return
-        new = game_log(batch.rows(STATS), warehouse.read(GAMES)).select("player_id", *_RECENT_LINE.columns)
+        new = game_log(batch.rows(STATS), warehouse.read(GAMES)).select("player_id", *RECENT_LINE.columns)
         with (
             cached(new.groupBy("player_id").agg(F.count("*").alias("new_lines"))) as players,
             cached(players.join(form.read(KeyScope(players, "player_id")), "player_id", "left")) as stored,
         ):
             counts = stored.selectExpr("player_id", "new_lines + coalesce(line_count, 0) AS line_count")
             lines = new.unionByName(stored.selectExpr("player_id", "inline(recent_lines)"))
-            recent_lines = F.collect_list(F.struct(*_RECENT_LINE.columns)).alias("recent_lines")
+            recent_lines = F.collect_list(F.struct(*RECENT_LINE.columns)).alias("recent_lines")
             form.apply(current_form(lines, recent_lines).join(counts, "player_id"), batch.label)
 
     return runner.start([STATS], merge_batch)

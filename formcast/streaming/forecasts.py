@@ -5,26 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.model.bundle import ModelBundle, ModelStore
-from formcast.operators.features import RECENT_LINES, current_features, game_log, last_lines
+from formcast.operators.features import game_log
 from formcast.operators.feeds import announced_games
+from formcast.operators.incremental import RECENT_HISTORY, RECENT_LINE, current_features, recent_history
 from formcast.operators.keyed import KeyScope, as_lookup
 from formcast.schemas import FORECAST, GAMES, LINE_KEY, SCOREBOARD_FEED, STATS, TableSpec, doubles
-from formcast.session import cached
+from formcast.session import cached, materialize
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.ingest import GAME_FEEDS, FeedLoader
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import LiveTable
 
-_LINE = TableSpec(
-    "line", {"game_id": "string", "game_date": "date", "home_flag": "int", "minutes": "double", "points": "int"}
-)
-RECENT_HISTORY = TableSpec(
-    "recent_history", {"player_id": "bigint", "lines": f"array<struct<{_LINE.ddl}>>"}, key=("player_id",)
-)
 CURRENT_FORECASTS = TableSpec(
     "current_forecasts", {"player_id": "bigint", "game_id": "string", **doubles(*FORECAST)}, key=("player_id",)
 )
@@ -62,25 +56,25 @@ class Forecaster:
 
     def cover_everyone(self) -> None:
         if not self._forecasts.exists():
-            self._score(self._log(self._warehouse.read(STATS), self._warehouse.read(GAMES)))
+            self._score(self._whole_log())
 
     def revise(self, game_ids: DataFrame) -> None:
         """Take in the stored lines of these games, new or not, and forecast their players again."""
         scope = KeyScope(game_ids, "game_id")
         games = scope.narrow(self._warehouse.read(GAMES)).join(game_ids, "game_id", "left_semi")
-        with cached(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games))) as new:
-            players = new.select("player_id").distinct()
-            remembered = self._history.read(KeyScope(players, "player_id")).join(players, "player_id")
-            earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
-            self._score(earlier.unionByName(new))
+        new = materialize(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games)), "lines")
+        players = new.select("player_id").distinct()
+        remembered = self._history.read(KeyScope(players, "player_id")).join(players, "player_id")
+        earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
+        self._score(earlier.unionByName(new))
 
     def _log(self, stats: DataFrame, games: DataFrame) -> DataFrame:
-        return game_log(stats, games, self._through).select("player_id", *_LINE.columns)
+        return game_log(stats, games, self._through).select("player_id", *RECENT_LINE.columns)
+
+    def _whole_log(self) -> DataFrame:
+        return self._log(self._warehouse.read(STATS), self._warehouse.read(GAMES))
 
     def _score(self, lines: DataFrame) -> None:
-        with cached(last_lines(lines, count=RECENT_LINES)) as recent:
-            as_array = F.collect_list(F.struct(*_LINE.columns)).alias("lines")
-            self._history.apply(recent.groupBy("player_id").agg(as_array))
-            features = current_features(recent, self._log(self._warehouse.read(STATS), self._warehouse.read(GAMES)))
-            players = recent.where("recency = 1").select("player_id").join(features, "player_id", "left")
-            self._forecasts.apply(self._bundle.forecast(players), keep="game_id IS NOT NULL")
+        recent = self._history.apply(recent_history(lines)).rows
+        features = current_features(recent, self._whole_log())
+        self._forecasts.apply(self._bundle.forecast(features), keep="game_id IS NOT NULL")

@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formcast.operators.boxscores import (
-    RECORD_COLUMNS,
-    distinct_records,
-    first_lines,
-    read_payloads,
-    rejected_records,
-    screen_lines,
-)
-from formcast.operators.keyed import KeyScope
+from formcast.operators.boxscores import distinct_records, first_lines, read_payloads, rejected_records, screen_lines
+from formcast.operators.feeds import announced_games
+from formcast.operators.keyed import KeyScope, as_lookup
 from formcast.plans.ingest import load_games
 from formcast.schemas import (
     BOXSCORE_FEED,
@@ -34,7 +28,9 @@ from formcast.streaming.state import Arrivals, LiveTable
 
 GAME_FEEDS = (SCOREBOARD_FEED, BOXSCORE_FEED)
 
-HELD_BOXSCORES = TableSpec("held_boxscores", {**REJECTED_BOXSCORES.types, "awaited_game_id": "string"}, key=("seq",))
+HELD_BOXSCORES = TableSpec(
+    "held_boxscores", {**REJECTED_BOXSCORES.types, "awaited_game_id": "string"}, key=("seq", "awaited_game_id")
+)
 LINE_ORIGINS = TableSpec("line_origins", {**LINE_KEY_TYPES, "seq": "bigint", "batch": "string"})
 
 _HOUR_TYPES = {"fetch_date": "date", "fetch_hour": "int"}
@@ -64,6 +60,12 @@ def stream_boxscores(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     return runner.start(GAME_FEEDS, FeedLoader(warehouse).load)
 
 
+def still_waiting(warehouse: Warehouse) -> DataFrame:
+    """The held box scores whose game has not been announced yet, and perhaps never will be."""
+    known = warehouse.read(GAMES).selectExpr("game_id AS awaited_game_id")
+    return warehouse.read(HELD_BOXSCORES).join(known, "awaited_game_id", "left_anti")
+
+
 class FeedLoader:
     """Loads micro-batches of both game feeds, holding back box scores until their games are known.
 
@@ -80,18 +82,18 @@ class FeedLoader:
         self._origins.create()
 
     def load(self, batch: MicroBatch) -> None:
-        load_games(self._warehouse, batch.rows(SCOREBOARD_FEED))
-        games, held = self._warehouse.read(GAMES), self._held.read()
-        due = held.join(games.selectExpr("game_id AS awaited_game_id"), "awaited_game_id", "left_semi")
-        offered = batch.rows(BOXSCORE_FEED).select(*RECORD_COLUMNS).unionByName(due.select(*RECORD_COLUMNS))
+        warehouse, scoreboard = self._warehouse, batch.rows(SCOREBOARD_FEED)
+        load_games(warehouse, scoreboard)
+        announced = as_lookup(announced_games(scoreboard).distinct().toDF("awaited_game_id"))
+        released = self._held.read().join(announced, "awaited_game_id", "left_semi")
+        offered = batch.rows(BOXSCORE_FEED).unionByName(released, allowMissingColumns=True)
+
         with cached(distinct_records(offered)) as records:
-            screened = materialize(screen_lines(records, games, self._warehouse.read(PLAYERS)), "screened-lines")
-            rejected = materialize(rejected_records(records, screened), "rejected-records")
-        self._store_lines(screened.where("record_fault IS NULL"), batch.label)
-        self._warehouse.table(REJECTED_BOXSCORES).insert_new(rejected.where("reason != 'unknown_game'"))
-        # Released records are let go last, so that a repeat of this batch still finds them.
-        waiting = rejected.where("reason = 'unknown_game'").select(*HELD_BOXSCORES.columns)
-        self._held.replace(held.join(screened, "seq", "left_anti").unionByName(waiting))
+            screened = materialize(screen_lines(records, warehouse.read(GAMES), warehouse.read(PLAYERS)), "lines")
+            self._store_lines(screened.where("record_fault IS NULL"), batch.label)
+            rejected = rejected_records(records, screened)
+            self._held.insert_new(rejected.where("reason = 'unknown_game'"))
+            warehouse.table(REJECTED_BOXSCORES).insert_new(rejected.where("reason != 'unknown_game'"))
 
     def games_written(self, label: str) -> DataFrame:
         """The ``game_id`` of each line that a batch stored or revised."""

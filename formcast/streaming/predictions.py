@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formcast.model.bundle import ModelStore
 from formcast.operators.backtests import outcome_columns
-from formcast.operators.features import game_log, history_around, timeline_of
+from formcast.operators.features import game_log, timeline_of
 from formcast.operators.forecasts import CONFIDENCE_THRESHOLDS
+from formcast.operators.incremental import history_around
 from formcast.operators.keyed import KeyScope
 from formcast.operators.rankings import most_confident, with_names
 from formcast.operators.snapshots import with_game_date
@@ -78,8 +79,8 @@ def stream_leaderboard(runner: Runner, warehouse: Warehouse, size: int = BOARD_S
     def rank(batch: MicroBatch) -> None:
         entry = [*SNAPSHOT_KEY, *_BOARD_VALUES]
         contenders = batch.rows(PREDICTIONS).select(*entry).unionByName(board.read().select(*entry))
-        leaders = most_confident(contenders.dropDuplicates(list(SNAPSHOT_KEY)), size)
-        board.replace(with_names(leaders, warehouse.read(PLAYERS)))
+        with cached(most_confident(contenders.dropDuplicates(list(SNAPSHOT_KEY)), size)) as leaders:
+            board.replace(with_names(leaders, KeyScope(leaders, "player_id").narrow(warehouse.read(PLAYERS))))
 
     return runner.start([PREDICTIONS], rank)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.keyed import KeyScope, last_per_key
 from formcast.schemas import TableSpec
+from formcast.sources.table import Written
 from formcast.sources.warehouse import Warehouse
 
 WRITES_BETWEEN_COMPACTIONS = 64
@@ -23,6 +24,8 @@ class Arrivals:
 
     def add(self, rows: DataFrame, label: str, scope: KeyScope) -> DataFrame:
         """Store the unseen rows, and return all rows with ``is_new``, which a repeat of the batch sets alike."""
+        if len(self._table.version().folders) >= WRITES_BETWEEN_COMPACTIONS:
+            self._table.compact()
         key = list(self._spec.key)
         # Rows that come out of a join on part of the key would otherwise stay together by that part.
         distinct = rows.select(*self._spec.columns).repartition(*key).dropDuplicates(key)
@@ -58,12 +61,13 @@ class LiveTable:
     def has_applied(self, label: str) -> bool:
         return self._log.version().tag == label
 
-    def apply(self, changes: DataFrame, label: str | None = None, keep: str = "true") -> None:
+    def apply(self, changes: DataFrame, label: str | None = None, keep: str = "true") -> Written:
         """Make each of ``changes`` the current row of its key, or remove the key where ``keep`` does not hold."""
         version = self._log.version()
         if len(version.folders) >= WRITES_BETWEEN_COMPACTIONS:
             self._log.replace(self._current(self._log.read()))
-        self._log.append(changes.selectExpr("*", f"NOT ({keep}) AS removed", f"{version.number} AS revision"), label)
+        logged = changes.selectExpr("*", f"NOT ({keep}) AS removed", f"{version.number} AS revision")
+        return self._log.append(logged, label)
 
     def _current(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._spec.key, ["revision"]).where("NOT removed")

@@ -12,13 +12,21 @@ from tests.builders import VERSION, random_bundle
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.comparison")
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs gain nothing from the optimising compiler or from a class loader per stream.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "2g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "formcast-tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("formcast-tests", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,17 +1,9 @@
 import pytest
 
-from formcast.operators.features import (
-    HAS_HISTORY,
-    RECENT_LINES,
-    attach_labels,
-    current_features,
-    game_log,
-    last_lines,
-    player_timeline,
-    pregame_features,
-)
+from formcast.operators.features import HAS_HISTORY, attach_labels, game_log, player_timeline, pregame_features
 from formcast.operators.feeds import dates_between, scheduled_games
 from formcast.operators.form import upcoming_features
+from formcast.operators.incremental import current_features, recent_history
 from formcast.operators.snapshots import latest_per_player, snapshot_changes
 from formcast.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from formcast.plans.features import (
@@ -154,7 +146,9 @@ def test_current_features_reach_back_past_any_absence(spark):
     ]
     log = game_log(frame(spark, STATS, lines), frame(spark, GAMES, games))
     latest = {row["player_id"]: row for row in brute_force.features(games, lines)}
-    assert_matches(current_features(last_lines(log, count=RECENT_LINES), log), latest.values(), ["player_id"])
+    current = current_features(recent_history(log), log)
+    assert current.count() == len({row["player_id"] for row in lines})
+    assert_matches(current.where("game_id IS NOT NULL"), latest.values(), ["player_id"])
 
 
 def test_form_equals_brute_force_on_every_day(warehouse, season):

@@ -25,6 +25,7 @@ from formcast.streaming.ingest import (
     FEED_HEALTH,
     HELD_BOXSCORES,
     LINE_ORIGINS,
+    still_waiting,
     stream_boxscores,
     stream_feed_health,
     stream_games,
@@ -117,7 +118,7 @@ def test_a_held_box_score_takes_its_place_when_its_header_comes(runner, landing,
 
     run(stream_boxscores, runner, warehouse)
     assert points() == [("known", 1, 4), ("known", 2, 50)]
-    assert rows_of(warehouse.read(HELD_BOXSCORES), "seq") == [(1,), (3,), (4,)]
+    assert rows_of(still_waiting(warehouse), "seq") == [(1,), (3,), (4,)]
 
     land(landing, SCOREBOARD_FEED, [header(1, "late")])
     land(landing, BOXSCORE_FEED, [newer])
@@ -125,7 +126,7 @@ def test_a_held_box_score_takes_its_place_when_its_header_comes(runner, landing,
         run(stream_boxscores, runner, FailingWarehouse(warehouse, failing))
     run_with_repeat(stream_boxscores, runner, warehouse)
     assert points() == [("known", 1, 2), ("known", 2, 50), ("late", 1, 1)]
-    assert rows_of(warehouse.read(HELD_BOXSCORES), "seq", "awaited_game_id") == [(3, "never")]
+    assert rows_of(still_waiting(warehouse), "seq", "awaited_game_id") == [(3, "never")]
     assert rows_of(warehouse.read(REJECTED_BOXSCORES), "seq", "reason") == [(4, "unknown_player")]
 
 
