@@ -24,6 +24,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def resolve(self) -> str:
+        """The full location, which means the same from any working directory. Raises if nothing is there."""
+        return self._files.getFileStatus(self._hadoop_path(self.path)).getPath().toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 

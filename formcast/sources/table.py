@@ -98,7 +98,7 @@ class Table:
         """Create the table unless it exists: empty, or holding the Parquet dataset ``adopt`` without copying it."""
         if self._versions.latest():
             return False
-        self._commit(Version(adopted=adopt))
+        self._commit(Version(adopted=Folder(self.spark, adopt).resolve() if adopt else None))
         return True
 
     def read(self, version: Version | None = None) -> DataFrame:

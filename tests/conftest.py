@@ -16,11 +16,10 @@ SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
-    # Thousands of tiny jobs gain nothing from the optimising compiler or from a class loader per stream.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+    # Without a class loader of its own, a restarted stream can reuse the code that was generated for the last.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.buffer.pageSize": "1m",
 }
 
 
