@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType
 from formcast.operators.keyed import top_per_key, union_all
 
 MIN_SEGMENT_ROWS_SETTING = "spark.formcast.minSegmentRows"
-DEFAULT_MIN_SEGMENT_ROWS = 32_768
+DEFAULT_MIN_SEGMENT_ROWS = 2048
 MAX_COLLECTED_BLOCKS = 1_000_000
 
 # Together these bound the cut points and the sample by the number of shuffle partitions, not by the data.

@@ -74,10 +74,12 @@ def ingest_recent(landing: Landing, warehouse: Warehouse, run_date: date) -> Ing
 
 def load_games(warehouse: Warehouse, scoreboard: DataFrame) -> LoadCounts:
     """Add the games not stored yet, each from its earliest usable header, and quarantine unusable headers."""
+    games = warehouse.table(GAMES)
+    games.require()
     with cached(conform_headers(scoreboard)) as headers:
         attempted, rejected = headers.selectExpr("count(*)", "count(reason)").first()
         earliest = first_per_key(headers.where("reason IS NULL").select(*GAMES.columns, "seq"), GAMES.key, ["seq"])
-        inserted = warehouse.table(GAMES).insert_new(earliest, KeyScope(headers, "game_id"))
+        inserted = games.insert_new(earliest, KeyScope(headers, "game_id"))
         warehouse.table(REJECTED_HEADERS).insert_new(headers.where("reason IS NOT NULL").distinct())
     counts = LoadCounts(attempted, inserted.count, rejected)
     log.info("game headers: %s", counts)

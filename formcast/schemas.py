@@ -11,7 +11,8 @@ class TableSpec:
     """The shape of a feed or table.
 
     ``types`` maps each column, in order, to its Spark SQL type. ``key`` identifies a row; its columns and
-    those in ``not_null`` must be filled. ``partition`` names a date column of the key to lay files out by.
+    those in ``not_null`` must be filled. ``partition`` names a date column, in the key if there is one, by which
+    files are laid out.
     """
 
     name: str
@@ -93,9 +94,12 @@ SCOREBOARD_FEED = TableSpec(
         "game_status_text": "string",
         "arena_name": "string",
     },
+    partition="feed_date",
     file_format="json",
 )
-BOXSCORE_FEED = TableSpec("boxscore_feed", {**_FETCH_TYPES, "payload": "string"}, file_format="json")
+BOXSCORE_FEED = TableSpec(
+    "boxscore_feed", {**_FETCH_TYPES, "payload": "string"}, partition="feed_date", file_format="json"
+)
 
 # The six tables of the warehouse.
 

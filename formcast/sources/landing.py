@@ -38,7 +38,10 @@ class Landing:
         reader = self.spark.readStream
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.load(self.folder(spec), spec.file_format, spec.ddl, **_READ_OPTIONS).selectExpr(*spec.columns)
+        # Spark moves a partition column to the end once it meets a subfolder, and matches batches by position.
+        names = sorted(spec.columns, key=lambda name: name == spec.partition)
+        schema = ", ".join(f"{name} {spec.types[name]}" for name in names)
+        return reader.load(self.folder(spec), spec.file_format, schema, **_READ_OPTIONS).selectExpr(*spec.columns)
 
     def deliver(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land rows as new files, for instance to load an archived feed again."""

@@ -101,11 +101,15 @@ class Table:
         self._commit(Version(adopted=Folder(self.spark, adopt).resolve() if adopt else None))
         return True
 
+    def require(self) -> Version:
+        """The current version of a table that must exist. Writes alone would create one."""
+        if not (version := self.version()).number:
+            raise TableNotFound(f"there is no table at {self.path}")
+        return version
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Columns that older files lack come back as null."""
-        if version is None and not (version := self.version()).number:
-            raise TableNotFound(f"there is no table at {self.path}")
-        return self._located(version).drop("_folder")
+        return self._located(version or self.require()).drop("_folder")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows without looking at the stored ones."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,8 @@ from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
 
+log = logging.getLogger(__name__)
+
 GAME_FEEDS = (SCOREBOARD_FEED, BOXSCORE_FEED)
 
 HELD_BOXSCORES = TableSpec(
@@ -107,10 +111,10 @@ class FeedLoader:
         compared = first_lines(accepted).join(stored, key, "left").join(origins, key, "left")
         with cached(compared.where("stored IS NULL OR seq <= stored_seq")) as winners:
             self._origins.append(winners.withColumn("batch", F.lit(label)))
-            stats.append(winners.where("stored IS NULL"))
-            revised = winners.where(f"stored != {values}")
-            if not revised.isEmpty():
-                stats.upsert(revised, scope)
+            inserted = stats.append(winners.where("stored IS NULL")).count
+            differing = winners.where(f"stored != {values}")
+            revised = 0 if differing.isEmpty() else stats.upsert(differing, scope).count
+        log.info("batch %s inserted %d lines and revised %d", label, inserted, revised)
 
 
 def stream_feed_health(runner: Runner, warehouse: Warehouse) -> StreamingQuery:

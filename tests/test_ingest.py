@@ -19,6 +19,8 @@ from formcast.schemas import (
     TEAM_FEED,
     TEAMS,
 )
+from formcast.sources.table import TableNotFound
+from formcast.sources.warehouse import Warehouse
 from tests.builders import boxscore, day, enrol, frame, game, header, keyed, land, line, rows_of, stat, store
 
 LOADED = [("new", 1, 11), ("new", 2, 14), ("old", 1, 50), ("old", 2, 2)]
@@ -81,6 +83,13 @@ def test_dates_without_games_write_nothing(landing, warehouse):
     assert [warehouse.table(spec).version() for spec in (GAMES, STATS)] == before
 
 
+@pytest.mark.usefixtures("week")
+def test_a_load_into_a_mistyped_location_writes_nothing(spark, landing, tmp_path):
+    with pytest.raises(TableNotFound):
+        backfill(landing, Warehouse(spark, str(tmp_path / "mistyped")), day(1), day(7))
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_a_game_comes_from_its_earliest_usable_header(spark, warehouse):
     headers = [
         header(3, "001", 2, game_status_text="Final"),

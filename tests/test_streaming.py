@@ -89,15 +89,19 @@ def run_with_repeat(stream, runner, *arguments):
     run(stream, runner, *arguments)
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, landing, warehouse, tmp_path):
+@pytest.mark.parametrize("folders", [None, "feed_date"])
+def test_a_stream_started_on_an_empty_folder_takes_files_as_they_land(spark, landing, warehouse, tmp_path, folders):
+    def deliver(*headers):
+        rows = frame(spark, SCOREBOARD_FEED, headers).coalesce(1)
+        rows.write.save(landing.folder(SCOREBOARD_FEED), "json", "append", partitionBy=folders)
+        query.processAllAvailable()
+
     runner = Runner(Landing(spark, landing.root, max_batch_bytes=1), str(tmp_path / "checkpoint"), "0 seconds")
     query = stream_games(runner, warehouse)
     try:
-        land(landing, SCOREBOARD_FEED, [header(1, "001", 0)])
-        query.processAllAvailable()
+        deliver(header(1, "001", 0))
         assert rows_of(warehouse.read(GAMES), "game_id") == [("001",)]
-        land(landing, SCOREBOARD_FEED, [header(2, "001", 5), header(3, "002", 1), header(1, "001", 0)])
-        query.processAllAvailable()
+        deliver(header(2, "001", 5), header(3, "002", 1), header(1, "001", 0))
     finally:
         query.stop()
     assert rows_of(warehouse.read(GAMES), "game_id", "game_date") == [("001", day(0)), ("002", day(1))]
