@@ -10,7 +10,7 @@ from formcast.plans import ingest, rosters
 from formcast.queries import sql_parts as sql
 from formcast.queries.sandbox import RUN_DATE, SEASON_SO_FAR, Sandbox
 from formcast.schemas import BOXSCORE_FEED, GAMES, PLAYER_FEED, PLAYERS, SCOREBOARD_FEED, STATS, TEAM_FEED, TEAMS
-from formcast.session import cached
+from formcast.session import materialize
 from formcast.sources.warehouse import Warehouse
 
 
@@ -68,13 +68,13 @@ def cascade_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the players under each cascade policy in turn, and count every table's rows before and after."""
     sandbox = Sandbox(spark, data_dir)
     tables = (PLAYERS, GAMES, *rosters.PLAYER_DEPENDENTS)
-    roster, _ = split_by_key(conform_players(sandbox.read(PLAYER_FEED)), "player_id")
+    accepted, _ = split_by_key(conform_players(sandbox.read(PLAYER_FEED)), "player_id")
+    roster = materialize(accepted, "roster")
     before, after = sandbox.warehouse(*tables).describe(tables), []
-    with cached(roster):
-        for policy in rosters.Cascade:
-            warehouse = sandbox.warehouse(*tables)
-            rosters.replace_players(warehouse, roster, policy)
-            after.append(warehouse.describe(tables).selectExpr(f"'{policy}' AS policy", "table_name", "row_count"))
+    for policy in rosters.Cascade:
+        warehouse = sandbox.warehouse(*tables)
+        rosters.replace_players(warehouse, roster, policy)
+        after.append(warehouse.describe(tables).selectExpr(f"'{policy}' AS policy", "table_name", "row_count"))
     counts = union_all(after).join(before.withColumnRenamed("row_count", "rows_before"), "table_name")
     return counts.selectExpr("policy", "table_name", "rows_before", "row_count AS rows_after")
 

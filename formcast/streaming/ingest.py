@@ -86,6 +86,7 @@ class FeedLoader:
         self._origins.create()
 
     def load(self, batch: MicroBatch) -> None:
+        """Store the batch's games, then the lines of its box scores and of those that waited for these games."""
         warehouse, scoreboard = self._warehouse, batch.rows(SCOREBOARD_FEED)
         load_games(warehouse, scoreboard)
         announced = as_lookup(announced_games(scoreboard).distinct().toDF("awaited_game_id"))
@@ -109,11 +110,13 @@ class FeedLoader:
         stored = scope.narrow(stats.read()).selectExpr(*key, f"{values} AS stored")
         origins = scope.narrow(self._origins.read()).groupBy(*key).agg(F.min("seq").alias("stored_seq"))
         compared = first_lines(accepted).join(stored, key, "left").join(origins, key, "left")
-        with cached(compared.where("stored IS NULL OR seq <= stored_seq")) as winners:
-            self._origins.append(winners.withColumn("batch", F.lit(label)))
-            inserted = stats.append(winners.where("stored IS NULL")).count
-            differing = winners.where(f"stored != {values}")
-            revised = 0 if differing.isEmpty() else stats.upsert(differing, scope).count
+        winners = materialize(compared.where("stored IS NULL OR seq <= stored_seq"), "winning-lines")
+
+        # Origins go first. A line without one would pass for somebody else's if the batch were repeated.
+        self._origins.append(winners.withColumn("batch", F.lit(label)))
+        inserted = stats.append(winners.where("stored IS NULL")).count
+        differing = winners.where(f"stored != {values}")
+        revised = 0 if differing.isEmpty() else stats.upsert(differing, scope).count
         log.info("batch %s inserted %d lines and revised %d", label, inserted, revised)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from formcast.schemas import SCORES
@@ -15,6 +18,16 @@ from formcast.schemas import SCORES
 _ROUNDED_COLUMNS = {*SCORES, "probability", "confidence"}
 
 
+def stated_queries(*modules: ModuleType, only: Container[str] | None = None) -> list:
+    """Each query of these modules that has a ``<NAME>_SQL`` beside it, as a test parameter with that statement."""
+    return [
+        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+        for module in modules
+        for name, query in vars(module).items()
+        if hasattr(module, f"{name.upper()}_SQL") and (only is None or name in only)
+    ]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
