@@ -130,14 +130,12 @@ class ModelStore:
         return f"{self.root}/{quote(version, safe='')}"
 
     def save(self, bundle: ModelBundle) -> None:
-        revisions = self._revisions(bundle.version)
-        revisions.publish(revisions.latest() + 1, json.dumps(bundle.to_record(), allow_nan=False).encode())
+        self._revisions(bundle.version).replace(json.dumps(bundle.to_record(), allow_nan=False).encode())
 
     def load(self, version: str) -> ModelBundle:
-        revisions = self._revisions(version)
-        if not (number := revisions.latest()):
+        if (saved := self._revisions(version).current()) is None:
             raise UnknownModel(f"there is no model {version!r} in {self.root}")
-        return ModelBundle.from_record(json.loads(revisions.read(number)))
+        return ModelBundle.from_record(json.loads(saved))
 
     def _revisions(self, version: str) -> Revisions:
         return Revisions(self.spark, f"{self.folder(version)}/bundle")

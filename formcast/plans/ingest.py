@@ -7,7 +7,6 @@ finished by running it again.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
@@ -49,11 +48,9 @@ class LoadCounts(NamedTuple):
     rejected: int
 
 
-@dataclass(frozen=True)
-class IngestReport:
+class IngestReport(NamedTuple):
     games: LoadCounts
     lines: LoadCounts
-    new_lines: DataFrame = field(repr=False)
 
 
 def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) -> IngestReport:
@@ -62,7 +59,7 @@ def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) ->
         games = load_games(warehouse, scoreboard)
         listed = as_lookup(announced_games(scoreboard).distinct())
         boxscores = landing.read(BOXSCORE_FEED).join(listed, "game_id", "left_semi")
-        report = IngestReport(games, *load_boxscores(warehouse, boxscores))
+        report = IngestReport(games, load_boxscores(warehouse, boxscores))
     log.info("loaded %s to %s: %s", start, end, report)
     return report
 
@@ -86,8 +83,8 @@ def load_games(warehouse: Warehouse, scoreboard: DataFrame) -> LoadCounts:
     return counts
 
 
-def load_boxscores(warehouse: Warehouse, feed: DataFrame, lenient: bool = False) -> tuple[LoadCounts, DataFrame]:
-    """Add the lines not stored yet, and return the counts and those lines.
+def load_boxscores(warehouse: Warehouse, feed: DataFrame, lenient: bool = False) -> LoadCounts:
+    """Add the lines not stored yet, each from the earliest record that can supply it, and quarantine rejects.
 
     One line with a null or unknown game or player rejects its whole record, so that no game is half loaded.
     With ``lenient``, only that line is rejected.
@@ -108,7 +105,7 @@ def load_boxscores(warehouse: Warehouse, feed: DataFrame, lenient: bool = False)
         warehouse.table(REJECTED_BOXSCORES).insert_new(rejected_records(records, refused_whole))
     counts = LoadCounts(attempted, inserted.count, rejected)
     log.info("box-score lines: %s", counts)
-    return counts, inserted.rows
+    return counts
 
 
 def parse_feed(feed: DataFrame) -> tuple[DataFrame, dict[str, int]]:

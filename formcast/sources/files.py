@@ -77,6 +77,14 @@ class Revisions:
         """Add revision ``number``, which must be one more than the revision that the caller started from."""
         self._folder.publish(_name(number), content)
 
+    def current(self) -> bytes | None:
+        number = self.latest()
+        return self.read(number) if number else None
+
+    def replace(self, content: bytes) -> None:
+        """Add a revision that does not depend on the one before."""
+        self.publish(self.latest() + 1, content)
+
     def _is_absent(self, number: int) -> bool:
         return not self._folder.has(_name(number))
 

@@ -90,8 +90,8 @@ class Table:
         self.path = path
         self._versions = Revisions(spark, f"{path}/versions")
 
-    def version(self) -> Version:
-        number = self._versions.latest()
+    def version(self, number: int | None = None) -> Version:
+        number = self._versions.latest() if number is None else number
         return Version(**json.loads(self._versions.read(number))) if number else Version()
 
     def create(self, adopt: str | None = None) -> bool:
@@ -111,6 +111,13 @@ class Table:
         """The rows of a version, by default the current one. Columns that older files lack come back as null."""
         return self._located(version or self.require()).drop("_folder")
 
+    def read_since(self, number: int) -> DataFrame:
+        """The current rows, with ``is_new`` for those that were written after version ``number``."""
+        current, earlier = self.require(), set(self.version(number).folders)
+        added = [folder for folder in current.folders if folder not in earlier]
+        old, new = self.read(current.without(added)), self.read(Version(folders=added))
+        return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows without looking at the stored ones."""
         return self._append(self.version(), rows, tag)

@@ -48,7 +48,9 @@ def stream_player_form(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     def merge_batch(batch: MicroBatch) -> None:
         if form.has_applied(batch.label):
             return
-        new = game_log(batch.rows(STATS), warehouse.read(GAMES)).select("player_id", *RECENT_LINE.columns)
+        landed = batch.rows(STATS)
+        games = KeyScope(landed, "game_id").narrow(warehouse.read(GAMES))
+        new = game_log(landed, games).select("player_id", *RECENT_LINE.columns)
         with (
             cached(new.groupBy("player_id").agg(F.count("*").alias("new_lines"))) as players,
             cached(players.join(form.read(KeyScope(players, "player_id")), "player_id", "left")) as stored,
@@ -67,7 +69,8 @@ def stream_features(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
 
     def revise(batch: MicroBatch) -> None:
         landed = batch.rows(STATS)
-        log = lines.add(game_log(landed, warehouse.read(GAMES)), batch.label, KeyScope(landed, "game_id"))
+        scope = KeyScope(landed, "game_id")
+        log = lines.add(game_log(landed, scope.narrow(warehouse.read(GAMES))), batch.label, scope)
         with cached(history_around(log, log.where("is_new"))) as history:
             features.apply(affected_features(history), batch.label, keep=HAS_HISTORY)
 

@@ -97,9 +97,11 @@ def stream_settlements(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
         return outcome_columns(window) | {"outcome_changed": F.max("is_new").over(window.rowsBetween(0, 1))}
 
     def settle(batch: MicroBatch) -> None:
-        games, played, predicted = warehouse.read(GAMES), batch.rows(STATS), batch.rows(PREDICTIONS)
-        lines = results.add(game_log(played, games), batch.label, KeyScope(played, "game_id"))
-        predictions = tracked.add(with_game_date(predicted, games), batch.label, KeyScope(predicted, "game_id"))
+        played, predicted = batch.rows(STATS), batch.rows(PREDICTIONS)
+        scope = KeyScope(played.unionByName(predicted, allowMissingColumns=True), "game_id")
+        games = scope.narrow(warehouse.read(GAMES))
+        lines = results.add(game_log(played, games), batch.label, scope)
+        predictions = tracked.add(with_game_date(predicted, games), batch.label, scope)
         news = lines.unionByName(predictions, allowMissingColumns=True).where("is_new")
         with cached(history_around(lines, news)) as history:
             outcomes = timeline_of(history).with_window(outcome, after=1).drop("is_new", "game_date")

@@ -14,6 +14,7 @@ from formcast.plans.features import (
     compact_snapshots,
     ingest_and_refresh_features,
 )
+from formcast.queries.recovery import FailingWarehouse, Interrupted
 from formcast.schemas import (
     BOXSCORE_FEED,
     FEATURES,
@@ -117,7 +118,7 @@ def test_too_little_history_is_reported_and_writes_nothing(warehouse):
     assert warehouse.table(FEATURES).version() == before
 
 
-def test_a_late_line_refreshes_itself_and_the_ten_after_it(landing, warehouse):
+def test_a_late_line_refreshes_itself_and_the_ten_after_it_even_if_the_first_run_fails(landing, warehouse):
     games = [game(f"{on:02d}", on) for on in range(60)]
     lines = [stat(f"{on:02d}", player, points=on * player) for on in range(60) for player in (1, 2)]
     enrol(warehouse, 1, 2)
@@ -131,6 +132,8 @@ def test_a_late_line_refreshes_itself_and_the_ten_after_it(landing, warehouse):
         for row in brute_force.features(games, lines)
         if row["player_id"] == 1 and "30" <= row["game_id"] <= "40"
     ]
+    with pytest.raises(Interrupted):
+        ingest_and_refresh_features(landing, FailingWarehouse(warehouse, FEATURES), day(60))
     assert_matches(ingest_and_refresh_features(landing, warehouse, day(60)), affected, LINE_KEY)
     assert ingest_and_refresh_features(landing, warehouse, day(60)).count() == 0
     assert_matches(warehouse.read(FEATURES), affected, LINE_KEY)

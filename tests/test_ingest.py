@@ -108,7 +108,7 @@ def test_a_lenient_load_rejects_only_the_bad_lines(spark, warehouse):
     enrol(warehouse, 1)
     store(warehouse, GAMES, [game("001", 0)])
     feed = [boxscore(1, "001", [line("001", 99), line("001", 1), line("1", 1)]), boxscore(2, "001", "[]")]
-    counts, _ = load_boxscores(warehouse, frame(spark, BOXSCORE_FEED, feed), lenient=True)
+    counts = load_boxscores(warehouse, frame(spark, BOXSCORE_FEED, feed), lenient=True)
     assert counts == (3, 1, 2)
     assert stored_points(warehouse) == [("001", 1, 10)]
     assert rows_of(warehouse.read(REJECTED_LINES), "line_no", "reason") == [(1, "unknown_player"), (3, "unknown_game")]
