@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.model.bundle import DEFAULT_VERSION, ModelStore, read_bundles
+from formcast.model.examples import split_by_time
 from formcast.model.training import TrainingSettings
 from formcast.plans import audits, daily, exchange, features, ingest, rosters, scoring, training
 from formcast.schemas import BOXSCORE_FEED, BUNDLES, EXAMPLES, SCOREBOARD_FEED, TRAINING_SET, WAREHOUSE_TABLES
@@ -57,6 +58,8 @@ OPTIONS = {
     "--examples": {"help": "Parquet examples with an example_id (default: the warehouse's training table)"},
     "--progress": {"help": "folder to save each epoch in, and to resume from"},
     "--learning-rate": {"type": float, "default": _DEFAULT_SETTINGS.learning_rate},
+    "--rates": {"type": float, "nargs": "+", "required": True, "help": "learning rates to try"},
+    "--months": {**_DATE, "nargs": "+", "required": True, "help": "first day of each month to predict"},
     "--max-epochs": {"type": int, "default": _DEFAULT_SETTINGS.max_epochs},
     "--seed": {"type": int, "default": _DEFAULT_SETTINGS.seed},
     "--output": {"required": True, "help": "new folder for the CSV export"},
@@ -215,6 +218,18 @@ def train(job: Job) -> None:
     training.train_model(*job.examples, *job.model, job.settings, job.options.progress)
 
 
+@command("--warehouse --examples --models --version --rates")
+def tune_learning_rate(job: Job) -> None:
+    """Train at several learning rates and save the best model."""
+    training.tune_learning_rate(split_by_time(*job.examples), *job.model, job.options.rates)
+
+
+@command("--warehouse --examples --months --learning-rate --max-epochs --seed")
+def walk_forward(job: Job) -> None:
+    """Log each month's accuracy under a model trained only on what came before."""
+    training.walk_forward(*job.examples, job.options.months, job.settings)
+
+
 @command("--warehouse --examples --models --base-version --version")
 def fine_tune(job: Job) -> None:
     """Adapt a saved model with ten full-batch steps."""

@@ -1,12 +1,13 @@
 import csv
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from formcast.cli import main
 from formcast.model.bundle import ModelStore
 from formcast.queries.sandbox import Sandbox
-from formcast.schemas import BOXSCORE_FEED, BUNDLES, PLAYER_FEED, PREDICTIONS, SCOREBOARD_FEED, TEAM_FEED
+from formcast.schemas import BOXSCORE_FEED, BUNDLES, PLAYER_FEED, PREDICTIONS, SCOREBOARD_FEED, TEAM_FEED, TRAINING_SET
 from formcast.session import scratch_folder
 from formcast.sources.warehouse import Warehouse
 
@@ -33,6 +34,40 @@ def test_from_feeds_to_an_export_and_on_to_a_model_of_ones_own(spark, small_data
     assert len(rows) == Warehouse(spark, warehouse[1]).read(PREDICTIONS).count()
 
 
+LOCATIONS = {"W": "--warehouse", "L": "--landing", "M": "--models", "C": "--checkpoint"}
+RANGE = "--start 2025-10-01 --end 2025-10-02"
+JOBS = {
+    "refresh-rosters L W --cascade orphans": "rosters.refresh_rosters",
+    f"backfill L W {RANGE}": "ingest.backfill",
+    "ingest-recent L W": "ingest.ingest_recent",
+    "build-features W": "features.build_features",
+    f"catch-up W {RANGE}": "features.build_snapshots",
+    "refresh-features L W": "features.ingest_and_refresh_features",
+    f"build-form W {RANGE}": "features.build_form",
+    "compact-snapshots W": "features.compact_snapshots",
+    "tune-learning-rate W M --rates 0.1 0.01": "training.tune_learning_rate",
+    "walk-forward W --months 2025-10-01": "training.walk_forward",
+    "fine-tune W M --base-version old": "training.fine_tune",
+    "retrain W M": "training.retrain_and_score",
+    "score W M": "scoring.score_snapshot",
+    "score-latest W M --per-game": "scoring.score_latest",
+    "backfill-confidence W": "scoring.backfill_confidence",
+    "daily-run L W M": "daily.daily_run",
+    "import-table games W --url jdbc:none": "exchange.import_table",
+    "publish W --url jdbc:none": "exchange.publish_predictions",
+    "score-continuously L W M C": "stream_scoring",
+    "forecast-continuously L W M C": "stream_forecasts",
+}
+
+
+@pytest.mark.parametrize("command", JOBS)
+def test_a_command_calls_its_job_with_arguments_that_fit(warehouse, command):
+    warehouse.table(TRAINING_SET).create()
+    with mock.patch(f"formcast.cli.{JOBS[command]}", autospec=True) as job:
+        main([f"{LOCATIONS[word]}={warehouse.root}" if word in LOCATIONS else word for word in command.split()])
+    job.assert_called_once()
+
+
 def test_a_bad_date_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["build-features", "--warehouse", "unused", "--date", "2026-02-30"])
