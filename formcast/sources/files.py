@@ -44,14 +44,17 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Add a new file. It is written under another name first, so readers see all of it or none of it."""
-        draft = self._entry(f"draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise ConcurrentWrite(f"{self.path} already has {name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise ConcurrentWrite(f"{self.path} already has {new_name}")
 
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
