@@ -47,7 +47,7 @@ def improve(bins: Sequence[Sequence[int]], capacity: int) -> list[list[int]]:
 
 
 def _sweep(bins: list[list[int]], capacity: int) -> bool:
-    """Let each bin, fullest first, take its best exchanges with the bins after it. Tell whether there were any."""
+    """Let each bin, fullest first, take its best exchanges with the other bins. Tell whether there were any."""
     bins.sort(key=sum, reverse=True)
     market, changed = _Market(bins, capacity), False
     for number, receiver in enumerate(bins):
@@ -61,6 +61,8 @@ def _sweep(bins: list[list[int]], capacity: int) -> bool:
                     target.append(size)
             market.post(donor)
             changed = True
+        if sum(receiver) < capacity:
+            market.post(number)
     return changed
 
 
