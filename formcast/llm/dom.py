@@ -75,7 +75,7 @@ class _TreeBuilder(HTMLParser):
             self._close(*_IMPLIED_ENDS.get(tag, ((), ())))
             names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
             self._open(Node(tag, names.strip().lower(), is_hidden))
-        elif is_hidden and tag not in ("html", "body"):
+        elif self.open_nodes[-1].is_hidden or is_hidden and tag not in ("html", "body"):
             self._open(Node(tag, is_hidden=True))
         elif tag == "a":
             self._in_link = True

@@ -22,7 +22,14 @@ from formcast.llm.frames import broadcast_if_small, map_batches, stored
 from formcast.operators.keyed import as_lookup
 
 _BLOCK = pa.struct(
-    {"slot": pa.int64(), "region": pa.int32(), "text": pa.string(), "prose_chars": pa.int32(), "is_title": pa.bool_()}
+    {
+        "key": pa.int64(),
+        "region": pa.int32(),
+        "text": pa.string(),
+        "prose_chars": pa.int32(),
+        "is_title": pa.bool_(),
+        "is_repeat": pa.bool_(),
+    }
 )
 _REGION = pa.struct(
     {"slot": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "prose_chars": pa.int32(), "is_marked": pa.bool_()}
@@ -111,7 +118,7 @@ def _align(batches: Iterator[pa.RecordBatch], use_hints: bool) -> Iterator[pa.Re
 
 
 class _AlignedPage:
-    """A page's blocks in order, each with its slot, and the regions that hold them.
+    """A page's blocks in order, each keyed by its slot and text, and the regions that hold them.
 
     A region is a layout element with blocks of its own, and it spans all blocks below it. Repeats of one, such as the
     sections of an article, are one region with the weight of the largest. An article has no regions within it.
@@ -119,7 +126,7 @@ class _AlignedPage:
 
     def __init__(self, tree: Node, reference: Shape, known: dict, use_hints: bool):
         self.blocks, self.regions = [], []
-        self._known, self._use_hints, self._region_of_slot = known, use_hints, {}
+        self._known, self._use_hints, self._region_of_slot, self._keys = known, use_hints, {}, set()
         self._visit(tree, reference, 0, None, "")
 
     def _visit(self, node: Node, partner: Shape, slot: int, region: int | None, within: str) -> int:
@@ -152,7 +159,9 @@ class _AlignedPage:
         prose = len(run.text) - run.link_chars
         if prose < run.link_chars and within != "article" and tag != "p" and tag not in HEADINGS:
             return 0
-        self.blocks.append((slot, region, run.text, prose, tag == "h1"))
+        key = xxh3_64_intdigest(run.text.encode(), slot) >> 1
+        self.blocks.append((key, region, run.text, prose, tag == "h1", key in self._keys))
+        self._keys.add(key)
         return prose
 
 
@@ -162,11 +171,10 @@ def _induce_wrappers(aligned: DataFrame, settings: WrapperSettings) -> DataFrame
     Both are bounded by a multiple of the size of an average page, however many pages the host has.
     """
     keyed = F.expr(
-        """transform(blocks, block -> struct(
-            xxhash64(block.slot, block.text) AS key, regions[block.region].slot AS region,
-            regions[block.region].is_marked AS is_marked, block.prose_chars AS prose_chars))"""
+        """transform(filter(blocks, it -> NOT it.is_repeat), it -> struct(
+            it.key AS key, regions[it.region].slot AS region, it.prose_chars AS prose_chars))"""
     )
-    pages = aligned.where("host IS NOT NULL").select("host", F.array_distinct(keyed).alias("blocks"), "regions")
+    pages = aligned.where("host IS NOT NULL").select("host", keyed.alias("blocks"), "regions")
     pages = stored(pages.where("size(blocks) > 0").distinct(), "distinct-pages")
     sizes = as_lookup(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
 
@@ -196,7 +204,7 @@ def _apply_wrappers(pages: DataFrame) -> DataFrame:
     """Keep the varying blocks of the best region, and the title and lead before it if it has no title of its own."""
     varying = """filter(
         transform(blocks, (block, place) -> struct(place, block)),
-        it -> NOT coalesce(array_contains(constants, xxhash64(it.block.slot, it.block.text)), false))"""
+        it -> NOT coalesce(array_contains(constants, it.block.key), false))"""
     best = f"""array_max(transform(regions, it -> struct(
         (it.prose_chars + coalesce(try_element_at(leanings, it.slot), 0)) * if(it.is_marked, {_MARKED_BONUS}, 1),
         it.is_marked, -it.start, it AS region))).region"""
