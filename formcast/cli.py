@@ -61,6 +61,7 @@ OPTIONS = {
     "--rates": {"type": float, "nargs": "+", "required": True, "help": "learning rates to try"},
     "--months": {**_DATE, "nargs": "+", "required": True, "help": "first day of each month to predict"},
     "--max-epochs": {"type": int, "default": _DEFAULT_SETTINGS.max_epochs},
+    "--shard-rows": {"type": int, "default": _DEFAULT_SETTINGS.shard_rows, "help": "rows trained on between averages"},
     "--seed": {"type": int, "default": _DEFAULT_SETTINGS.seed},
     "--output": {"required": True, "help": "new folder for the CSV export"},
     "--single-file": {"action": "store_true", "help": "write one file, through one task"},
@@ -113,7 +114,8 @@ class Job:
 
     @property
     def settings(self) -> TrainingSettings:
-        return TrainingSettings(self.options.learning_rate, max_epochs=self.options.max_epochs, seed=self.options.seed)
+        given = vars(self.options)
+        return TrainingSettings(**{name: given[name] for name in TrainingSettings._fields if name in given})
 
     @property
     def database(self) -> Database:
@@ -212,19 +214,19 @@ def build_training_set(job: Job) -> None:
     features.build_training_set(job.warehouse, job.date, job.options.horizon)
 
 
-@command("--warehouse --examples --models --version --progress --learning-rate --max-epochs --seed")
+@command("--warehouse --examples --models --version --progress --learning-rate --max-epochs --shard-rows --seed")
 def train(job: Job) -> None:
     """Train a model and save it under a version."""
     training.train_model(*job.examples, *job.model, job.settings, job.options.progress)
 
 
-@command("--warehouse --examples --models --version --rates")
+@command("--warehouse --examples --models --version --rates --max-epochs --shard-rows --seed")
 def tune_learning_rate(job: Job) -> None:
     """Train at several learning rates and save the best model."""
-    training.tune_learning_rate(split_by_time(*job.examples), *job.model, job.options.rates)
+    training.tune_learning_rate(split_by_time(*job.examples), *job.model, job.options.rates, job.settings)
 
 
-@command("--warehouse --examples --months --learning-rate --max-epochs --seed")
+@command("--warehouse --examples --months --learning-rate --max-epochs --shard-rows --seed")
 def walk_forward(job: Job) -> None:
     """Log each month's accuracy under a model trained only on what came before."""
     training.walk_forward(*job.examples, job.options.months, job.settings)
@@ -236,7 +238,7 @@ def fine_tune(job: Job) -> None:
     training.fine_tune(*job.examples, job.models, job.options.base_version, job.options.version)
 
 
-@command("--warehouse --models --version --date --learning-rate --max-epochs --seed")
+@command("--warehouse --models --version --date --learning-rate --max-epochs --shard-rows --seed")
 def retrain(job: Job) -> None:
     """Go from stat lines to a new model and a forecast for every player."""
     training.retrain_and_score(job.warehouse, *job.model, job.date, job.now, job.settings)

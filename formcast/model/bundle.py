@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -20,7 +20,7 @@ from formcast.schemas import BUNDLES
 from formcast.sources.files import Revisions
 
 DEFAULT_VERSION = "v1_hetero_nll"
-MAX_BUNDLES_AT_ONCE = 256
+MODELS_AT_ONCE = 64
 
 _HIDDEN_LAYERS = (("w1", "b1"), ("w2", "b2"), ("w3", "b3"))
 
@@ -105,12 +105,15 @@ class ModelBundle(NamedTuple):
         return with_scores(predicted).withColumn("model_version", F.lit(self.version))
 
 
-def read_bundles(table: DataFrame) -> list[ModelBundle]:
-    """The models in a ``model_bundles`` table, by version. Each takes about 110 KB of memory."""
-    records = table.limit(MAX_BUNDLES_AT_ONCE + 1).toArrow().to_pylist()
-    if len(records) > MAX_BUNDLES_AT_ONCE:
-        raise ValueError(f"the table holds more than {MAX_BUNDLES_AT_ONCE} models; choose some by version")
-    return sorted(map(ModelBundle.from_record, records), key=lambda bundle: bundle.version)
+def read_bundles(table: DataFrame) -> Iterator[ModelBundle]:
+    """All models in a ``model_bundles`` table, by version. Each takes about 110 KB, so they are fetched in groups."""
+    remaining = table
+    while True:
+        records = remaining.orderBy("model_version").limit(MODELS_AT_ONCE).toArrow().to_pylist()
+        yield from map(ModelBundle.from_record, records)
+        if len(records) < MODELS_AT_ONCE:
+            return
+        remaining = table.where(F.col("model_version") > records[-1]["model_version"])
 
 
 class ModelStore:

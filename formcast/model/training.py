@@ -30,7 +30,11 @@ class EmptySplit(ValueError):
 
 
 class TrainingSettings(NamedTuple):
-    """How to train. An epoch counts as a miss unless it lowers the best validation loss by ``min_gain``."""
+    """How to train. An epoch counts as a miss unless it lowers the best validation loss by ``min_gain``.
+
+    Weights are averaged after at most about ``shard_rows / batch_size`` steps. A larger table has more shards, not
+    larger ones, so that number does not grow with it. A table of up to ``shard_rows`` rows is a single shard.
+    """
 
     learning_rate: float = 0.001
     batch_size: int = 256
@@ -38,7 +42,7 @@ class TrainingSettings(NamedTuple):
     patience: int = 6
     min_gain: float = 1e-4
     seed: int = 0
-    shards: int | None = None
+    shard_rows: int = 16_384
 
 
 class Epoch(NamedTuple):
@@ -91,7 +95,7 @@ class Progress(NamedTuple):
 def deal_for_training(split: Split, settings: TrainingSettings) -> AbstractContextManager[Shards]:
     if not split.train_rows or not split.validation_rows:
         raise EmptySplit(f"there are {split.train_rows} examples to train on and {split.validation_rows} to validate")
-    return deal(split, settings.seed, settings.shards or shard_count(split))
+    return deal(split, settings.seed, shard_count(split, settings.shard_rows))
 
 
 def starting_point(shards: Shards, seed: int) -> Progress:
@@ -128,6 +132,9 @@ def train_to_end(shards: Shards, progress: Progress, settings: TrainingSettings)
 
 def _run_pass(shards: Shards, scaler: Scaler, start: Adam, epoch: int, settings: TrainingSettings) -> Sums:
     def validate_and_train(shard: Shard) -> Sums:
+        validated = _validation_sums(start.network, scaler, shard.validation)
+        if epoch > settings.max_epochs:
+            return validated
         # A batch's gradient is noisy anyway, and three times as fast in single precision. The weights stay double.
         inputs, labels = np.float32(scaler.standardise(shard.training.inputs)), np.float32(shard.training.labels)
         optimizer, total_loss = start, 0.0
@@ -136,8 +143,7 @@ def _run_pass(shards: Shards, scaler: Scaler, start: Adam, epoch: int, settings:
             loss, gradient = network.loss_and_gradient(inputs[batch], labels[batch])
             optimizer = optimizer.step(np.float64(gradient) / len(batch), settings.learning_rate)
             total_loss += loss
-        trained = {"training": [len(labels), total_loss], "optimizer": len(labels) * optimizer.to_vector()}
-        return trained | _validation_sums(start.network, scaler, shard.validation)
+        return validated | {"training": [len(labels), total_loss], "optimizer": len(labels) * optimizer.to_vector()}
 
     return shards.total(validate_and_train)
 

@@ -52,10 +52,10 @@ class Sandbox:
         return landing
 
     def bundle(self, version: str) -> ModelBundle:
-        found = read_bundles(self.read(BUNDLES).where(F.col("model_version") == version))
-        if not found:
+        found = next(read_bundles(self.read(BUNDLES).where(F.col("model_version") == version)), None)
+        if found is None:
             raise UnknownModel(f"there is no model {version!r} in {self.path(BUNDLES)}")
-        return found[0]
+        return found
 
     def models(self, *versions: str) -> ModelStore:
         """A new model store that holds these versions."""
@@ -64,6 +64,14 @@ class Sandbox:
             models.save(self.bundle(version))
         return models
 
+    def all_models(self) -> tuple[ModelStore, list[str]]:
+        """A new model store that holds every model, and their versions."""
+        models, versions = self.models(), []
+        for bundle in read_bundles(self.read(BUNDLES)):
+            models.save(bundle)
+            versions.append(bundle.version)
+        return models, versions
+
     def replay(self, sources: Sequence[TableSpec], stream: Callable[..., StreamingQuery], *arguments) -> None:
         """Play whole tables through ``stream(runner, *arguments)``, with a restart between deliveries."""
         runner = Runner(self.landing(), scratch_folder(self.spark, "stream"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.model.examples import Scaler, scaler_statistics, split_by_time, usable_examples
-from formcast.model.shards import FAN_IN, MAX_SHARD_ROWS, deal, shard_count, training_batches
+from formcast.model.shards import FAN_IN, deal, shard_count, training_batches
 from formcast.operators.profiles import column_profile
 from formcast.schemas import EXAMPLES
 from formcast.session import small_frame
@@ -89,8 +89,10 @@ def test_sums_over_very_many_shards_are_whole_and_the_same_on_any_cluster(spark,
     assert results[0]["sum"] == pytest.approx([split.training.agg(F.sum("next_points")).first()[0]])
 
 
-def test_shards_stay_small_however_large_the_table(spark):
-    assert 10**12 / shard_count(split_of(spark, [])._replace(train_rows=10**12)) <= MAX_SHARD_ROWS
+def test_shards_have_the_same_size_however_large_the_table(spark):
+    split = split_of(spark, [])
+    counts = [shard_count(split._replace(train_rows=rows), 1000) for rows in (0, 1000, 1001, 10**5, 10**12)]
+    assert counts == [1, 1, 2, 100, 10**9]
 
 
 def test_a_profile_is_within_its_error_bounds(spark):

@@ -29,7 +29,7 @@ from tests.builders import VERSION, day, examples, frame, random_bundle, rows_of
 KEY = EXAMPLES.key
 ROWS = examples(1500)
 TRAINING = [row for row in ROWS if row["next_game_date"] < day(40)]
-BRIEF = TrainingSettings(max_epochs=4, batch_size=64)
+BRIEF = TrainingSettings(max_epochs=4, batch_size=64, shard_rows=600)
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_training_stops_after_six_epochs_without_a_real_gain():
 
 def test_averaged_shards_learn_both_mean_and_spread(spark, models):
     table = frame(spark, EXAMPLES, examples(12_000))
-    trained = train_model(table, KEY, models, "fresh", TrainingSettings(shards=4, max_epochs=15, batch_size=64))
+    trained = train_model(table, KEY, models, "fresh", TrainingSettings(shard_rows=2400, max_epochs=15, batch_size=64))
     predicted = trained.bundle.predict(trained.split.validation)
     held_out = predicted.collect()
 
@@ -68,10 +68,31 @@ def test_averaged_shards_learn_both_mean_and_spread(spark, models):
     assert best.val_nll == pytest.approx(predicted.agg(mean_nll()).first()[0])
     assert best.val_mae == pytest.approx(statistics.fmean(abs(row.next_points - row.mu) for row in held_out))
     assert best.median_sigma == pytest.approx(statistics.median(row.sigma for row in held_out), rel=2e-4)
+    everything = trained.bundle.predict(trained.split.rows).toPandas()
+    ends = [end(everything[name]) for name in ("mu", "sigma") for end in (min, max)]
+    assert list(trained.ranges) == pytest.approx(ends)
+
+
+def test_many_shards_end_within_a_fiftieth_of_the_loss_of_ordinary_adam(spark):
+    split, losses = split_by_time(frame(spark, EXAMPLES, examples(40_000)), KEY), {}
+    for shard_rows in (32_000, 1000):
+        settings = TrainingSettings(batch_size=16, max_epochs=25, patience=3, shard_rows=shard_rows)
+        with deal_for_training(split, settings) as shards:
+            losses[shards.count] = train_to_end(shards, starting_point(shards, 0), settings).best_epoch.val_nll
+    assert losses[32] < losses[1] + 0.02
+
+
+def test_adding_up_runs_of_shards_within_tasks_changes_no_bit(table, configure):
+    settings, weights = BRIEF._replace(shard_rows=9, max_epochs=1), []
+    for partitions in (2, 5):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        with deal_for_training(split_by_time(table, KEY), settings) as shards:
+            weights.append(train_to_end(shards, starting_point(shards, 0), settings).best.parameters)
+    assert np.array_equal(*weights)
 
 
 def test_one_shard_is_ordinary_adam(table):
-    settings = BRIEF._replace(shards=1, max_epochs=2)
+    settings = BRIEF._replace(shard_rows=len(TRAINING), max_epochs=2)
     with deal_for_training(split_by_time(table, KEY), settings) as shards:
         start = starting_point(shards, settings.seed)
         trained = train_to_end(shards, start, settings)
@@ -131,11 +152,13 @@ def test_a_fold_never_sees_labels_from_its_own_month_on(spark):
     november, rows = date(2025, 11, 1), examples(700, days=70)
     altered = [row | {"next_points": 99.0} if row["next_game_date"] >= november else row for row in rows]
     columns = ("example_id", "fold_start", "history_rows", "mu", "sigma")
-    predicted, again = (
-        rows_of(walk_forward(frame(spark, EXAMPLES, each), KEY, [day(0), november], BRIEF), *columns)
-        for each in (rows, altered)
-    )
-    assert predicted == again
+    folds, again = (walk_forward(frame(spark, EXAMPLES, it), KEY, [day(0), november], BRIEF) for it in (rows, altered))
+    predicted = rows_of(folds.predictions, *columns)
+    assert predicted == rows_of(again.predictions, *columns)
+    judged = folds.predictions.collect()
+    nll = statistics.fmean(brute_force.nll(row.next_points, row.mu, row.log_var) for row in judged)
+    mae = statistics.fmean(abs(row.next_points - row.mu) for row in judged)
+    assert folds.accuracy == [(november, 300, pytest.approx(nll), pytest.approx(mae))]
     in_november = [(row["example_id"], november, 310) for row in rows if row["next_game_date"].month == 11]
     assert [row[:3] for row in predicted] == in_november
 
