@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASH_ENTRY = 48
+_MAX_LISTED_VALUES = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -82,23 +83,34 @@ def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 class KeyScope:
     """The values that a batch has in one key column, for thinning out a large table without shuffling it.
 
-    The range of the values goes to the table's scan, where it skips files. The values themselves are broadcast
-    only if they measure at most ``max_bytes``. Beyond that, rows within the range stay whether they match or
-    not, so narrowing is a saving for a later join and never a substitute for it.
+    A few distinct values go to the table's scan as they are, and of more their range does; there they skip files and
+    pages. The distinct values are broadcast only if they measure at most ``max_bytes``. Beyond that, rows within the
+    range stay whether they match or not, so narrowing is a saving for a later join and never a substitute for it.
     """
 
     def __init__(self, batch: DataFrame, column: str, max_bytes: int = MAX_BROADCAST_BYTES):
         self._column = column
-        self._values = batch.select(column)
-        self._low, self._high, size = batch.selectExpr(
-            f"min({column})", f"max({column})", f"sum(octet_length(string({column})) + {_BYTES_PER_HASH_ENTRY})"
+        self._values = batch.select(column).dropna().distinct()
+        low, high, count, size = self._values.selectExpr(
+            f"string(min({column}))",
+            f"string(max({column}))",
+            "count(*)",
+            f"coalesce(sum(octet_length(string({column})) + {_BYTES_PER_HASH_ENTRY}), 0)",
         ).first()
-        self.is_empty = size is None
-        self._fits = self.is_empty or size <= max_bytes
+        self.is_empty = count == 0
+
+        def literal(text: str) -> Column:
+            return F.lit(text).cast(batch.schema[column].dataType)
+
+        is_few = count <= _MAX_LISTED_VALUES and size <= max_bytes
+        if is_few:
+            listed = self._values.selectExpr(f"string({column})").collect() if count > 2 else [[low], [high]][:count]
+            self._condition = F.col(column).isin([literal(text) for (text,) in listed])
+        else:
+            self._condition = F.col(column).between(literal(low), literal(high))
+        self._is_broadcast = size <= max_bytes and not is_few
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """All of ``rows`` that match the batch, and as few others as can be had cheaply."""
-        if self.is_empty:
-            return rows.limit(0)
-        in_range = rows.where(F.col(self._column).between(self._low, self._high))
-        return in_range.join(F.broadcast(self._values), self._column, "left_semi") if self._fits else in_range
+        scanned = rows.where(self._condition)
+        return scanned.join(F.broadcast(self._values), self._column, "left_semi") if self._is_broadcast else scanned

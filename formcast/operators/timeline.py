@@ -6,8 +6,8 @@ into segments that are processed side by side:
 
 1. A small sample places cut points at even distances along every long history. Short ones get none.
 2. Each row finds its segment by a binary search of the cut points.
-3. The few rows that a window frame needs from across a cut are copied into the neighbouring segment, and
-   dropped again once the window has been computed.
+3. Rows that a window frame may need from across a cut are copied there in the same pass, and dropped again
+   once the window has been computed. Sampled rows tell how far that reaches: ten of them span at least ten rows.
 
 The sample decides only where the work is divided. Every row is processed, and results do not depend on it.
 """
@@ -15,7 +15,9 @@ The sample decides only where the work is divided. Every row is processed, and r
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +25,6 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formcast.operators.keyed import top_per_key, union_all
-
 MIN_SEGMENT_ROWS_SETTING = "spark.formcast.minSegmentRows"
 DEFAULT_MIN_SEGMENT_ROWS = 2048
 MAX_COLLECTED_BLOCKS = 1_000_000
@@ -49,35 +49,40 @@ class Timeline:
         self._entity = list(entity)
         self._order = list(order)
         self._block = [*entity, _SEGMENT]
-        self.cuts = self._find_cuts(rows.count() if row_bound is None else row_bound)
+        self._row_bound = rows.count() if row_bound is None else row_bound
+
+    @cached_property
+    def cuts(self) -> list[Row]:
+        return [cut for _, cut, _ in self._find_cuts(0, 0)]
 
     def with_window(
         self, columns: Callable[[WindowSpec], dict[str, Column]], *, before: int = 0, after: int = 0
     ) -> DataFrame:
         """Add window columns whose frames reach at most ``before`` rows back and ``after`` rows ahead."""
-        if max(before, after) > _SAMPLES_PER_SEGMENT:
-            raise ValueError(f"a frame may reach at most {_SAMPLES_PER_SEGMENT} rows each way")
-        if not self.cuts:
+        found = self._find_cuts(before, after)
+        if not found:
             return self._rows.withColumns(columns(Window.partitionBy(*self._entity).orderBy(*self._order)))
 
-        segmented = self._segmented()
-        long_histories = segmented.where(self._is_long())
-        parts = [segmented.withColumn("_copy", F.lit(False))]
-        if before:
-            parts.append(self._edge(long_histories, F.desc, before, shift=1))
-        if after:
-            parts.append(self._edge(long_histories, F.asc, after, shift=-1))
+        # All rows between two neighbouring marks belong to the same segment and are needed by the same ones.
+        marks = sorted({mark for around_cut in found for mark in around_cut})
+
+        def passed(limits: Sequence[Row]) -> Column:
+            counts = [0, *(bisect_right(limits, mark) for mark in marks)]
+            return F.get(F.from_json(F.lit(json.dumps(counts)), "array<int>"), F.col(_SEGMENT))
+
+        last, own, first = map(passed, zip(*found))
+        copied = self._located(marks).withColumn("_own", own).withColumn(_SEGMENT, F.explode(F.sequence(first, last)))
         # Left to itself, Spark would accept an existing partitioning by entity and reunite the segments.
-        padded = union_all(parts).repartition(*self._block)
-        return padded.withColumns(columns(self._within_block())).where("NOT _copy").drop("_copy", _SEGMENT)
+        windowed = copied.repartition(*self._block).withColumns(columns(self._within_block()))
+        return windowed.where(F.col(_SEGMENT) == F.col("_own")).drop("_own", _SEGMENT)
 
     def with_row_number(self, name: str) -> DataFrame:
         """Number all rows from 1, by entity and then by order. Meant for few entities, such as dates."""
-        return number_rows(self._segmented(), self._block, self._order, name).drop(_SEGMENT)
+        return number_rows(self._located(self.cuts), self._block, self._order, name).drop(_SEGMENT)
 
     def middle_rows(self) -> DataFrame:
         """The middle row or two of each of a few entities. Only the segments that hold them are shuffled."""
-        segmented = self._segmented()
+        segmented = self._located(self.cuts)
         by_entity = Window.partitionBy(*self._entity)
         blocks = segmented.groupBy(*self._block).agg(F.count("*").alias("_size"))
         blocks = blocks.withColumns(
@@ -94,25 +99,28 @@ class Timeline:
             .select(*self._rows.columns)
         )
 
-    def _segmented(self) -> DataFrame:
-        """The rows with a ``_segment`` number, which rises by one at each cut of an entity's history.
+    def _located(self, cuts: Sequence[Row]) -> DataFrame:
+        """The rows with a ``_segment`` number, which rises by one at each of ``cuts`` in an entity's history.
 
         Each step of the search is a projection that holds only the cuts it could compare with, and adds one
         binary digit to the number. Unlike a higher-order function, that stays inside generated code.
         """
         rows = self._rows.withColumn(_SEGMENT, F.lit(0))
         names = self._entity + self._order
-        position, segment, is_long = F.struct(*names), F.col(_SEGMENT), self._is_long()
+        position, segment, is_long = F.struct(*names), F.col(_SEGMENT), self._is_long(cuts)
         as_cuts = ArrayType(self._rows.select(*names).schema)
-        for power in reversed(range(len(self.cuts).bit_length())):
-            candidates = [cut.asDict() for cut in self.cuts[2**power - 1 :: 2 ** (power + 1)]]
+        for power in reversed(range(len(cuts).bit_length())):
+            candidates = [cut.asDict() for cut in cuts[2**power - 1 :: 2 ** (power + 1)]]
             cut = F.get(F.from_json(F.lit(json.dumps(candidates, default=str)), as_cuts), segment)
             rows = rows.withColumn(_SEGMENT, segment * 2 + F.when(is_long & (cut <= position), 1).otherwise(0))
         return rows
 
-    def _find_cuts(self, row_bound: int) -> list[Row]:
-        """Cut at every 32nd sampled row of an entity, so that at least 32 real rows lie between two cuts."""
-        conf = self._rows.sparkSession.conf
+    def _find_cuts(self, before: int, after: int) -> list[Row]:
+        """Cuts at even distances, each between the sampled rows that lie ``before`` places back and ``after`` ahead.
+
+        Wide frames space the cuts further apart, so that a row is copied once at most on average.
+        """
+        conf, row_bound = self._rows.sparkSession.conf, self._row_bound
         segment_rows = max(
             int(conf.get(MIN_SEGMENT_ROWS_SETTING, str(DEFAULT_MIN_SEGMENT_ROWS))),
             row_bound // (_SEGMENTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))),
@@ -122,24 +130,21 @@ class Timeline:
         # Unlike ``sample``, a filter on a hash is pushed below the joins that produce the rows.
         drawn = F.xxhash64(*self._entity, self._order[-1]) % max(1, segment_rows // _SAMPLES_PER_SEGMENT) == 0
         sample = self._rows.select(*self._entity, *self._order).where(drawn)
-        place = F.row_number().over(Window.partitionBy(*self._entity).orderBy(*self._order))
-        cuts = sample.withColumn("_place", place).where(f"_place % {_SAMPLES_PER_SEGMENT} = 0")
-        return sorted(cuts.drop("_place").collect())
+        window, position = Window.partitionBy(*self._entity).orderBy(*self._order), F.struct(*sample.columns)
+        marks = [F.lead(position, places).over(window) for places in (-before, 0, after)]
+        marked = sample.select(F.row_number().over(window), *marks).toDF("place", "early", "cut", "late")
+        cuts = marked.where(f"place % {max(_SAMPLES_PER_SEGMENT, before + after + 1)} = 0 AND late IS NOT NULL")
+        return sorted(cuts.drop("place").collect())
 
-    def _is_long(self) -> Column:
+    def _is_long(self, cuts: Sequence[Row]) -> Column:
         """True for the entities that have cuts, and perhaps for others that share their first column."""
         leading = self._rows.schema[self._entity[0]]
-        values = sorted({str(cut[0]) for cut in self.cuts})
+        values = sorted({str(cut[0]) for cut in cuts})
         return F.col(leading.name).isin([F.lit(value).cast(leading.dataType) for value in values])
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self._block).orderBy(*self._order)
 
-    def _edge(self, rows: DataFrame, direction: Callable[[str], Column], size: int, shift: int) -> DataFrame:
-        """Copies of the ``size`` rows at one end of each segment, addressed to the segment beyond that end."""
-        edge = top_per_key(rows, self._block, [direction(name) for name in self._order], size, "_place")
-        return edge.drop("_place").withColumns({_SEGMENT: F.col(_SEGMENT) + shift, "_copy": F.lit(True)})
-
 
 def number_rows(rows: DataFrame, block: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1 by ``block`` and then ``order``, sorting each block in a task of its own.

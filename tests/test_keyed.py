@@ -34,3 +34,8 @@ def test_a_scope_is_broadcast_only_while_it_is_small(spark):
     assert rows_of(KeyScope(batch, "id").narrow(table)) == [(10,), (13,)]
     assert rows_of(KeyScope(batch, "id", max_bytes=10).narrow(table)) == [(10,), (11,), (12,), (13,)]
     assert rows_of(KeyScope(batch.where("id IS NULL"), "id").narrow(table)) == []
+
+
+def test_a_scope_is_measured_by_its_distinct_values(spark):
+    batch = spark.range(10_000).selectExpr("id % 50 * 2 AS id")
+    assert KeyScope(batch, "id", max_bytes=3000).narrow(spark.range(200)).count() == 50

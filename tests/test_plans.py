@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.operators.features import game_log, last_lines, player_timeline, pregame_features
+from formcast.operators.audits import orphan_rows
+from formcast.operators.boxscores import screen_lines
+from formcast.operators.features import game_log, labelled_features, last_lines, player_timeline, pregame_features
 from formcast.operators.keyed import as_lookup
 from formcast.operators.rankings import with_names
 from formcast.operators.snapshots import snapshot
 from formcast.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from formcast.queries import audits, features, scoring, training
 from formcast.queries.sandbox import Sandbox
-from formcast.schemas import FEATURES, GAMES, STATS
+from formcast.schemas import FEATURES, GAMES, PLAYERS, STATS, WAREHOUSE_TABLES
+from formcast.sources.table import empty_rows
 from tests.builders import day, keyed, store
 
 LINES = 300_000
@@ -69,6 +72,28 @@ def test_a_join_on_a_dominant_player_is_split_even_against_an_aggregate(lopsided
     assert largest_share(with_names(stats, as_lookup(players))) < 0.08
 
 
+def test_checks_against_the_roster_split_a_dominant_player_under_default_settings(spark, lopsided, configure):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    stats, games = lopsided
+    players = spark.range(9973).toDF("player_id")
+    payload = "to_json(array(struct(game_id AS gameId, player_id AS personId))) AS payload"
+    records = stats.selectExpr("points AS seq", "DATE '2025-01-01' AS feed_date", "game_id", payload)
+    tables = {spec: empty_rows(spark, spec) for spec in WAREHOUSE_TABLES} | {STATS: stats, PLAYERS: players}
+    for rows in (
+        screen_lines(records, games, players).where("record_fault IS NOT NULL"),
+        orphan_rows(tables).where("child_column = 'player_id'"),
+    ):
+        assert "(skew=true) [player_id" in plan_of(rows)
+
+
+def test_long_histories_are_cut_without_reading_the_lines_again(spark, small_data, configure):
+    configure({MIN_SEGMENT_ROWS_SETTING: 64, "spark.sql.autoBroadcastJoinThreshold": -1})
+    sandbox = Sandbox(spark, small_data)
+    plan = plan_of(labelled_features(player_timeline(sandbox.read(STATS), sandbox.read(GAMES))))
+    assert "_segment" in plan
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 3)
+
+
 def test_last_lines_are_chosen_before_the_shuffle(lopsided):
     assert ", 10, Partial" in plan_of(last_lines(game_log(*lopsided)).groupBy().count())
 

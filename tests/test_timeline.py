@@ -49,9 +49,12 @@ def test_middle_rows_give_the_exact_median_even_of_repeated_values(events):
     assert rows_of(middle.groupBy("entity").avg("size")) == expected
 
 
-def test_a_frame_may_not_reach_past_the_next_segment(spark):
-    with pytest.raises(ValueError):
-        Timeline(spark.range(3).withColumn("entity", F.lit(1)), ["entity"], ["id"]).with_window(frames, before=33)
+def test_a_frame_may_reach_any_distance(events):
+    def wide(window):
+        return {"around": F.sum("value").over(window.rowsBetween(-70, 33))}
+
+    expected = events.withColumns(wide(Window.partitionBy("entity").orderBy(*ORDER)))
+    assert rows_of(Timeline(events, ["entity"], ORDER).with_window(wide, before=70, after=33)) == rows_of(expected)
 
 
 def test_the_number_of_cuts_does_not_grow_with_the_data(spark, configure):
