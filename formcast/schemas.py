@@ -12,7 +12,7 @@ class TableSpec:
 
     ``types`` maps each column, in order, to its Spark SQL type. ``key`` identifies a row; its columns and
     those in ``not_null`` must be filled. ``partition`` names a date column, in the key if there is one, by which
-    files are laid out.
+    files are laid out. Within a file rows are ``sorted_by`` some columns, so that a filter on them skips pages.
     """
 
     name: str
@@ -20,6 +20,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     partition: str | None = None
+    sorted_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @property

@@ -35,6 +35,10 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path(self.path)) if self.has(".") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:

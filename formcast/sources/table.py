@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -27,6 +29,11 @@ from formcast.schemas import TableSpec
 from formcast.session import cached
 from formcast.sources.files import Folder, Revisions
 
+MAX_FILE_ROWS = 1_000_000
+FOLDERS_PER_MERGE = 8
+SMALL_FOLDER_BYTES = 256 * 1024 * 1024
+
+_TINY_FOLDER_BYTES = 16 * 1024
 _ADOPTED = "adopted"
 _UNIX_EPOCH = date(1970, 1, 1)
 _MAX_BROADCAST_KEYS = 200_000
@@ -45,6 +52,7 @@ class Version:
     """What a table consists of.
 
     ``adopted`` is an outside dataset that is read in place, less the partition dates in ``superseded``.
+    ``dropped`` names the files, of that dataset or of the folders, whose surviving rows have been written anew.
     ``tag`` is the last label that a writer attached, by which a stream recognises a batch it has written.
     """
 
@@ -53,15 +61,22 @@ class Version:
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
     tag: str | None = None
+    dropped: list[str] = field(default_factory=list)
+
+    def only(self, folders: list[str]) -> Version:
+        return Version(folders=folders, dropped=self.dropped)
+
+    def plus(self, folders: list[str]) -> Version:
+        return dataclasses.replace(self, folders=self.folders + folders)
 
     def without(self, folders: Iterable[str]) -> Version:
-        """This version less some folders. The adopted dataset and its dates are named as if they were folders."""
+        """This version less some folders. The dates of the adopted dataset are named as if they were folders."""
         gone = set(folders)
         dates = {_date_of(folder) for folder in gone if folder.startswith(f"{_ADOPTED}/")}
         return dataclasses.replace(
             self,
             folders=[folder for folder in self.folders if folder not in gone],
-            adopted=None if _ADOPTED in gone else self.adopted,
+            dropped=[file for file in self.dropped if _folder_of(file) not in gone],
             superseded=sorted(dates.union(self.superseded)) if self.adopted else [],
         )
 
@@ -109,13 +124,13 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Columns that older files lack come back as null."""
-        return self._located(version or self.require()).drop("_folder")
+        return self._located(version or self.require()).drop("_file")
 
     def read_since(self, number: int) -> DataFrame:
         """The current rows, with ``is_new`` for those that were written after version ``number``."""
         current, earlier = self.require(), set(self.version(number).folders)
         added = [folder for folder in current.folders if folder not in earlier]
-        old, new = self.read(current.without(added)), self.read(Version(folders=added))
+        old, new = self.read(current.without(added)), self.read(current.only(added))
         return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
@@ -135,24 +150,25 @@ class Table:
         """Add rows, each replacing any stored row with its key. ``rows`` must not repeat a key.
 
         The rows are written first, so they are computed once and never cached. Their keys then show which
-        stored folders they collide with, and only the other rows of those folders are written again.
+        stored files they collide with, and only the other rows of those files are written again.
         """
-        version, key = self.version(), list(self.spec.key)
+        version = self.version()
         written = self._write(rows)
         stored = self._located(version)
         if self.spec.partition:
             stored = stored.where(self._on_dates(map(_date_of, written.folders)))
-        candidates = (scope.narrow(stored) if scope else stored).select(*key, "_folder")
-
-        added = written.folders
-        with cached(candidates.join(_sized(written.rows, written.count), key, "left_semi")) as displaced:
-            collisions = dict(displaced.groupBy("_folder").count().collect())
-            if replaced := sum(collisions.values()):
-                neighbours = stored.where(F.col("_folder").isin(*collisions))
-                added = added + self._write(neighbours.join(_sized(displaced, replaced), key, "left_anti")).folders
-        self._add(version.without(collisions), added)
+        remainder, replaced = self._displace(version, stored, _sized(written.rows, written.count), scope)
+        self._add(remainder, written.folders)
         return dataclasses.replace(written, replaced=replaced)
 
+    def delete(self, keys: DataFrame, scope: KeyScope | None = None) -> int:
+        """Remove the rows with these keys, by writing the other rows of their files again, and count them."""
+        version = self.require()
+        remainder, removed = self._displace(version, self._located(version), keys, scope)
+        if removed:
+            self._commit(remainder)
+        return removed
+
     def replace(self, rows: DataFrame, check: Callable[[Written], None] | None = None) -> Written:
         """Replace all rows. ``check`` sees the new ones before they take effect, and can raise to refuse them."""
         version = self.version()
@@ -169,7 +185,7 @@ class Table:
         days = {*map(date.isoformat, dates), *map(_date_of, written.folders)}
         stale = [folder for folder in version.folders if _date_of(folder) in days]
         remainder = version.without([*stale, *(self._partition_folder(_ADOPTED, day) for day in days)])
-        self._commit(dataclasses.replace(remainder, folders=remainder.folders + written.folders))
+        self._commit(remainder.plus(written.folders))
         return written
 
     def truncate(self) -> None:
@@ -177,7 +193,21 @@ class Table:
 
     def compact(self) -> Written:
         """Rewrite the table as evenly sized files in one folder, for when many small appends have slowed reads."""
-        return self.replace(self.read().hint("rebalance", *filter(None, [self.spec.partition])))
+        return self.replace(self._evened(self.read()))
+
+    def merge_folders(self, max_bytes: float = SMALL_FOLDER_BYTES, fold: Callable | None = None) -> None:
+        """Merge folders below ``max_bytes`` once eight are of a like size, passing their rows through ``fold``.
+
+        Called after every micro-batch, this keeps both the small folders and the times that a row is written again
+        logarithmic in the number of batches.
+        """
+        version = self.version()
+        dates = {folder: folder.partition("/")[2] for folder in version.folders}
+        sizes = {folder: self._folder(folder).size() for folder in _crowded(dates)}
+        tiers = {folder: (dates[folder], _tier(size)) for folder, size in sizes.items() if size < max_bytes}
+        if merged := _crowded(tiers):
+            written = self._write((fold or self._evened)(self.read(version.only(merged))))
+            self._commit(version.without(merged).plus(written.folders))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, which may be removed while no job is using the table."""
@@ -186,19 +216,47 @@ class Table:
         return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
 
     def _located(self, version: Version) -> DataFrame:
-        """The rows of a version, each with the ``_folder`` that it lies in."""
+        """The rows of a version, each with the ``_file`` that it lies in. A filter on that skips whole files."""
         spec, data = self.spec, f"{self.path}/data"
-        within = f", '/{spec.partition}=', string({spec.partition})" if spec.partition else ""
         parts = []
         if version.adopted:
+            within = f", '/{spec.partition}=', string({spec.partition})" if spec.partition else ""
+            file = f"concat('{_ADOPTED}'{within}, '/', _metadata.file_path) AS _file"
             rows = self.spark.read.schema(spec.ddl).parquet(version.adopted)
-            rows = rows.where(f"NOT {self._on_dates(version.superseded)}")
-            parts.append(rows.selectExpr(*spec.columns, f"concat('{_ADOPTED}'{within}) AS _folder"))
+            parts.append(rows.where(f"NOT {self._on_dates(version.superseded)}").selectExpr(*spec.columns, file))
         if version.folders:
+            file = f"substring_index(_metadata.file_path, '/', {-3 if spec.partition else -2}) AS _file"
             reader = self.spark.read.schema(f"{spec.ddl}, write string").option("basePath", data)
             rows = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
-            parts.append(rows.selectExpr(*spec.columns, f"concat('write=', write{within}) AS _folder"))
-        return union_all(parts or [empty_rows(self.spark, spec).withColumn("_folder", F.lit(""))])
+            parts.append(rows.selectExpr(*spec.columns, file))
+        located = union_all(parts or [empty_rows(self.spark, spec).withColumn("_file", F.lit(""))])
+        return located.where(~F.col("_file").isin(*version.dropped)) if version.dropped else located
+
+    def _displace(
+        self, version: Version, stored: DataFrame, keys: DataFrame, scope: KeyScope | None
+    ) -> tuple[Version, int]:
+        """A version that lacks the ``stored`` rows with these keys, not yet committed, and how many those are."""
+        key = list(self.spec.key)
+        candidates = (scope.narrow(stored) if scope else stored).select(*key, "_file")
+        with cached(candidates.join(keys, key, "left_semi")) as displaced:
+            collisions = dict(displaced.groupBy("_file").count().collect())
+            if not (count := sum(collisions.values())):
+                return version, 0
+            neighbours = stored.where(F.col("_file").isin(*collisions))
+            rewritten = self._write(neighbours.join(_sized(displaced.select(*key), count), key, "left_anti"))
+        dropped = {*version.dropped, *collisions}
+        emptied = [
+            folder
+            for folder in set(map(_folder_of, collisions)).intersection(version.folders)
+            if all(f"{folder}/{name}" in dropped for name in self._folder(folder).names() if name.endswith(".parquet"))
+        ]
+        return dataclasses.replace(version, dropped=sorted(dropped)).without(emptied).plus(rewritten.folders), count
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/data/{name}")
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.spec.partition]))
 
     def _on_dates(self, dates: Iterable[str]) -> str:
         listed = ", ".join(f"DATE '{day}'" for day in dates)
@@ -220,8 +278,9 @@ class Table:
         if spec.partition:
             measures.append(f"collect_set(unix_date({spec.partition})) AS days")
         typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.types.items()])
-        typed = typed.observe(seen, *map(F.expr, measures))
-        typed.write.parquet(f"{self.path}/data/{folder}", partitionBy=spec.partition)
+        ordered = typed.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else typed
+        writer = ordered.observe(seen, *map(F.expr, measures)).write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer.parquet(f"{self.path}/data/{folder}", partitionBy=spec.partition)
 
         measured = seen.get
         if measured["incomplete"]:
@@ -235,7 +294,7 @@ class Table:
     def _add(self, version: Version, folders: list[str]) -> None:
         """Commit ``version`` with more folders. Without any, a table that exists is left as it is."""
         if folders or not version.number:
-            self._commit(dataclasses.replace(version, folders=version.folders + folders))
+            self._commit(version.plus(folders))
 
     def _commit(self, changed: Version) -> None:
         """Publish the successor of the version that ``changed`` was made from."""
@@ -254,5 +313,19 @@ def _sized(keys: DataFrame, count: int) -> DataFrame:
     return keys.hint("broadcast" if count <= _MAX_BROADCAST_KEYS else "merge")
 
 
+def _crowded(groups: dict) -> list[str]:
+    """The folders whose group has enough of them for a merge."""
+    members = Counter(groups.values())
+    return [folder for folder, group in groups.items() if members[group] >= FOLDERS_PER_MERGE]
+
+
+def _tier(size: int) -> int:
+    return int(math.log(max(size / _TINY_FOLDER_BYTES, 1), FOLDERS_PER_MERGE))
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]

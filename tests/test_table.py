@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.keyed import KeyScope
 from formcast.schemas import GAMES, WAREHOUSE_TABLES, TableSpec
+from formcast.sources import table as tables
 from formcast.sources.files import ConcurrentWrite, Revisions
 from formcast.sources.table import ConstraintViolation, Table, TableNotFound
 from tests.builders import day, frame, game, rows_of, store
@@ -55,6 +56,35 @@ def test_upserting_rewrites_nothing_that_it_does_not_collide_with(table):
     assert rows_of(table.read()) == [*STORED, (day(1), "x", 2), (day(1), "y", 1)]
 
 
+@pytest.mark.parametrize("spec", [FLAT, DATED], ids=lambda spec: spec.name)
+def test_a_one_row_upsert_rewrites_one_file_of_many(spark, tmp_path, monkeypatch, spec):
+    monkeypatch.setattr(tables, "MAX_FILE_ROWS", 10)
+    table, rows = Table(spark, spec, str(tmp_path / "wide")), [(day(0), f"{n:03d}", n) for n in range(100)]
+    table.append(frame(spark, spec, rows).coalesce(1))
+    before = table.version().number
+    table.upsert(batch(table, (day(0), "042", -1)))
+    assert table.read_since(before).where("is_new").count() == 10
+    assert rows_of(table.read()) == [*rows[:42], (day(0), "042", -1), *rows[43:]]
+
+
+def test_deleting_removes_only_the_given_keys(table):
+    keys = batch(table, (day(1), "a", None), (day(5), "a", None))
+    assert [table.delete(keys), table.delete(keys)] == [1, 0]
+    assert rows_of(table.read()) == [STORED[0], STORED[2]]
+
+
+def test_merging_bounds_the_folders_and_leaves_large_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    table = Table(spark, FLAT, str(tmp_path / "busy"))
+    (history,) = table.append(spark.range(20_000).selectExpr("current_date() day", "uuid() id", "0 value")).folders
+    for number in range(8):
+        table.append(batch(table, (day(0), str(number), 1)), tag=f"batch {number}")
+        table.merge_folders()
+        assert history in table.version().folders and len(table.version().folders) <= 3
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (20_008, 8)
+    assert table.version().tag == "batch 7"
+
+
 def test_an_empty_or_failed_write_changes_nothing(table):
     before = table.version()
     assert table.upsert(batch(table)).count == table.append(batch(table)).count == 0
