@@ -27,6 +27,13 @@ def leading_date(text: Column | str) -> Column:
     return F.regexp_extract(text, _LEADING_DATE, 0).try_cast("date")
 
 
+def json_type(value: Column | str) -> Column:
+    """``string``, ``number``, ``boolean``, ``object`` or ``array``; ``null`` for JSON's null, else ``absent``."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(as_column(value)), "<", 1))
+    named = F.when(kind.isin("string", "boolean", "object", "array"), kind)
+    return named.when(kind == "void", "null").when(kind.isNull(), "absent").otherwise("number")
+
+
 def json_text(value: Column | str) -> Column:
     """A variant's text if it is a JSON string. A number is not turned into text."""
     value = as_column(value)

@@ -145,11 +145,11 @@ def stat_corrections(lines: DataFrame, stats: DataFrame) -> DataFrame:
 def minutes_formats(lines: DataFrame) -> DataFrame:
     """How the feed writes minutes, with each run of digits shown as 9, and how often that cannot be read.
 
-    Unreadable minutes load as null without complaint, so this is where a change of format shows. Minutes that
-    are absent or not text have a null ``shape``.
+    Unreadable minutes load as null without complaint, so this is where a change of format shows. Lines are
+    grouped by the JSON type of their minutes, and text also by its ``shape``.
     """
     shape = F.regexp_replace("minutes_text", "[0-9]+", "9").alias("shape")
-    return lines.groupBy(shape).agg(
+    return lines.groupBy(F.col("minutes_type").alias("json_type"), shape).agg(
         F.expr("count(*) AS line_count"),
         F.expr("count_if(minutes IS NULL) AS unreadable"),
         F.expr("count_if(minutes IS NULL AND points > 0) AS unreadable_with_points"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
-from formcast.functions.parsing import duration_minutes, json_integer, json_text
+from formcast.functions.parsing import duration_minutes, json_integer, json_text, json_type
 from formcast.operators.keyed import first_per_key
 from formcast.schemas import LINE_KEY, STATS
 
@@ -32,9 +32,11 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 def read_payloads(records: DataFrame) -> DataFrame:
     """Replace ``payload`` with the array ``lines`` and a ``payload_fault``, null if there are lines to load."""
     # On its own, ``from_json`` takes a lone object for an array and ignores text after the closing bracket.
-    # Followed by an empty array inside an outer one, the payload has to be exactly one array.
-    framed = F.from_json(F.expr("concat('[', payload, ',[]]')"), f"array<array<{_LINE}>>", _STRICT_JSON)
-    lines = "if(size(framed) = 2 AND size(framed[1]) = 0 AND forall(framed[0], x -> x IS NOT NULL), framed[0], NULL)"
+    # Inside an outer array and followed by its own hash, which it cannot forge, it has to be exactly one array.
+    text = F.expr("""concat('[', payload, ',[{"personId":', xxhash64(payload), '}]]')""")
+    framed = F.from_json(text, f"array<array<{_LINE}>>", _STRICT_JSON)
+    is_sealed = "size(framed) = 2 AND try_cast(get(framed[1], 0).personId AS BIGINT) <=> xxhash64(payload)"
+    lines = f"if({is_sealed} AND forall(framed[0], x -> x IS NOT NULL), framed[0], NULL)"
     fault = """
         CASE WHEN payload IS NULL THEN 'fetch_failed'
              WHEN lines IS NULL THEN 'malformed'
@@ -61,6 +63,7 @@ def lines_or_fault(records: DataFrame) -> DataFrame:
             "team_id": json_integer("line.teamId", "bigint"),
             # A JSON number prints as a decimal, so numbers and text take the same way.
             "minutes": F.expr("try_cast(line.minutes AS STRING)"),
+            "minutes_type": json_type("line.minutes"),
             "minutes_text": json_text("line.minutes"),
             "points": json_integer("line.points", "int"),
         }
@@ -69,10 +72,15 @@ def lines_or_fault(records: DataFrame) -> DataFrame:
 
 
 def parse_lines(records: DataFrame) -> DataFrame:
-    """The typed lines of distinct records, each with its place in its record and its raw ``minutes_text``."""
+    """The typed lines of records, each with its place in its record and the JSON type and text of its minutes."""
     return lines_or_fault(records).where("line_no IS NOT NULL").drop("payload_fault")
 
 
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """``parse_lines`` with each record once. Parsing comes first, so no payload is shuffled."""
+    return parse_lines(feed).dropDuplicates(["seq", "line_no"])
+
+
 def screen_lines(records: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Parse distinct records and check every line against the known games and players.
 
@@ -94,7 +102,7 @@ def screen_lines(records: DataFrame, games: DataFrame, players: DataFrame) -> Da
         .join(players.selectExpr("player_id", "true AS player_known"), "player_id", "left")
         .withColumn("line_fault", F.expr(line_fault))
         .withColumn("record_fault", F.coalesce("payload_fault", first_fault))
-        .drop("game_known", "player_known", "payload_fault", "minutes_text")
+        .drop("game_known", "player_known", "payload_fault", "minutes_type", "minutes_text")
     )
 
 

@@ -22,7 +22,8 @@ from formcast.operators.boxscores import (
     screen_lines,
 )
 from formcast.operators.feeds import announced_games, conform_headers, lookback
-from formcast.operators.keyed import KeyScope, as_lookup, first_per_key
+from formcast.operators.keyed import KeyScope, first_per_key
+from formcast.plans.intake import boxscores_of, quarantine_damage
 from formcast.schemas import (
     BOXSCORE_FEED,
     GAMES,
@@ -34,7 +35,7 @@ from formcast.schemas import (
     STATS,
 )
 from formcast.session import cached, materialize
-from formcast.sources.landing import Landing
+from formcast.sources.landing import Landing, intact
 from formcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,11 +56,15 @@ class IngestReport(NamedTuple):
 
 def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) -> IngestReport:
     """Load the games listed from ``start`` through ``end``, and every box score of those games, in one go."""
-    with cached(landing.read(SCOREBOARD_FEED).where(F.col("feed_date").between(start, end))) as scoreboard:
-        games = load_games(warehouse, scoreboard)
-        listed = as_lookup(announced_games(scoreboard).distinct())
-        boxscores = landing.read(BOXSCORE_FEED).join(listed, "game_id", "left_semi")
-        report = IngestReport(games, load_boxscores(warehouse, boxscores))
+    # A damaged line may have lost its date, and could then belong to any range.
+    in_range = F.col("feed_date").between(start, end)
+    with cached(landing.scan(SCOREBOARD_FEED).where(in_range | F.isnull("feed_date"))) as scanned:
+        scoreboard = intact(scanned).where(in_range)
+        report = IngestReport(load_games(warehouse, scoreboard), LoadCounts(0, 0, 0))
+        quarantine_damage(warehouse, scanned)
+        if report.games.attempted > report.games.rejected:
+            boxscores = boxscores_of(announced_games(scoreboard).distinct(), landing, warehouse)
+            report = report._replace(lines=load_boxscores(warehouse, boxscores))
     log.info("loaded %s to %s: %s", start, end, report)
     return report
 
@@ -112,7 +117,7 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Parse box scores without loading them. Returns the lines, and how many payloads had each fault."""
     faults = Observation()
     counts = [F.expr(f"count_if(payload_fault = '{fault}') AS {fault}") for fault in PAYLOAD_FAULTS]
-    parsed = lines_or_fault(distinct_records(feed)).observe(faults, *counts)
-    lines = materialize(parsed.where("line_no IS NOT NULL").select("seq", "line_no", *STATS.columns), "lines")
+    parsed = lines_or_fault(feed).select("seq", "line_no", *STATS.columns, "payload_fault").distinct()
+    lines = materialize(parsed.observe(faults, *counts).where("line_no IS NOT NULL").drop("payload_fault"), "lines")
     log.info("payloads without lines: %s", faults.get)
     return lines, faults.get

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators import audits
-from formcast.operators.boxscores import distinct_records, parse_lines, screen_lines
+from formcast.operators.boxscores import distinct_lines, parse_lines, screen_lines
 from formcast.operators.feeds import known_games
 from formcast.plans.audits import audit_boxscores, audit_foreign_keys
 from formcast.queries import sql_parts as sql
@@ -91,7 +91,7 @@ SELECT *, bool_or(reason IS NULL) OVER (PARTITION BY game_id) AS recovered FROM
 def unknown_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose absence from the roster blocks box scores, and whether the roster feed has them."""
     sandbox = Sandbox(spark, data_dir)
-    lines = parse_lines(distinct_records(sandbox.read(BOXSCORE_FEED)))
+    lines = distinct_lines(sandbox.read(BOXSCORE_FEED))
     return audits.unknown_players(lines, sandbox.read(PLAYERS), sandbox.read(PLAYER_FEED))
 
 
@@ -109,7 +109,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, the lines that loading the whole feed would attempt, reject, insert and ignore."""
     sandbox = Sandbox(spark, data_dir)
     games = known_games(sandbox.read(GAMES), sandbox.read(SCOREBOARD_FEED))
-    screened = screen_lines(distinct_records(sandbox.read(BOXSCORE_FEED)), games, sandbox.read(PLAYERS))
+    screened = screen_lines(sandbox.read(BOXSCORE_FEED), games, sandbox.read(PLAYERS)).distinct()
     return audits.load_counts(materialize(screened, "screened-lines"), sandbox.read(STATS))
 
 
@@ -146,7 +146,7 @@ GROUP BY feed_date
 def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines whose points or minutes the newest box score contradicts."""
     sandbox = Sandbox(spark, data_dir)
-    return audits.stat_corrections(parse_lines(distinct_records(sandbox.read(BOXSCORE_FEED))), sandbox.read(STATS))
+    return audits.stat_corrections(parse_lines(sandbox.read(BOXSCORE_FEED)), sandbox.read(STATS))
 
 
 STAT_CORRECTIONS_SQL = f"""
@@ -162,16 +162,16 @@ WHERE stored_points IS DISTINCT FROM feed_points
 
 def minutes_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which the box-score feed writes minutes, and how many lines lose theirs to it."""
-    return audits.minutes_formats(parse_lines(distinct_records(Sandbox(spark, data_dir).read(BOXSCORE_FEED))))
+    return audits.minutes_formats(distinct_lines(Sandbox(spark, data_dir).read(BOXSCORE_FEED)))
 
 
 MINUTES_FORMATS_SQL = f"""
 WITH {sql.LINES}
-SELECT regexp_replace(minutes_text, '[0-9]+', '9', 'g') AS shape, count(*) AS line_count,
+SELECT minutes_type AS json_type, regexp_replace(minutes_text, '[0-9]+', '9', 'g') AS shape, count(*) AS line_count,
        count(*) - count(minutes) AS unreadable,
        count(*) FILTER (minutes IS NULL AND points > 0) AS unreadable_with_points,
        min(feed_date) AS first_feed_date, max(feed_date) AS last_feed_date
-FROM lines GROUP BY shape
+FROM lines GROUP BY minutes_type, shape
 """
 
 

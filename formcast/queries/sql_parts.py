@@ -48,6 +48,10 @@ durations AS (
 ),
 lines AS (
     SELECT seq, feed_date, record_game_id, line_no::INT AS line_no,
+           CASE coalesce(json_type(item, '$.minutes'), 'absent')
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number'
+                WHEN 'DOUBLE' THEN 'number' WHEN 'absent' THEN 'absent'
+                ELSE lower(json_type(item, '$.minutes')) END AS minutes_type,
            CASE WHEN json_type(item, '$.minutes') = 'VARCHAR' THEN item ->> 'minutes' END AS minutes_text,
            CASE WHEN json_type(item, '$.gameId') = 'VARCHAR' THEN item ->> 'gameId' END AS game_id,
            CASE WHEN json_type(item, '$.personId') LIKE '%BIGINT'

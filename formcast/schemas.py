@@ -101,6 +101,12 @@ SCOREBOARD_FEED = TableSpec(
 BOXSCORE_FEED = TableSpec(
     "boxscore_feed", {**_FETCH_TYPES, "payload": "string"}, partition="feed_date", file_format="json"
 )
+GAME_FEEDS = (SCOREBOARD_FEED, BOXSCORE_FEED)
+
+# Which games each landed box-score file held when it had that size.
+BOXSCORE_FILES = TableSpec(
+    "boxscore_files", {"file": "string", "file_size": "bigint", "game_id": "string"}, sorted_by=("game_id",)
+)
 
 # The six tables of the warehouse.
 
@@ -213,6 +219,11 @@ BUNDLES = TableSpec(
 
 # Quarantine: what a load or an audit turned away, and why.
 
+DAMAGED_LINES = TableSpec(
+    "damaged_lines",
+    {"file": "string", "text_sha256": "string", "text": "string", "reason": "string"},
+    key=("file", "text_sha256"),
+)
 REJECTED_TEAMS = TableSpec("rejected_teams", {**TEAMS.types, "reason": "string"})
 REJECTED_PLAYERS = TableSpec("rejected_players", {**PLAYERS.types, "reason": "string"})
 REJECTED_HEADERS = TableSpec(

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import dataclasses
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from formcast.schemas import TableSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from formcast.schemas import GAME_FEEDS, TableSpec
 from formcast.sources.files import Folder
+from formcast.sources.table import empty_rows
 
-# A line that is not JSON means a damaged file. Skipping it could pass off half a roster as the whole.
-_READ_OPTIONS = {"mode": "FAILFAST"}
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_ORIGIN_TYPES = {"file": "string", "file_size": "bigint", "landed_ts": "timestamp", "damaged_text": "string"}
+_FILE = ["_metadata.file_path AS file", "_metadata.file_size AS file_size"]
 
 
 class Landing:
@@ -17,6 +24,9 @@ class Landing:
 
     A game feed may be laid out in ``feed_date=<date>`` subfolders; a load then opens only the dates it needs.
     ``max_batch_bytes`` limits how much of each feed a stream takes into one micro-batch.
+
+    The records of a game feed stand alone, so a damaged line costs only itself, and a feed that has no folder yet is
+    empty. For anything else both are errors: skipping a line could pass off half a roster as the whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_batch_bytes: int | None = None):
@@ -28,21 +38,56 @@ class Landing:
         return f"{self.root}/{spec.name}"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Everything that has landed so far. Fields outside the declared schema are ignored."""
-        rows = self.spark.read.load(self.folder(spec), spec.file_format, spec.ddl, **_READ_OPTIONS)
-        return rows.selectExpr(*spec.columns)
+        """Everything that has landed whole so far. Fields outside the declared schema are ignored."""
+        return intact(self.scan(spec))
+
+    def scan(self, spec: TableSpec, files: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all files, or of some, each with its ``file``, ``file_size`` and ``landed_ts``.
+
+        ``damaged_text`` holds a line that is not JSON of the declared types, or that has no ``seq``.
+        """
+        if self._is_absent(spec) if files is None else not files:
+            return empty_rows(self.spark, dataclasses.replace(spec, types={**spec.types, **_ORIGIN_TYPES}))
+        if files is None:
+            return _load(self.spark.read, self.folder(spec), spec, spec.ddl)
+        without_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+        return _load(self.spark.read.option("basePath", self.folder(spec)), without_patterns, spec, spec.ddl)
+
+    def files(self, spec: TableSpec) -> DataFrame:
+        """The ``file`` and ``file_size`` of everything that has landed, without opening any."""
+        if self._is_absent(spec):
+            return self.scan(spec).select("file", "file_size")
+        return self.spark.read.format("binaryFile").load(self.folder(spec)).selectExpr(*_FILE)
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """The same rows as a stream, in the order in which their files landed. None need have landed yet."""
+        """The lines of ``scan`` as a stream, in the order in which their files landed. None need have landed yet."""
         Folder(self.spark, self.folder(spec)).create()
         reader = self.spark.readStream
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         # Spark moves a partition column to the end once it meets a subfolder, and matches batches by position.
         names = sorted(spec.columns, key=lambda name: name == spec.partition)
-        schema = ", ".join(f"{name} {spec.types[name]}" for name in names)
-        return reader.load(self.folder(spec), spec.file_format, schema, **_READ_OPTIONS).selectExpr(*spec.columns)
+        return _load(reader, self.folder(spec), spec, ", ".join(f"{name} {spec.types[name]}" for name in names))
 
     def deliver(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land rows as new files, for instance to load an archived feed again."""
         rows.selectExpr(*spec.columns).write.save(self.folder(spec), spec.file_format, "append", **_WRITE_OPTIONS)
+
+    def _is_absent(self, spec: TableSpec) -> bool:
+        root = Folder(self.spark, self.root)
+        return spec in GAME_FEEDS and root.has(".") and not root.has(spec.name)
+
+
+def intact(lines: DataFrame) -> DataFrame:
+    """The scanned lines that are not damaged, with their declared columns only."""
+    return lines.where("damaged_text IS NULL").drop(*_ORIGIN_TYPES)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, paths: str | list[str], spec: TableSpec, ddl: str) -> DataFrame:
+    if spec in GAME_FEEDS:
+        lines = reader.load(paths, spec.file_format, f"unparsed string, {ddl}", columnNameOfCorruptRecord="unparsed")
+        damage = f"coalesce(unparsed, if(seq IS NULL, to_json(struct({', '.join(spec.columns)})), NULL))"
+    else:
+        lines, damage = reader.load(paths, spec.file_format, ddl, mode="FAILFAST"), "string(NULL)"
+    landed = "_metadata.file_modification_time AS landed_ts"
+    return lines.selectExpr(*spec.columns, *_FILE, landed, f"{damage} AS damaged_text")

@@ -12,10 +12,10 @@ from formcast.operators.features import game_log
 from formcast.operators.feeds import announced_games
 from formcast.operators.incremental import RECENT_HISTORY, RECENT_LINE, current_features, recent_history
 from formcast.operators.keyed import KeyScope, as_lookup
-from formcast.schemas import FORECAST, GAMES, LINE_KEY, SCOREBOARD_FEED, STATS, TableSpec, doubles
+from formcast.schemas import FORECAST, GAME_FEEDS, GAMES, LINE_KEY, SCOREBOARD_FEED, STATS, TableSpec, doubles
 from formcast.session import cached, materialize
 from formcast.sources.warehouse import Warehouse
-from formcast.streaming.ingest import GAME_FEEDS, FeedLoader
+from formcast.streaming.ingest import FeedLoader
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import LiveTable
 

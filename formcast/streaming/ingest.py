@@ -12,13 +12,16 @@ from formcast.operators.boxscores import distinct_records, first_lines, read_pay
 from formcast.operators.feeds import announced_games
 from formcast.operators.keyed import KeyScope, as_lookup
 from formcast.plans.ingest import load_games
+from formcast.plans.intake import quarantine_damage
 from formcast.schemas import (
     BOXSCORE_FEED,
+    GAME_FEEDS,
     GAMES,
     LINE_KEY,
     LINE_KEY_TYPES,
     PLAYERS,
     REJECTED_BOXSCORES,
+    REJECTED_HEADERS,
     SCOREBOARD_FEED,
     STATS,
     TableSpec,
@@ -30,8 +33,6 @@ from formcast.streaming.state import Arrivals, LiveTable
 
 log = logging.getLogger(__name__)
 
-GAME_FEEDS = (SCOREBOARD_FEED, BOXSCORE_FEED)
-
 HELD_BOXSCORES = TableSpec(
     "held_boxscores", {**REJECTED_BOXSCORES.types, "awaited_game_id": "string"}, key=("seq", "awaited_game_id")
 )
@@ -56,7 +57,14 @@ FEED_HEALTH = TableSpec(
 
 def stream_games(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     """Add unseen games as scoreboard files land, in ``seq`` order, and quarantine unusable headers."""
-    return runner.start([SCOREBOARD_FEED], lambda batch: load_games(warehouse, batch.rows(SCOREBOARD_FEED)))
+    return runner.start([SCOREBOARD_FEED], lambda batch: _load_headers(warehouse, batch))
+
+
+def _load_headers(warehouse: Warehouse, batch: MicroBatch) -> None:
+    load_games(warehouse, batch.rows(SCOREBOARD_FEED))
+    quarantine_damage(warehouse, batch.lines(SCOREBOARD_FEED))
+    for spec in (GAMES, REJECTED_HEADERS):
+        warehouse.table(spec).merge_folders()
 
 
 def stream_boxscores(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
@@ -88,7 +96,8 @@ class FeedLoader:
     def load(self, batch: MicroBatch) -> None:
         """Store the batch's games, then the lines of its box scores and of those that waited for these games."""
         warehouse, scoreboard = self._warehouse, batch.rows(SCOREBOARD_FEED)
-        load_games(warehouse, scoreboard)
+        _load_headers(warehouse, batch)
+        quarantine_damage(warehouse, batch.lines(BOXSCORE_FEED))
         announced = as_lookup(announced_games(scoreboard).distinct().toDF("awaited_game_id"))
         released = self._held.read().join(announced, "awaited_game_id", "left_semi")
         offered = batch.rows(BOXSCORE_FEED).unionByName(released, allowMissingColumns=True)
@@ -127,6 +136,7 @@ def stream_feed_health(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     def count_batch(batch: MicroBatch) -> None:
         if health.has_applied(batch.label):
             return
+        quarantine_damage(warehouse, batch.lines(BOXSCORE_FEED))
         in_utc = "timestampadd(MICROSECOND, unix_micros(fetched_ts), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
         classified = read_payloads(batch.rows(BOXSCORE_FEED)).selectExpr(
             "seq",

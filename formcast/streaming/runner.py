@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formcast.schemas import TableSpec
 from formcast.session import cached
-from formcast.sources.landing import Landing
+from formcast.sources.landing import Landing, intact
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,10 @@ class MicroBatch:
     tagged: DataFrame
 
     def rows(self, spec: TableSpec) -> DataFrame:
+        return intact(self.lines(spec))
+
+    def lines(self, spec: TableSpec) -> DataFrame:
+        """The rows together with any damaged lines, as ``Landing.scan`` gives them."""
         return self.tagged.where(f"{spec.name} IS NOT NULL").select(f"{spec.name}.*")
 
 
