@@ -9,15 +9,13 @@ from formcast.operators.features import (
     GAME_ORDER,
     HAS_HISTORY,
     HISTORY_LINES,
-    earliest_date,
     last_lines,
     pregame_features,
     timeline_of,
     trailing_inputs,
 )
-from formcast.operators.keyed import KeyScope, last_per_key
+from formcast.operators.keyed import KeyScope, as_lookup, last_per_key, top_per_key
 from formcast.schemas import INPUT_TYPES, TableSpec
-from formcast.session import materialize
 
 RECENT_LINES = 2 * HISTORY_LINES
 
@@ -34,12 +32,15 @@ RECENT_HISTORY = TableSpec(
 def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The part of a log that new lines can affect or depend on.
 
-    That is their players' lines from the earliest new date on, and the ten of each before it.
+    For each of their players, that is the lines from the first new date to the last, and ten on either side.
     """
-    since = earliest_date(new_lines)
-    theirs = KeyScope(new_lines.select("player_id").distinct(), "player_id").narrow(log)
-    earlier = last_lines(theirs.where(F.col("game_date") < since)).drop("recency")
-    return theirs.where(F.col("game_date") >= since).unionByName(earlier)
+    dated = new_lines.where("game_date IS NOT NULL")
+    spans = dated.groupBy("player_id").agg(F.min("game_date").alias("first"), F.max("game_date").alias("last"))
+    theirs = KeyScope(dated, "player_id").narrow(log).join(as_lookup(spans), "player_id")
+    placed = theirs.withColumn("side", F.expr("int(game_date > last) - int(game_date < first)"))
+    nearest_first = [F.when(F.col("side") < 0, F.struct(*GAME_ORDER)).desc(), *GAME_ORDER]
+    neighbours = top_per_key(placed.where("side != 0"), ["player_id", "side"], nearest_first, HISTORY_LINES, "distance")
+    return placed.where("side = 0").select(*log.columns).union(neighbours.select(*log.columns))
 
 
 def affected_features(log: DataFrame) -> DataFrame:
@@ -75,6 +76,6 @@ def current_features(recent: DataFrame, log: DataFrame) -> DataFrame:
     scope = KeyScope(unsettled, "player_id")
     if scope.is_empty:
         return settled
-    theirs = materialize(scope.narrow(log).join(unsettled, "player_id", "left_semi"), "long-absences")
+    theirs = scope.narrow(log).join(as_lookup(unsettled), "player_id", "left_semi")
     features = pregame_features(timeline_of(theirs)).where(HAS_HISTORY).select(*settled.columns)
     return settled.unionByName(unsettled.join(last_per_key(features, ["player_id"], GAME_ORDER), "player_id", "left"))

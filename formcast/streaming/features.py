@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formcast.operators.features import HAS_HISTORY, ROLLING_INPUTS, game_log
+from formcast.operators.features import GAME_ORDER, HAS_HISTORY, ROLLING_INPUTS, game_log
 from formcast.operators.form import current_form
 from formcast.operators.incremental import RECENT_LINE, affected_features, history_around
 from formcast.operators.keyed import KeyScope
@@ -27,10 +28,12 @@ CURRENT_FORM = TableSpec(
     },
     key=("player_id",),
 )
+FORM_LINES = TableSpec("form_lines", {"player_id": "bigint", **RECENT_LINE.types}, key=LINE_KEY, sorted_by=GAME_ORDER)
 FEATURE_LINES = TableSpec(
     "feature_lines",
     {"player_id": "bigint", **RECENT_LINE.types, "opponent_team_id": "bigint"},
     key=LINE_KEY,
+    sorted_by=("player_id", *GAME_ORDER),
 )
 LIVE_FEATURES = TableSpec(
     "live_features", {**LINE_KEY_TYPES, "opponent_team_id": "bigint", **INPUT_TYPES}, key=LINE_KEY
@@ -38,19 +41,18 @@ LIVE_FEATURES = TableSpec(
 
 
 def stream_player_form(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
-    """Keep each player's form current. Every line must land once.
+    """Keep each player's form current. A line that lands again is ignored.
 
     A player's row carries their last ten lines, which is all that a later or a late line needs to be merged
-    with, so the work of a batch does not grow with the length of anyone's history.
+    with, and repeats are looked for only on the batch's own dates. So the work of a batch does not grow with the
+    length of anyone's history.
     """
-    form = LiveTable(warehouse, CURRENT_FORM).create()
+    seen, form = Arrivals(warehouse, FORM_LINES), LiveTable(warehouse, CURRENT_FORM).create()
 
     def merge_batch(batch: MicroBatch) -> None:
         if form.has_applied(batch.label):
             return
-        landed = batch.rows(STATS)
-        games = KeyScope(landed, "game_id").narrow(warehouse.read(GAMES))
-        new = game_log(landed, games).select("player_id", *RECENT_LINE.columns)
+        new = _take_in(batch, warehouse, seen).where("is_new").drop("is_new")
         with (
             cached(new.groupBy("player_id").agg(F.count("*").alias("new_lines"))) as players,
             cached(players.join(form.read(KeyScope(players, "player_id")), "player_id", "left")) as stored,
@@ -68,10 +70,15 @@ def stream_features(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     lines, features = Arrivals(warehouse, FEATURE_LINES), LiveTable(warehouse, LIVE_FEATURES).create()
 
     def revise(batch: MicroBatch) -> None:
-        landed = batch.rows(STATS)
-        scope = KeyScope(landed, "game_id")
-        log = lines.add(game_log(landed, scope.narrow(warehouse.read(GAMES))), batch.label, scope)
+        log = _take_in(batch, warehouse, lines)
         with cached(history_around(log, log.where("is_new"))) as history:
             features.apply(affected_features(history), batch.label, keep=HAS_HISTORY)
 
     return runner.start([STATS], revise)
+
+
+def _take_in(batch: MicroBatch, warehouse: Warehouse, lines: Arrivals) -> DataFrame:
+    """A game never changes its date, so a line that was seen before was seen under one of the batch's dates."""
+    landed = batch.rows(STATS)
+    with cached(KeyScope(landed, "game_id").narrow(warehouse.read(GAMES))) as games:
+        return lines.add(game_log(landed, games), batch.label, KeyScope(games, "game_date"))

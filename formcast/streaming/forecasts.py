@@ -13,7 +13,7 @@ from formcast.operators.feeds import announced_games
 from formcast.operators.incremental import RECENT_HISTORY, RECENT_LINE, current_features, recent_history
 from formcast.operators.keyed import KeyScope, as_lookup
 from formcast.schemas import FORECAST, GAME_FEEDS, GAMES, LINE_KEY, SCOREBOARD_FEED, STATS, TableSpec, doubles
-from formcast.session import cached, materialize
+from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.ingest import FeedLoader
 from formcast.streaming.runner import MicroBatch, Runner
@@ -62,11 +62,11 @@ class Forecaster:
         """Take in the stored lines of these games, new or not, and forecast their players again."""
         scope = KeyScope(game_ids, "game_id")
         games = scope.narrow(self._warehouse.read(GAMES)).join(game_ids, "game_id", "left_semi")
-        new = materialize(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games)), "lines")
-        players = new.select("player_id").distinct()
-        remembered = self._history.read(KeyScope(players, "player_id")).join(players, "player_id")
-        earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
-        self._score(earlier.unionByName(new))
+        with cached(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games))) as new:
+            players = new.select("player_id").distinct()
+            remembered = self._history.read(KeyScope(new, "player_id")).join(players, "player_id")
+            earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
+            self._score(earlier.unionByName(new))
 
     def _log(self, stats: DataFrame, games: DataFrame) -> DataFrame:
         return game_log(stats, games, self._through).select("player_id", *RECENT_LINE.columns)

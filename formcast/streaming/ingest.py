@@ -26,7 +26,7 @@ from formcast.schemas import (
     STATS,
     TableSpec,
 )
-from formcast.session import cached, materialize
+from formcast.session import cached
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 HELD_BOXSCORES = TableSpec(
     "held_boxscores", {**REJECTED_BOXSCORES.types, "awaited_game_id": "string"}, key=("seq", "awaited_game_id")
 )
-LINE_ORIGINS = TableSpec("line_origins", {**LINE_KEY_TYPES, "seq": "bigint", "batch": "string"})
+LINE_ORIGINS = TableSpec("line_origins", {**LINE_KEY_TYPES, "seq": "bigint", "batch": "string"}, sorted_by=LINE_KEY)
 
 _HOUR_TYPES = {"fetch_date": "date", "fetch_hour": "int"}
 _HEALTH_COUNTS = {
@@ -48,7 +48,10 @@ _HEALTH_COUNTS = {
     "line_count": "sum(line_count)",
 }
 FETCHES = TableSpec(
-    "boxscore_fetches", {"seq": "bigint", **_HOUR_TYPES, "payload_fault": "string", "line_count": "int"}, key=("seq",)
+    "boxscore_fetches",
+    {"seq": "bigint", **_HOUR_TYPES, "payload_fault": "string", "line_count": "int"},
+    key=("seq",),
+    sorted_by=("seq",),
 )
 FEED_HEALTH = TableSpec(
     "feed_health", {**_HOUR_TYPES, **dict.fromkeys(_HEALTH_COUNTS, "bigint")}, key=tuple(_HOUR_TYPES)
@@ -102,13 +105,20 @@ class FeedLoader:
         released = self._held.read().join(announced, "awaited_game_id", "left_semi")
         offered = batch.rows(BOXSCORE_FEED).unionByName(released, allowMissingColumns=True)
 
-        with cached(distinct_records(offered)) as records:
-            screened = materialize(screen_lines(records, warehouse.read(GAMES), warehouse.read(PLAYERS)), "lines")
+        with (
+            cached(distinct_records(offered)) as records,
+            cached(screen_lines(records, warehouse.read(GAMES), warehouse.read(PLAYERS))) as screened,
+        ):
             self._store_lines(screened.where("record_fault IS NULL"), batch.label)
             rejected = rejected_records(records, screened)
             self._held.insert_new(rejected.where("reason = 'unknown_game'"))
             warehouse.table(REJECTED_BOXSCORES).insert_new(rejected.where("reason != 'unknown_game'"))
 
+        # Released records go last, so that a repeat of the batch finds them for as long as it needs them.
+        self._held.delete(released)
+        for spec in (STATS, LINE_ORIGINS, HELD_BOXSCORES, REJECTED_BOXSCORES):
+            warehouse.table(spec).merge_folders()
+
     def games_written(self, label: str) -> DataFrame:
         """The ``game_id`` of each line that a batch stored or revised."""
         return self._origins.read().where(F.col("batch") == label).select("game_id")
@@ -119,13 +129,12 @@ class FeedLoader:
         stored = scope.narrow(stats.read()).selectExpr(*key, f"{values} AS stored")
         origins = scope.narrow(self._origins.read()).groupBy(*key).agg(F.min("seq").alias("stored_seq"))
         compared = first_lines(accepted).join(stored, key, "left").join(origins, key, "left")
-        winners = materialize(compared.where("stored IS NULL OR seq <= stored_seq"), "winning-lines")
-
-        # Origins go first. A line without one would pass for somebody else's if the batch were repeated.
-        self._origins.append(winners.withColumn("batch", F.lit(label)))
-        inserted = stats.append(winners.where("stored IS NULL")).count
-        differing = winners.where(f"stored != {values}")
-        revised = 0 if differing.isEmpty() else stats.upsert(differing, scope).count
+        with cached(compared.where("stored IS NULL OR seq <= stored_seq")) as winners:
+            # Origins go first. A line without one would pass for somebody else's if the batch were repeated.
+            self._origins.append(winners.withColumn("batch", F.lit(label)))
+            inserted = stats.append(winners.where("stored IS NULL")).count
+            differing = winners.where(f"stored != {values}")
+            revised = 0 if differing.isEmpty() else stats.upsert(differing, KeyScope(differing, "game_id")).count
         log.info("batch %s inserted %d lines and revised %d", label, inserted, revised)
 
 

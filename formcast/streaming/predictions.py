@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.model.bundle import ModelStore
 from formcast.operators.backtests import outcome_columns
-from formcast.operators.features import game_log, timeline_of
+from formcast.operators.features import GAME_ORDER, game_log, timeline_of
 from formcast.operators.forecasts import CONFIDENCE_THRESHOLDS
 from formcast.operators.incremental import history_around
-from formcast.operators.keyed import KeyScope
+from formcast.operators.keyed import KeyScope, last_per_key
 from formcast.operators.rankings import most_confident, with_names
 from formcast.operators.snapshots import with_game_date
 from formcast.plans.scoring import score_rows
@@ -44,9 +44,24 @@ LIVE_LEADERBOARD = TableSpec(
     {"as_of_date": "date", "board_rank": "int", **LINE_KEY_TYPES, "player_name": "string", **doubles(*_BOARD_VALUES)},
     key=("as_of_date", "board_rank"),
 )
-RESULT_LINES = TableSpec("result_lines", {**LINE_KEY_TYPES, "game_date": "date", "points": "int"}, key=LINE_KEY)
+CONTENDERS = TableSpec(
+    "leaderboard_contenders",
+    {**SNAPSHOT_KEY_TYPES, "created_ts": "timestamp_ntz", **doubles(*_BOARD_VALUES)},
+    not_null=SNAPSHOT_KEY,
+    partition="as_of_date",
+    sorted_by=SNAPSHOT_KEY,
+)
+RESULT_LINES = TableSpec(
+    "result_lines",
+    {**LINE_KEY_TYPES, "game_date": "date", "points": "int"},
+    key=LINE_KEY,
+    sorted_by=("player_id", *GAME_ORDER),
+)
 TRACKED_PREDICTIONS = TableSpec(
-    "tracked_predictions", {**SNAPSHOT_KEY_TYPES, "game_date": "date", **doubles("mu_pts", "p20")}, key=SNAPSHOT_KEY
+    "tracked_predictions",
+    {**SNAPSHOT_KEY_TYPES, "game_date": "date", **doubles("mu_pts", "p20")},
+    key=SNAPSHOT_KEY,
+    sorted_by=LINE_KEY,
 )
 SETTLED_PREDICTIONS = TableSpec(
     "settled_predictions",
@@ -62,24 +77,43 @@ SETTLED_PREDICTIONS = TableSpec(
 
 
 def stream_scoring(runner: Runner, warehouse: Warehouse, models: ModelStore, version: str) -> StreamingQuery:
-    """Score feature rows as they land, and upsert each under its own date, stamped with the time of writing."""
+    """Score feature rows as they land, and upsert each under its own date, stamped with the time of writing.
+
+    Of rows with one key, that of the file which landed last wins, within a batch as across batches.
+    """
     bundle = models.load(version)
 
     def score(batch: MicroBatch) -> None:
-        score_rows(warehouse, batch.rows(FEATURES).dropDuplicates(list(SNAPSHOT_KEY)), bundle, datetime.now(UTC))
+        landed = batch.lines(FEATURES).select(*FEATURES.columns, "landed_ts")
+        latest = last_per_key(landed, SNAPSHOT_KEY, ["landed_ts", *FEATURES.values])
+        score_rows(warehouse, latest, bundle, datetime.now(UTC))
+        warehouse.table(PREDICTIONS).merge_folders()
 
     return runner.start([FEATURES], score)
 
 
 def stream_leaderboard(runner: Runner, warehouse: Warehouse, size: int = BOARD_SIZE) -> StreamingQuery:
-    """Keep each day's ``size`` most confident predictions. The board itself is all that has to be remembered."""
-    board = warehouse.table(LIVE_LEADERBOARD)
+    """Keep each day's ``size`` most confident predictions. Of rows with one key, the newest ``created_ts`` counts.
+
+    A batch competes with the stored board. Only if it repeats a key that is on the board, whose place may then
+    fall to a row that was discarded, is that date ranked again from all of its predictions.
+    """
+    board, contenders, key = warehouse.table(LIVE_LEADERBOARD), warehouse.table(CONTENDERS), list(SNAPSHOT_KEY)
     board.create()
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, key, ["created_ts", *_BOARD_VALUES]).select(*key, *_BOARD_VALUES)
+
     def rank(batch: MicroBatch) -> None:
-        entry = [*SNAPSHOT_KEY, *_BOARD_VALUES]
-        contenders = batch.rows(PREDICTIONS).select(*entry).unionByName(board.read().select(*entry))
-        with cached(most_confident(contenders.dropDuplicates(list(SNAPSHOT_KEY)), size)) as leaders:
+        landed, ranked = batch.rows(PREDICTIONS), board.read()
+        contenders.merge_folders()
+        contenders.append(landed)
+        on_dates = KeyScope(landed, "as_of_date").narrow(contenders.read())
+        repeated = KeyScope(landed, "game_id").narrow(on_dates).join(landed, key, "left_semi")
+        reopened = KeyScope(landed.join(ranked, key, "left_semi"), "as_of_date").narrow(on_dates)
+        standing = ranked.join(landed, key, "left_anti").withColumn("created_ts", F.lit(None).cast("timestamp_ntz"))
+        entries = repeated.unionByName(reopened).unionByName(standing.select(*CONTENDERS.columns))
+        with cached(most_confident(newest(entries), size)) as leaders:
             board.replace(with_names(leaders, KeyScope(leaders, "player_id").narrow(warehouse.read(PLAYERS))))
 
     return runner.start([PREDICTIONS], rank)
@@ -100,7 +134,7 @@ def stream_settlements(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
         played, predicted = batch.rows(STATS), batch.rows(PREDICTIONS)
         scope = KeyScope(played.unionByName(predicted, allowMissingColumns=True), "game_id")
         games = scope.narrow(warehouse.read(GAMES))
-        lines = results.add(game_log(played, games), batch.label, scope)
+        lines = results.add(game_log(played, games), batch.label, KeyScope(games, "game_date"))
         predictions = tracked.add(with_game_date(predicted, games), batch.label, scope)
         news = lines.unionByName(predictions, allowMissingColumns=True).where("is_new")
         with cached(history_around(lines, news)) as history:

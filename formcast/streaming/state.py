@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from formcast.schemas import TableSpec
 from formcast.sources.table import Written
 from formcast.sources.warehouse import Warehouse
 
-WRITES_BETWEEN_COMPACTIONS = 64
-
 
 class Arrivals:
     """Every row that a stream has taken in, once per key, labelled with the batch that brought it."""
@@ -24,8 +23,7 @@ class Arrivals:
 
     def add(self, rows: DataFrame, label: str, scope: KeyScope) -> DataFrame:
         """Store the unseen rows, and return all rows with ``is_new``, which a repeat of the batch sets alike."""
-        if len(self._table.version().folders) >= WRITES_BETWEEN_COMPACTIONS:
-            self._table.compact()
+        self._table.merge_folders()
         key = list(self._spec.key)
         # Rows that come out of a join on part of the key would otherwise stay together by that part.
         distinct = rows.select(*self._spec.columns).repartition(*key).dropDuplicates(key)
@@ -36,8 +34,8 @@ class Arrivals:
 class LiveTable:
     """A keyed table that is stored as a log of changes, of which the newest per key is current.
 
-    An upsert would rewrite the table for every micro-batch. Here a batch appends its changes, and the log is
-    folded into the current rows now and then.
+    An upsert would rewrite the table for every micro-batch. Here a batch appends its changes, and folders
+    of a like size are folded into one that has the newest change of each key.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
@@ -56,18 +54,16 @@ class LiveTable:
     def read(self, scope: KeyScope | None = None) -> DataFrame:
         """The current rows, or with a ``scope`` on a key column at least those within it."""
         changes = scope.narrow(self._log.read()) if scope else self._log.read()
-        return self._current(changes).select(*self._spec.columns)
+        return self._newest(changes).where("NOT removed").select(*self._spec.columns)
 
     def has_applied(self, label: str) -> bool:
         return self._log.version().tag == label
 
     def apply(self, changes: DataFrame, label: str | None = None, keep: str = "true") -> Written:
         """Make each of ``changes`` the current row of its key, or remove the key where ``keep`` does not hold."""
-        version = self._log.version()
-        if len(version.folders) >= WRITES_BETWEEN_COMPACTIONS:
-            self._log.replace(self._current(self._log.read()))
-        logged = changes.selectExpr("*", f"NOT ({keep}) AS removed", f"{version.number} AS revision")
+        self._log.merge_folders(math.inf, self._newest)
+        logged = changes.selectExpr("*", f"NOT ({keep}) AS removed", f"{self._log.version().number} AS revision")
         return self._log.append(logged, label)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._spec.key, ["revision"]).where("NOT removed")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._spec.key, ["revision"])

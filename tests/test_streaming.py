@@ -4,6 +4,8 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from formcast.operators.features import game_log
+from formcast.operators.incremental import history_around
 from formcast.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from formcast.queries.recovery import FailingWarehouse, Interrupted
 from formcast.schemas import (
@@ -17,8 +19,8 @@ from formcast.schemas import (
     STATS,
     TableSpec,
 )
+from formcast.sources import table as tables
 from formcast.sources.landing import Landing
-from formcast.streaming import state
 from formcast.streaming.features import CURRENT_FORM, LIVE_FEATURES, stream_features, stream_player_form
 from formcast.streaming.forecasts import CURRENT_FORECASTS, stream_forecasts
 from formcast.streaming.ingest import (
@@ -131,6 +133,7 @@ def test_a_held_box_score_takes_its_place_when_its_header_comes(runner, landing,
     run_with_repeat(stream_boxscores, runner, warehouse)
     assert points() == [("known", 1, 2), ("known", 2, 50), ("late", 1, 1)]
     assert rows_of(still_waiting(warehouse), "seq", "awaited_game_id") == [(3, "never")]
+    assert rows_of(warehouse.read(HELD_BOXSCORES), "seq") == [(3,)]
     assert rows_of(warehouse.read(REJECTED_BOXSCORES), "seq", "reason") == [(4, "unknown_player")]
 
 
@@ -149,10 +152,10 @@ def test_fetches_count_once_in_their_utc_hour(runner, landing, warehouse, config
 
 
 def deliveries(landing, warehouse):
-    """Land a league's lines in two parts, yielding its games and the lines so far after each."""
+    """Land a league's lines in two overlapping parts, yielding its games and the lines so far after each."""
     games, lines = league(seed=5)
     store(warehouse, GAMES, games)
-    for start, end in [(0, len(lines) - 25), (len(lines) - 25, len(lines))]:
+    for start, end in [(0, len(lines) - 25), (len(lines) - 90, len(lines))]:
         land(landing, STATS, lines[start:end])
         yield games, lines[:end]
 
@@ -175,6 +178,14 @@ def test_features_are_right_after_every_batch(runner, landing, warehouse):
         assert_matches(LiveTable(warehouse, LIVE_FEATURES).read(), brute_force.features(games, lines), LINE_KEY)
 
 
+def test_a_late_line_adds_only_its_own_players_neighbours_to_a_batch(spark):
+    games = frame(spark, GAMES, [game(f"{on:03d}", on // 2) for on in range(120)])
+    log = game_log(frame(spark, STATS, [stat(f"{on:03d}", player) for on in range(120) for player in (1, 2, 3)]), games)
+    new = log.where("game_id = '119' AND player_id = 1 OR game_id = '030' AND player_id = 2")
+    expected = [(1, f"{on:03d}") for on in range(108, 120)] + [(2, f"{on:03d}") for on in range(20, 42)]
+    assert rows_of(history_around(log, new), "player_id", "game_id") == expected
+
+
 def test_a_late_line_removes_a_feature_row_that_it_leaves_without_history(runner, landing, warehouse):
     store(warehouse, GAMES, [game(f"{on:02d}", on) for on in range(12)])
     lines = [stat(f"{on:02d}", 1, points=on if on < 2 else None) for on in range(12)]
@@ -230,6 +241,20 @@ def test_a_late_prediction_enters_its_own_days_board(runner, landing, warehouse)
     assert board == [(day(0), 1, 1, "Player 1"), (day(0), 2, 2, None), (day(1), 1, 1, "Player 1")]
 
 
+def test_a_rescored_leader_gives_way_to_a_row_that_had_been_discarded(runner, landing, warehouse):
+    def scored(player, conf20, hour):
+        return keyed(0, "001", player, conf20=conf20, created_ts=datetime(2025, 10, 1, hour))
+
+    for landed, leaders in [
+        ([scored(1, 9.0, 5), scored(2, 8.0, 5), scored(3, 7.0, 5), scored(4, 1.0, 5)], [1, 2]),
+        ([scored(1, 0.0, 7), scored(1, 9.5, 6)], [2, 3]),
+        ([scored(4, 99.0, 4), scored(1, 9.0, 5)], [2, 3]),
+    ]:
+        land(landing, PREDICTIONS, landed)
+        run(stream_leaderboard, runner, warehouse, 2)
+        assert rows_of(warehouse.read(LIVE_LEADERBOARD), "board_rank", "player_id") == list(enumerate(leaders, 1))
+
+
 def test_a_late_line_revises_or_withdraws_a_settlement(runner, landing, warehouse):
     store(warehouse, GAMES, [game(game_id, on) for on, game_id in enumerate("abcd")])
 
@@ -249,7 +274,7 @@ def test_a_late_line_revises_or_withdraws_a_settlement(runner, landing, warehous
 
 
 def test_folding_the_log_of_changes_keeps_the_current_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(state, "WRITES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     spec = TableSpec("counters", {"id": "int", "value": "int"}, key=("id",))
     table = LiveTable(warehouse, spec)
     for number, changes in enumerate([[(1, 1), (2, 1), (3, 1)], [(1, None), (2, None)], [(3, 2)], [(2, 9)], [(4, 1)]]):
