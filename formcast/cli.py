@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.model.bundle import DEFAULT_VERSION, ModelStore, read_bundles
 from formcast.model.examples import split_by_time
 from formcast.model.training import TrainingSettings
-from formcast.plans import audits, daily, exchange, features, ingest, rosters, scoring, training
+from formcast.plans import audits, daily, dashboard, exchange, features, ingest, repairs, rosters, scoring, training
 from formcast.schemas import BOXSCORE_FEED, BUNDLES, EXAMPLES, SCOREBOARD_FEED, TRAINING_SET, WAREHOUSE_TABLES
 from formcast.session import build_session
+from formcast.sources.csv_export import write_csv
 from formcast.sources.database import Database
 from formcast.sources.landing import Landing
 from formcast.sources.warehouse import Warehouse
@@ -44,6 +45,12 @@ OPTIONS = {
     "table": {"choices": TABLES},
     "stream": {"choices": STREAMS},
     "dataset": {"help": "a Parquet file or folder"},
+    "query": {"help": "Spark SQL over the six tables and v_player_features_latest"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to show (default: %(default)s)"},
+    "--exports": {"required": True, "help": "folder of dashboard exports, with a subfolder per date"},
+    "--low-cut": {"type": float, "required": True, "help": "greatest deviation of a lock"},
+    "--high-cut": {"type": float, "required": True, "help": "greatest deviation of a warning"},
+    "--versions": {"nargs": "+", "default": [DEFAULT_VERSION], "help": "model versions to compare"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--landing": {"required": True, "help": "folder that feeds land in"},
     "--models": {"required": True, "help": "folder of saved models"},
@@ -184,6 +191,18 @@ def ingest_recent(job: Job) -> None:
     ingest.ingest_recent(job.landing, job.warehouse, job.date)
 
 
+@command("--warehouse")
+def retry_quarantine(job: Job) -> None:
+    """Load the quarantined box scores that today's games and players allow."""
+    repairs.retry_quarantine(job.warehouse).groupBy("first_reason", "current_reason").count().show()
+
+
+@command("--landing --warehouse --models --version --date")
+def apply_corrections(job: Job) -> None:
+    """Store the feed's corrected figures and restate the run date's features and predictions."""
+    repairs.apply_corrections(job.landing.read(BOXSCORE_FEED), job.warehouse, *job.model, job.date, job.now)
+
+
 @command("--warehouse --date")
 def build_features(job: Job) -> None:
     """Build the run date's feature snapshot from all history."""
@@ -286,6 +305,26 @@ def export(job: Job) -> None:
     exchange.export_leaderboard(job.warehouse, job.date, job.options.output, job.options.single_file)
 
 
+@command("--warehouse --date --low-cut --high-cut --exports --single-file")
+def export_dashboard(job: Job) -> None:
+    """Write a date's risk classes, top picks and per-game choices as CSV, and print their folder."""
+    target, options = dashboard.DashboardExport(job.spark, job.options.exports, job.date), job.options
+    print(target.write(job.warehouse, options.low_cut, options.high_cut, options.single_file))
+
+
+@command("--warehouse --models --versions --date --output")
+def replay_picks(job: Job) -> None:
+    """Write as CSV what saved models would have picked on each past date, and how often they hit."""
+    picks = scoring.replay_picks(job.warehouse, job.models, job.options.versions, job.date, dashboard.PICKS_PER_DAY)
+    write_csv(picks, job.options.output, ["model_version", "pick_date", "threshold", "pick_rank"])
+
+
+@command("query --warehouse --rows")
+def sql(job: Job) -> None:
+    """Show the answer to a SQL query over the current tables."""
+    dashboard.query_warehouse(job.warehouse, job.options.query).show(job.options.rows, truncate=False)
+
+
 @command("table --warehouse --url --user --source")
 def import_table(job: Job) -> None:
     """Replace a table with rows from a relational database."""

@@ -5,16 +5,19 @@ A prediction made on a line is about the player's following line, whose points a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formcast.functions.numeric import all_finite
+from formcast.functions.numeric import all_finite, round_half_up
 from formcast.functions.probability import SIGMA_RANGE, gaussian_nll
-from formcast.operators.forecasts import THRESHOLDS
+from formcast.operators.features import HISTORY_LINES, trailing_inputs
+from formcast.operators.forecasts import CONFIDENCE_THRESHOLDS, THRESHOLDS
+from formcast.operators.keyed import top_per_key
 from formcast.operators.timeline import Timeline
-from formcast.schemas import LINE_KEY
+from formcast.schemas import INPUTS, LINE_KEY
 
 PROBABILITY_BINS = 10
+PICK_DECIMALS = 6
 
 
 def outcome_columns(window: WindowSpec) -> dict[str, Column]:
@@ -79,3 +82,36 @@ def sigma_calibration(predictions: DataFrame) -> DataFrame:
             F.expr("avg(pow((outcome_points - mu_pts) / sigma_pts, 2)) AS mean_z_squared"),
         )
     )
+
+
+def pick_candidates(timeline: Timeline) -> DataFrame:
+    """Each player's first line of each ``pick_date``, with the inputs of the line before it if they are complete."""
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        return trailing_inputs(window) | outcome_columns(window) | {"pick_date": F.lead("game_date").over(window)}
+
+    lines = timeline.with_window(columns, before=HISTORY_LINES, after=1)
+    candidates = lines.where(F.expr("pick_date > game_date") & all_finite(INPUTS))
+    return candidates.selectExpr("pick_date", "player_id", "outcome_game_id AS game_id", "outcome_points", *INPUTS)
+
+
+def judged_picks(scored: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most confident of scored candidates per model, date and threshold, and how often such picks hit.
+
+    Scores are ranked as they are shown, rounded, so that noise in the last digits decides nothing.
+    """
+    stacked = ", ".join(f"{points}, p{points}, conf{points}" for points in CONFIDENCE_THRESHOLDS)
+    kept = ["model_version", "pick_date", "player_id", "game_id", "outcome_points"]
+    offers = scored.selectExpr(
+        *kept, f"stack({len(CONFIDENCE_THRESHOLDS)}, {stacked}) AS (threshold, probability, confidence)"
+    ).withColumns({name: round_half_up(name, PICK_DECIMALS) for name in ("probability", "confidence")})
+
+    board = ["model_version", "pick_date", "threshold"]
+    picks = top_per_key(offers, board, [F.desc("confidence"), "player_id"], size, "pick_rank")
+    hit, to_date = F.expr("outcome_points >= threshold"), Window.partitionBy("model_version", "threshold")
+    return picks.select(
+        *board,
+        *["pick_rank", "player_id", "game_id", "probability", "confidence", "outcome_points"],
+        hit.alias("hit"),
+        F.avg(hit.cast("double")).over(to_date.orderBy("pick_date")).alias("hit_rate_to_date"),
+    )

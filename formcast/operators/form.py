@@ -11,8 +11,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formcast.operators.features import GAME_ORDER, HISTORY_LINES, ROLLING_INPUTS, game_log, last_lines, with_sides
-from formcast.schemas import FORM
+from formcast.operators.features import (
+    GAME_ORDER,
+    HISTORY_LINES,
+    ROLLING_INPUTS,
+    game_log,
+    last_lines,
+    trailing_inputs,
+    with_sides,
+)
+from formcast.schemas import FORM, INPUTS
 
 FORM_SPANS = (3, 5, 10)
 ACTIVE_DAYS = 30
@@ -74,8 +82,16 @@ def form_by_date(stats: DataFrame, games: DataFrame, start: date, end: date) ->
 def upcoming_features(
     schedule: DataFrame, stats: DataFrame, games: DataFrame, day: date, active_days: int = ACTIVE_DAYS
 ) -> DataFrame:
-    """Model inputs for the games scheduled on ``day``, for everyone who last played for either team lately."""
-    form = current_form(log_before(stats, games, day), F.expr("min_by(team_id, recency) AS team_id"))
-    active = form.withColumn("rest_days", F.datediff(F.lit(day), "last_game_date")).where(f"rest_days <= {active_days}")
+    """A row per game scheduled on ``day`` and player who last played for either team lately.
+
+    A model forecasts the game after the line that its inputs describe, so the inputs are those of the player's
+    latest line, ``last_game_id``. The scheduled game has ``next_home_flag`` and ``next_rest_days``.
+    """
+    lines = last_lines(log_before(stats, games, day), count=HISTORY_LINES + 1)
+    latest = lines.withColumns(trailing_inputs(Window.partitionBy("player_id").orderBy(*GAME_ORDER)))
+    rest = F.datediff(F.lit(day), "game_date")
+    active = latest.where((F.col("recency") == 1) & (rest <= active_days)).select(
+        "player_id", "team_id", F.col("game_id").alias("last_game_id"), rest.alias("next_rest_days"), *INPUTS
+    )
     sides = schedule.withColumn("team_id", F.expr("explode(array_distinct(array(home_team_id, away_team_id)))"))
-    return with_sides(active.join(sides, "team_id"))
+    return active.join(with_sides(sides).selectExpr("game_id", "team_id", "home_flag AS next_home_flag"), "team_id")

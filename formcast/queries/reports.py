@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formcast.model.bundle import DEFAULT_VERSION
 from formcast.operators import backtests, profiles, rankings
 from formcast.operators.features import timeline_from
+from formcast.operators.forecasts import CONFIDENCE_THRESHOLDS
 from formcast.operators.snapshots import snapshot
+from formcast.plans import dashboard
+from formcast.plans.dashboard import PICKS_PER_DAY
 from formcast.plans.exchange import export_leaderboard
+from formcast.plans.features import build_features
+from formcast.plans.scoring import replay_picks, score_snapshot
 from formcast.queries import sql_parts as sql
-from formcast.queries.sandbox import RUN_DATE, Sandbox
-from formcast.schemas import GAMES, PLAYERS, PREDICTIONS, STATS
+from formcast.queries.sandbox import RUN_DATE, RUN_TIME, Sandbox, rounded
+from formcast.schemas import GAMES, LINE_KEY, PLAYERS, PREDICTIONS, STATS, WAREHOUSE_TABLES
 from formcast.session import scratch_folder
 from formcast.sources.csv_export import read_numbered_csv
 
-PICKS_PER_DAY = 25
-
 # Deviations, in points, that lie on either side of the typical 6.7.
 RISK_CUTS = (5.0, 8.0)
 
@@ -99,6 +106,91 @@ FROM predictions_daily LEFT JOIN players USING (player_id) WHERE as_of_date = {s
 """
 
 
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export yesterday's risk classes, top picks and per-game choices, and return what they say of each prediction."""
+    export = dashboard.DashboardExport(spark, scratch_folder(spark, "dashboard"), RUN_DATE - timedelta(days=1))
+    export.write(Sandbox(spark, data_dir).warehouse(GAMES, PLAYERS, PREDICTIONS), *RISK_CUTS)
+    ranks = {f"pick_rank{points}": f"min(pick_rank) FILTER (WHERE threshold = {points})" for points in CONFIDENCE_THRESHOLDS}
+    picks = export.read(dashboard.TOP_PICKS).groupBy(*LINE_KEY)
+    picks = picks.agg(*(F.expr(rank).alias(name) for name, rank in ranks.items()))
+    choices = export.read(dashboard.GAME_CHOICES).drop("as_of_date")
+    joined = export.read(dashboard.RISK_CLASSES).join(picks, list(LINE_KEY), "left").join(choices, "game_id", "left")
+    roles = [f"player_id <=> {role}_player_id AS is_{role}" for role in ("likeliest", "safest")]
+    return joined.selectExpr(*dashboard.RISK_CLASSES.columns, *ranks, *roles)
+
+
+EXPORT_DASHBOARD_SQL = f"""
+WITH picks AS (
+    SELECT as_of_date, game_id, player_id, min(pick_rank) FILTER (threshold = 20) AS pick_rank20,
+           min(pick_rank) FILTER (threshold = 25) AS pick_rank25, min(pick_rank) FILTER (threshold = 30) AS pick_rank30
+    FROM ({TOP_PICKS_SQL}) GROUP BY ALL
+)
+SELECT classes.*, pick_rank20, pick_rank25, pick_rank30,
+       player_id IS NOT DISTINCT FROM likeliest_player_id AS is_likeliest,
+       player_id IS NOT DISTINCT FROM safest_player_id AS is_safest
+FROM ({RISK_CLASSES_SQL.replace(sql.TODAY, f"{sql.TODAY} - 1")}) classes
+LEFT JOIN picks USING (as_of_date, game_id, player_id)
+LEFT JOIN ({LIKELIEST_AND_SAFEST_SQL}) choices USING (as_of_date, game_id)
+"""
+
+_LATEST_FORECASTS = """
+SELECT latest.player_id, latest.as_of_date, latest.game_id, rolling_pts_10, player_name, game_date, points,
+       own.team_name, opponent.team_name AS opponent_name, mu_pts, sigma_pts, conf20, model_version
+FROM v_player_features_latest latest
+LEFT JOIN players ON players.player_id = latest.player_id
+LEFT JOIN games ON games.game_id = latest.game_id
+LEFT JOIN player_game_stats line ON line.game_id = latest.game_id AND line.player_id = latest.player_id
+LEFT JOIN teams own ON own.team_id = line.team_id
+LEFT JOIN teams opponent ON opponent.team_id = latest.opponent_team_id
+LEFT JOIN predictions_daily forecast ON forecast.as_of_date = latest.as_of_date
+     AND forecast.game_id = latest.game_id AND forecast.player_id = latest.player_id
+"""
+
+
+def query_warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and score today's features, then ask the warehouse in SQL for each player's latest form and forecast."""
+    sandbox = Sandbox(spark, data_dir)
+    warehouse = sandbox.warehouse(*WAREHOUSE_TABLES)
+    build_features(warehouse, RUN_DATE)
+    score_snapshot(warehouse, sandbox.models(DEFAULT_VERSION), DEFAULT_VERSION, RUN_DATE, RUN_TIME)
+    return rounded(dashboard.query_warehouse(warehouse, _LATEST_FORECASTS), ["conf20"])
+
+
+QUERY_WAREHOUSE_SQL_SQL = f"""
+WITH {sql.stored_features()}, {sql.stored_forecast(f"(FROM snapshots WHERE as_of_date = {sql.TODAY})")},
+{sql.LATEST_FEATURES.replace("player_features_daily", "snapshots")}, v_player_features_latest AS (FROM latest)
+SELECT * REPLACE (round(conf20, 6) AS conf20) FROM ({_LATEST_FORECASTS.replace("predictions_daily", "predictions")})
+"""
+
+
+def simulate_daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved model would have picked on every past date, and the share of its picks that had hit by then."""
+    sandbox = Sandbox(spark, data_dir)
+    return replay_picks(sandbox.warehouse(GAMES, STATS), *sandbox.all_models(), RUN_DATE, PICKS_PER_DAY)
+
+
+SIMULATE_DAILY_PICKS_SQL = f"""
+WITH {sql.game_log(f"game_date <= {sql.TODAY}")}, {sql.PREGAME},
+candidates AS (
+    SELECT previous.* REPLACE (line.game_id AS game_id), line.game_date AS pick_date, line.points AS outcome_points
+    FROM log line JOIN pregame previous ON previous.player_id = line.player_id AND previous.recency = line.recency + 1
+    WHERE previous.game_date < line.game_date
+), {sql.network("candidates", version=None)},
+{sql.scored("SELECT *, mu AS mu_pts, least(sigma, 25) AS sigma_pts FROM predicted WHERE complete")},
+picks AS (
+    SELECT model_version, pick_date, threshold,
+           (row_number() OVER (PARTITION BY model_version, pick_date, threshold
+                               ORDER BY round(score, 6) DESC, player_id))::INT AS pick_rank,
+           player_id, game_id, round(chance, 6) AS probability, round(score, 6) AS confidence,
+           outcome_points, outcome_points >= threshold AS hit
+    FROM (SELECT *, unnest([20, 25, 30]) AS threshold, unnest([p20, p25, p30]) AS chance,
+                 unnest([conf20, conf25, conf30]) AS score FROM scored)
+    QUALIFY pick_rank <= 25
+)
+SELECT *, avg(hit::INT) OVER (PARTITION BY model_version, threshold ORDER BY pick_date) AS hit_rate_to_date FROM picks
+"""
+
+
 def approx_sigma_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, median and outer deciles of the predicted deviation on each run date, from sketches."""
     return profiles.sigma_quantiles(Sandbox(spark, data_dir).read(PREDICTIONS))

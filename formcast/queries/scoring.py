@@ -126,21 +126,20 @@ def score_upcoming_games(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = scheduled_games(sandbox.read(SCOREBOARD_FEED), RUN_DATE)
     features = upcoming_features(schedule, sandbox.read(STATS), sandbox.read(GAMES), RUN_DATE)
     forecast = sandbox.bundle(DEFAULT_VERSION).forecast(features)
-    return rounded(forecast.select(*LINE_KEY, "team_id", "home_flag", "rest_days", *FORECAST))
+    scheduled = ["next_home_flag AS home_flag", "next_rest_days AS rest_days"]
+    return rounded(forecast.selectExpr(*LINE_KEY, "team_id", *scheduled, "last_game_id", *FORECAST))
 
 
 SCORE_UPCOMING_GAMES_SQL = f"""
-WITH {sql.game_log(f"game_date < {sql.TODAY}")}, {sql.CURRENT_FORM},
+WITH {sql.game_log(f"game_date < {sql.TODAY}")}, {sql.PREGAME},
 schedule AS (
     FROM scoreboard_feed WHERE feed_date = {sql.TODAY} AND game_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY seq DESC) = 1
 ),
-upcoming AS (
-    SELECT form.*, game_id, CASE WHEN team_id = home_team_id THEN 1 ELSE 0 END AS home_flag,
-           ({sql.TODAY} - last_game_date)::INT AS rest_days
-    FROM schedule JOIN form ON team_id IN (home_team_id, visitor_team_id) WHERE rest_days <= 30
-), {sql.forecast("upcoming")}
-SELECT game_id, player_id, team_id, home_flag, rest_days, {sql.ROUNDED_FORECAST} FROM scored
+active AS (FROM pregame WHERE recency = 1 AND {sql.TODAY} - game_date <= 30), {sql.forecast("active")}
+SELECT schedule.game_id, player_id, team_id, CASE WHEN team_id = schedule.home_team_id THEN 1 ELSE 0 END AS home_flag,
+       ({sql.TODAY} - game_date)::INT AS rest_days, scored.game_id AS last_game_id, {sql.ROUNDED_FORECAST}
+FROM schedule JOIN scored ON team_id IN (schedule.home_team_id, visitor_team_id)
 """
 
 

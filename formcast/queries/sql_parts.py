@@ -175,8 +175,7 @@ form AS (
            avg(points) FILTER (recency <= 5) AS rolling_pts_5, avg(points) FILTER (recency <= 10) AS rolling_pts_10,
            stddev_samp(points) FILTER (recency <= 10) AS pts_std_10,
            avg(minutes) FILTER (recency <= 5) AS rolling_min_5, avg(minutes) FILTER (recency <= 10) AS rolling_min_10,
-           stddev_samp(minutes) FILTER (recency <= 10) AS min_std_10,
-           max(team_id) FILTER (recency = 1) AS team_id
+           stddev_samp(minutes) FILTER (recency <= 10) AS min_std_10
     FROM log GROUP BY player_id
 )"""
 

@@ -214,7 +214,8 @@ def test_upcoming_games_get_each_teams_recent_players(spark):
         *[stat("stale", 5, team_id=1), stat("recent", 5, team_id=None)],
     ]
     upcoming = upcoming_features(schedule, frame(spark, STATS, lines), games, day(40))
-    assert rows_of(upcoming, *LINE_KEY, "home_flag", "rest_days") == [("next", 2, 0, 30), ("next", 3, 1, 30)]
+    assert rows_of(upcoming, *LINE_KEY, "next_home_flag", "next_rest_days") == [("next", 2, 0, 30), ("next", 3, 1, 30)]
+    assert rows_of(upcoming, "player_id", "last_game_id", "rest_days") == [(2, "recent", 1), (3, "recent", None)]
 
 
 def test_the_latest_row_goes_by_snapshot_then_game_date_then_id(spark):

@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from formcast.operators.timeline import MIN_SEGMENT_ROWS_SETTING
-from formcast.queries import audits, features, ingest, reports, scoring, streams, training
+from formcast.queries import audits, features, ingest, repairs, reports, scoring, streams, training
 from formcast.schemas import BOXSCORE_FEED, BUNDLES, EXAMPLES, PLAYER_FEED, SCOREBOARD_FEED, TEAM_FEED, WAREHOUSE_TABLES
 from tests.builders import INF, NAN
 from tests.comparison import assert_same_rows, run_sql, stated_queries
 
 SPECS = (*WAREHOUSE_TABLES, TEAM_FEED, PLAYER_FEED, SCOREBOARD_FEED, BOXSCORE_FEED, EXAMPLES)
 QUERIES = [
-    *stated_queries(audits, reports, training),
+    *stated_queries(audits, repairs, reports, training),
     *stated_queries(ingest, only=["refresh_rosters", "backfill_games", "parse_boxscores"]),
     *stated_queries(features, only=["build_features", "player_form_daily", "snapshot_changes", "feature_drift"]),
     *stated_queries(scoring, only=["rescore_history", "score_upcoming_games", "threshold_ladder"]),
