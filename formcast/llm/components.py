@@ -35,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``(node, root)``, one row per node that has a smaller one in its component, the least.
 
     Each step runs union-find on the edges of every partition, a bounded number at a time, and then lets nodes jump
-    to their grandparents. Edges are dealt by their larger end, so the centre of a large star gathers nothing.
+    to their grandparents. Edges are dealt by their larger end, so the centre of a large star gathers nothing, and
+    sorted, so a task that is repeated contracts them alike.
     """
     edges = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     while True:
-        dealt = edges.repartition("node").sortWithinPartitions("node")
+        dealt = edges.repartition("node").sortWithinPartitions("node", "root")
         edges = stored(map_batches(dealt, _contract, EDGES).distinct(), "components")
         if _are_stars(edges):
             return edges

@@ -144,10 +144,11 @@ def _sign(batches: Iterator[pa.RecordBatch], hasher: SignHasher) -> Iterator[pa.
 
 
 def _verify(tile: pa.RecordBatch, hasher: SignHasher, threshold: float) -> pa.RecordBatch:
-    """For each node that has links in this tile: how many rows they reach, and a node of its component.
+    """For each node that has links in this tile: how many rows they reach, and the least node they lead to.
 
     A pair counts only in the first table in which it shares a bucket, and not if it lies within one clique.
     """
+    tile = tile.take(np.argsort(tile["node"].to_numpy()))
     nodes, labels, copies = (tile[name].to_numpy() for name in ("node", "label", "copies"))
     (matrix, norms), (left, right) = _scaled(tile["vector"]), sides(tile)
     linked = matrix[left] @ matrix[right].T / (norms[left] * norms[right].T) >= threshold
