@@ -53,9 +53,9 @@ def mark_revisits(records: DataFrame, precedence: Sequence[Column | str] = ("dat
     and payload digest but has an empty payload. Only the payloads that do repeat are joined with the records.
     """
     is_eligible = F.expr(f"record_type = 'response' AND truncated IS NULL AND octet_length(payload) >= {min_bytes:d}")
-    identity = F.struct("record_id", "target_uri", "date")
+    first = F.min_by(F.struct("record_id", "target_uri", "date"), F.struct(*precedence, "record_id"))
     by_payload = records.where(is_eligible).groupBy(F.col("payload_digest").alias("digest"))
-    firsts = by_payload.agg(F.min_by(identity, F.struct(*precedence, "record_id")).alias("first"), F.count("*").alias("n"))
+    firsts = by_payload.agg(first.alias("first"), F.count("*").alias("n"))
     originals = stored(firsts.where("n > 1").drop("n"), "originals")
 
     keyed = records.select(F.struct("*").alias("record"), F.when(is_eligible, F.col("payload_digest")).alias("digest"))

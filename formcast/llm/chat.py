@@ -81,7 +81,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
     is handled in blocks of ``block_turns`` turn numbers, which hand on only their length and final state.
     """
     block = F.struct("conv_id", F.floor(F.col("turn") / block_turns).alias("number"))
-    rows = turns.select(block.alias("block"), "turn", *(F.nvl(name, F.lit("")).alias(name) for name in ("role", "text")))
+    rows = turns.select(block.alias("block"), "turn", "role", "text").fillna("", ["role", "text"])
     blocks = rows.groupBy("block").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
     across = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     entries = blocks.select(
@@ -115,7 +115,9 @@ def parse_turns(rendered: Column, template: ChatTemplate = CHATML) -> Column:
     slots = {ROLE: rf"((?:\\.|[^\\{role_end}])*+)", TEXT: "(.*?)"}
     pattern = F.lit("(?s)" + "".join(slots.get(part.source, re.escape(part.source)) for part in template.segments))
     roles, texts = (F.regexp_extract_all(rendered, pattern, group) for group in (1, 2))
-    return F.zip_with(roles, texts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+    return F.zip_with(
+        roles, texts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+    )
 
 
 def unescape(text: Column) -> Column:

@@ -100,7 +100,7 @@ def _findings(
 
 
 def _matches(words: Words, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int, int]]:
-    """Scan all words once, one space apart. Give each match's text, its words up to the match's end, and its pattern."""
+    """Scan all words once, one space apart. Give each match's text, the word after it there, and its pattern."""
     data = np.frombuffer(words.data, np.uint8)
     kept = data != SPACE
     kept[0] = kept[words.ends] = True

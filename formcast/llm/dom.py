@@ -146,7 +146,8 @@ def _tidy(node: Node, use_hints: bool, within: str) -> set[str]:
             below = _tidy(child, use_hints, within)
             if not child.children or use_hints and _is_furniture(child, below, within):
                 continue
-            if not (shapes and shapes[-1][:2] == child.shape[:2] and (child.names or child.tag not in ("div", "td", "tr"))):
+            may_repeat = child.names or child.tag not in ("div", "td", "tr")
+            if not (may_repeat and shapes and shapes[-1][:2] == child.shape[:2]):
                 shapes.append(child.shape)
             child.place = len(shapes) - 1
             tags |= below | {child.tag}

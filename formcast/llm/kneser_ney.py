@@ -35,7 +35,9 @@ _UNIGRAM, _BIGRAM, _TRIGRAM, _BACKOFF = (kind << _KIND_SHIFT for kind in (1, 2,
 _TEXT_BYTES_PER_DEAL = 4 << 20
 _UNITS_PER_NAT = 1 << 20
 _TALLIES = ["once", "twice", "thrice", "four_times"]
-_COUNTS = pa.schema({"group": pa.int32(), "order": pa.int32(), "data": pa.binary(), **dict.fromkeys(_TALLIES, pa.int64())})
+_COUNTS = pa.schema(
+    {"group": pa.int32(), "order": pa.int32(), "data": pa.binary(), **dict.fromkeys(_TALLIES, pa.int64())}
+)
 _COSTS = pa.schema({"group": pa.int32(), "doc_id": pa.int64(), "cost": pa.float64(), "n_tokens": pa.int64()})
 
 Encoder = Callable[[int, pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -89,8 +91,8 @@ def costs(texts: DataFrame, models: TrigramModels, lanes_per_shard: Mapping[int,
     requests = map_batches(asked, lambda rows: _ask(rows, encode, lanes), PARCELS)
     entries = map_batches(models.counts.where("order > 1"), lambda rows: _weigh(rows, discounts, lanes), PARCELS)
 
-    met = shuffled(entries.withColumn("is_request", F.lit(False)).union(requests.select("*", F.lit(True))), "is_request")
-    replies = map_batches(met, lambda rows: _answer(rows, per_word.value, lanes), PARCELS)
+    both = entries.withColumn("is_request", F.lit(False)).union(requests.withColumn("is_request", F.lit(True)))
+    replies = map_batches(shuffled(both, "is_request"), lambda rows: _answer(rows, per_word.value, lanes), PARCELS)
     return map_batches(shuffled(replies), _total, _COSTS)
 
 

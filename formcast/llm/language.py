@@ -71,7 +71,7 @@ def fit_profiles(docs: DataFrame) -> LanguageProfiles:
 def identify_languages(
     docs: DataFrame, profiles: LanguageProfiles, switch_penalty: float = 12.0, word_limit: float = 6.0
 ) -> DataFrame:
-    """Add ``spans`` (``start`` and ``stop`` in code points, ``lang``), ``lang_pred`` and ``score``, from ``text`` alone.
+    """Add ``spans`` (``start`` and ``stop`` in code points, ``lang``), ``lang_pred`` and ``score``, by ``text`` alone.
 
     ``lang_pred`` is the language whose spans hold most letters, the first by name in a tie. ``score``, from 0 to 1,
     is their share of all letters, each span weighted by its posterior; letters of a script that no language was

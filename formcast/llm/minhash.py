@@ -16,7 +16,6 @@ from formcast.llm.components import EDGES, connected_components, name_components
 from formcast.llm.frames import broadcast_if_small, map_batches, map_groups, stored
 from formcast.llm.tiles import block_tiles, covering_tiles, shared_buckets, sides
 from formcast.llm.words import LOWER_CASE, ODD_CONSTANT, Words, mix, window_hashes, window_ranks
-from formcast.operators.keyed import as_lookup
 
 _SKETCHES = pa.schema(
     {

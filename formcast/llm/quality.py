@@ -62,8 +62,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
     scores = _log_perplexities(docs.where("language IS NOT NULL"), trusted, len(languages), settings)
     limits = _quantiles(scores.join(trusted, "doc_id", "left_semi"), settings.quantile)
     listed = docs.select("doc_id", "lang", "language", F.col("text").rlike(r"\S").eqNullSafe(True).alias("has_words"))
-    judged = listed.join(as_lookup(scores), ["doc_id", "language"], "left").join(F.broadcast(limits), "language", "left")
-    return judged.selectExpr(
+    judged = listed.join(as_lookup(scores), ["doc_id", "language"], "left")
+    return judged.join(F.broadcast(limits), "language", "left").selectExpr(
         "doc_id",
         "lang",
         "if(has_words, exp(log_perplexity), NULL) AS perplexity",

@@ -132,7 +132,7 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = CHATML, max_
     """
     parts = join_turns(format_turns(turns, template, max_turns), max_turns)
     rendered = F.array_join("segments.text", "")
-    lines = F.transform(parse_turns(rendered, template), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    lines = F.transform(parse_turns(rendered, template), lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
     trained = unescape(F.array_join(F.filter("segments", lambda segment: segment.loss)["text"], ""))
     read_back = parts.select(
         "conv_id", "part", lines.alias("lines"), trained.alias("trained"), F.length(rendered).alias("chars"), "problems"

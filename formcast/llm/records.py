@@ -46,9 +46,10 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 # Old crawlers left spaces in addresses and content types, so the fields are found from both ends of the line.
 _ARC_START = rb"(?P<url>.*?) (?P<ip>\S+) (?P<date>\d{8,14}) (?P<type>.*)"
+_ARC_FURTHER = {b"1": b"", b"2": rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+)"}
 _ARC_HEADERS = {
-    b"1": re.compile(_ARC_START + rb" (?P<length>\d{1,18})\s*"),
-    b"2": re.compile(_ARC_START + rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d{1,18})\s*"),
+    version: re.compile(_ARC_START + further + rb" (?P<length>\d{1,18})\s*")
+    for version, further in _ARC_FURTHER.items()
 }
 _HTTP_HEAD = re.compile(rb"HTTP/.*?\n\r?\n", re.DOTALL)
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="

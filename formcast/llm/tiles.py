@@ -25,7 +25,7 @@ def block_tiles(shared: DataFrame, tile_load: int) -> DataFrame:
     """Each bucket as one tile or, above ``tile_load``, as blocks of about that load which each include its hub."""
     blocks = F.ceil(F.col("load") / tile_load)
     own = F.when(F.col("node") == F.col("hub"), _below(blocks)).otherwise(F.array(_block_among(blocks)))
-    return _distinct_tiles(shared.select("band", "bucket", F.explode(own).alias("cell"), "node", F.lit(0).alias("side")))
+    return _distinct_tiles(shared.withColumn("cell", F.explode(own)).withColumn("side", F.lit(0)))
 
 
 def covering_tiles(labelled: DataFrame, tile_load: int) -> DataFrame:

@@ -24,7 +24,7 @@ def splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer starts afresh wherever white space follows anything else, as byte-level BPE does."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and all(

@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
     references = broadcast_if_small(_references(pages, settings), F.octet_length(F.concat("host", "reference")))
     paired = pages.join(references, "host", "left")
-    aligned = stored(map_batches(paired, lambda batches: _align(batches, settings.use_hints), _ALIGNED), "aligned-pages")
+    aligned = stored(map_batches(paired, lambda rows: _align(rows, settings.use_hints), _ALIGNED), "aligned-pages")
 
     size = F.expr("octet_length(host) + 8 * size(constants) + 16 * size(leanings)")
     wrappers = broadcast_if_small(stored(_induce_wrappers(aligned, settings), "wrappers"), size)
@@ -90,7 +90,8 @@ def _references(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
         shapes = (parse_page(page.as_py(), settings.use_hints).shape for page in html)
         return pa.array([json.dumps(_top_of(shape, _REFERENCE_NODES)) for shape in shapes], pa.string())
 
-    chosen = pages.where("host IS NOT NULL AND html != ''").groupBy("host").agg(F.expr("min_by(html, xxhash64(html)) html"))
+    by_host = pages.where("host IS NOT NULL AND html != ''").groupBy("host")
+    chosen = by_host.agg(F.expr("min_by(html, xxhash64(html)) AS html"))
     return stored(chosen.select("host", F.arrow_udf(outline, "string")("html").alias("reference")), "references")
 
 
@@ -151,7 +152,8 @@ class _AlignedPage:
                 prose += self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, within)
         if not opens_region:
             return prose
-        self.regions[region] |= {"stop": len(self.blocks), "prose_chars": max(prose, self.regions[region]["prose_chars"])}
+        largest = max(prose, self.regions[region]["prose_chars"])
+        self.regions[region] |= {"stop": len(self.blocks), "prose_chars": largest}
         return 0
 
     def _add_block(self, run: Run, tag: str, slot: int, region: int, within: str) -> int:
@@ -185,7 +187,9 @@ def _induce_wrappers(aligned: DataFrame, settings: WrapperSettings) -> DataFrame
     constant = constant.agg(F.collect_list("key").alias("keys"), F.sum("chars").alias("constant_chars"))
 
     regions = pages.select("host", F.inline("regions")).groupBy("host", F.col("slot").alias("region"))
-    regions = regions.agg(F.count("*").alias("pages"), F.sum("prose_chars").alias("chars"), F.max("is_marked").alias("marked"))
+    regions = regions.agg(
+        F.count("*").alias("pages"), F.sum("prose_chars").alias("chars"), F.max("is_marked").alias("marked")
+    )
     common = regions.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * _COMMON_REGION_SHARE)
     leaning = F.expr("(chars - 2 * coalesce(constant_chars, 0)) / pages")
     # Articles that are mostly constant are versions of one text rather than a template, and stay whole.

@@ -22,7 +22,9 @@ def entry(version, url, block, date="19961104142103", kind="text/html"):
 
 
 def archive(version, *entries):
-    return entry(version, "filedesc://old.arc", f"{version} 0 Test\nURL ...\n".encode(), kind="text/plain") + b"".join(entries)
+    return entry(
+        version, "filedesc://old.arc", f"{version} 0 Test\nURL ...\n".encode(), kind="text/plain"
+    ) + b"".join(entries)
 
 
 def parsed(content, parse=parse_arc):
@@ -82,7 +84,9 @@ def test_conversion_stores_each_payload_once_across_files(spark, tmp_path):
         target = tmp_path / f"warc{min_bytes}"
         convert_arc_to_warc(spark, str(tmp_path / "arc"), str(target), min_bytes=min_bytes)
         records = read_warc(spark, str(target))
-        assert {(row.page_id, row.payload_bytes, row.refers_to) for row in capture_index(records, page_id).collect()} == {
+        assert {
+            (row.page_id, row.payload_bytes, row.refers_to) for row in capture_index(records, page_id).collect()
+        } == {
             (n, len(body), revisits.get(n)) for n, body in payloads.items()
         }
         stored = records.where("http_head != ''").select(page_id, "record_type", "payload", "problem").collect()

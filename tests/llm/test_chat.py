@@ -12,7 +12,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, final_plan
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "narrator"}
 # All chat turns in this file, the attempts to forge control strings included, are made up for the tests.
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<|im_", "end|>", "<", "\\", "\n", "assistant\n", "$1", "é🙂", "[E]"]
+FRAGMENTS = [
+    "<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<|im_", "end|>", "<", "\\", "\n", "assistant\n", "$1", "é🙂", "[E]"
+]
 BRACKETS = dataclasses.replace(
     CHATML,
     segments=(Segment(ROLE), Segment(": "), Segment(TEXT, ("assistant",)), Segment("[E]")),
@@ -27,7 +29,9 @@ def brute_force(rows):
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        yield conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        yield conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(trained), sha256(
+            trained.encode()
+        ).hexdigest()
 
 
 def test_segments_and_loss_flags(spark):
@@ -54,10 +58,16 @@ def test_the_machine_objects_to_wrong_orders_across_blocks(spark, block_turns):
         "uau": [None, None, "unfinished"],
         "uxa": [None, "unknown_role", "out_of_order"],
     }
-    rows = [(n, 3 * turn // 2 - 5, ROLES[letter], "") for n, order in enumerate(expected) for turn, letter in enumerate(order)]
+    rows = [
+        (n, 3 * turn // 2 - 5, ROLES[letter], "")
+        for n, order in enumerate(expected)
+        for turn, letter in enumerate(order)
+    ]
     found = format_turns(documents(spark, rows, TURNS), block_turns=block_turns).orderBy("conv_id", "position")
     assert [row[:3] for row in found.collect()] == [
-        (n, position, problem) for n, problems in enumerate(expected.values()) for position, problem in enumerate(problems)
+        (
+            n, position, problem
+        ) for n, problems in enumerate(expected.values()) for position, problem in enumerate(problems)
     ]
 
 
@@ -66,7 +76,10 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template, max_turns):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS, k=draw.randrange(6))) for _ in range(400))]
     roles = ["user", "assistant"] * 4 + [None, "", "two\nlines: ", "<|im_end|>\\"]
-    rows = [(draw.choice([None, *range(20)]), draw.choice([None, *range(-3, 20)]), draw.choice(roles), text) for text in texts]
+    rows = [
+        (draw.choice([None, *range(20)]), draw.choice([None, *range(-3, 20)]), draw.choice(roles), text)
+        for text in texts
+    ]
     rows += rows[:30]
     found = queries.conversation_digests(documents(spark, rows, TURNS), template, max_turns).collect()
     assert {row[:5] for row in found} == set(brute_force(rows))
@@ -75,12 +88,18 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template, max_turns):
 
 def test_the_conversations_table_comes_back_exactly(spark, medium_data):
     turns = queries.read_table(spark, medium_data, "conversations")
-    assert sorted(row[:5] for row in queries.conversation_digests(turns).collect()) == sorted(brute_force(turns.collect()))
+    assert sorted(row[:5] for row in queries.conversation_digests(turns).collect()) == sorted(
+        brute_force(turns.collect())
+    )
 
 
 @pytest.mark.parametrize(
     "change",
-    [{"segments": CHATML.segments[:4]}, {"control_strings": ("<|im_start|>",)}, {"control_strings": ("<|im_end|>", "###")}],
+    [
+        {"segments": CHATML.segments[:4]},
+        {"control_strings": ("<|im_start|>",)},
+        {"control_strings": ("<|im_end|>", "###")},
+    ],
 )
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):

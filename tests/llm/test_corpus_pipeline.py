@@ -18,7 +18,9 @@ def frame(spark, rows):
 
 def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, tmp_path):
     passage, question = prose("passage", 60), prose("question", 14)
-    documents(spark, [(1, " ".join(question))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(1, " ".join(question))], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     texts = {n: prose(n, 200) for n in range(6)} | {
         6: prose(6, 100) + passage,
         10: ["12", "34"],
@@ -51,7 +53,9 @@ def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, tmp_path
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_filtering_stages_on_odd_rows_and_on_none(spark, small_data, stage, expected):
-    docs = frame(spark, [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, " ".join(prose(4, 50_000)))])
+    docs = frame(
+        spark, [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, " ".join(prose(4, 50_000)))]
+    )
     assert Counter(row.doc_id for row in stage(spark, docs, small_data).collect()) == Counter(expected)
     assert stage(spark, docs.limit(0), small_data).count() == 0
 

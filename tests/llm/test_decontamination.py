@@ -36,8 +36,12 @@ def test_hits_equal_brute_force(spark, max_pattern_bytes):
     question = prose("question", 40)
     items = [(10, " ".join(question)), (9, "-".join(question[5:25])), (2, "Short, Item!"), (2, "Short, Item!")]
     items += [(3, None), (4, "?!"), (None, "no id"), (5, "É"), (6, "la la")]
-    texts = [", ".join(prose(n, 5) + question[n : n + length]).replace("w", "W") for n, length in enumerate([9, 10, 30] * 4)]
-    texts += ["ends in short", "item begins", "SHORT_ITEM", "shorter item", "no id", "é", "É", "la la la x la", *ODD_TEXTS]
+    texts = [
+        ", ".join(prose(n, 5) + question[n : n + length]).replace("w", "W") for n, length in enumerate([9, 10, 30] * 4)
+    ]
+    texts += [
+        "ends in short", "item begins", "SHORT_ITEM", "shorter item", "no id", "é", "É", "la la la x la", *ODD_TEXTS
+    ]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[2])]
     docs = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
     found = find_contamination(docs, documents(spark, items, ITEMS), max_pattern_bytes=max_pattern_bytes).collect()
@@ -48,7 +52,9 @@ def test_hits_equal_brute_force(spark, max_pattern_bytes):
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "🙂 Ünrelated...  WHAT is\n the café?! Filler; Forty-Two."
-    items = documents(spark, [("q1", "What is the café", "forty two")], "item_id string, question string, answer string")
+    items = documents(
+        spark, [("q1", "What is the café", "forty two")], "item_id string, question string, answer string"
+    )
     docs = documents(spark, [(1, text)]).selectExpr("*", "5 AS spans", "'kept' AS given", "7 AS `odd.name`")
     found = find_contamination(docs, items, fields=["question", "answer"]).first()
     assert [text[span.char_start : span.char_stop] for span in found.spans] == ["WHAT is\n the café", "Forty-Two"]
@@ -65,7 +71,9 @@ def test_the_query_equals_brute_force_in_one_scan_without_a_shuffle(spark, mediu
     rows = queries.read_table(spark, medium_data, "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), hit)
-        for doc_id, n_words, n_hit, ids, hit in brute_force(rows, queries.read_table(spark, medium_data, "benchmark").collect())
+        for doc_id, n_words, n_hit, ids, hit in brute_force(
+            rows, queries.read_table(spark, medium_data, "benchmark").collect()
+        )
     ]
     found = queries.benchmark_contamination(spark, medium_data)
     assert sorted(map(tuple, found.collect())) == sorted(expected)

@@ -41,7 +41,9 @@ def test_groups_are_never_cut_between_batches(keys, batch_rows, min_rows):
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.floats(width=32, allow_nan=False))))
 def test_a_parcel_gives_back_what_was_packed(records):
     keys, values = np.array([key for key, _ in records], np.int64), np.array([x for _, x in records], np.float32)
-    assert [column.tolist() for column in parcels.unpack(parcels.pack(keys, values))] == [keys.tolist(), values.tolist()]
+    assert [column.tolist() for column in parcels.unpack(parcels.pack(keys, values))] == [
+        keys.tolist(), values.tolist()
+    ]
 
 
 def test_components_of_a_long_chain_a_large_star_and_loops(spark, configure):

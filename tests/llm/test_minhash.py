@@ -14,8 +14,15 @@ def brute_force(texts, percent):
     words = [split_words(lower_ascii(text)) for text in texts]
     sets = [{tuple(some[start : start + 5]) for start in range(max(len(some) - 4, bool(some)))} for some in words]
     pairs = combinations([place for place, shingles in enumerate(sets) if shingles], 2)
-    links = [(a, b) for a, b in pairs if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return [(place, len(sets[place]), least, place == least) for place, least in enumerate(least_reachable(len(sets), links))]
+    links = [
+        (a, b)
+        for a, b in pairs
+        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    return [
+        (place, len(sets[place]), least, place == least)
+        for place, least in enumerate(least_reachable(len(sets), links))
+    ]
 
 
 def signature_without_stopping(elements, slots):
@@ -59,7 +66,9 @@ def test_groups_equal_brute_force(spark, tile_words):
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
-    rows = [(5, "same"), (5, "same"), (7, "SAME"), (None, "same"), (None, "alone"), (8, None), (9, None), (3, "a"), (3, "b")]
+    rows = [
+        (5, "same"), (5, "same"), (7, "SAME"), (None, "same"), (None, "alone"), (8, None), (9, None), (3, "a"), (3, "b")
+    ]
     docs = documents(spark, rows).selectExpr("*", "'r' AS row", "'k' AS kept", "'n' AS rows")
     kept = drop_near_duplicates(docs).orderBy("doc_id").collect()
     assert kept == [(*row, "r", "k", "n") for row in [(3, "b"), (5, "same"), (8, None), (9, None)]]

@@ -87,14 +87,21 @@ def test_sequences_hold_every_token_of_odd_and_repeated_rows(spark, tokenizer):
     pieces = placed.collect()
     assert Counter(tuple(row[:5]) for row in pieces) == Counter(expected_pieces(tokenizer, rows, 64))
     assert {row.sequence_id: row[1:] for row in assemble_sequences(placed, 64).collect()} == {
-        number: ([p.doc_id for p in parts], [p.length for p in parts], sum(p.length for p in parts), b"".join(p.ids for p in parts))
+        number: (
+            [p.doc_id for p in parts],
+            [p.length for p in parts],
+            sum(p.length for p in parts),
+            b"".join(p.ids for p in parts),
+        )
         for number, parts in sequences_of(pieces, 64).items()
     }
 
 
 def test_unplaceable_lengths_and_clashing_columns_are_kept(spark):
     lengths = [None, 0, 11, 10, 5, 5]
-    pieces = documents(spark, [(n, "r", "f", "o") for n in lengths], "length int, row string, fields string, offset string")
+    pieces = documents(
+        spark, [(n, "r", "f", "o") for n in lengths], "length int, row string, fields string, offset string"
+    )
     placed = pack_pieces(pieces, 10).collect()
     assert Counter((row.length, row.offset) for row in placed) == Counter(zip(lengths, [None, None, None, 0, 0, 5]))
     assert {(row.row, row.fields) for row in placed} == {("r", "f")}

@@ -62,7 +62,12 @@ def test_sharded_costs_equal_the_textbook_model(spark, shards, lanes):
     models = kneser_ney.train(frame(read), encode, {0: shards, 1: shards})
     found = kneser_ney.costs(frame([*asked, (0, 77, []), (2, 78, [3]), (0, None, [3])]), models, {0: lanes, 1: lanes})
     assert sorted(map(tuple, found.collect())) == [
-        (group, doc_id, pytest.approx(-sum(math.log(textbook[group].chance(gram)) for gram in TextbookModel.grams(ids))), len(ids) + 1)
+        (
+            group,
+            doc_id,
+            pytest.approx(-sum(math.log(textbook[group].chance(gram)) for gram in TextbookModel.grams(ids))),
+            len(ids) + 1,
+        )
         for group, doc_id, ids in sorted(asked)
     ]
 
@@ -72,7 +77,13 @@ def test_odd_rows_get_their_stated_verdicts(spark):
         return " ".join(f"w{word}" for word in zipf_ids(seed, count))
 
     clean = [(n, text(n), "aa") for n in range(100)]
-    odd = [(200, None, "aa"), (201, " \n", "aa"), (202, text(202), None), (203, text(203), "untrusted"), (None, text(1), "aa")]
+    odd = [
+        (200, None, "aa"),
+        (201, " \n", "aa"),
+        (202, text(202), None),
+        (203, text(203), "untrusted"),
+        (None, text(1), "aa"),
+    ]
     odd += [(204, "qq zz xx yy", "aa"), (205, text(205, 40_000), "aa"), (206, text(5), "aa"), (206, text(5), "aa")]
     odd += [(300, "the only trusted text", "lonely"), (301, None, "wordless")]
     docs = documents(spark, clean + odd, LABELLED).selectExpr("*", "'x' AS language", "'y' AS `group`", "1 AS kept")
@@ -98,6 +109,8 @@ def test_empty_tables(spark):
 
 def test_held_out_labels_are_told_apart(spark, medium_data):
     labels = queries.read_table(spark, medium_data, "labels")
-    judged = classify_quality(queries.read_table(spark, medium_data, "documents"), labels.where("quality = 1 AND doc_id % 3 > 0"))
+    judged = classify_quality(
+        queries.read_table(spark, medium_data, "documents"), labels.where("quality = 1 AND doc_id % 3 > 0")
+    )
     shares = dict(judged.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas().groupby("quality").kept.mean())
     assert shares[1] > 0.9 and shares[0] < 0.5

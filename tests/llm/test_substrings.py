@@ -24,13 +24,17 @@ def brute_force(rows, window):
 
 
 def results(stripped):
-    return Counter((row.doc_id, row.n_words, row.n_removed, " ".join(split_words(row.text))) for row in stripped.collect())
+    return Counter(
+        (row.doc_id, row.n_words, row.n_removed, " ".join(split_words(row.text))) for row in stripped.collect()
+    )
 
 
 @pytest.mark.parametrize("bucket_size", [3, 512], ids=["salted", "plain"])
 def test_planted_passages_go_as_by_brute_force(spark, bucket_size):
     passage, draw = prose("passage", 130), random.Random(0)
-    texts = [prose(n, n) + passage[n : n + length] + prose(-n, 30) for n, length in enumerate([120, 49, 50, 51, 90] * 8, 1)]
+    texts = [
+        prose(n, n) + passage[n : n + length] + prose(-n, 30) for n, length in enumerate([120, 49, 50, 51, 90] * 8, 1)
+    ]
     texts += [edited(passage, 1, n) for n in range(12)] + [passage] * 9 + [["la"] * 700, ["la"] * 60, ["la", "di"] * 90]
     texts = ["".join(word + draw.choice([" ", "\n", " \t "]) for word in words) for words in texts] + ODD_TEXTS
     rows = list(zip(draw.sample(range(-50, 500), len(texts)), texts))

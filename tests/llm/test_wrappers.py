@@ -71,7 +71,10 @@ def test_the_template_is_induced_without_any_hint(spark, monkeypatch, broadcast_
 def test_copies_of_one_article_are_no_template(spark):
     body = words("body", 50)
     rows = [(n, "http://copies.example/", f"<div><p>{body}</p></div>") for n in range(5)]
-    rows += [(n, "http://edits.example/", f"<article><p>{body}<p>v{n}</article><div>{words(n, 9)}</div>") for n in range(5, 10)]
+    rows += [
+        (n, "http://edits.example/", f"<article><p>{body}<p>v{n}</article><div>{words(n, 9)}</div>")
+        for n in range(5, 10)
+    ]
     found = extract_main_text(documents(spark, rows, PAGES)).orderBy("page_id").collect()
     assert [row.text for row in found] == [body] * 5 + [f"{body} v{n}" for n in range(5, 10)]
 
@@ -87,8 +90,12 @@ def test_odd_and_repeated_rows(spark):
         (5, "http://b.example/", "<div>" + "</div><div>".join(long), " ".join(long)),
         *[(6, "http://c.example/", "<p>again", "again")] * 4,
     ]
-    pages = documents(spark, [case[:3] for case in cases], PAGES).selectExpr("*", "1 AS host", "2 AS text", "3 AS blocks")
-    assert Counter(extract_main_text(pages).collect()) == Counter((page_id, url, text) for page_id, url, _, text in cases)
+    pages = documents(spark, [case[:3] for case in cases], PAGES).selectExpr(
+        "*", "1 AS host", "2 AS text", "3 AS blocks"
+    )
+    assert Counter(extract_main_text(pages).collect()) == Counter(
+        (page_id, url, text) for page_id, url, _, text in cases
+    )
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -97,6 +104,8 @@ def test_the_articles_of_the_pages_table_are_found_with_and_without_hints(spark,
     articles = {row.page_id: re.search("<article>(.*)</article>", row.html, re.DOTALL)[1] for row in pages.collect()}
     expected = {n: " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split()) for n, markup in articles.items()}
     found = queries.main_texts(spark, medium_data).collect()
-    assert {row.page_id: (row.text, row.n_chars) for row in found} == {n: (text, len(text)) for n, text in expected.items()}
+    assert {row.page_id: (row.text, row.n_chars) for row in found} == {
+        n: (text, len(text)) for n, text in expected.items()
+    }
     unaided = extract_main_text(pages, WrapperSettings(use_hints=False)).collect()
     assert sum(row.text == expected[row.page_id] for row in unaided) >= 0.98 * len(expected)
