@@ -51,7 +51,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds ten consecutive words of a benchmark item, or a whole shorter one. Null texts stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one. Null texts stay."""
     found = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("given.*")
 
