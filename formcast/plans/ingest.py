@@ -25,7 +25,6 @@ from formcast.operators.feeds import announced_games, conform_headers, lookback
 from formcast.operators.keyed import KeyScope, first_per_key
 from formcast.plans.intake import boxscores_of, quarantine_damage
 from formcast.schemas import (
-    BOXSCORE_FEED,
     GAMES,
     PLAYERS,
     REJECTED_BOXSCORES,

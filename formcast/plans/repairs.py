@@ -99,4 +99,5 @@ def _retry_report(records: DataFrame, screened: DataFrame, inserted: DataFrame)
         F.expr("sum(minutes) AS inserted_minutes"),
     )
     verdicts = record_verdicts(screened).selectExpr("seq", "reason AS current_reason")
-    return records.select("seq", "game_id", "first_reason").join(verdicts, "seq").join(supplied, "seq", "left").fillna(0)
+    judged = records.select("seq", "game_id", "first_reason").join(verdicts, "seq")
+    return judged.join(supplied, "seq", "left").fillna(0)

@@ -110,7 +110,9 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export yesterday's risk classes, top picks and per-game choices, and return what they say of each prediction."""
     export = dashboard.DashboardExport(spark, scratch_folder(spark, "dashboard"), RUN_DATE - timedelta(days=1))
     export.write(Sandbox(spark, data_dir).warehouse(GAMES, PLAYERS, PREDICTIONS), *RISK_CUTS)
-    ranks = {f"pick_rank{points}": f"min(pick_rank) FILTER (WHERE threshold = {points})" for points in CONFIDENCE_THRESHOLDS}
+    ranks = {
+        f"pick_rank{points}": f"min(pick_rank) FILTER (WHERE threshold = {points})" for points in CONFIDENCE_THRESHOLDS
+    }
     picks = export.read(dashboard.TOP_PICKS).groupBy(*LINE_KEY)
     picks = picks.agg(*(F.expr(rank).alias(name) for name, rank in ranks.items()))
     choices = export.read(dashboard.GAME_CHOICES).drop("as_of_date")
