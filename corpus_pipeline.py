@@ -7,6 +7,8 @@ columns pass through, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from formcast.llm.minhash import drop_near_duplicates
 from formcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from formcast.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
 from formcast.llm.substrings import remove_repeated_passages
+from formcast.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -82,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shielded(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where the columns that an operator adds cannot replace any of the row's own."""
     return docs.select("text", F.struct("*").alias("given"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
