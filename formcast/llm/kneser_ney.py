@@ -32,6 +32,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A key holds up to three word ids of 16 bits, the last word lowest, and above them what kind of entry it is.
 _WORD, _PAIR, _KIND_SHIFT = 0xFFFF, 0xFFFFFFFF, 48
 _UNIGRAM, _BIGRAM, _TRIGRAM, _BACKOFF = (kind << _KIND_SHIFT for kind in (1, 2, 3, 4))
+# One entry above all keys gives every search a place to end.
+_NO_ENTRIES = [np.array([np.iinfo(np.int64).max]), np.zeros(1, np.float32)]
 _TEXT_BYTES_PER_DEAL = 4 << 20
 _UNITS_PER_NAT = 1 << 20
 _TALLIES = ["once", "twice", "thrice", "four_times"]
@@ -122,7 +124,7 @@ def _count(batches: Iterator[pa.RecordBatch], encode: Encoder, shards: Mapping[i
 
 def _adjust(batches: Iterator[pa.RecordBatch], shards: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
     """A shorter n-gram counts the distinct words before it. A text's first bigram has none and keeps its own count."""
-    for group, parcels in opened(batches):
+    for (group, _), parcels in opened(batches):
         trigrams, counts = merged(parcels)
         is_first = trigrams >> 16 == BEGIN
         pairs, pair_counts = summed(trigrams & _PAIR, np.where(is_first, counts, 1))
@@ -133,7 +135,7 @@ def _adjust(batches: Iterator[pa.RecordBatch], shards: Mapping[int, int]) -> Ite
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group, parcels in opened(batches):
+    for (group, _), parcels in opened(batches):
         keys, counts = merged(parcels)
         cuts = run_starts(keys >> _KIND_SHIFT)[1:]
         for grams, adjusted in zip(np.split(keys, cuts), np.split(counts, cuts)):
@@ -214,40 +216,33 @@ def _answer(
     batches: Iterator[pa.RecordBatch], per_word: Mapping[int, np.ndarray], lanes: Mapping[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """Hold one shard's entries, stream its requests past them, and send each document's partial cost home."""
-    for group, parcels in opened(batches):
-        (keys, values), requests = _entries_and_requests(parcels)
-        chances, backoffs = per_word[group]
-        partial = []
-        for doc_ids, trigrams in requests:
-            trigrams, uses = np.unique(trigrams, return_inverse=True)
-            pairs, suffixes = np.unique(trigrams & _PAIR, return_inverse=True)
-            lower = backoffs[pairs >> 16] * (_find(keys, values, pairs | _BIGRAM) + chances[pairs & _WORD])
-            logs = np.log(_find(keys, values, trigrams | _TRIGRAM) + lower[suffixes])
-            logs += _find(keys, values, pairs | _BACKOFF)[suffixes]
-            # Whole units add up to the same total in any order.
-            units = np.rint(-logs * _UNITS_PER_NAT).astype(np.int64)[uses]
-            partial.append(summed(doc_ids, units, np.ones_like(units)))
-        if partial:
-            replies = merged(partial)
+    held = {}
+    for (group, lane, is_request), parcels in opened(batches, "is_request"):
+        if is_request:
+            entries = held.get((group, lane), _NO_ENTRIES)
+            replies = merged(_partial_costs(*request, entries, per_word[group]) for request in parcels)
             yield deal(group, shard_of(replies[0], lanes[group].sum()), *replies)
+        else:
+            held = {(group, lane): merged(chain(parcels, [_NO_ENTRIES]))}
 
 
-def _entries_and_requests(parcels: Iterator[Columns]) -> tuple[Columns, Iterator[Columns]]:
-    """Entries come first and have float values. A last entry above all keys gives every search a place to end."""
-    entries = [[np.array([np.iinfo(np.int64).max]), np.zeros(1, np.float32)]]
-    for columns in parcels:
-        if columns[1].dtype != np.float32:
-            return merged(entries), chain([columns], parcels)
-        entries.append(columns)
-    return entries[0], iter(())
+def _partial_costs(doc_ids: np.ndarray, trigrams: np.ndarray, entries: Columns, word_tables: np.ndarray) -> Columns:
+    """Per document, the cost of its trigrams in whole units, which add up alike in any order, and their number."""
 
+    def find(wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(entries[0], wanted)
+        return np.where(entries[0][places] == wanted, entries[1][places], 0).astype(np.float64)
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(keys, wanted)
-    return np.where(keys[places] == wanted, values[places], 0).astype(np.float64)
+    chances, backoffs = word_tables
+    trigrams, uses = np.unique(trigrams, return_inverse=True)
+    pairs, suffixes = np.unique(trigrams & _PAIR, return_inverse=True)
+    lower = backoffs[pairs >> 16] * (find(pairs | _BIGRAM) + chances[pairs & _WORD])
+    logs = np.log(find(trigrams | _TRIGRAM) + lower[suffixes]) + find(pairs | _BACKOFF)[suffixes]
+    units = np.rint(-logs * _UNITS_PER_NAT).astype(np.int64)[uses]
+    return summed(doc_ids, units, np.ones_like(units))
 
 
 def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group, parcels in opened(batches):
+    for (group, _), parcels in opened(batches):
         doc_ids, units, tokens = merged(parcels)
         yield pa.record_batch([np.full(len(doc_ids), group), doc_ids, units / _UNITS_PER_NAT, tokens], _COSTS)

@@ -136,7 +136,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], tables: Alphabet) -> Iter
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, parcels in opened(batches):
+    for (language, _), parcels in opened(batches):
         features, counts = merged(parcels)
         yield deal(language, np.zeros_like(features), features, counts)
 

@@ -27,19 +27,29 @@ Columns = list[np.ndarray]
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Compress columns of equal length. Keys are stored as differences, and every column byte by byte."""
-    columns = [np.diff(keys, prepend=0), *map(np.ascontiguousarray, values)]
-    planes = [(column.dtype.str, column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()) for column in columns]
-    return zstandard.compress(marshal.dumps(planes), 1)
+    return zstandard.compress(marshal.dumps([_encode(column) for column in (np.diff(keys, prepend=0), *values)]), 1)
 
 
 def unpack(data: bytes) -> Columns:
-    steps, *values = (
-        np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-        for kind, planes in marshal.loads(zstandard.decompress(data))
-    )
+    steps, *values = (_decode(*column) for column in marshal.loads(zstandard.decompress(data)))
     return [np.cumsum(steps), *values]
 
 
+def _encode(column: np.ndarray) -> tuple:
+    """The bytes of floats hardly compress, but few values make up most of a column, so they go by a dictionary."""
+    if column.dtype.kind == "f":
+        distinct, places, uses = np.unique(column, return_inverse=True, return_counts=True)
+        commonest = np.argsort(-uses)
+        return column.dtype.str, distinct[commonest].tobytes(), _encode(np.argsort(commonest).astype(np.int32)[places])
+    return column.dtype.str, np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T.tobytes(), None
+
+
+def _decode(kind: str, data: bytes, places: tuple | None) -> np.ndarray:
+    if places:
+        return np.frombuffer(data, kind)[_decode(*places)]
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
@@ -57,11 +67,12 @@ def shuffled(parcels: DataFrame, *order: str) -> DataFrame:
     return parcels.repartition("group", "shard").sortWithinPartitions("group", "shard", *order)
 
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Columns]]]:
-    """For each shard of shuffled parcels, its group and its parcels, which are unpacked one at a time."""
-    rows = (row for batch in batches for row in zip(batch["group"].tolist(), batch["shard"].tolist(), batch["data"]))
-    for (group, _), parcels in groupby(rows, itemgetter(0, 1)):
-        yield group, (unpack(data.as_py()) for _, _, data in parcels)
+def opened(batches: Iterable[pa.RecordBatch], *order: str) -> Iterator[tuple[tuple, Iterator[Columns]]]:
+    """For each group, shard and value of ``order`` among shuffled parcels: these, and its parcels one at a time."""
+    names = ["group", "shard", *order]
+    rows = (row for batch in batches for row in zip(zip(*batch.select(names).to_pydict().values()), batch["data"]))
+    for address, parcels in groupby(rows, itemgetter(0)):
+        yield address, (unpack(data.as_py()) for _, data in parcels)
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> Columns:

@@ -20,6 +20,7 @@ from formcast.llm.language import MAX_LANGUAGES
 from formcast.llm.parcels import PARCELS, deal, merged, opened, shard_of, shuffled
 from formcast.llm.words import LOWER_CASE, Words
 from formcast.operators.keyed import as_lookup, union_all
+from formcast.session import small_frame
 
 _WORD_COUNTS = pa.schema({"language": pa.int32(), "word": pa.int64(), "uses": pa.int64()})
 _STEPS_PER_NAT = 1000
@@ -92,12 +93,17 @@ def _log_perplexities(docs: DataFrame, trusted: DataFrame, languages: int, setti
 
 
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """A row per language: the least step that at least the share ``quantile`` of its scores do not exceed."""
-    steps = scores.groupBy("language", F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT).alias("step")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = steps.withColumn("share", share).where(F.col("share") >= quantile)
-    return reached.groupBy("language").agg((F.min("step") / _STEPS_PER_NAT).alias("log_threshold"))
+    """A row per language: the least step that at least the share ``quantile`` of its scores do not exceed.
+
+    Only the histogram is collected. A token costs well under a hundred nats, which bounds its steps.
+    """
+    step = F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT).alias("step")
+    histogram = scores.groupBy("language", step).count().toArrow().to_pandas()
+    limits = [
+        (language, np.quantile(rows["step"], quantile, weights=rows["count"], method="inverted_cdf") / _STEPS_PER_NAT)
+        for language, rows in histogram.groupby("language")
+    ]
+    return small_frame(scores.sparkSession, limits, "language int, log_threshold double")
 
 
 def _fit_vocabularies(training: DataFrame, own_words: int, shards: int) -> tuple[Encoder, Counter]:
@@ -138,6 +144,6 @@ def _count_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, parcels in opened(batches):
+    for (language, _), parcels in opened(batches):
         words, uses = merged(parcels)
         yield pa.record_batch([np.full(len(words), language), words, uses], _WORD_COUNTS)
