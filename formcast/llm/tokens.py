@@ -11,29 +11,40 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from formcast.llm.batches import binary_array, offsets_of, ranges, slices
-from formcast.llm.words import WHITE_SPACE, as_bytes
+from formcast.llm.words import SPACE, WHITE_SPACE, as_bytes
 
 MAX_REMEMBERED_BYTES = 12 << 20
 
-_IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
-_ENDS_OF_SPACES = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-_ENDS_NO_SPACE = bytes(byte not in _ENDS_OF_SPACES for byte in range(256))
+_MARKS = b".,;:!?"
+_MAY_BEGIN_WORD = bytes(byte in WHITE_SPACE + _MARKS for byte in range(256))
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MAY_END_SPACE = np.isin(range(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
 
-def splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer starts afresh wherever white space follows anything else, as byte-level BPE does."""
+def splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer starts afresh at all of ``word_starts``, as byte-level BPE does."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+            not any(token["content"].encode().translate(_MAY_BEGIN_WORD)) and not token["rstrip"]
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def word_starts(data: bytes) -> np.ndarray:
+    """Where ASCII white space follows what surely is no white space, and where a mark follows an ASCII letter."""
+    values = np.frombuffer(data, np.uint8)
+    places = np.flatnonzero(np.frombuffer(data.translate(_MAY_BEGIN_WORD), bool)[2:]) + 2
+    before = values[places - 1]
+    # No character of two bytes is white space if its first byte is above 0xC2.
+    follows_text = ~_MAY_END_SPACE[before] | (values[places - 2] > 0xC2)
+    return places[np.where(values[places] <= SPACE, follows_text, _IS_LETTER[before])]
+
+
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives without special tokens, and remembers those of the words it has met."""
 
@@ -41,7 +52,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = splits_at_spaces(json.loads(definition))
+        self._by_word = splits_into_words(json.loads(definition))
         self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +61,7 @@ class TextEncoder:
         data, origins = b"".join(parts), offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)))
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            spaces, after = (np.frombuffer(data.translate(table), bool) for table in (_IS_SPACE, _ENDS_NO_SPACE))
-            is_cut[1:-1] = spaces[1:] & after[:-1]
+            is_cut[word_starts(data)] = True
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()

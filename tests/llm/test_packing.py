@@ -17,7 +17,7 @@ from formcast.llm.bin_search import best_fit_decreasing, improve
 from formcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "é", "à", "'s", "'", "7", ".", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u2029\u3000aéàß'7.,", "  ", "'s", "b?", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
