@@ -1,8 +1,9 @@
 """The main text of web pages, by wrapper induction.
 
-Every page is aligned with a reference page of its host, which gives each block of text a slot that means the same
-throughout the host. Counts over all of the host's pages then show which blocks are constant, and so template, and
-in which region of the tree the varying text lies. Menus and adverts often vary too, so only that region is content.
+Every page is aligned with one exemplar page of its host, which gives each block of text a slot that means the same
+throughout the host. Counts over all of the host's pages then show the template: blocks that are constant, and slots
+that only rotate through a few texts. They also show in which region of the tree most varying text lies. Menus and
+reader comments vary too, so only the varying slots of that region are content.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +20,13 @@ from xxhash import xxh3_64_intdigest
 
 from formcast.llm.batches import sliced
 from formcast.llm.dom import HEADINGS, PROSE, Node, Run, Shape, match_trees, parse_page
-from formcast.llm.frames import broadcast_if_small, map_batches, stored
+from formcast.llm.frames import broadcast_if_small, map_batches, stored, with_fields
 from formcast.operators.keyed import as_lookup
 
 _BLOCK = pa.struct(
     {
         "key": pa.int64(),
+        "slot": pa.int64(),
         "region": pa.int32(),
         "text": pa.string(),
         "prose_chars": pa.int32(),
@@ -32,7 +35,14 @@ _BLOCK = pa.struct(
     }
 )
 _REGION = pa.struct(
-    {"slot": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "prose_chars": pa.int32(), "is_marked": pa.bool_()}
+    {
+        "slot": pa.int64(),
+        "parent": pa.int32(),
+        "start": pa.int32(),
+        "stop": pa.int32(),
+        "prose_chars": pa.int32(),
+        "is_marked": pa.bool_(),
+    }
 )
 _ALIGNED = pa.schema(
     {
@@ -45,21 +55,24 @@ _ALIGNED = pa.schema(
 )
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _NOTHING: Shape = ("", "", ())
-_REFERENCE_NODES = 512
+_EXEMPLAR_NODES = 512
 _REMEMBERED_MATCHES = 50_000
 _MARKED_BONUS = 4
-_COMMON_REGION_SHARE = 0.1
+_COMMON_SHARE = 0.1
+_CONTINUATION_SHARE = 0.3
 
 
 @dataclass(frozen=True)
 class WrapperSettings:
     """A block is template if at least ``constant_share`` of its host's distinct pages, and ``min_pages``, have it.
 
+    So is a whole slot, headings apart, if ``rotating_share`` of its blocks are texts that ``min_pages`` pages have.
     With ``use_hints``, the page's own markup is believed too: what it calls navigation, footer, advert, comments and
     the like is left out, and a region that it calls the article is preferred and taken whole.
     """
 
     constant_share: float = 0.6
+    rotating_share: float = 0.8
     min_pages: int = 3
     use_hints: bool = True
 
@@ -74,25 +87,25 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST_PATTERN, 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
-    references = broadcast_if_small(_references(pages, settings), F.octet_length(F.concat("host", "reference")))
-    paired = pages.join(references, "host", "left")
+    exemplars = broadcast_if_small(_exemplars(pages, settings), F.octet_length(F.concat("host", "exemplar")))
+    paired = pages.join(exemplars, "host", "left")
     aligned = stored(map_batches(paired, lambda rows: _align(rows, settings.use_hints), _ALIGNED), "aligned-pages")
 
-    size = F.expr("octet_length(host) + 8 * size(constants) + 16 * size(leanings)")
+    size = F.expr("octet_length(host) + 8 * size(template) + 16 * size(leanings)")
     wrappers = broadcast_if_small(stored(_induce_wrappers(aligned, settings), "wrappers"), size)
     return _apply_wrappers(aligned.join(wrappers, "host", "left"))
 
 
-def _references(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
+def _exemplars(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
     """Per host, the top of the shape of one page, chosen by hash within each partition first."""
 
     def outline(html: pa.Array) -> pa.Array:
         shapes = (parse_page(page.as_py(), settings.use_hints).shape for page in html)
-        return pa.array([json.dumps(_top_of(shape, _REFERENCE_NODES)) for shape in shapes], pa.string())
+        return pa.array([json.dumps(_top_of(shape, _EXEMPLAR_NODES)) for shape in shapes], pa.string())
 
     by_host = pages.where("host IS NOT NULL AND html != ''").groupBy("host")
     chosen = by_host.agg(F.expr("min_by(html, xxhash64(html)) AS html"))
-    return stored(chosen.select("host", F.arrow_udf(outline, "string")("html").alias("reference")), "references")
+    return stored(chosen.select("host", F.arrow_udf(outline, "string")("html").alias("exemplar")), "exemplars")
 
 
 def _top_of(shape: Shape, nodes: int) -> Shape:
@@ -109,7 +122,7 @@ def _as_shape(listed: list) -> Shape:
 def _align(batches: Iterator[pa.RecordBatch], use_hints: bool) -> Iterator[pa.RecordBatch]:
     known = {}
     for batch in sliced(batches, "html"):
-        outlines = batch["reference"].to_pylist()
+        outlines = batch["exemplar"].to_pylist()
         shapes = {outline: _as_shape(json.loads(outline)) if outline else _NOTHING for outline in set(outlines)}
         known = known if len(known) < _REMEMBERED_MATCHES else {}
         trees = (parse_page(html or "", use_hints) for html in batch["html"].to_pylist())
@@ -118,17 +131,36 @@ def _align(batches: Iterator[pa.RecordBatch], use_hints: bool) -> Iterator[pa.Re
         yield pa.record_batch([batch["page_id"], batch["url"], batch["host"], *found], _ALIGNED)
 
 
+class _Part(NamedTuple):
+    """A child of an element: the range of its blocks, the prose that it brings, and whether it is a generic box."""
+
+    start: int
+    stop: int
+    prose: int
+    is_box: bool
+
+
+def _extend(region: dict, parts: list[_Part]) -> None:
+    """Let a region take in one more element. Where boxes hold nearly all prose, they are its paragraphs."""
+    prose, paragraphs = sum(part.prose for part in parts), [part for part in parts if not part.is_box]
+    if not region["is_marked"] and 4 * sum(part.prose for part in paragraphs[1:]) > prose:
+        parts = paragraphs
+    region.setdefault("start", parts[0].start if parts else 0)
+    region.update(stop=parts[-1].stop if parts else 0, prose_chars=max(prose, region["prose_chars"]))
+
+
 class _AlignedPage:
     """A page's blocks in order, each keyed by its slot and text, and the regions that hold them.
 
-    A region is a layout element with blocks of its own, and it spans all blocks below it. Repeats of one, such as the
-    sections of an article, are one region with the weight of the largest. An article has no regions within it.
+    A region is a layout element, and weighs as much as its own prose. It spans the blocks below it, but for boxes
+    before its first paragraph and after its last. Repeats of one, such as the sections of an article, are one region
+    with the weight of the largest. What the markup calls an article is spanned whole and has no regions within it.
     """
 
-    def __init__(self, tree: Node, reference: Shape, known: dict, use_hints: bool):
+    def __init__(self, tree: Node, exemplar: Shape, known: dict, use_hints: bool):
         self.blocks, self.regions = [], []
         self._known, self._use_hints, self._region_of_slot, self._keys = known, use_hints, {}, set()
-        self._visit(tree, reference, 0, None, "")
+        self._visit(tree, exemplar, 0, None, "")
 
     def _visit(self, node: Node, partner: Shape, slot: int, region: int | None, within: str) -> int:
         """Add the blocks below ``node``, and return the prose that they bring to the region around it."""
@@ -136,25 +168,26 @@ class _AlignedPage:
         is_layout = node.tag not in PROSE and (bool(node.shape[2]) or node.tag == "td")
         opens_region = region is None or is_marked or is_layout and not within
         if opens_region:
-            region = len(self.regions) if is_marked else self._region_of_slot.setdefault(slot, len(self.regions))
-            if region == len(self.regions):
-                self.regions.append({"slot": slot, "start": len(self.blocks), "prose_chars": 0, "is_marked": is_marked})
+            parent, new = region, len(self.regions)
+            region = new if is_marked else self._region_of_slot.setdefault(slot, new)
+            if region == new:
+                self.regions.append({"slot": slot, "parent": parent, "prose_chars": 0, "is_marked": is_marked})
         within = node.tag if is_marked else within
 
-        prose, pairs = 0, match_trees(node.shape, partner, self._known)[1] if node.shape[2] else {}
+        parts, pairs = [], match_trees(node.shape, partner, self._known)[1] if node.shape[2] else {}
         for child in node.children:
+            start = len(self.blocks)
             if isinstance(child, Run):
-                prose += self._add_block(child, node.tag, slot, region, within)
+                prose = self._add_block(child, node.tag, slot, region, within)
             else:
                 place = pairs.get(child.place)
                 name = f"{child.tag} {child.names}" if place is None else str(place)
                 other = _NOTHING if place is None else partner[2][place]
-                prose += self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, within)
-        if not opens_region:
-            return prose
-        largest = max(prose, self.regions[region]["prose_chars"])
-        self.regions[region] |= {"stop": len(self.blocks), "prose_chars": largest}
-        return 0
+                prose = self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, within)
+            parts.append(_Part(start, len(self.blocks), prose, isinstance(child, Node) and child.tag == "div"))
+        if opens_region:
+            _extend(self.regions[region], parts)
+        return 0 if opens_region else sum(part.prose for part in parts)
 
     def _add_block(self, run: Run, tag: str, slot: int, region: int, within: str) -> int:
         """Outside an article, a block that is mostly links and neither paragraph nor heading is a menu."""
@@ -162,59 +195,76 @@ class _AlignedPage:
         if prose < run.link_chars and within != "article" and tag != "p" and tag not in HEADINGS:
             return 0
         key = xxh3_64_intdigest(run.text.encode(), slot) >> 1
-        self.blocks.append((key, region, run.text, prose, tag == "h1", key in self._keys))
+        may_rotate_in = None if tag in HEADINGS else slot
+        self.blocks.append((key, may_rotate_in, region, run.text, prose, tag == "h1", key in self._keys))
         self._keys.add(key)
         return prose
 
 
 def _induce_wrappers(aligned: DataFrame, settings: WrapperSettings) -> DataFrame:
-    """Per host: its ``constants``, and per common region its ``leanings``, varying less constant prose on a page.
+    """Per host: its ``template`` of keys and slots, and the ``leanings`` of its common regions.
 
-    Both are bounded by a multiple of the size of an average page, however many pages the host has.
+    A leaning is the varying less the constant prose on an average page. Both columns are bounded by a multiple of
+    the size of such a page, however many the host has.
     """
-    keyed = F.expr(
-        """transform(filter(blocks, it -> NOT it.is_repeat), it -> struct(
-            it.key AS key, regions[it.region].slot AS region, it.prose_chars AS prose_chars))"""
-    )
-    pages = aligned.where("host IS NOT NULL").select("host", keyed.alias("blocks"), "regions")
-    pages = stored(pages.where("size(blocks) > 0").distinct(), "distinct-pages")
+    keyed = """transform(filter(blocks, it -> NOT it.is_repeat), it -> struct(
+        regions[it.region].slot AS region, it.slot AS slot, it.key AS key, it.prose_chars AS prose_chars)) AS blocks"""
+    pages = aligned.where("host IS NOT NULL AND size(blocks) > 0").selectExpr("host", keyed, "regions")
+    pages = stored(pages.distinct(), "distinct-pages")
     sizes = as_lookup(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-
-    enough = F.greatest(F.col("host_pages") * settings.constant_share, F.lit(settings.min_pages))
-    blocks = pages.select("host", F.inline("blocks")).groupBy("host", "region", "key")
-    blocks = blocks.agg(F.count("*").alias("pages"), F.sum("prose_chars").alias("chars")).where("pages > 1")
-    constant = blocks.join(sizes, "host").where(F.col("pages") >= enough).groupBy("host", "region")
-    constant = constant.agg(F.collect_list("key").alias("keys"), F.sum("chars").alias("constant_chars"))
+    totals = [F.count("*").alias("pages"), F.sum("prose_chars").alias("chars")]
+
+    is_constant = f"key IS NOT NULL AND pages >= host_pages * {settings.constant_share}"
+    rotates = f"""slot IS NOT NULL AND sum(pages) >= {_COMMON_SHARE} * max(host_pages)
+        AND sum(if(key IS NULL, 0, pages)) >= {settings.rotating_share} * sum(pages)"""
+    blocks = pages.select("host", F.inline("blocks")).groupBy("host", "region", "slot", "key").agg(*totals)
+    # All texts of a slot that do not recur, which is nearly all of a host's, become one row without a key.
+    recurring = F.when(F.col("pages") >= settings.min_pages, F.col("key")).alias("key")
+    blocks = blocks.groupBy("host", "region", "slot", recurring).agg(
+        *(F.sum(it).alias(it) for it in ("pages", "chars"))
+    )
+    # Grouping on the join's own partitions would keep adaptive execution from splitting a dominant host.
+    slots = blocks.join(sizes, "host").repartition("key").groupBy("host", "region", "slot")
+    slots = slots.agg(
+        F.expr(f"if({rotates}, array(slot), collect_list(if({is_constant}, key, NULL))) AS fixed"),
+        F.expr(f"if({rotates}, sum(chars), sum(if({is_constant}, chars, 0))) AS fixed_chars"),
+    )
+    fixed = slots.groupBy("host", "region").agg(
+        F.flatten(F.collect_list("fixed")).alias("fixed"), F.sum("fixed_chars").alias("fixed_chars")
+    )
 
     regions = pages.select("host", F.inline("regions")).groupBy("host", F.col("slot").alias("region"))
-    regions = regions.agg(
-        F.count("*").alias("pages"), F.sum("prose_chars").alias("chars"), F.max("is_marked").alias("marked")
-    )
-    common = regions.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * _COMMON_REGION_SHARE)
-    leaning = F.expr("(chars - 2 * coalesce(constant_chars, 0)) / pages")
+    regions = regions.agg(*totals, F.max("is_marked").alias("marked")).join(fixed, ["host", "region"], "left")
+    common = regions.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * _COMMON_SHARE)
+    leaning = common.withColumn("leaning", F.expr("(chars - 2 * coalesce(fixed_chars, 0)) / pages"))
     # Articles that are mostly constant are versions of one text rather than a template, and stay whole.
-    return (
-        common.join(constant, ["host", "region"], "left")
-        .withColumn("leaning", leaning)
-        .groupBy("host")
-        .agg(
-            F.expr("flatten(collect_list(if(marked AND leaning < 0, NULL, keys))) AS constants"),
-            F.expr("map_from_entries(collect_list(struct(region, if(marked, abs(leaning), leaning)))) AS leanings"),
-        )
+    return leaning.groupBy("host").agg(
+        F.expr("flatten(collect_list(if(marked AND leaning < 0, NULL, fixed))) AS template"),
+        F.expr("map_from_entries(collect_list(struct(region, if(marked, abs(leaning), leaning)))) AS leanings"),
     )
 
 
 def _apply_wrappers(pages: DataFrame) -> DataFrame:
-    """Keep the varying blocks of the best region, and the title and lead before it if it has no title of its own."""
-    varying = """filter(
-        transform(blocks, (block, place) -> struct(place, block)),
-        it -> NOT coalesce(array_contains(constants, it.block.key), false))"""
-    best = f"""array_max(transform(regions, it -> struct(
-        (it.prose_chars + coalesce(try_element_at(leanings, it.slot), 0)) * if(it.is_marked, {_MARKED_BONUS}, 1),
-        it.is_marked, -it.start, it AS region))).region"""
-    title = """if(best.is_marked, NULL, try_element_at(
-        filter(varying, it -> it.block.is_title AND it.place < best.stop), -1))"""
-    content = """filter(varying, it -> it.place < best.stop
-        AND (it.place >= best.start OR it.place >= title.place AND it.block.region = title.block.region))"""
-    judged = pages.withColumns({"varying": F.expr(varying), "best": F.expr(best)}).withColumn("title", F.expr(title))
-    return judged.selectExpr("page_id", "url", f"array_join({content}.block.text, ' ') AS text")
+    """Keep the varying blocks of the best region.
+
+    Unless the markup calls it the article, also keep its title and lead, and the regions of some weight that continue
+    it: those within it, and those beside it under a common title.
+    """
+    score = f"(it.prose_chars + nvl(try_element_at(leanings, it.slot), 0)) * if(it.is_marked, {_MARKED_BONUS}, 1)"
+    steps = {
+        "varying": """filter(transform(blocks, (block, place) -> struct(place, block)),
+            it -> (array_contains(template, it.block.key) OR array_contains(template, it.block.slot)) IS NOT TRUE)""",
+        "scored": f"""transform(regions, (it, number) -> struct({score} AS score, it.is_marked AS is_marked,
+            -number AS earliness, it.parent AS parent, it.start AS start, it.stop AS stop))""",
+        "best": "array_max(scored)",
+        "title": """if(best.is_marked, NULL,
+            try_element_at(filter(varying, it -> it.block.is_title AND it.place < best.stop), -1))""",
+        "spans": f"""filter(scored, it -> it = best OR NOT best.is_marked AND it.start > nvl(title.place, best.start)
+            AND it.score >= {_CONTINUATION_SHARE} * best.score
+            AND (it.parent = -best.earliness OR it.parent = best.parent AND title.place < best.start))""",
+    }
+    for name, step in steps.items():
+        pages = with_fields(pages, F.struct(F.expr(step).alias(name)))
+    content = """filter(varying, it -> exists(spans, span -> it.place >= span.start AND it.place < span.stop)
+        OR it.place >= title.place AND it.place < best.start AND it.block.region = title.block.region)"""
+    return pages.selectExpr("page_id", "url", f"array_join({content}.block.text, ' ') AS text")

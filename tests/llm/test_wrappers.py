@@ -68,6 +68,26 @@ def test_the_template_is_induced_without_any_hint(spark, monkeypatch, broadcast_
     assert [row.text for row in found] == [nameless_page(n)[1] for n in range(30)]
 
 
+def test_articles_are_found_in_flat_split_and_table_layouts(spark):
+    layouts = [
+        "<div>{noise}</div><h1>{title}</h1><p>{one}</p><div>{advert}</div><p>{two}</p><div>{noise}</div>",
+        "<div><h1>{title}</h1><div><p>{one}</div><div><p>{advert}</div><div><p>{two}</div></div><div><p>{noise}</div>",
+        "<div><h1>{title}</h1><p>{one}<p>{two}<div><div><p>{noise}</div><div><p>{noise}</div></div></div>",
+        "<table><tr><td>{noise}<td><b>{title}</b><br>{one}<br><br>{two}<td>{advert}<tr><td>Made by us.</table>",
+        "<div>{noise}</div><div class=k1><h2>{title}</h2><div>{one}</div><div>{two}</div></div>",
+        "<article><h1>{title}</h1><p>{one}<div class=k9><p>{advert}</div><p>{two}</article>",
+    ]
+    rows, expected = [], []
+    for n in range(12 * len(layouts)):
+        article = {"title": words(f"t{n}", 5), "one": words(f"a{n}", 50), "two": words(f"b{n}", 40)}
+        markup = layouts[n // 12].format(**article, noise=words(f"n{n}", 9), advert=words(n % 3, 12))
+        rows.append((n, f"http://site{n // 12}.example/{n}", markup))
+        expected.append(" ".join(article.values()))
+    assert [
+        row.text for row in extract_main_text(documents(spark, rows, PAGES)).orderBy("page_id").collect()
+    ] == expected
+
+
 def test_copies_of_one_article_are_no_template(spark):
     body = words("body", 50)
     rows = [(n, "http://copies.example/", f"<div><p>{body}</p></div>") for n in range(5)]
