@@ -80,8 +80,8 @@ def near_duplicate_vectors(
     tiles = tiles.union(covering_tiles(crowded.join(labelled.select("node", "label"), "node"), tile_size))
     found = map_groups(tiles.join(labelled, "node"), "tile", lambda tile: _verify(tile, hasher, threshold), _FINDINGS)
 
-    sizes = labelled.groupBy("label").agg((F.sum("copies") - 1).alias("links"))
-    within_cliques = labelled.join(as_lookup(sizes), "label").select("node", "label", "links")
+    cliques = labelled.groupBy("label").agg(F.min("node").alias("root"), (F.sum("copies") - 1).alias("links"))
+    within_cliques = labelled.join(as_lookup(cliques), "label").select("node", "root", "links")
     found = stored(found.union(within_cliques).groupBy("node", "root").agg(F.sum("links").alias("links")), "links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
@@ -93,7 +93,7 @@ def near_duplicate_vectors(
 
 
 def _label_cliques(nodes: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """Add a ``label`` that nodes share only if they all link with each other; it is one of those nodes.
+    """Add a ``label`` that nodes share only if they all link with each other.
 
     Members of crowded buckets gather around their least hub. Those within half the threshold's angle of that group's
     mean direction are within the whole angle of each other, so a large group of near copies needs no comparisons.
@@ -106,8 +106,8 @@ def _label_cliques(nodes: DataFrame, crowded: DataFrame, threshold: float) -> Da
 
     cosine = F.aggregate(F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     is_near = cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
-    core = gathered.join(as_lookup(centres), "hub").where(is_near).select("hub", "node")
-    labels = core.join(as_lookup(core.groupBy("hub").agg(F.min("node").alias("label"))), "hub").drop("hub")
+    # A hub need not lie in its own clique, so the label is a number that no node has.
+    labels = gathered.join(as_lookup(centres), "hub").where(is_near).selectExpr("node", "-1 - hub AS label")
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
