@@ -26,6 +26,7 @@ _SKETCHES = pa.schema(
         "buckets": pa.list_(pa.int64()),
     }
 )
+_USES = pa.schema({"shingle": pa.int64(), "node": pa.int64()})
 _TEXTS_PER_TILE = 256
 _MATRIX_CELLS = 1 << 21
 
@@ -61,8 +62,10 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
 
     weight = F.least(F.greatest("n_words", F.lit(settings.tile_words // _TEXTS_PER_TILE)), F.lit(settings.tile_words))
     members = worded.join(nodes.select("node"), F.col("row") == F.col("node"))
-    members = members.select("node", weight.alias("weight"), F.posexplode("buckets").alias("band", "bucket"))
-    shared = stored(shared_buckets(members), "buckets")
+    banded = members.select(
+        "node", "n_shingles", weight.alias("weight"), F.posexplode("buckets").alias("band", "bucket")
+    )
+    shared = stored(shared_buckets(banded, F.min("n_shingles").alias("fewest_shingles")), "buckets")
 
     wanted = broadcast_if_small(stored(nodes.join(shared, "node", "left_semi"), "wanted"), F.octet_length("digest"))
     candidates = stored(texts.join(wanted, "digest").select("node", "text").distinct(), "candidates")
@@ -91,7 +94,7 @@ def _link(shared: DataFrame, candidates: DataFrame, settings: MinHashSettings) -
     """Components of all confirmed links within buckets.
 
     A crowded bucket is first compared in blocks, which already joins most of a group of near copies. Only members
-    that this leaves outside the bucket's main component are then compared with all others.
+    that this leaves outside the bucket's main component, and that could link at all, are then compared with the rest.
     """
 
     def verify(tiles: DataFrame) -> DataFrame:
@@ -101,29 +104,56 @@ def _link(shared: DataFrame, candidates: DataFrame, settings: MinHashSettings) -
     crowded = shared.where(F.col("load") > settings.tile_words)
     if crowded.isEmpty():
         return stars
-    labelled = crowded.join(stars, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    placed = _could_link(crowded, candidates, settings).join(stars, "node", "left")
+    labelled = stored(placed.withColumn("label", F.coalesce("root", "node")), "crowded")
     return connected_components(stars.union(verify(covering_tiles(labelled, settings.tile_words))))
 
 
+def _could_link(crowded: DataFrame, candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members whose own shingles, which no other crowded text has, do not rule out every link in their bucket.
+
+    An own shingle is in the union with any partner and in no intersection. This removes, in linear time, the texts
+    that crowd a bucket only because they share a passage, and the copies that were edited too much.
+    """
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            shingles, sizes = _shingle_sets(Words(batch["text"], LOWER_CASE), settings.shingle_words)
+            distinct, firsts, uses = np.unique(shingles, return_index=True, return_counts=True)
+            sole_users = pa.array(np.repeat(batch["node"].to_numpy(), sizes)[firsts], mask=uses > 1)
+            yield pa.record_batch([distinct.view(np.int64), sole_users], _USES)
+
+    uses = map_batches(candidates.join(crowded, "node", "left_semi"), list_uses, _USES)
+    owned = uses.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+    members = crowded.join(owned.groupBy("node").agg(F.count("*").alias("own")), "node", "left").fillna({"own": 0})
+    return members.where(
+        f"100 * (n_shingles - own) >= {settings.percent} * greatest(n_shingles, fewest_shingles + own)"
+    )
+
+
 def _shingle_starts(words: Words, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each shingle begins among texts padded to ``firsts``, and how many each text has."""
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     return ranges(firsts, counts), counts
 
 
+def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct shingles of one text after another, and how many each text has."""
+    hashes, firsts = words.padded(words.hashes(), width - 1)
+    starts, counts = _shingle_starts(words, firsts, width)
+    shingles, owners = window_hashes(hashes, width)[starts], np.repeat(np.arange(len(counts)), counts)
+    for start, stop in pairwise(offsets_of(counts).tolist()):
+        shingles[start:stop].sort()
+    distinct = run_starts(owners, shingles)
+    return shingles[distinct], np.bincount(owners[distinct], minlength=len(counts))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
-    width, rows = settings.shingle_words, settings.rows_per_band
+    rows = settings.rows_per_band
     for batch in sliced(batches, "text", 1 << 18):
         words = Words(batch["text"], LOWER_CASE)
-        hashes, firsts = words.padded(words.hashes(), width - 1)
-        starts, counts = _shingle_starts(words, firsts, width)
-        shingles, owners = window_hashes(hashes, width)[starts], np.repeat(np.arange(len(batch)), counts)
-        for start, stop in pairwise(offsets_of(counts).tolist()):
-            shingles[start:stop].sort()
-        distinct = run_starts(owners, shingles)
-        sizes = np.bincount(owners[distinct], minlength=len(batch))
-
-        signatures = super_minhash(shingles[distinct], sizes, settings.bands * rows)
+        shingles, sizes = _shingle_sets(words, settings.shingle_words)
+        signatures = super_minhash(shingles, sizes, settings.bands * rows)
         per_band = window_hashes(signatures.ravel(), rows)[::rows].reshape(len(batch), settings.bands)
         buckets = mix(per_band + np.arange(settings.bands, dtype=np.uint64)).view(np.int64).ravel()
         buckets = pa.ListArray.from_arrays(settings.bands * np.arange(len(batch) + 1), buckets)

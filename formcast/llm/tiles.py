@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from formcast.operators.keyed import as_lookup
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
+def shared_buckets(members: DataFrame, *extra: Column) -> DataFrame:
     """The ``members`` (``band``, ``bucket``, ``node``, ``weight``) that are not alone in their bucket.
 
-    Adds the bucket's total ``load`` and its least node as ``hub``.
+    Adds the bucket's total ``load``, its least node as ``hub``, and any ``extra`` aggregates.
     """
     totals = members.groupBy("bucket").agg(
-        F.sum("weight").alias("load"), F.min("node").alias("hub"), F.count("*").alias("size")
+        F.sum("weight").alias("load"), F.min("node").alias("hub"), F.count("*").alias("size"), *extra
     )
     return members.join(as_lookup(totals.where("size > 1").drop("size")), "bucket")
 
@@ -35,8 +35,8 @@ def covering_tiles(labelled: DataFrame, tile_load: int) -> DataFrame:
     make a tile, so the work is linear in a large group of copies and quadratic only in the members outside it.
     """
     per_label = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("load"))
-    heaviest = per_label.groupBy("bucket").agg(F.max(F.struct("load", "label")).alias("settled"))
-    members = labelled.join(as_lookup(heaviest), "bucket").where("settled.load < load")
+    totals = per_label.groupBy("bucket").agg(F.expr("max(struct(load, label)) AS settled"), F.sum("load").alias("load"))
+    members = labelled.drop("load").join(as_lookup(totals), "bucket").where("settled.load < load")
 
     open_blocks = F.ceil((F.col("load") - F.col("settled.load")) / tile_load)
     settled_blocks, is_settled = F.ceil(F.col("settled.load") / tile_load), F.expr("label = settled.label")

@@ -64,6 +64,16 @@ def test_groups_equal_brute_force(spark, tile_words):
     assert [row[2] for row in expected[72:76]] == [60, 73, 73, 75]
 
 
+def test_links_at_the_threshold_survive_among_texts_that_only_share_a_passage(spark):
+    passage = [f"p{n}" for n in range(174)]
+    tails = [[f"t{n}.{k}" for k in range(15 if n % 20 == 7 else 16 + n % 5)] for n in range(60)]
+    texts = [" ".join(passage + tail) for tail in tails]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), MinHashSettings(85, bands=12, tile_words=400))
+    expected = brute_force(texts, 85)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert [row[0] for row in expected if not row[3]] == [27, 47]
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     rows = [
