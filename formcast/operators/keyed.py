@@ -97,20 +97,25 @@ class KeyScope:
             "count(*)",
             f"coalesce(sum(octet_length(string({column})) + {_BYTES_PER_HASH_ENTRY}), 0)",
         ).first()
-        self.is_empty = count == 0
+        self.is_empty, self._fits = count == 0, size <= max_bytes
 
         def literal(text: str) -> Column:
             return F.lit(text).cast(batch.schema[column].dataType)
 
-        is_few = count <= _MAX_LISTED_VALUES and size <= max_bytes
+        is_few = count <= _MAX_LISTED_VALUES and self._fits
         if is_few:
             listed = self._values.selectExpr(f"string({column})").collect() if count > 2 else [[low], [high]][:count]
             self._condition = F.col(column).isin([literal(text) for (text,) in listed])
         else:
             self._condition = F.col(column).between(literal(low), literal(high))
-        self._is_broadcast = size <= max_bytes and not is_few
+        self._is_broadcast = self._fits and not is_few
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """All of ``rows`` that match the batch, and as few others as can be had cheaply."""
         scanned = rows.where(self._condition)
         return scanned.join(F.broadcast(self._values), self._column, "left_semi") if self._is_broadcast else scanned
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the ``rows`` that match the batch. They are shuffled only if the values are too many to broadcast."""
+        narrowed = self.narrow(rows)
+        return narrowed if self._fits else narrowed.join(as_lookup(self._values), self._column, "left_semi")

@@ -62,7 +62,7 @@ def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) ->
         report = IngestReport(load_games(warehouse, scoreboard), LoadCounts(0, 0, 0))
         quarantine_damage(warehouse, scanned)
         if report.games.attempted > report.games.rejected:
-            boxscores = boxscores_of(announced_games(scoreboard).distinct(), landing, warehouse)
+            boxscores = boxscores_of(announced_games(scoreboard), landing, warehouse)
             report = report._replace(lines=load_boxscores(warehouse, boxscores))
     log.info("loaded %s to %s: %s", start, end, report)
     return report

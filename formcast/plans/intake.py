@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from formcast.operators.keyed import KeyScope, as_lookup
+from formcast.operators.keyed import KeyScope
 from formcast.schemas import BOXSCORE_FEED, BOXSCORE_FILES, DAMAGED_LINES
 from formcast.session import cached
 from formcast.sources.files import ConcurrentWrite
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def quarantine_damage(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the text and file of each damaged line among scanned ones, once however often it is met."""
     damaged = lines.where("damaged_text IS NOT NULL")
-    if damaged.isEmpty():
+    if not damaged.count():
         return
     found = damaged.selectExpr(
         "file", "sha2(damaged_text, 256) AS text_sha256", "damaged_text AS text", "'unreadable_line' AS reason"
@@ -41,19 +41,16 @@ def boxscores_of(games: DataFrame, landing: Landing, warehouse: Warehouse) -> Da
     """
     index, file = warehouse.table(BOXSCORE_FILES), ["file", "file_size"]
     index.create()
-    landed, noted, scope = landing.files(BOXSCORE_FEED), index.read(), KeyScope(games, "game_id")
-    holding = scope.narrow(noted).join(as_lookup(games), "game_id", "left_semi").select(*file).distinct()
-    old_files = _names(landed.join(holding, file, "left_semi"))
-    new_files = _names(landed.join(noted.select(*file).distinct(), file, "left_anti"))
-
-    contents = landing.scan(BOXSCORE_FEED, new_files).select(*BOXSCORE_FILES.columns, "damaged_text").distinct()
-    with cached(contents):
-        quarantine_damage(warehouse, contents)
-        index.append(contents)
-    log.info("opening %d new box-score files and %d older ones", len(new_files), len(old_files))
-    records = intact(landing.scan(BOXSCORE_FEED, old_files + new_files))
-    return scope.narrow(records).join(as_lookup(games), "game_id", "left_semi")
-
-
-def _names(files: DataFrame) -> list[str]:
-    return sorted(file for (file,) in files.select("file").collect())
+    noted, listed = index.read(), KeyScope(games, "game_id")
+    known = noted.selectExpr(*file, "true AS is_known").distinct()
+    holding = listed.matching(noted).selectExpr(*file, "true AS is_needed").distinct()
+    landed = landing.files(BOXSCORE_FEED).join(known, file, "left").join(holding, file, "left")
+    opened = dict(landed.where("is_known IS NULL OR is_needed").select("file", "is_known").collect())
+
+    if new_files := [name for name, is_known in opened.items() if not is_known]:
+        contents = landing.scan(BOXSCORE_FEED, new_files).select(*BOXSCORE_FILES.columns, "damaged_text")
+        with cached(contents.distinct()) as found:
+            quarantine_damage(warehouse, found)
+            index.append(found)
+    log.info("opening %d box-score files, of which %d are new", len(opened), len(new_files))
+    return listed.matching(intact(landing.scan(BOXSCORE_FEED, list(opened))))

@@ -39,3 +39,4 @@ def test_a_scope_is_broadcast_only_while_it_is_small(spark):
 def test_a_scope_is_measured_by_its_distinct_values(spark):
     batch = spark.range(10_000).selectExpr("id % 50 * 2 AS id")
     assert KeyScope(batch, "id", max_bytes=3000).narrow(spark.range(200)).count() == 50
+    assert KeyScope(batch, "id", max_bytes=0).matching(spark.range(200)).count() == 50
