@@ -66,7 +66,7 @@ def stream_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveTable(warehouse, features.CURRENT_FORM).read().drop("recent_lines")
 
 
-STREAM_PLAYER_FORM_SQL = f"WITH {sql.game_log()}, {sql.CURRENT_FORM} SELECT * EXCLUDE (team_id) FROM form"
+STREAM_PLAYER_FORM_SQL = f"WITH {sql.game_log()}, {sql.CURRENT_FORM} FROM form"
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
