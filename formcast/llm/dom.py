@@ -137,23 +137,32 @@ def _tidy(node: Node, use_hints: bool, within: str) -> set[str]:
     """Prune furniture and empty elements, give the rest their shapes, and return the tags found below ``node``.
 
     In a shape, neighbours that repeat each other, such as paragraphs or list items, are one child. Each element's
-    ``place`` is its child in the parent's shape. Nameless layout elements do not repeat: their order is all they have.
+    ``place`` is its child in the parent's shape.
     """
     within = node.tag if node.tag in ("article", "main") else within
-    kept, shapes, tags = [], [], set()
+    kept = []
     for child in node.children:
-        if isinstance(child, Node):
-            below = _tidy(child, use_hints, within)
-            if not child.children or use_hints and _is_furniture(child, below, within):
-                continue
-            may_repeat = child.names or child.tag not in ("div", "td", "tr")
-            if not (may_repeat and shapes and shapes[-1][:2] == child.shape[:2]):
-                shapes.append(child.shape)
-            child.place = len(shapes) - 1
-            tags |= below | {child.tag}
-        kept.append(child)
-    node.children, node.shape = kept, (node.tag, node.names, tuple(shapes))
-    return tags
+        if isinstance(child, Run):
+            kept.append((child, set()))
+            continue
+        below = _tidy(child, use_hints, within)
+        if child.children and not (use_hints and _is_furniture(child, below, within)):
+            kept.append((child, below | {child.tag}))
+    if use_hints and not within:
+        kept = [(child, tags) for child, tags in kept if "main" in tags] or kept
+
+    shapes = []
+    for child in (child for child, tags in kept if tags):
+        if not (shapes and _repeats(child.shape, shapes[-1])):
+            shapes.append(child.shape)
+        child.place = len(shapes) - 1
+    node.children, node.shape = [child for child, _ in kept], (node.tag, node.names, tuple(shapes))
+    return set().union(*(tags for _, tags in kept))
+
+
+def _repeats(shape: Shape, previous: Shape) -> bool:
+    """Generic boxes repeat only if they have names and are built alike. Otherwise their order is all they have."""
+    return bool(shape[1]) and shape == previous if shape[0] in ("div", "td", "tr") else shape[:2] == previous[:2]
 
 
 def _is_furniture(node: Node, below: set[str], within: str) -> bool:

@@ -71,7 +71,7 @@ class WrapperSettings:
     the like is left out, and a region that it calls the article is preferred and taken whole.
     """
 
-    constant_share: float = 0.6
+    constant_share: float = 0.8
     rotating_share: float = 0.8
     min_pages: int = 3
     use_hints: bool = True
@@ -141,7 +141,7 @@ class _Part(NamedTuple):
 
 
 def _extend(region: dict, parts: list[_Part]) -> None:
-    """Let a region take in one more element. Where boxes hold nearly all prose, they are its paragraphs."""
+    """Let a region take in one more element. If boxes hold nearly all prose but a title, they are its paragraphs."""
     prose, paragraphs = sum(part.prose for part in parts), [part for part in parts if not part.is_box]
     if not region["is_marked"] and 4 * sum(part.prose for part in paragraphs[1:]) > prose:
         parts = paragraphs
@@ -160,39 +160,39 @@ class _AlignedPage:
     def __init__(self, tree: Node, exemplar: Shape, known: dict, use_hints: bool):
         self.blocks, self.regions = [], []
         self._known, self._use_hints, self._region_of_slot, self._keys = known, use_hints, {}, set()
-        self._visit(tree, exemplar, 0, None, "")
+        self._visit(tree, exemplar, 0, None, False)
 
-    def _visit(self, node: Node, partner: Shape, slot: int, region: int | None, within: str) -> int:
+    def _visit(self, node: Node, partner: Shape, slot: int, region: int | None, in_article: bool) -> int:
         """Add the blocks below ``node``, and return the prose that they bring to the region around it."""
-        is_marked = self._use_hints and node.tag in ("article", "main") and within != "article"
+        is_marked = self._use_hints and node.tag == "article" and not in_article
         is_layout = node.tag not in PROSE and (bool(node.shape[2]) or node.tag == "td")
-        opens_region = region is None or is_marked or is_layout and not within
+        opens_region = region is None or is_marked or is_layout and not in_article
         if opens_region:
             parent, new = region, len(self.regions)
             region = new if is_marked else self._region_of_slot.setdefault(slot, new)
             if region == new:
                 self.regions.append({"slot": slot, "parent": parent, "prose_chars": 0, "is_marked": is_marked})
-        within = node.tag if is_marked else within
+        in_article |= is_marked
 
         parts, pairs = [], match_trees(node.shape, partner, self._known)[1] if node.shape[2] else {}
         for child in node.children:
             start = len(self.blocks)
             if isinstance(child, Run):
-                prose = self._add_block(child, node.tag, slot, region, within)
+                prose = self._add_block(child, node.tag, slot, region, in_article)
             else:
                 place = pairs.get(child.place)
                 name = f"{child.tag} {child.names}" if place is None else str(place)
                 other = _NOTHING if place is None else partner[2][place]
-                prose = self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, within)
+                prose = self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, in_article)
             parts.append(_Part(start, len(self.blocks), prose, isinstance(child, Node) and child.tag == "div"))
         if opens_region:
             _extend(self.regions[region], parts)
         return 0 if opens_region else sum(part.prose for part in parts)
 
-    def _add_block(self, run: Run, tag: str, slot: int, region: int, within: str) -> int:
+    def _add_block(self, run: Run, tag: str, slot: int, region: int, in_article: bool) -> int:
         """Outside an article, a block that is mostly links and neither paragraph nor heading is a menu."""
         prose = len(run.text) - run.link_chars
-        if prose < run.link_chars and within != "article" and tag != "p" and tag not in HEADINGS:
+        if prose < run.link_chars and not in_article and tag != "p" and tag not in HEADINGS:
             return 0
         key = xxh3_64_intdigest(run.text.encode(), slot) >> 1
         may_rotate_in = None if tag in HEADINGS else slot
@@ -220,9 +220,8 @@ def _induce_wrappers(aligned: DataFrame, settings: WrapperSettings) -> DataFrame
     blocks = pages.select("host", F.inline("blocks")).groupBy("host", "region", "slot", "key").agg(*totals)
     # All texts of a slot that do not recur, which is nearly all of a host's, become one row without a key.
     recurring = F.when(F.col("pages") >= settings.min_pages, F.col("key")).alias("key")
-    blocks = blocks.groupBy("host", "region", "slot", recurring).agg(
-        *(F.sum(it).alias(it) for it in ("pages", "chars"))
-    )
+    blocks = blocks.groupBy("host", "region", "slot", recurring)
+    blocks = blocks.agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
     # Grouping on the join's own partitions would keep adaptive execution from splitting a dominant host.
     slots = blocks.join(sizes, "host").repartition("key").groupBy("host", "region", "slot")
     slots = slots.agg(

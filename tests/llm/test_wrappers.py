@@ -76,6 +76,8 @@ def test_articles_are_found_in_flat_split_and_table_layouts(spark):
         "<table><tr><td>{noise}<td><b>{title}</b><br>{one}<br><br>{two}<td>{advert}<tr><td>Made by us.</table>",
         "<div>{noise}</div><div class=k1><h2>{title}</h2><div>{one}</div><div>{two}</div></div>",
         "<article><h1>{title}</h1><p>{one}<div class=k9><p>{advert}</div><p>{two}</article>",
+        "<div class=r><div class=c><h1>{title}</h1><p>{one}<p>{two}</div></div><div class=r><div class=c><p>{noise}",
+        "<div><p>{one}{two}{one}</div><main><div><h1>{title}</h1><p>{one}<p>{two}</div><div><p>{noise}</div></main>",
     ]
     rows, expected = [], []
     for n in range(12 * len(layouts)):
