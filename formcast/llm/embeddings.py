@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from formcast.llm.components import connected_components, name_components, union_find
 from formcast.llm.frames import map_batches, map_groups, stored
-from formcast.llm.tiles import block_tiles, covering_tiles, shared_buckets, sides
+from formcast.llm.tiles import block_tiles, covering_tiles, meetings, shared_buckets
 from formcast.operators.keyed import as_lookup
 
 _SIGNATURES = pa.schema({"node": pa.int64(), "width": pa.int32(), "signs": pa.list_(pa.int64())})
 _FINDINGS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 _ROWS_AT_ONCE = 512
+_ROWS_PER_PRODUCT = 192
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -78,7 +79,11 @@ def near_duplicate_vectors(
     labelled = stored(_label_cliques(nodes.drop("digest"), crowded, threshold), "cliques")
     tiles = block_tiles(shared.where(F.col("load") <= tile_size), tile_size)
     tiles = tiles.union(covering_tiles(crowded.join(labelled.select("node", "label"), "node"), tile_size))
-    found = map_groups(tiles.join(labelled, "node"), "tile", lambda tile: _verify(tile, hasher, threshold), _FINDINGS)
+
+    def verify(some_tiles: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.concat_batches([_verify(alike, hasher, threshold) for alike in _by_width(some_tiles)])
+
+    found = map_groups(tiles.join(labelled, "node"), "tile", verify, _FINDINGS, min_rows=_ROWS_PER_PRODUCT)
 
     cliques = labelled.groupBy("label").agg(F.min("node").alias("root"), (F.sum("copies") - 1).alias("links"))
     within_cliques = labelled.join(as_lookup(cliques), "label").select("node", "root", "links")
@@ -132,38 +137,44 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def _by_width(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose vectors have one length."""
+    widths = batch["vector"].value_lengths().to_numpy()
+    return (batch.filter(widths == width) for width in np.unique(widths))
+
+
 def _sign(batches: Iterator[pa.RecordBatch], hasher: SignHasher) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        widths = batch["vector"].value_lengths().to_numpy()
-        for width in np.unique(widths):
-            alike = np.flatnonzero(widths == width)
-            for chosen in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_ONCE)):
-                signs = hasher.signs(np.divide(*_scaled(batch["vector"].take(chosen))))
-                signs = pa.ListArray.from_arrays(hasher.tables * np.arange(len(chosen) + 1), signs.ravel())
-                yield pa.record_batch([batch["node"].take(chosen), widths[chosen], signs], _SIGNATURES)
+    for alike in (alike for batch in batches for alike in _by_width(batch)):
+        for start in range(0, len(alike), _ROWS_AT_ONCE):
+            rows = alike[start : start + _ROWS_AT_ONCE]
+            signs = hasher.signs(np.divide(*_scaled(rows["vector"])))
+            signs = pa.ListArray.from_arrays(hasher.tables * np.arange(len(rows) + 1), signs.ravel())
+            yield pa.record_batch([rows["node"], rows["vector"].value_lengths(), signs], _SIGNATURES)
 
 
-def _verify(tile: pa.RecordBatch, hasher: SignHasher, threshold: float) -> pa.RecordBatch:
-    """For each node that has links in this tile: how many rows they reach, and the least node they lead to.
+def _verify(tiles: pa.RecordBatch, hasher: SignHasher, threshold: float) -> pa.RecordBatch:
+    """For each node that has links within a tile: how many rows they reach, and the least node they lead to.
 
-    A pair counts only in the first table in which it shares a bucket, and not if it lies within one clique.
+    Most tiles have two or three members, so many share one matrix product. A pair counts only in the first table in
+    which it shares a bucket, and not if it lies within one clique.
     """
-    tile = tile.take(np.argsort(tile["node"].to_numpy()))
-    nodes, labels, copies = (tile[name].to_numpy() for name in ("node", "label", "copies"))
-    (matrix, norms), (left, right) = _scaled(tile["vector"]), sides(tile)
-    linked = matrix[left] @ matrix[right].T / (norms[left] * norms[right].T) >= threshold
-    linked &= labels[left, None] != labels[right]
-    ones, others = np.nonzero(np.triu(linked) if tile["side"][0].as_py() == 0 else linked)
+    tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
+    nodes, labels, copies, bands = (tiles[name].to_numpy() for name in ("node", "label", "copies", "band"))
+    matrix, norms = _scaled(tiles["vector"])
+    left, right, meet = meetings(tiles)
+    meet &= labels[left, None] != labels[right]
+    ones, others = np.nonzero(meet & (matrix[left] @ matrix[right].T / (norms[left] * norms[right].T) >= threshold))
     ones, others = left[ones], right[others]
-    if len(ones):
-        for earlier in hasher.signs(matrix / norms).T[: tile["band"][0].as_py()]:
-            is_new = earlier[ones] != earlier[others]
-            ones, others = ones[is_new], others[is_new]
-    if not len(ones):
-        return pa.record_batch([ones] * 3, _FINDINGS)
-
-    links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
-    roots, busy = np.arange(len(tile)), np.flatnonzero(links)
+
+    close = np.flatnonzero(np.bincount(np.concatenate([ones, others])))
+    signs = np.zeros((hasher.tables, len(tiles)), np.int64)
+    signs[:, close] = hasher.signs(matrix[close] / norms[close]).T
+    for band, earlier in enumerate(signs[: bands[close].max(initial=0)]):
+        is_new = (bands[ones] <= band) | (earlier[ones] != earlier[others])
+        ones, others = ones[is_new], others[is_new]
+
+    links = np.bincount(ones, copies[others], len(tiles)) + np.bincount(others, copies[ones], len(tiles))
+    roots, busy = np.arange(len(tiles)), np.flatnonzero(links)
     children, their_roots = union_find(ones, others)
     roots[children] = their_roots
     return pa.record_batch([nodes[busy], nodes[roots[busy]], links[busy].astype(np.int64)], _FINDINGS)

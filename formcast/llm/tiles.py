@@ -53,6 +53,13 @@ def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
 
 
+def meetings(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``sides`` of a few tiles taken together, and a matrix that marks once each pair that meets within one."""
+    (left, right), numbers = sides(tiles), tiles["tile"].dictionary_encode().indices.to_numpy()
+    is_two_sided = tiles["side"].to_numpy()[left, None] != 0
+    return left, right, (numbers[left, None] == numbers[right]) & (is_two_sided | (left[:, None] < right))
+
+
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
