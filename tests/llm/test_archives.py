@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from formcast.llm.archives import convert_arc_to_warc, read_arc, read_warc, write_gzip_members
+from formcast.llm.archives import convert_arc_to_warc, mark_revisits, read_arc, read_warc, write_gzip_members
 from formcast.llm.queries import capture_index
 from formcast.llm.records import format_warc, parse_arc, parse_warc, read_archive
 from formcast.session import small_frame
+from tests.llm.corpus import final_plan
 
 # All archives in this file, the damaged ones included, are made up for the tests.
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -100,6 +101,27 @@ def test_conversion_stores_each_payload_once_across_files(spark, tmp_path):
         convert_arc_to_warc(spark, str(tmp_path / "arc"), str(target))
 
 
+def test_a_dominant_payload_is_split_over_tasks_when_nothing_is_broadcast(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    bodies = [b"not found" if n % 5 else b"page %d" % n for n in range(1200)]
+    entries = [entry(1, f"http://a.example/{n:04d}", HEAD + body) for n, body in enumerate(bodies)]
+    for part in range(6):
+        (tmp_path / f"{part}.arc").write_bytes(archive(1, *entries[part::6]))
+
+    marked = mark_revisits(read_arc(spark, str(tmp_path)), precedence=["target_uri"])
+    assert "skew=true" in final_plan(marked)
+    revisits = {row.target_uri: row.refers_to_uri for row in marked.collect() if row.record_type == "revisit"}
+    assert revisits == {f"http://a.example/{n:04d}": "http://a.example/0001" for n in range(2, 1200) if n % 5}
+
+
 def test_a_huge_member_is_written_whole(spark, tmp_path):
     contents = [b"a", b"b" * (1 << 24), b"c"]
     members = small_frame(spark, [(gzip.compress(content),) for content in contents], "member binary")

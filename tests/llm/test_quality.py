@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from formcast.llm import kneser_ney, queries
+from formcast.llm import frames, kneser_ney, queries
 from formcast.llm.kneser_ney import BEGIN, END, ID_COUNT
 from formcast.llm.quality import QualitySettings, classify_quality
 from tests.llm.corpus import documents
@@ -101,6 +101,20 @@ def test_odd_rows_get_their_stated_verdicts(spark):
     assert by_id[206].perplexity == by_id[5].perplexity
 
 
+def test_verdicts_are_the_same_when_the_trusted_ids_are_too_many_to_broadcast(spark, configure, monkeypatch):
+    docs = documents(spark, [(n, " ".join(map(str, zipf_ids(n, 40))), "aa") for n in range(80)], LABELLED)
+
+    def verdicts(waves):
+        judged = classify_quality(docs, docs.where("doc_id < 60"), QualitySettings(quantile=0.8, waves=waves))
+        return judged.selectExpr("doc_id", "round(perplexity, 2)", "kept").orderBy("doc_id").collect()
+
+    expected = verdicts(waves=2)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert verdicts(waves=1) == expected
+    assert {row.kept for row in expected} == {True, False}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words", "aa")], LABELLED)
     assert classify_quality(docs, docs.limit(0)).collect() == [(1, "aa", None, None, True)]
