@@ -32,6 +32,8 @@ _FURNITURE_NAMES = re.compile(
 )
 _HEADER_NAMES = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond every code point already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MAX_DEPTH = 100
 
 Shape = tuple[str, str, tuple]
@@ -123,7 +125,7 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str, use_hints: bool) -> Node:
     """The tree of a page's visible text. With ``use_hints``, what its own markup calls furniture is left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     # What is left unread is text that might have gone on as a character reference, or a tag that was cut off.
     if not builder.rawdata.startswith("<"):
         builder.close()

@@ -47,8 +47,9 @@ def nameless_page(n):
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></p><table><tr><td>d<td>e<tr><td>f</table>", list("abcdef")),
         ("<![if x]>a<![nonsense[ ]]> b<a href='cut", ["a b"]),
         ("<div>" * 5000 + "deep<script>no</script>", ["deep"]),
+        (f"<p title='&#{'1' * 5000}'>&#{'9' * 5000}; &#{'0' * 5000}65;&#000000066;", ["\ufffd AB"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_tag_soup_becomes_blocks(markup, expected):
     assert runs_of(parse_page(markup, use_hints=True)) == expected
