@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,25 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, value_bytes: Column) -> DataFrame:
+    """Left-join ``rows`` with a ``table`` that has one entry per ``key`` and counts in ``uses`` the rows that have it.
+
+    The most used entries are broadcast, as far as they measure at most ``MAX_BROADCAST_BYTES``. If that is not all of
+    them, the other rows are read again and joined by a shuffle, which neither those keys nor null ever reach.
+    """
+    magnitude, entry_bytes = F.floor(F.log2("uses")), F.octet_length(key) + F.zeroifnull(value_bytes)
+    sizes = sorted(table.groupBy(magnitude).agg(F.sum(entry_bytes + _BYTES_PER_HASH_ENTRY)).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    beyond = [level for (level, _), total in zip(sizes, totals) if total > MAX_BROADCAST_BYTES]
+    if not beyond:
+        return rows.join(F.broadcast(table), key, "left").drop("uses")
+
+    common, rare = table.where(magnitude > beyond[0]), table.where(magnitude <= beyond[0])
+    in_place = rows.join(F.broadcast(common), key, "left").where(F.col("uses").isNotNull() | F.col(key).isNull())
+    others = rows.where(F.col(key).isNotNull()).join(F.broadcast(common), key, "left_anti")
+    return in_place.unionByName(others.join(rare, key, "left")).drop("uses")
+
+
 def distinct_values(rows: DataFrame, column: str, most: int) -> list:
     """The sorted values of a column, without null. More than ``most`` are an error."""
     values = rows.select(column).dropna().distinct().orderBy(column).limit(most + 1).collect()

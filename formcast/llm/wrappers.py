@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from formcast.llm.batches import sliced
 from formcast.llm.dom import HEADINGS, PROSE, Node, Run, Shape, match_trees, parse_page
-from formcast.llm.frames import broadcast_if_small, map_batches, stored, with_fields
+from formcast.llm.frames import look_up, map_batches, stored, with_fields
 from formcast.operators.keyed import as_lookup
 
 _BLOCK = pa.struct(
@@ -86,26 +86,25 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     template. Of regions that tie, the first wins. Other columns are left out.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST_PATTERN, 1)), F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
-    exemplars = broadcast_if_small(_exemplars(pages, settings), F.octet_length(F.concat("host", "exemplar")))
-    paired = pages.join(exemplars, "host", "left")
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.when(F.col("html") != "", host).alias("host"), "html")
+    exemplars = _exemplars(pages, settings)
+    paired = look_up(pages, exemplars, "host", F.octet_length("exemplar"))
     aligned = stored(map_batches(paired, lambda rows: _align(rows, settings.use_hints), _ALIGNED), "aligned-pages")
 
-    size = F.expr("octet_length(host) + 8 * size(template) + 16 * size(leanings)")
-    wrappers = broadcast_if_small(stored(_induce_wrappers(aligned, settings), "wrappers"), size)
-    return _apply_wrappers(aligned.join(wrappers, "host", "left"))
+    wrappers = stored(exemplars.drop("exemplar").join(_induce_wrappers(aligned, settings), "host", "left"), "wrappers")
+    return _apply_wrappers(look_up(aligned, wrappers, "host", F.expr("8 * size(template) + 16 * size(leanings)")))
 
 
 def _exemplars(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
-    """Per host, the top of the shape of one page, chosen by hash within each partition first."""
+    """Per host, its pages as ``uses`` and the top of the shape of one, chosen by hash in each partition first."""
 
     def outline(html: pa.Array) -> pa.Array:
         shapes = (parse_page(page.as_py(), settings.use_hints).shape for page in html)
         return pa.array([json.dumps(_top_of(shape, _EXEMPLAR_NODES)) for shape in shapes], pa.string())
 
-    by_host = pages.where("host IS NOT NULL AND html != ''").groupBy("host")
-    chosen = by_host.agg(F.expr("min_by(html, xxhash64(html)) AS html"))
-    return stored(chosen.select("host", F.arrow_udf(outline, "string")("html").alias("exemplar")), "exemplars")
+    by_host = pages.where("host IS NOT NULL").groupBy("host")
+    chosen = by_host.agg(F.count("*").alias("uses"), F.expr("min_by(html, xxhash64(html)) AS html"))
+    return stored(chosen.select("host", "uses", F.arrow_udf(outline, "string")("html").alias("exemplar")), "exemplars")
 
 
 def _top_of(shape: Shape, nodes: int) -> Shape:
