@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from formcast.llm.batches import offsets_of, slices
-from formcast.llm.frames import stored, with_fields
+from formcast.llm.frames import look_up, stored, with_fields
 from formcast.llm.words import SPACE, Words, folding
+from formcast.operators.keyed import union_all
 
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NORMAL_FORM = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
 _SPAN = pa.struct(dict.fromkeys(["word_start", "word_stop", "char_start", "char_stop"], pa.int64()))
+_HITS = ("spans", "item_ids")
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())})
 
 
@@ -37,21 +39,38 @@ def find_contamination(
     merged, as half-open ranges of words and of code points in the original text), ``item_ids`` (distinct, sorted as
     strings), ``n_hit`` (words within spans) and ``contaminated``.
 
-    Rows are judged one by one, whatever their ids, and are not shuffled. A null text has no words. An item with a
-    null ``item_id`` hits words but is not listed. An automaton takes about 50 bytes per byte of its patterns, so a
-    benchmark beyond ``max_pattern_bytes`` is taken in parts, each with a pass over the corpus; the result is the same.
+    Rows are judged one by one, whatever their ids. A null text has no words. An item with a null ``item_id`` hits
+    words but is not listed. An automaton takes about 50 bytes per byte of its patterns, so a benchmark beyond
+    ``max_pattern_bytes`` is taken in parts, each of which reads the texts and stores its hits; the result is the same.
     """
     patterns = stored(_patterns(benchmark, window, fields), "patterns")
     size = patterns.agg(F.sum(F.octet_length(F.concat_ws(" ", "pattern", "item_id")))).first()[0] or 0
     parts = max(1, math.ceil(size / max_pattern_bytes))
 
-    nothing_yet = {name: F.array().cast(from_arrow_type(_FINDINGS[name].type)) for name in ("spans", "item_ids")}
-    found = docs.withColumns(nothing_yet)
-    for part in range(parts):
+    def scanned(rows: DataFrame, part: int) -> DataFrame:
         scan = _scanner(patterns.where(F.pmod(F.xxhash64("pattern", "item_id"), F.lit(parts)) == part))
-        found = with_fields(stored(found, "scanned") if part else found, scan("text", "spans", "item_ids"))
+        return with_fields(rows, scan("text", *_HITS))
+
+    docs = docs.withColumns({name: F.array().cast(from_arrow_type(_FINDINGS[name].type)) for name in _HITS})
+    if parts > 1:
+        docs = _with_hits(docs, (scanned(docs.select("text", *_HITS), part) for part in range(1, parts)))
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.word_stop - span.word_start)")
-    return found.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
+    return scanned(docs, 0).withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
+
+
+def _with_hits(docs: DataFrame, scans: Iterator[DataFrame]) -> DataFrame:
+    """Give each row the hits of its text in all ``scans``, unmerged. They are stored once per text, by its digest."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    by_text = (scan.where("size(spans) > 0").groupBy(digest, *_HITS) for scan in scans)
+    hits = union_all(stored(texts.agg(F.count("*").alias("uses")), "hits") for texts in by_text)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    hits = stored(hits.groupBy("digest").agg(F.max("uses").alias("uses"), *gathered), "hits")
+
+    size = 48 * F.size("spans") + 16 * F.size("item_ids") + F.octet_length(F.array_join("item_ids", ""))
+    paired, given = look_up(docs.select(digest, F.struct("*").alias("given")), hits, "digest", size), F.col("given")
+    for name in _HITS:
+        given = given.withField(name, F.nvl(name, f"given.{name}"))
+    return paired.select(given.alias("given")).select("given.*")
 
 
 def _patterns(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFrame:

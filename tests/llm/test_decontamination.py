@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import pytest
 
-from formcast.llm import queries
+from formcast.llm import frames, queries
 from formcast.llm.decontamination import find_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, final_plan, lower_ascii, prose
 
@@ -31,8 +31,13 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), tuple(sorted(str(item) for item in found - {None})), bool(hit)
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 1500], ids=["one automaton", "in parts"])
-def test_hits_equal_brute_force(spark, max_pattern_bytes):
+@pytest.mark.parametrize(
+    ("max_pattern_bytes", "broadcast_bytes"),
+    [(1 << 20, 1 << 20), (1500, 1 << 20), (1500, 600)],
+    ids=["one automaton", "in parts", "in parts with many hits"],
+)
+def test_hits_equal_brute_force(spark, monkeypatch, max_pattern_bytes, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     question = prose("question", 40)
     items = [(10, " ".join(question)), (9, "-".join(question[5:25])), (2, "Short, Item!"), (2, "Short, Item!")]
     items += [(3, None), (4, "?!"), (None, "no id"), (5, "É"), (6, "la la")]
@@ -50,15 +55,17 @@ def test_hits_equal_brute_force(spark, max_pattern_bytes):
     )
 
 
-def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
+@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 12], ids=["one automaton", "in parts"])
+def test_spans_point_into_the_original_text_for_questions_and_answers(spark, max_pattern_bytes):
     text = "🙂 Ünrelated...  WHAT is\n the café?! Filler; Forty-Two."
     items = documents(
         spark, [("q1", "What is the café", "forty two")], "item_id string, question string, answer string"
     )
     docs = documents(spark, [(1, text)]).selectExpr("*", "5 AS spans", "'kept' AS given", "7 AS `odd.name`")
-    found = find_contamination(docs, items, fields=["question", "answer"]).first()
+    docs = docs.selectExpr("*", "8 AS digest", "9 AS uses")
+    found = find_contamination(docs, items, fields=["question", "answer"], max_pattern_bytes=max_pattern_bytes).first()
     assert [text[span.char_start : span.char_stop] for span in found.spans] == ["WHAT is\n the café", "Forty-Two"]
-    assert (found.item_ids, found.given, found["odd.name"]) == (["q1"], "kept", 7)
+    assert (found.item_ids, found.given, found["odd.name"], found.digest, found.uses) == (["q1"], "kept", 7, 8, 9)
 
 
 def test_empty_tables(spark):
