@@ -27,6 +27,7 @@ _SKETCHES = pa.schema(
     }
 )
 _USES = pa.schema({"shingle": pa.int64(), "node": pa.int64()})
+_ORIGIN_BYTES = 64
 _TEXTS_PER_TILE = 256
 _MATRIX_CELLS = 1 << 21
 
@@ -67,9 +68,11 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     )
     shared = stored(shared_buckets(banded, F.min("n_shingles").alias("fewest_shingles")), "buckets")
 
-    wanted = broadcast_if_small(stored(nodes.join(shared, "node", "left_semi"), "wanted"), F.octet_length("digest"))
-    candidates = stored(texts.join(wanted, "digest").select("node", "text").distinct(), "candidates")
-    stars = _link(shared, candidates, settings)
+    # A text is fetched by the id of one of its copies too, which spreads the others over all partitions.
+    origin = F.struct("digest", "doc_id").alias("origin")
+    wanted = stored(worded.select(origin, F.col("row").alias("node")).join(shared, "node", "left_semi"), "wanted")
+    fetched = texts.select(origin, "text").join(broadcast_if_small(wanted, F.lit(_ORIGIN_BYTES)), "origin")
+    stars = _link(shared, stored(fetched.select("node", "text").distinct(), "candidates"), settings)
 
     rows = worded.join(nodes, "digest").select("doc_id", "n_shingles", "node")
     rows = rows.union(sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "row"))
