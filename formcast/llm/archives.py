@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.batches import SLICE_BYTES, sliced
-from formcast.llm.frames import map_batches, stored
+from formcast.llm.frames import look_up, map_batches, stored
 from formcast.llm.records import RECORDS, Parser, format_warc, parse_arc, parse_warc, read_archive, record_id_of
 from formcast.sources.files import Folder
 
@@ -55,8 +55,8 @@ def mark_revisits(records: DataFrame, precedence: Sequence[Column | str] = ("dat
     is_eligible = F.expr(f"record_type = 'response' AND truncated IS NULL AND octet_length(payload) >= {min_bytes:d}")
     first = F.min_by(F.struct("record_id", "target_uri", "date"), F.struct(*precedence, "record_id"))
     by_payload = records.where(is_eligible).groupBy(F.col("payload_digest").alias("digest"))
-    firsts = by_payload.agg(first.alias("first"), F.count("*").alias("n"))
-    originals = stored(firsts.where("n > 1").drop("n"), "originals")
+    firsts = by_payload.agg(first.alias("first"), F.count("*").alias("uses"))
+    originals = stored(firsts.where("uses > 1"), "originals")
 
     keyed = records.select(F.struct("*").alias("record"), F.when(is_eligible, F.col("payload_digest")).alias("digest"))
     revisit = (
@@ -69,7 +69,8 @@ def mark_revisits(records: DataFrame, precedence: Sequence[Column | str] = ("dat
         .withField("payload", F.lit(b""))
     )
     chosen = F.when(F.col("record.record_id") != F.col("first.record_id"), revisit).otherwise(F.col("record"))
-    return keyed.join(originals, "digest", "left").select(chosen.alias("record")).select("record.*")
+    paired = look_up(keyed, originals, "digest", F.octet_length(F.col("first").cast("string")))
+    return paired.select(chosen.alias("record")).select("record.*")
 
 
 def write_warc(records: DataFrame, folder: str) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from formcast.llm import frames
 from formcast.llm.archives import convert_arc_to_warc, mark_revisits, read_arc, read_warc, write_gzip_members
 from formcast.llm.queries import capture_index
 from formcast.llm.records import format_warc, parse_arc, parse_warc, read_archive
@@ -101,7 +102,8 @@ def test_conversion_stores_each_payload_once_across_files(spark, tmp_path):
         convert_arc_to_warc(spark, str(tmp_path / "arc"), str(target))
 
 
-def test_a_dominant_payload_is_split_over_tasks_when_nothing_is_broadcast(spark, tmp_path, configure):
+def test_a_dominant_payload_is_split_over_tasks_when_nothing_is_broadcast(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
