@@ -44,8 +44,9 @@ RECORDS = pa.schema(
 HTTP_RESPONSE = "application/http; msgtype=response"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
-# Old crawlers left spaces in addresses and content types, so the fields are found from both ends of the line.
-_ARC_START = rb"(?P<url>.*?) (?P<ip>\S+) (?P<date>\d{8,14}) (?P<type>.*)"
+# Old crawlers left spaces in addresses and content types, so the fields are found from both ends of the line. Only
+# the first date is tried, which keeps the time linear on a long line that is no header.
+_ARC_START = rb"(?>(?P<url>.*?) (?P<ip>\S+) (?P<date>\d{8,14}) )(?P<type>.*)"
 _ARC_FURTHER = {b"1": b"", b"2": rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+)"}
 _ARC_HEADERS = {
     version: re.compile(_ARC_START + further + rb" (?P<length>\d{1,18})\s*")

@@ -72,6 +72,11 @@ def test_damage_is_reported_and_reading_goes_on():
     ]
 
 
+def test_a_megabyte_of_dates_on_one_line_does_not_stall_the_reader():
+    content = archive(1, b"row 20010101 " * 80_000 + b"end\n", entry(1, "http://a.example/", HEAD))
+    assert [record.get("problem") for record in parsed(content)] == [None, "unreadable_header", None]
+
+
 def test_conversion_stores_each_payload_once_across_files(spark, tmp_path):
     noise = random.Random(0).randbytes(3_000_000)
     payloads = {5: DISGUISED, 3: DISGUISED, 9: DISGUISED, 1: noise, 7: b"", 8: b"", 2: b"x", 4: b"x"}
