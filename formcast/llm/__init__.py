@@ -13,7 +13,8 @@
 ``queries``          the operators, ready to run on a folder of Parquet tables
 
 Spark partitions, shuffles and joins; inside a task, NumPy and Arrow work on slices of bounded size. Operators that
-add columns keep all others and replace those of the same name.
+add columns keep all others and replace those of the same name. Bytes that are no UTF-8 stop no job: they are read as
+U+FFFD where characters matter, and compared as they are elsewhere.
 """
 
 import sys

@@ -49,7 +49,7 @@ def find_contamination(
 
     def scanned(rows: DataFrame, part: int) -> DataFrame:
         scan = _scanner(patterns.where(F.pmod(F.xxhash64("pattern", "item_id"), F.lit(parts)) == part))
-        return with_fields(rows, scan("text", *_HITS))
+        return with_fields(rows, scan(F.make_valid_utf8("text"), *_HITS))
 
     docs = docs.withColumns({name: F.array().cast(from_arrow_type(_FINDINGS[name].type)) for name in _HITS})
     if parts > 1:
@@ -76,7 +76,7 @@ def _with_hits(docs: DataFrame, scans: Iterator[DataFrame]) -> DataFrame:
 def _patterns(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFrame:
     """The distinct windows of each item, as normalised words joined by spaces."""
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lowered = F.translate(F.make_valid_utf8("text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD_PATTERN), 0).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from formcast.llm.batches import binary_array, offsets_of, ranges, run_starts
-from formcast.llm.words import ODD_CONSTANT, mix
+from formcast.llm.words import ODD_CONSTANT, as_strings, mix
 
 # The Unicode blocks of each script, by first and last code point. Letters outside them count as one more script.
 SCRIPT_RANGES = {
@@ -69,7 +69,7 @@ class Spelling:
 
     def __init__(self, texts: pa.Array, tables: Alphabet):
         script_of, is_letter, lower_case = tables
-        parts = texts.fill_null("").to_pylist()
+        parts = as_strings(texts)
         origins = 1 + offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
         points = np.frombuffer(" ".join(["", *parts, ""]).encode("utf-32-le"), "<u4")
         scripts = script_of.take(points, mode="clip")

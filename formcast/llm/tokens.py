@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from formcast.llm.batches import binary_array, offsets_of, ranges, slices
-from formcast.llm.words import SPACE, WHITE_SPACE, as_bytes
+from formcast.llm.words import SPACE, WHITE_SPACE, as_bytes, as_strings
 
 MAX_REMEMBERED_BYTES = 12 << 20
 
@@ -78,7 +78,7 @@ class TextEncoder:
 
         ids, lengths = [self._ids], [self._lengths]
         for rows in slices(new_words, 1 << 14):
-            texts = new_words[rows].cast(pa.string()).to_pylist()
+            texts = as_strings(new_words[rows])
             found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             lengths.append(np.fromiter(map(len, found), np.int32))

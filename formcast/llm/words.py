@@ -31,6 +31,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Each text decoded. Null is empty, and bytes that are no UTF-8, which Spark lets through, become U+FFFD."""
+    return [text.decode(errors="replace") for text in as_bytes(texts)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64 (Steele et al., 2014)."""
     values = values ^ (values >> 30)

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from formcast.llm.batches import sliced
+from formcast.llm.batches import sliced, slices
 from formcast.llm.dom import HEADINGS, PROSE, Node, Run, Shape, match_trees, parse_page
 from formcast.llm.frames import look_up, map_batches, stored, with_fields
+from formcast.llm.words import as_strings
 from formcast.operators.keyed import as_lookup
 
 _BLOCK = pa.struct(
@@ -99,7 +100,8 @@ def _exemplars(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
     """Per host, its pages as ``uses`` and the top of the shape of one, chosen by hash in each partition first."""
 
     def outline(html: pa.Array) -> pa.Array:
-        shapes = (parse_page(page.as_py(), settings.use_hints).shape for page in html)
+        texts = (page for rows in slices(html) for page in as_strings(html[rows]))
+        shapes = (parse_page(page, settings.use_hints).shape for page in texts)
         return pa.array([json.dumps(_top_of(shape, _EXEMPLAR_NODES)) for shape in shapes], pa.string())
 
     by_host = pages.where("host IS NOT NULL").groupBy("host")
@@ -124,7 +126,7 @@ def _align(batches: Iterator[pa.RecordBatch], use_hints: bool) -> Iterator[pa.Re
         outlines = batch["exemplar"].to_pylist()
         shapes = {outline: _as_shape(json.loads(outline)) if outline else _NOTHING for outline in set(outlines)}
         known = known if len(known) < _REMEMBERED_MATCHES else {}
-        trees = (parse_page(html or "", use_hints) for html in batch["html"].to_pylist())
+        trees = (parse_page(html, use_hints) for html in as_strings(batch["html"]))
         pages = [_AlignedPage(tree, shapes[outline], known, use_hints) for tree, outline in zip(trees, outlines)]
         found = [page.blocks for page in pages], [page.regions for page in pages]
         yield pa.record_batch([batch["page_id"], batch["url"], batch["host"], *found], _ALIGNED)
