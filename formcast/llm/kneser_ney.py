@@ -5,8 +5,12 @@ context, let ``ratio = (a - D) / R`` and ``backoff = R / T``, or 0 and 1 for wha
 
     p(w | u, v) = backoff(u, v) * (ratio(u, v, w) + backoff(v) * (ratio(v, w) + p(w)))
 
-In a document's total, ``backoff(u, v)`` can be charged to the trigram that ends in ``u, v``. All that a trigram needs
-then lies in the shard of its last two words (Brants et al., 2007), but for two tables with a value per word id.
+In a document's total, a backoff can be charged to the trigram that ends in its context. A token then costs what its
+word does, ``p(w) * backoff(w)``, times a factor that is 1 unless its last two words were seen together. All that this
+factor needs lies in the shard of those two words (Brants et al., 2007).
+
+Words have 64-bit keys and there may be any number of them. The values of words with short keys are broadcast. Those
+of all others go to a shard of their own, and to the shards of the pairs that they occur in.
 Several models, numbered by ``group``, are trained and applied in the same jobs.
 """
 
@@ -14,9 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -25,18 +29,18 @@ from pyspark.sql import functions as F
 from formcast.llm.batches import offsets_of, ranges, run_starts, sliced_by
 from formcast.llm.frames import map_batches, stored
 from formcast.llm.parcels import PARCELS, Columns, deal, merged, opened, pack, shard_of, shuffled, summed, unpack
+from formcast.llm.words import ODD_CONSTANT, mix
 
-BEGIN, END, FIRST_WORD, ID_COUNT = 0, 1, 2, 1 << 16
+BEGIN, END, FIRST_WORD, SHORT_KEYS = 0, 1, 2, (1 << 21) - 1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A key holds up to three word ids of 16 bits, the last word lowest, and above them what kind of entry it is.
-_WORD, _PAIR, _KIND_SHIFT = 0xFFFF, 0xFFFFFFFF, 48
-_UNIGRAM, _BIGRAM, _TRIGRAM, _BACKOFF = (kind << _KIND_SHIFT for kind in (1, 2, 3, 4))
-# One entry above all keys gives every search a place to end.
-_NO_ENTRIES = [np.array([np.iinfo(np.int64).max]), np.zeros(1, np.float32)]
+# Every entry has three words. END, which precedes nothing, fills up a shorter n-gram from the left. BEGIN, which
+# follows no word, stands after a context for its backoff.
+_NO_ENTRIES = [np.zeros(0, np.int64), np.zeros(0, np.float32)]
+_LEAST_SHARD_LOAD = 1 << 16
 _TEXT_BYTES_PER_DEAL = 4 << 20
 _UNITS_PER_NAT = 1 << 20
-_TALLIES = ["once", "twice", "thrice", "four_times"]
+_TALLIES = ["entries", "total", "once", "twice", "thrice", "four_times"]
 _COUNTS = pa.schema(
     {"group": pa.int32(), "order": pa.int32(), "data": pa.binary(), **dict.fromkeys(_TALLIES, pa.int64())}
 )
@@ -48,14 +52,18 @@ Discounts = Mapping[tuple[int, int], np.ndarray]
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """``counts`` holds adjusted counts by context, and ``per_word`` each model's ``p(w)`` and ``backoff(v)``.
+    """``counts`` holds adjusted counts by context, and ``per_word`` each model's values for words with short keys.
 
+    ``p(w)`` is a word's discounted count as a share of ``totals``, plus ``unknown``: an equal part of the smoothing
+    mass for each word of the vocabulary and for one unseen word.
     ``loads`` has a value for each shard of a model: its traffic relative to that of an ordinary shard.
     """
 
     encode: Encoder
     counts: DataFrame
     discounts: Discounts
+    totals: Mapping[int, int]
+    unknown: Mapping[int, float]
     per_word: Broadcast
     loads: Mapping[int, np.ndarray]
 
@@ -63,22 +71,29 @@ class TrigramModels:
 def train(texts: DataFrame, encode: Encoder, shards: Mapping[int, int]) -> TrigramModels:
     """Train a model per ``group`` on all trigrams of its ``text`` rows, in ``shards[group]`` shards. None is pruned.
 
-    ``encode(group, texts)`` runs in tasks and gives the word ids of all texts and the number that each has.
+    ``encode(group, texts)`` runs in tasks and gives the word keys of all texts and the number that each has. Keys
+    from ``FIRST_WORD`` up to ``SHORT_KEYS`` take less room than others, with the same result.
     """
     by_suffix = map_batches(texts.select("group", "text"), lambda rows: _count(rows, encode, shards), PARCELS)
     by_context = map_batches(shuffled(by_suffix), lambda rows: _adjust(rows, shards), PARCELS)
-    counts = stored(map_batches(shuffled(by_context), _tally, _COUNTS), "ngram-counts")
-    tallies = counts.groupBy("group", "order").sum(*_TALLIES).collect()
-    discounts = {(group, order): np.array([0, *estimate_discounts(*tally)]) for group, order, *tally in tallies}
+    counts = stored(map_batches(shuffled(by_context), lambda rows: _tally(rows, shards), _COUNTS), "ngram-counts")
+    grams, discounts, totals, unknown = counts.where("order > 0"), {}, {}, {}
+    for group, order, entries, total, *tally in grams.groupBy("group", "order").sum(*_TALLIES).collect():
+        discounts[group, order] = np.array([0, *estimate_discounts(*tally)])
+        if order == 1:
+            reserved = discounts[group, 1] @ [0, *tally[:2], entries - sum(tally[:2])]
+            totals[group], unknown[group] = total, reserved / total / (entries + 1)
 
-    summaries = map_batches(counts, lambda rows: _summarize(rows, discounts), PARCELS).collect()
+    summaries = map_batches(grams, lambda rows: _summarize(rows, discounts, totals), PARCELS).collect()
     per_word, loads = {}, {}
-    for group in {group for group, _ in discounts}:
-        keys, values = merged(unpack(row["data"]) for row in summaries if row["group"] == group)
-        per_word[group] = _word_tables(keys, values, discounts[group, 1])
-        is_hot = keys >= _TRIGRAM
-        loads[group] = 1 + np.bincount(shard_of(keys[is_hot] & _PAIR, shards[group]), values[is_hot], shards[group])
-    return TrigramModels(encode, counts, discounts, texts.sparkSession.sparkContext.broadcast(per_word), loads)
+    for group in totals:
+        parcels = (_spelt(unpack(row["data"])) for row in summaries if row["group"] == group)
+        first, middle, last, values = map(np.concatenate, zip(*parcels))
+        is_hot = first != END
+        per_word[group] = _word_tables(middle[~is_hot], last[~is_hot], values[~is_hot])
+        loads[group] = 1 + np.bincount(_home(first, middle, shards[group])[is_hot], values[is_hot], shards[group])
+    shared = texts.sparkSession.sparkContext.broadcast(per_word)
+    return TrigramModels(encode, counts, discounts, totals, unknown, shared, loads)
 
 
 def costs(texts: DataFrame, models: TrigramModels, lanes_per_shard: Mapping[int, float]) -> DataFrame:
@@ -88,13 +103,15 @@ def costs(texts: DataFrame, models: TrigramModels, lanes_per_shard: Mapping[int,
     with its trigrams in ``lanes_per_shard[group]`` lanes, and in more if it holds a very frequent word pair.
     """
     encode, discounts, per_word = models.encode, models.discounts, models.per_word
+    totals, unknown, counts = models.totals, models.unknown, models.counts.where("order != 1")
     lanes = {group: np.ceil(load * lanes_per_shard[group]).astype(np.int64) for group, load in models.loads.items()}
     asked = texts.where(F.col("group").isin(*lanes) & F.col("doc_id").isNotNull()).select("group", "doc_id", "text")
     requests = map_batches(asked, lambda rows: _ask(rows, encode, lanes), PARCELS)
-    entries = map_batches(models.counts.where("order > 1"), lambda rows: _weigh(rows, discounts, lanes), PARCELS)
+    entries = map_batches(counts, lambda rows: _weigh(rows, discounts, totals, lanes), PARCELS)
 
     both = entries.withColumn("is_request", F.lit(False)).union(requests.withColumn("is_request", F.lit(True)))
-    replies = map_batches(shuffled(both, "is_request"), lambda rows: _answer(rows, per_word.value, lanes), PARCELS)
+    joined = shuffled(both, "is_request")
+    replies = map_batches(joined, lambda rows: _answer(rows, per_word.value, unknown, lanes), PARCELS)
     return map_batches(shuffled(replies), _total, _COSTS)
 
 
@@ -107,105 +124,214 @@ def estimate_discounts(*tally: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _trigrams(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A key for each word and for the end of each text that has words."""
+def _is_long(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) >= SHORT_KEYS
+
+
+def _key(*words: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each n-gram, from a column for each of its words."""
+    keys = np.ones(1, np.uint64)
+    for column in words:
+        keys = mix(keys * ODD_CONSTANT + np.asarray(column, np.int64).view(np.uint64))
+    return keys.view(np.int64)
+
+
+def _home(one: np.ndarray | int, other: np.ndarray, shards: int) -> np.ndarray:
+    return shard_of(_key(one, other), shards)
+
+
+def _codes(grams: np.ndarray) -> np.ndarray:
+    """Three words in one number that compresses well: their low 16 bits side by side, and their other 5 above those.
+
+    ``SHORT_KEYS`` holds the place of a long key, which travels beside the codes.
+    """
+    first, middle, last = np.minimum(grams.view(np.uint64), SHORT_KEYS).view(np.int64)
+    high = first >> 16 << 10 | middle >> 16 << 5 | last >> 16
+    return high << 48 | (first & 0xFFFF) << 32 | (middle & 0xFFFF) << 16 | last & 0xFFFF
+
+
+def _spelt(parcel: Columns) -> Columns:
+    """From codes, long keys and values: the first, middle and last words, and the values."""
+    codes, long_keys, *values = parcel
+    grams = np.array([codes >> 16 * place & 0xFFFF | (codes >> 48 + 5 * place & 31) << 16 for place in (2, 1, 0)])
+    grams[grams == SHORT_KEYS] = long_keys
+    return [*grams, *values]
+
+
+def _packed(grams: np.ndarray, *values: np.ndarray) -> bytes:
+    codes = _codes(grams)
+    order = np.argsort(codes)
+    grams = grams.take(order, axis=1)
+    return pack(codes[order], grams[_is_long(grams)], *(column[order] for column in values))
+
+
+def _packed_by_document(grams: np.ndarray, doc_ids: np.ndarray) -> bytes:
+    return pack(doc_ids, _codes(grams), grams[_is_long(grams)])
+
+
+def _deal_grams(
+    group: int, shards: np.ndarray, grams: np.ndarray, *values: np.ndarray, packed: Callable = _packed
+) -> pa.RecordBatch:
+    """A parcel for each shard that has n-grams."""
+    order = np.argsort(shards, kind="stable")
+    firsts = run_starts(shards[order])
+    parts = np.split(order, firsts)[1:]
+    data = [packed(grams.take(rows, axis=1), *(column[rows] for column in values)) for rows in parts]
+    return pa.record_batch([[group] * len(data), shards[order[firsts]].astype(np.int32), data], PARCELS)
+
+
+def _grams(*words: np.ndarray | int) -> np.ndarray:
+    return np.array(np.broadcast_arrays(*words))
+
+
+def _sum_grams(first: np.ndarray, middle: np.ndarray, last: np.ndarray, counts: np.ndarray) -> Columns:
+    keys = _key(first, middle, last)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return [*(words[order[starts]] for words in (first, middle, last)), np.add.reduceat(counts[order], starts)]
+
+
+def _finder(keys: np.ndarray, values: np.ndarray) -> Callable[..., np.ndarray]:
+    """A search that takes the words of n-grams and gives the value of each, or 0."""
+    index, padded = pd.Index(keys), np.append(values, 0)
+    return lambda *words: padded[index.get_indexer(_key(*words))]
+
+
+def _trigrams(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A trigram for each word and for the end of each text that has words."""
     counts = counts[counts > 0]
     firsts = offsets_of(counts + 3)
     tokens = np.full(firsts[-1], BEGIN, np.int64)
-    tokens[ranges(firsts[:-1] + 2, counts)], tokens[firsts[1:] - 1] = ids, END
-    return (tokens[:-2] << 32 | tokens[1:-1] << 16 | tokens[2:])[tokens[2:] != BEGIN]
+    tokens[ranges(firsts[:-1] + 2, counts)], tokens[firsts[1:] - 1] = words, END
+    return tokens[ranges(firsts[:-1], counts + 1) + np.arange(3)[:, None]]
 
 
 def _count(batches: Iterator[pa.RecordBatch], encode: Encoder, shards: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
     for group, batch in sliced_by(batches, "group", "text", _TEXT_BYTES_PER_DEAL):
-        keys, counts = np.unique(_trigrams(*encode(group, batch["text"])), return_counts=True)
-        yield deal(group, shard_of(keys & _PAIR, shards[group]), keys, counts)
+        trigrams = _trigrams(*encode(group, batch["text"]))
+        *words, counts = _sum_grams(*trigrams, np.ones_like(trigrams[0]))
+        yield _deal_grams(group, _home(*words[1:], shards[group]), _grams(*words), counts)
 
 
 def _adjust(batches: Iterator[pa.RecordBatch], shards: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
     """A shorter n-gram counts the distinct words before it. A text's first bigram has none and keeps its own count."""
+    for (group, shard), parcels in opened(batches):
+        trigrams = _, middle, last, counts = merged(map(_spelt, parcels), _sum_grams)
+        is_first = middle == BEGIN
+        pairs = _sum_grams(*_grams(END, middle, last), np.where(is_first, counts, 1))
+        words = _sum_grams(*_grams(END, END, pairs[2]), np.ones_like(pairs[2]))
+        table = np.hstack([words, pairs, [column[~is_first] for column in trigrams]])
+        places = _home(table[0], np.where(table[1] == END, table[2], table[1]), shards[group])
+        yield _deal_grams(group, places, table[:3], table[3], np.full(len(places), shard, places.dtype))
+
+
+def _tally(batches: Iterator[pa.RecordBatch], shards: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+    """The counts by order. Order 0 repeats those of words with long keys, once for each shard that needs them."""
     for (group, _), parcels in opened(batches):
-        trigrams, counts = merged(parcels)
-        is_first = trigrams >> 16 == BEGIN
-        pairs, pair_counts = summed(trigrams & _PAIR, np.where(is_first, counts, 1))
-        words, word_counts = summed(pairs & _WORD, np.ones_like(pairs))
-        keys = np.concatenate([words | _UNIGRAM, pairs | _BIGRAM, trigrams[~is_first] | _TRIGRAM])
-        places = shard_of(np.where(keys < _BIGRAM, keys, keys >> 16), shards[group])
-        yield deal(group, places, keys, np.concatenate([word_counts, pair_counts, counts[~is_first]]))
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (group, _), parcels in opened(batches):
-        keys, counts = merged(parcels)
-        cuts = run_starts(keys >> _KIND_SHIFT)[1:]
-        for grams, adjusted in zip(np.split(keys, cuts), np.split(counts, cuts)):
-            tally = np.bincount(np.minimum(adjusted, 5), minlength=5)[1:5]
-            row = [group, grams[0] >> _KIND_SHIFT, pack(grams, adjusted), *tally]
-            yield pa.record_batch([[value] for value in row], _COUNTS)
-
-
-def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        *columns, sources = map(np.concatenate, zip(*map(_spelt, parcels)))
+        orders = 3 - (columns[0] == END) - (columns[1] == END)
+        for order in np.unique(orders).tolist():
+            *words, counts = _sum_grams(*(column[orders == order] for column in columns))
+            tally = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+            rows = [[group, order, _packed(_grams(*words), counts), len(counts), counts.sum(), *tally]]
+            if order == 1:
+                own, asked = words[2][_is_long(words[2])], (orders == 1) & _is_long(columns[2])
+                needed = _grams(END, END, np.concatenate([own, columns[2][asked]]))
+                places = np.concatenate([_home(END, own, shards[group]), sources[asked]])
+                data = _packed(needed, _finder(_key(*words), counts)(*needed), places)
+                rows.append([group, 0, data, *[0] * len(_TALLIES)])
+            yield pa.record_batch(list(map(list, zip(*rows))), _COUNTS)
+
+
+def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Columns]]:
     for batch in batches:
         for group, order, data in zip(batch["group"].tolist(), batch["order"].tolist(), batch["data"]):
-            yield group, order, *unpack(data.as_py())
+            yield group, order, _spelt(unpack(data.as_py()))
+
+
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts - discounts[np.minimum(counts, 3)]
 
 
-def _interpolate(keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From sorted n-grams that cover whole contexts: their ratios, the contexts, and those's backoffs and totals."""
-    firsts, taken = run_starts(keys >> 16), discounts[np.minimum(counts, 3)]
-    totals, reserved = np.add.reduceat(counts, firsts), np.add.reduceat(taken, firsts)
-    ratios = (counts - taken) / np.repeat(reserved, np.diff(firsts, append=len(keys)))
-    return ratios, (keys[firsts] >> 16) & _PAIR, reserved / totals, totals
+def _interpolate(first: np.ndarray, middle: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> Columns:
+    """From n-grams that cover whole contexts: their ratios, the contexts, and those's log-backoffs and totals."""
+    numbers, distinct = pd.factorize(_key(first, middle))
+    examples, left = np.empty(len(distinct), np.int64), _discounted(counts, discounts)
+    examples[numbers] = np.arange(len(numbers))
+    totals, reserved = np.bincount(numbers, counts), np.bincount(numbers, counts - left)
+    contexts = _grams(first[examples], middle[examples], BEGIN)
+    return [left / reserved[numbers], contexts, np.log(reserved / totals), totals]
 
 
-def _summarize(batches: Iterator[pa.RecordBatch], discounts: Discounts) -> Iterator[pa.RecordBatch]:
-    """Of bounded size: each word's adjusted count and backoff, and the pairs that weigh as much as a whole shard."""
-    for group, order, keys, counts in _stored_counts(batches):
-        _, contexts, backoffs, totals = _interpolate(keys, counts, discounts[group, order])
+def _summarize(
+    batches: Iterator[pa.RecordBatch], discounts: Discounts, word_totals: Mapping[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Of bounded size: the share and log-backoff of each short key, and the pairs that weigh as much as a shard."""
+    for group, order, (first, middle, last, counts) in _stored_counts(batches):
+        _, grams, values, totals = _interpolate(first, middle, counts, discounts[group, order])
         if order == 1:
-            values = counts.astype(np.float64)
+            grams, values = _grams(END, END, last), _discounted(counts, discounts[group, 1]) / word_totals[group]
+            wanted = ~_is_long(last)
         elif order == 2:
-            keys, values = contexts | _BIGRAM, backoffs
+            wanted = ~_is_long(grams[1])
         else:
-            is_hot = 4 * totals > totals.sum()
-            keys, values = contexts[is_hot] | _TRIGRAM, totals[is_hot] / max(totals[~is_hot].sum(), ID_COUNT)
-        yield deal(group, np.zeros_like(keys), keys, values)
-
-
-def _word_tables(keys: np.ndarray, values: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    """``p(w)``, interpolated with the uniform distribution over all ids but ``BEGIN``, and ``backoff(v)``."""
-    is_word, is_context = keys < _BIGRAM, keys >> _KIND_SHIFT == 2
-    ratios, _, (backoff,), _ = _interpolate(keys[is_word], values[is_word].astype(np.int64), discounts)
-    chances, backoffs = np.full(ID_COUNT, 1 / (ID_COUNT - 1)), np.ones(ID_COUNT)
-    chances[keys[is_word] & _WORD] += ratios
-    backoffs[keys[is_context] & _WORD] = values[is_context]
-    return np.array([backoff * chances, backoffs], np.float32)
+            wanted = 4 * totals > totals.sum()
+            values = totals / max(totals[~wanted].sum(), _LEAST_SHARD_LOAD)
+        yield _deal_grams(group, np.zeros(wanted.sum(), np.int8), grams[:, wanted], values[wanted])
+
+
+def _word_tables(middle: np.ndarray, last: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Shares and log-backoffs by short key, and last a 0 for any other. A text's end pays for its beginning."""
+    is_backoff = last == BEGIN
+    words = np.where(is_backoff, middle, last)
+    tables = np.zeros((2, words.max() + 2), np.float32)
+    tables[is_backoff.astype(np.int8), words] = values
+    tables[1, END] = tables[1, BEGIN]
+    return tables
+
+
+def _entries(order: int, columns: Columns, discounts: np.ndarray, total: int, shards: int) -> Iterator[Columns]:
+    """The shards, words and values of the entries that some stored counts give."""
+    first, middle, last, counts, *places = columns
+    if order == 0:
+        yield [*places, _grams(first, middle, last), _discounted(counts, discounts) / total]
+        return
+    ratios, contexts, backoffs, _ = _interpolate(first, middle, counts, discounts)
+    places = _home(middle, last, shards)
+    yield [places, _grams(first, middle, last), ratios]
+    wanted = _is_long(contexts[1]) | (order == 3)
+    yield [_home(*contexts[:2], shards)[wanted], contexts[:, wanted], backoffs[wanted]]
+    if order == 2:
+        needed = _grams(END, middle[_is_long(middle)], BEGIN)
+        yield [places[_is_long(middle)], needed, _finder(_key(*contexts), backoffs)(*needed)]
 
 
 def _weigh(
-    batches: Iterator[pa.RecordBatch], discounts: Discounts, lanes: Mapping[int, np.ndarray]
+    batches: Iterator[pa.RecordBatch], discounts: Discounts, totals: Mapping[int, int], lanes: Mapping[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Send ratios, and the backoffs of word pairs, to every lane of the shard of their last two words."""
-    for group, order, keys, counts in _stored_counts(batches):
-        values, contexts, backoffs, _ = _interpolate(keys, counts, discounts[group, order])
-        if order == 3:
-            keys, values = np.concatenate([keys, contexts | _BACKOFF]), np.concatenate([values, np.log(backoffs)])
-        parcels = deal(group, shard_of(keys & _PAIR, len(lanes[group])), keys, values.astype(np.float32))
-        shards, first_lanes = parcels["shard"].to_numpy(), offsets_of(lanes[group])
-        for lane in range(lanes[group][shards].max()):
-            yield _readdressed(parcels, first_lanes[shards] + lane).filter(lanes[group][shards] > lane)
+    """Send ratios, backoffs and the shares of long keys to every lane of the shards that need them."""
+    for group, order, columns in _stored_counts(batches):
+        entries = _entries(order, columns, discounts[group, max(order, 1)], totals[group], len(lanes[group]))
+        for places, grams, values in entries:
+            parcels = _deal_grams(group, places, grams, values.astype(np.float32))
+            shards, first_lanes = parcels["shard"].to_numpy(), offsets_of(lanes[group])
+            for lane in range(lanes[group][shards].max(initial=0)):
+                yield _readdressed(parcels, first_lanes[shards] + lane).filter(lanes[group][shards] > lane)
 
 
 def _ask(
     batches: Iterator[pa.RecordBatch], encode: Encoder, lanes: Mapping[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each trigram to a lane of its shard. The document decides which, so a repeated task decides alike."""
+    """Send each trigram and long key to a lane of its shard. The document decides which, as a repeated task would."""
     for group, batch in sliced_by(batches, "group", "text", _TEXT_BYTES_PER_DEAL):
-        ids, counts = encode(group, batch["text"])
-        trigrams, doc_ids = _trigrams(ids, counts), np.repeat(batch["doc_id"].to_numpy(), counts + (counts > 0))
-        shards = shard_of(trigrams & _PAIR, len(lanes[group]))
+        words, counts = encode(group, batch["text"])
+        grams, doc_ids = _trigrams(words, counts), np.repeat(batch["doc_id"].to_numpy(), counts + (counts > 0))
+        is_long = _is_long(grams[2])
+        grams, doc_ids = np.hstack([grams, _grams(END, END, grams[2, is_long])]), np.append(doc_ids, doc_ids[is_long])
+        shards = _home(*grams[1:], len(lanes[group]))
         places = offsets_of(lanes[group])[shards] + shard_of(doc_ids, 2**31) % lanes[group][shards]
-        yield deal(group, places.astype(np.min_scalar_type(lanes[group].sum())), doc_ids, trigrams)
+        places = places.astype(np.min_scalar_type(lanes[group].sum()))
+        yield _deal_grams(group, places, grams, doc_ids, packed=_packed_by_document)
 
 
 def _readdressed(parcels: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
@@ -213,33 +339,42 @@ def _readdressed(parcels: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
 
 
 def _answer(
-    batches: Iterator[pa.RecordBatch], per_word: Mapping[int, np.ndarray], lanes: Mapping[int, np.ndarray]
+    batches: Iterator[pa.RecordBatch],
+    per_word: Mapping[int, np.ndarray],
+    unknown: Mapping[int, float],
+    lanes: Mapping[int, np.ndarray],
 ) -> Iterator[pa.RecordBatch]:
     """Hold one shard's entries, stream its requests past them, and send each document's partial cost home."""
     held = {}
     for (group, lane, is_request), parcels in opened(batches, "is_request"):
         if is_request:
-            entries = held.get((group, lane), _NO_ENTRIES)
-            replies = merged(_partial_costs(*request, entries, per_word[group]) for request in parcels)
+            find = _finder(*held.get((group, lane), _NO_ENTRIES))
+            replies = merged(_partial_costs(request, find, per_word[group], unknown[group]) for request in parcels)
             yield deal(group, shard_of(replies[0], lanes[group].sum()), *replies)
         else:
-            held = {(group, lane): merged(chain(parcels, [_NO_ENTRIES]))}
-
-
-def _partial_costs(doc_ids: np.ndarray, trigrams: np.ndarray, entries: Columns, word_tables: np.ndarray) -> Columns:
-    """Per document, the cost of its trigrams in whole units, which add up alike in any order, and their number."""
-
-    def find(wanted: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(entries[0], wanted)
-        return np.where(entries[0][places] == wanted, entries[1][places], 0).astype(np.float64)
-
-    chances, backoffs = word_tables
-    trigrams, uses = np.unique(trigrams, return_inverse=True)
-    pairs, suffixes = np.unique(trigrams & _PAIR, return_inverse=True)
-    lower = backoffs[pairs >> 16] * (find(pairs | _BIGRAM) + chances[pairs & _WORD])
-    logs = np.log(find(trigrams | _TRIGRAM) + lower[suffixes]) + find(pairs | _BACKOFF)[suffixes]
-    units = np.rint(-logs * _UNITS_PER_NAT).astype(np.int64)[uses]
-    return summed(doc_ids, units, np.ones_like(units))
+            keyed = ((_key(*words), values) for *words, values in map(_spelt, parcels))
+            keys, values = map(np.concatenate, zip(*keyed))
+            is_new = ~pd.Index(keys).duplicated()
+            held = {(group, lane): [keys[is_new], values[is_new]]}
+
+
+def _partial_costs(request: Columns, find: Callable, word_tables: np.ndarray, unknown: float) -> Columns:
+    """Per document, the cost of its requests in whole units, which add up alike in any order, and their tokens."""
+
+    def of_words(table: np.ndarray, words: np.ndarray, find_long: Callable) -> np.ndarray:
+        values, is_long = table.take(words, mode="clip").astype(np.float64), _is_long(words)
+        values[is_long] = find_long(words[is_long])
+        return values
+
+    doc_ids, (first, middle, last) = request[0], _spelt(request[1:])
+    chances = unknown + of_words(word_tables[0], last, lambda keys: find(END, END, keys))
+    before, after = (of_words(word_tables[1], words, lambda keys: find(END, keys, BEGIN)) for words in (middle, last))
+    is_token = middle != END
+    ratios = find(END, middle, last) + find(first, middle, last) / np.exp(before)
+    of_pair = (np.log1p(ratios / chances) + find(middle, last, BEGIN)) * is_token
+    of_word = (np.log(chances) + after) * (is_token != _is_long(last))
+    units = sum(np.rint(-logs * _UNITS_PER_NAT).astype(np.int64) for logs in (of_pair, of_word))
+    return summed(doc_ids, units, is_token.astype(np.int64))
 
 
 def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ parcels, and recomputes them when an executor is lost.
 from __future__ import annotations
 
 import marshal
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -26,7 +26,7 @@ Columns = list[np.ndarray]
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Compress columns of equal length. Keys are stored as differences, and every column byte by byte."""
+    """Compress columns. Keys are stored as differences, and every column byte by byte."""
     return zstandard.compress(marshal.dumps([_encode(column) for column in (np.diff(keys, prepend=0), *values)]), 1)
 
 
@@ -82,14 +82,14 @@ def summed(keys: np.ndarray, *values: np.ndarray) -> Columns:
     return [keys[order[firsts]], *(np.add.reduceat(column[order], firsts) for column in values)]
 
 
-def merged(parcels: Iterable[Columns]) -> Columns:
+def merged(parcels: Iterable[Columns], add_up: Callable[..., Columns] = summed) -> Columns:
     """The totals per key of one or more parcels. Memory follows the distinct keys, not the parcels."""
     held, held_records, limit = [], 0, _RECORDS_BEFORE_MERGING
     for columns in parcels:
         held.append(columns)
         held_records += len(columns[0])
         if held_records > limit:
-            held = [summed(*map(np.concatenate, zip(*held)))]
+            held = [add_up(*map(np.concatenate, zip(*held)))]
             held_records = len(held[0][0])
             limit = max(limit, 2 * held_records)
-    return summed(*map(np.concatenate, zip(*held)))
+    return add_up(*map(np.concatenate, zip(*held)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.batches import sliced_by, slices
 from formcast.llm.frames import broadcast_if_small, distinct_values, map_batches, position_in, stored
-from formcast.llm.kneser_ney import FIRST_WORD, ID_COUNT, Encoder, costs, train
+from formcast.llm.kneser_ney import FIRST_WORD, SHORT_KEYS, Encoder, costs, train
 from formcast.llm.language import MAX_LANGUAGES
 from formcast.llm.parcels import PARCELS, deal, merged, opened, shard_of, shuffled
 from formcast.llm.words import LOWER_CASE, Words
@@ -31,10 +31,10 @@ _REQUESTS_PER_ENTRY = 4
 class QualitySettings:
     """The threshold of a language keeps the share ``quantile`` of its trusted documents.
 
-    Up to ``own_words`` of a language's most frequent words have an id each. The others share the remaining ids by
-    hash, because one id for all of them would make gibberish likely. The other settings do not change the result:
-    a shard holds the n-grams of about ``shard_words`` words, and the corpus is scored in ``waves``, each of which
-    releases its shuffle files before the next begins.
+    The other settings do not change the result. Up to ``own_words`` of a language's most frequent words go by their
+    rank, which takes less room than the 64-bit hash that every other word goes by. A shard holds the n-grams of about
+    ``shard_words`` words, and the corpus is scored in ``waves``, each of which releases its shuffle files before the
+    next begins.
     """
 
     quantile: float = 0.99
@@ -50,6 +50,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
     Texts fall into two halves by hash, and each half is scored by a model of the other, so neither a trusted text
     nor a copy of it is judged by a model that has read it. Words are separated by ASCII white space, with A-Z
     lower-cased. Thresholds come from a histogram of all trusted documents, in steps of a thousandth.
+    Every trusted word has its own counts, and an unseen word gets only its part of the smoothing mass.
 
     A null or wordless text has no perplexity and is not kept. A text that cannot be judged, because its id or
     language is null or the other half has no trusted text, has none either and is kept. Rows with the same id and
@@ -108,8 +109,8 @@ def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
 
 def _fit_vocabularies(training: DataFrame, own_words: int, shards: int) -> tuple[Encoder, Counter]:
     """The word encoder of all languages, and how many words each was fitted on. Equally frequent words fare alike."""
-    if not 0 <= own_words < ID_COUNT - FIRST_WORD:
-        raise ValueError(f"own_words must leave some of the {ID_COUNT} ids for the other words")
+    if not 0 <= own_words <= SHORT_KEYS - FIRST_WORD:
+        raise ValueError(f"own_words must be between 0 and {SHORT_KEYS - FIRST_WORD}")
     partial = map_batches(training.select("language", "text"), lambda rows: _count_words(rows, shards), PARCELS)
     counted = stored(map_batches(shuffled(partial), _add_up, _WORD_COUNTS), "word-counts")
     as_frequent = F.sum("count").over(Window.partitionBy("language").orderBy(F.desc("uses")))
@@ -125,8 +126,7 @@ def _fit_vocabularies(training: DataFrame, own_words: int, shards: int) -> tuple
     def encode(group: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found, counts = _word_hashes(texts)
         ranks = pc.index_in(found, pa.array(shared.value.get(group // 2, []), pa.int64())).fill_null(-1).to_numpy()
-        rare = own_words + found % (ID_COUNT - FIRST_WORD - own_words)
-        return FIRST_WORD + np.where(ranks < 0, rare, ranks), counts
+        return np.where(ranks < 0, found, FIRST_WORD + ranks), counts
 
     return encode, totals
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from formcast.llm import frames, kneser_ney, queries
-from formcast.llm.kneser_ney import BEGIN, END, ID_COUNT
+from formcast.llm.kneser_ney import BEGIN, END
 from formcast.llm.quality import QualitySettings, classify_quality
 from tests.llm.corpus import documents
 
@@ -27,6 +27,10 @@ class TextbookModel:
             n = Counter(count for gram, count in counts.items() if len(gram) == order)
             y = n[1] / (n[1] + 2 * n[2])
             self.discounts[order] = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+        self.totals, self.reserved = Counter(), Counter()
+        for gram, count in counts.items():
+            self.totals[gram[:-1]] += count
+            self.reserved[gram[:-1]] += self.discounts[len(gram)][min(count, 3)]
 
     @staticmethod
     def grams(text):
@@ -34,23 +38,25 @@ class TextbookModel:
         return [tokens[max(0, stop - 3) : stop] for stop in range(2, len(tokens) + 1)]
 
     def chance(self, gram):
-        lower = self.chance(gram[1:]) if len(gram) > 1 else 1 / (ID_COUNT - 1)
+        lower = self.chance(gram[1:]) if len(gram) > 1 else 1 / (len(self.following[()]) + 1)
         seen, discounts = self.following.get(gram[:-1]), self.discounts[len(gram)]
         if not seen:
             return lower
-        own, reserved = seen.get(gram[-1], 0), sum(discounts[min(count, 3)] for count in seen.values())
-        return (own - discounts[min(own, 3)] + reserved * lower) / sum(seen.values())
+        own, reserved = seen.get(gram[-1], 0), self.reserved[gram[:-1]]
+        return (own - discounts[min(own, 3)] + reserved * lower) / self.totals[gram[:-1]]
 
 
 def zipf_ids(seed, count):
     return random.Random(seed).choices(range(2, 900), [rank**-1.3 for rank in range(1, 899)], k=count)
 
 
+@pytest.mark.parametrize("long_from", [10_000, 30, 2], ids=["short keys", "mixed keys", "long keys"])
 @pytest.mark.parametrize(("shards", "lanes"), [(1, 1), (7, 2.5)])
-def test_sharded_costs_equal_the_textbook_model(spark, shards, lanes):
+def test_sharded_costs_equal_the_textbook_model(spark, shards, lanes, long_from):
     def encode(group, texts):
         words = [text.split() for text in texts.to_pylist()]
-        return np.array(sum(words, []), np.int64), np.array([len(some) for some in words])
+        ids = np.array(sum(words, []), np.int64)
+        return np.where(ids < long_from, ids, (-1) ** ids * ids << 40), np.array([len(some) for some in words])
 
     def frame(rows):
         listed = [(group, doc_id, " ".join(map(str, ids))) for group, doc_id, ids in rows]
@@ -72,6 +78,25 @@ def test_sharded_costs_equal_the_textbook_model(spark, shards, lanes):
     ]
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_own_counts(spark):
+    def text(seed):
+        rare = random.Random(seed).choices(range(150_000), k=1000)
+        return " ".join([*(f"r{word}" for word in rare), *(f"w{word}" for word in zipf_ids(seed, 200))])
+
+    # Made-up junk, none of whose words is in a trusted text.
+    junk = [(1000 + n, " ".join(f"junk{n}x{k}" for k in range(50)), "aa") for n in range(10)]
+    docs = documents(spark, [(n, text(n), "aa") for n in range(260)] + junk, LABELLED)
+    rows = docs.selectExpr("doc_id", "split(text, ' ') AS words", "pmod(xxhash64(text), 2) AS half").collect()
+    textbook = [TextbookModel(row.words for row in rows if row.half == half and row.doc_id < 260) for half in (0, 1)]
+    assert all(len(model.following[()]) > 2**16 for model in textbook)
+
+    found = {row.doc_id: row for row in classify_quality(docs, docs.where("doc_id < 260")).collect()}
+    for row in (row for row in rows if row.doc_id < 10 or row.doc_id >= 1000):
+        logs = [math.log(textbook[1 - row.half].chance(gram)) for gram in TextbookModel.grams(row.words)]
+        assert found[row.doc_id].perplexity == pytest.approx(math.exp(-np.mean(logs)), rel=1e-5)
+    assert not any(found[doc_id].kept for doc_id, _, _ in junk)
+
+
 def test_odd_rows_get_their_stated_verdicts(spark):
     def text(seed, count=60):
         return " ".join(f"w{word}" for word in zipf_ids(seed, count))
@@ -88,7 +113,7 @@ def test_odd_rows_get_their_stated_verdicts(spark):
     odd += [(300, "the only trusted text", "lonely"), (301, None, "wordless")]
     docs = documents(spark, clean + odd, LABELLED).selectExpr("*", "'x' AS language", "'y' AS `group`", "1 AS kept")
     trusted = documents(spark, [(n,) for n in [*range(100), 5, 200, 202, 300, 301, 999, None]], "doc_id long")
-    found = classify_quality(docs, trusted, QualitySettings(quantile=0.9, own_words=50, waves=2)).collect()
+    found = classify_quality(docs, trusted, QualitySettings(quantile=0.9, waves=2)).collect()
 
     by_id = {row.doc_id: row for row in found}
     assert len(found) == len(clean + odd)
