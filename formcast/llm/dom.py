@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
+
 # HTML elements by the part they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
@@ -35,6 +38,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are beyond every code point already, and Python refuses to convert thousands of them.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MAX_DEPTH = 100
+_REMEMBERED_MATCHES = 50_000
+_REMEMBERED_WEIGHTS = 1 << 20
 
 Shape = tuple[str, str, tuple]
 
@@ -185,21 +190,53 @@ def match_trees(ours: Shape, theirs: Shape, known: dict) -> tuple[int, dict[int,
     """
     if ours[0] != theirs[0]:
         return 0, {}
-    if (ours, theirs) not in known:
-        table = [[0] * (len(theirs[2]) + 1)]
-        for child in ours[2]:
-            above, row = table[-1], [0]
-            for column, other in enumerate(theirs[2]):
-                row.append(max(row[-1], above[column + 1], above[column] + match_trees(child, other, known)[0]))
-            table.append(row)
-        pairs, row, column = {}, len(ours[2]), len(theirs[2])
-        while row and column:
-            if table[row][column] == table[row - 1][column]:
-                row -= 1
-            elif table[row][column] == table[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                pairs[row] = column
-        known[ours, theirs] = table[-1][-1] + (3 if ours[1] == theirs[1] else 1), pairs
-    return known[ours, theirs]
+    own = 3 if ours[1] == theirs[1] else 1
+    if not (ours[2] and theirs[2]):
+        return own, {}
+    if (found := known.get((ours, theirs))) is None:
+        weight, pairs = _match_children(ours[2], theirs[2], known)
+        if len(known) >= _REMEMBERED_MATCHES:
+            known.clear()
+        found = known[ours, theirs] = own + weight, pairs
+    return found
+
+
+def _match_children(ours: tuple, theirs: tuple, known: dict) -> tuple[int, dict[int, int]]:
+    """Equal children at the start can do no better than each other. Of the table for the rest, two bits a cell stay."""
+    weight, pairs = 0, {}
+    for place, (child, other) in enumerate(zip(ours, theirs)):
+        if child != other:
+            break
+        weight, pairs[place] = weight + match_trees(child, other, known)[0], place
+    start = len(pairs)
+    ours, theirs = ours[start:], theirs[start:]
+    if not (ours and theirs):
+        return weight, pairs
+
+    best, ties = np.zeros(len(theirs) + 1, np.int64), []
+    for weights in _weights(ours, theirs, known):
+        above, best = best, np.zeros_like(best)
+        best[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weights))
+        ties.append(np.packbits([best[1:] == above[1:], best[1:] == best[:-1]], axis=1, bitorder="little"))
+    row, column = len(ours) - 1, len(theirs) - 1
+    while row >= 0 and column >= 0:
+        spare_row, spare_column = ties[row][:, column // 8] >> column % 8 & 1
+        if spare_row:
+            row -= 1
+        elif spare_column:
+            column -= 1
+        else:
+            pairs[start + row] = start + column
+            row, column = row - 1, column - 1
+    return weight + int(best[-1]), pairs
+
+
+def _weights(ours: tuple, theirs: tuple, known: dict) -> Iterator[np.ndarray]:
+    """For each of our children, the weight of its matching with each of theirs. Equal shapes are matched once."""
+    distinct, rows = {}, {}
+    kinds = np.array([distinct.setdefault(other, len(distinct)) for other in theirs])
+    for child in ours:
+        if child not in rows:
+            rows = rows if len(rows) * len(distinct) < _REMEMBERED_WEIGHTS else {}
+            rows[child] = np.array([match_trees(child, other, known)[0] for other in distinct])
+        yield rows[child][kinds]

@@ -9,6 +9,7 @@ reader comments vary too, so only the varying slots of that region are content.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -56,8 +57,6 @@ _ALIGNED = pa.schema(
 )
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _NOTHING: Shape = ("", "", ())
-_EXEMPLAR_NODES = 512
-_REMEMBERED_MATCHES = 50_000
 _MARKED_BONUS = 4
 _COMMON_SHARE = 0.1
 _CONTINUATION_SHARE = 0.3
@@ -97,25 +96,18 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
 
 
 def _exemplars(pages: DataFrame, settings: WrapperSettings) -> DataFrame:
-    """Per host, its pages as ``uses`` and the top of the shape of one, chosen by hash in each partition first."""
+    """Per host, its pages as ``uses`` and the whole shape of one, chosen by hash in each partition first."""
 
     def outline(html: pa.Array) -> pa.Array:
         texts = (page for rows in slices(html) for page in as_strings(html[rows]))
         shapes = (parse_page(page, settings.use_hints).shape for page in texts)
-        return pa.array([json.dumps(_top_of(shape, _EXEMPLAR_NODES)) for shape in shapes], pa.string())
+        return pa.array([json.dumps(shape) for shape in shapes], pa.string())
 
     by_host = pages.where("host IS NOT NULL").groupBy("host")
     chosen = by_host.agg(F.count("*").alias("uses"), F.expr("min_by(html, xxhash64(html)) AS html"))
     return stored(chosen.select("host", "uses", F.arrow_udf(outline, "string")("html").alias("exemplar")), "exemplars")
 
 
-def _top_of(shape: Shape, nodes: int) -> Shape:
-    """At most so many nodes of a shape. Elements that find no partner in it still get a slot, by their names."""
-    children = shape[2][: nodes - 1]
-    share = (nodes - 1) // max(len(children), 1)
-    return shape[0], shape[1], tuple(_top_of(child, share) for child in children)
-
-
 def _as_shape(listed: list) -> Shape:
     return listed[0], listed[1], tuple(map(_as_shape, listed[2]))
 
@@ -125,13 +117,26 @@ def _align(batches: Iterator[pa.RecordBatch], use_hints: bool) -> Iterator[pa.Re
     for batch in sliced(batches, "html"):
         outlines = batch["exemplar"].to_pylist()
         shapes = {outline: _as_shape(json.loads(outline)) if outline else _NOTHING for outline in set(outlines)}
-        known = known if len(known) < _REMEMBERED_MATCHES else {}
         trees = (parse_page(html, use_hints) for html in as_strings(batch["html"]))
         pages = [_AlignedPage(tree, shapes[outline], known, use_hints) for tree, outline in zip(trees, outlines)]
         found = [page.blocks for page in pages], [page.regions for page in pages]
         yield pa.record_batch([batch["page_id"], batch["url"], batch["host"], *found], _ALIGNED)
 
 
+def _slot_names(shape: Shape, pairs: dict[int, int]) -> list[str]:
+    """Each child goes by its partner's place, or else by its names, or else by its turn among such nameless ones."""
+    found, turns = [], Counter()
+    for place, (tag, names, _) in enumerate(shape[2]):
+        if place in pairs:
+            found.append(str(pairs[place]))
+        elif names:
+            found.append(f"{tag} {names}")
+        else:
+            turns[tag] += 1
+            found.append(f"{tag}#{turns[tag]}")
+    return found
+
+
 class _Part(NamedTuple):
     """A child of an element: the range of its blocks, the prose that it brings, and whether it is a generic box."""
 
@@ -176,13 +181,13 @@ class _AlignedPage:
         in_article |= is_marked
 
         parts, pairs = [], match_trees(node.shape, partner, self._known)[1] if node.shape[2] else {}
+        names = _slot_names(node.shape, pairs) if node.shape[2] else []
         for child in node.children:
             start = len(self.blocks)
             if isinstance(child, Run):
                 prose = self._add_block(child, node.tag, slot, region, in_article)
             else:
-                place = pairs.get(child.place)
-                name = f"{child.tag} {child.names}" if place is None else str(place)
+                place, name = pairs.get(child.place), names[child.place]
                 other = _NOTHING if place is None else partner[2][place]
                 prose = self._visit(child, other, xxh3_64_intdigest(name.encode(), slot) >> 1, region, in_article)
             parts.append(_Part(start, len(self.blocks), prose, isinstance(child, Node) and child.tag == "div"))

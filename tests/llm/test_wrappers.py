@@ -91,6 +91,27 @@ def test_articles_are_found_in_flat_split_and_table_layouts(spark):
     ] == expected
 
 
+@pytest.mark.parametrize("url", ["http://deep.example/", None], ids=["matched", "unmatched"])
+def test_deeply_nested_nameless_boxes_stay_apart(spark, url):
+    rows, expected = [], []
+    for n in range(12):
+        title, one, two = words(f"t{n}", 5), words(f"a{n}", 50), words(f"b{n}", 40)
+        markup = f"<div><h1>{title}</h1><p>{one}<p>{two}</div><div><p>{words(f'c{n}', 12)}</div>"
+        markup = f"<div><p>{words(f's{n}', 9)}</div>" * (n % 3) + markup
+        for level in range(8):
+            markup = f"<div><p>Level {level}</div>" * 4 + f"<div>{markup}</div>"
+        rows.append((n, url, markup))
+        expected.append(f"{title} {one} {two}")
+    found = extract_main_text(documents(spark, rows, PAGES), WrapperSettings(use_hints=False))
+    assert [row.text for row in found.orderBy("page_id").collect()] == expected
+
+
+def test_matching_reaches_the_last_of_thousands_of_siblings():
+    boxes = "<div><p>a</div>" * 3000
+    ours, theirs = (parse_page(f"{lead}{boxes}<h1>b</h1>", False).shape for lead in ("<h2>c</h2>", ""))
+    assert match_trees(ours, theirs, {}) == (3 * 6002, {place + 1: place for place in range(3001)})
+
+
 def test_copies_of_one_article_are_no_template(spark):
     body = words("body", 50)
     rows = [(n, "http://copies.example/", f"<div><p>{body}</p></div>") for n in range(5)]
