@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.decontamination import find_contamination
 from formcast.llm.frames import stored
-from formcast.llm.language import fit_profiles, identify_languages
+from formcast.llm.language import drop_misfits, fit_profiles, identify_languages
 from formcast.llm.minhash import drop_near_duplicates
 from formcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from formcast.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
@@ -27,12 +27,14 @@ MIN_LANGUAGE_SCORE = 0.3
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the stated ones, set ``lang`` to the prediction, and reject what has no clear language.
 
-    Null texts and texts without letters go. If no document states a language, nothing is judged and all stay.
+    Null texts, texts without letters and texts that fit even their likeliest language badly go. If no document states
+    a language, nothing is judged and all stay.
     """
     profiles = fit_profiles(docs)
     if not profiles.languages:
         return docs
-    accepted = identify_languages(_shielded(docs), profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    likeliest = identify_languages(_shielded(docs), profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    accepted = drop_misfits(likeliest, profiles)
     return accepted.select(F.col("given").withField("lang", F.col("lang_pred")).alias("given")).select("given.*")
 
 

@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -93,6 +94,33 @@ def identify_languages(
     return with_fields(docs, F.arrow_udf(predict, from_arrow_type(_PREDICTION))("text"))
 
 
+def drop_misfits(
+    docs: DataFrame, profiles: LanguageProfiles, margin: float = 1.5, allowance: float = 500.0
+) -> DataFrame:
+    """Keep the rows whose ``text`` is likely in its ``lang_pred``, not merely likelier than in the other languages.
+
+    A text goes if its log-likelihood falls short of the language's own average by more than ``margin`` nats a feature
+    plus ``allowance``, which pays for a few names in a short text. So does one whose ``lang_pred`` was not learned.
+    Unlike a quantile, this takes nothing from a corpus in which all texts fit. Rows are not shuffled.
+    """
+    typical = np.array([np.average(logs, weights=np.exp(logs, dtype=np.float64)) for logs in profiles.weights.T])
+    shared, languages = docs.sparkSession.sparkContext.broadcast((alphabet(), profiles.weights)), profiles.languages
+
+    def fits(texts: pa.Array, predicted: pa.Array) -> pa.Array:
+        tables, weights = shared.value
+        labels = pc.index_in(predicted, pa.array(languages, predicted.type)).fill_null(-1).to_numpy()
+        verdicts = labels >= 0
+        for rows in slices(texts, 2 << 20) if languages else ():
+            words = Spelling(texts[rows], tables)
+            logs, features = _word_likelihoods(words, weights)
+            own = labels[rows][words.owners]
+            shortfalls = features[words.kinds] * (typical[own] - margin) - logs[words.kinds, own]
+            verdicts[rows] &= np.bincount(words.owners, shortfalls, len(words.counts)) <= allowance
+        return pa.array(verdicts)
+
+    return docs.where(F.arrow_udf(fits, "boolean")("text", "lang_pred"))
+
+
 def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each word that maximises its text's total score less ``penalty`` per switch.
 
@@ -141,6 +169,15 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield deal(language, np.zeros_like(features), features, counts)
 
 
+def _word_likelihoods(words: Spelling, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By distinct word, the log-likelihood of its features in each language, and their number."""
+    logs, counts = weights[words.word_features()].astype(np.float64), np.ones(len(words.letters), np.int64)
+    for features in words.gram_features():
+        logs += np.add.reduceat(weights.take(features, axis=0) * (features != 0)[:, None], words.slots[:-1])
+        counts += np.add.reduceat(features != 0, words.slots[:-1])
+    return logs, counts
+
+
 def _word_scores(words: Spelling, profiles: LanguageProfiles, word_limit: float) -> np.ndarray:
     """By distinct word and language, the log-likelihood relative to the best candidate of the word's script."""
     per_slot = sum(profiles.weights.take(features, axis=0) for features in words.gram_features())

@@ -60,6 +60,15 @@ def test_filtering_stages_on_odd_rows_and_on_none(spark, small_data, stage, expe
     assert stage(spark, docs.limit(0), small_data).count() == 0
 
 
+def test_an_unlearned_language_goes_and_learned_ones_stay(spark, medium_data):
+    docs = read_table(spark, medium_data, "documents")
+    unstated = docs.selectExpr("doc_id", "text", "nullif(lang, 'de') AS lang")
+    kept = {row.doc_id for row in corpus_pipeline.identify_language(spark, unstated, medium_data).collect()}
+    assert {row.doc_id for row in docs.where("lang != 'de'").collect()} <= kept
+    unlearned = {row.doc_id for row in docs.where("lang = 'de' AND length(text) > 200").collect()}
+    assert len(unlearned & kept) < 0.02 * len(unlearned)
+
+
 def test_packing_null_texts_and_no_rows(spark, small_data):
     docs = frame(spark, [(1, None), (None, "")])
     assert [row.ids for row in corpus_pipeline.pack_sequences(spark, docs, small_data).collect()] == [b"\2\0\0\0" * 2]
