@@ -34,7 +34,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not profiles.languages:
         return docs
     likeliest = identify_languages(_shielded(docs), profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    accepted = drop_misfits(likeliest, profiles)
+    # Within one task, each of the two steps would hold a Python worker of its own, with its own copy of the profiles.
+    labelled = stored(likeliest.select("given", "lang_pred"), "languages")
+    accepted = drop_misfits(labelled.withColumn("text", F.col("given.text")), profiles)
     return accepted.select(F.col("given").withField("lang", F.col("lang_pred")).alias("given")).select("given.*")
 
 

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from formcast.llm.frames import stored
 from formcast.llm.queries import read_table
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, final_plan, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["score", "spans", "given", "row", "kept", "n_words", "n_removed", "contaminated"]
@@ -81,3 +81,10 @@ def test_the_whole_run_keeps_most_documents_in_full_sequences(spark, small_data)
     assert 0.75 * given < len(kept) < given
     assert all(len(row.ids) == 4 * row.n_tokens <= 4096 for row in sequences)
     assert sum(row.n_tokens for row in sequences) > 0.97 * 1024 * len(sequences)
+
+
+def test_the_language_stage_needs_one_python_worker_per_task(spark):
+    docs = frame(spark, [(n, " ".join(prose(n, 40))) for n in range(4)])
+    accepted = corpus_pipeline.identify_language(spark, docs, "")
+    assert final_plan(accepted).count("ArrowEvalPython") == 1
+    assert sorted(accepted.collect()) == sorted(docs.collect())
