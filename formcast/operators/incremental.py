@@ -14,7 +14,7 @@ from formcast.operators.features import (
     timeline_of,
     trailing_inputs,
 )
-from formcast.operators.keyed import KeyScope, as_lookup, last_per_key, top_per_key
+from formcast.operators.keyed import KeyScope, as_dimension, as_lookup, last_per_key, top_per_key
 from formcast.schemas import INPUT_TYPES, TableSpec
 
 RECENT_LINES = 2 * HISTORY_LINES
@@ -36,7 +36,8 @@ def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
     """
     dated = new_lines.where("game_date IS NOT NULL")
     spans = dated.groupBy("player_id").agg(F.min("game_date").alias("first"), F.max("game_date").alias("last"))
-    theirs = KeyScope(dated, "player_id").narrow(log).join(as_lookup(spans), "player_id")
+    players = KeyScope(dated, "player_id")
+    theirs = players.narrow(log).join(as_dimension(as_lookup(spans), players.count), "player_id")
     placed = theirs.withColumn("side", F.expr("int(game_date > last) - int(game_date < first)"))
     nearest_first = [F.when(F.col("side") < 0, F.struct(*GAME_ORDER)).desc(), *GAME_ORDER]
     neighbours = top_per_key(placed.where("side != 0"), ["player_id", "side"], nearest_first, HISTORY_LINES, "distance")

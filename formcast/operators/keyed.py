@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = 200_000
 _BYTES_PER_HASH_ENTRY = 48
 _MAX_LISTED_VALUES = 32
 
@@ -30,6 +31,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def as_dimension(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Prepare a table with one row per key for a join, so that it is never broadcast if it has many rows.
+
+    Spark goes by the size of the files, and ten compressed megabytes can hold millions of keys. So the rows are
+    counted, unless the caller knows their ``count``, and many are joined a partition at a time.
+    """
+    is_large = (rows.count() if count is None else count) > MAX_BROADCAST_KEYS
+    return rows.hint("shuffle_hash") if is_large else rows
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the least ``order`` for each key. Null sorts before any value."""
     return _unpack(rows, key, F.min_by(_packed(rows, key), F.struct(*order)))
@@ -84,8 +95,9 @@ class KeyScope:
     """The values that a batch has in one key column, for thinning out a large table without shuffling it.
 
     A few distinct values go to the table's scan as they are, and of more their range does; there they skip files and
-    pages. The distinct values are broadcast only if they measure at most ``max_bytes``. Beyond that, rows within the
-    range stay whether they match or not, so narrowing is a saving for a later join and never a substitute for it.
+    pages. The distinct values are broadcast only if they measure at most ``max_bytes`` and their ``count`` is at most
+    ``MAX_BROADCAST_KEYS``. Beyond that, rows within the range stay whether they match or not, so narrowing is a saving
+    for a later join and never a substitute for it.
     """
 
     def __init__(self, batch: DataFrame, column: str, max_bytes: int = MAX_BROADCAST_BYTES):
@@ -97,7 +109,8 @@ class KeyScope:
             "count(*)",
             f"coalesce(sum(octet_length(string({column})) + {_BYTES_PER_HASH_ENTRY}), 0)",
         ).first()
-        self.is_empty, self._fits = count == 0, size <= max_bytes
+        self.count, self.is_empty = count, count == 0
+        self._fits = size <= max_bytes and count <= MAX_BROADCAST_KEYS
 
         def literal(text: str) -> Column:
             return F.lit(text).cast(batch.schema[column].dataType)
@@ -117,5 +130,5 @@ class KeyScope:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Exactly the ``rows`` that match the batch. They are shuffled only if the values are too many to broadcast."""
-        narrowed = self.narrow(rows)
-        return narrowed if self._fits else narrowed.join(as_lookup(self._values), self._column, "left_semi")
+        narrowed, values = self.narrow(rows), as_dimension(as_lookup(self._values), self.count)
+        return narrowed if self._fits else narrowed.join(values, self._column, "left_semi")

@@ -24,7 +24,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import KeyScope, union_all
+from formcast.operators.keyed import MAX_BROADCAST_KEYS, KeyScope, union_all
 from formcast.schemas import TableSpec
 from formcast.session import cached
 from formcast.sources.files import Folder, Revisions
@@ -36,7 +36,6 @@ SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 _TINY_FOLDER_BYTES = 16 * 1024
 _ADOPTED = "adopted"
 _UNIX_EPOCH = date(1970, 1, 1)
-_MAX_BROADCAST_KEYS = 200_000
 
 
 class TableNotFound(LookupError):
@@ -140,11 +139,12 @@ class Table:
     def insert_new(self, rows: DataFrame, scope: KeyScope | None = None) -> Written:
         """Add the rows whose key is not stored yet. ``rows`` must not repeat a key.
 
-        A ``scope`` that covers the rows spares a large table from being shuffled for the comparison.
+        A ``scope`` that covers the rows spares a large table from being shuffled for the comparison. The stored keys
+        are never broadcast: they compress so well that Spark would take millions of them for a small table.
         """
         version = self.version()
         stored = scope.narrow(self.read(version)) if scope else self.read(version)
-        return self._append(version, rows.join(stored, list(self.spec.key), "left_anti"))
+        return self._append(version, rows.join(stored.hint("merge"), list(self.spec.key), "left_anti"))
 
     def upsert(self, rows: DataFrame, scope: KeyScope | None = None) -> Written:
         """Add rows, each replacing any stored row with its key. ``rows`` must not repeat a key.
@@ -310,7 +310,7 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def _sized(keys: DataFrame, count: int) -> DataFrame:
     """Choose a join by the counted rows, a safer guide than Spark's estimate from well-compressed key columns."""
-    return keys.hint("broadcast" if count <= _MAX_BROADCAST_KEYS else "merge")
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_KEYS else "merge")
 
 
 def _crowded(groups: dict) -> list[str]:

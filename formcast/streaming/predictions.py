@@ -142,7 +142,7 @@ def stream_settlements(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
             changes = (
                 KeyScope(history, "game_id")
                 .narrow(predictions)
-                .join(outcomes, list(LINE_KEY))
+                .join(outcomes.hint("merge"), list(LINE_KEY))
                 .where("is_new OR outcome_changed")
                 .withColumns({name: F.expr(reached) for name, reached in _HITS.items()})
             )
