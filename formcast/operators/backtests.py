@@ -5,6 +5,10 @@ A prediction made on a line is about the player's following line, whose points a
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from formcast.schemas import INPUTS, LINE_KEY
 PROBABILITY_BINS = 10
 PICK_DECIMALS = 6
 
+_ROWS_PER_SHORTLIST = 1 << 18
+
 
 def outcome_columns(window: WindowSpec) -> dict[str, Column]:
     return {"outcome_game_id": F.lead("game_id").over(window), "outcome_points": F.lead("points").over(window)}
@@ -95,6 +101,38 @@ def pick_candidates(timeline: Timeline) -> DataFrame:
     return candidates.selectExpr("pick_date", "player_id", "outcome_game_id AS game_id", "outcome_points", *INPUTS)
 
 
+def shortlist(scored: DataFrame, size: int) -> DataFrame:
+    """The candidates that are among their partition's ``size`` most confident for a model, date and any threshold.
+
+    No other can be picked. A task drops them as they stream past, where a window would first sort them all.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, limit = [], _ROWS_PER_SHORTLIST
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) > limit:
+                held = [_leaders(pa.concat_batches(held), size)]
+                limit = max(limit, 3 * len(held[0]))
+        if held:
+            yield _leaders(pa.concat_batches(held), size)
+
+    return scored.mapInArrow(thin_out, scored.schema)
+
+
+def _leaders(candidates: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """Candidates are ordered as Spark orders them: NaN above every number, and null below."""
+    models, dates = (candidates[name].dictionary_encode("encode") for name in ("model_version", "pick_date"))
+    boards = models.indices.to_numpy().astype(np.int64) * len(dates.dictionary) + dates.indices.to_numpy()
+    players = candidates["player_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+    in_order, is_leader = np.sort(boards), np.zeros(len(candidates), bool)
+    leading_places = np.arange(len(boards)) - np.searchsorted(in_order, in_order) < size
+    for points in CONFIDENCE_THRESHOLDS:
+        confidence = np.nan_to_num(candidates[f"conf{points}"].fill_null(-np.inf).to_numpy(), nan=np.inf)
+        is_leader[np.lexsort((players, -confidence, boards))[leading_places]] = True
+    return candidates.filter(is_leader)
+
+
 def judged_picks(scored: DataFrame, size: int) -> DataFrame:
     """The ``size`` most confident of scored candidates per model, date and threshold, and how often such picks hit.
 
@@ -102,9 +140,11 @@ def judged_picks(scored: DataFrame, size: int) -> DataFrame:
     """
     stacked = ", ".join(f"{points}, p{points}, conf{points}" for points in CONFIDENCE_THRESHOLDS)
     kept = ["model_version", "pick_date", "player_id", "game_id", "outcome_points"]
-    offers = scored.selectExpr(
+    scores = [f"{kind}{points}" for points in CONFIDENCE_THRESHOLDS for kind in ("p", "conf")]
+    shown = scored.select(*kept, *[round_half_up(name, PICK_DECIMALS).alias(name) for name in scores])
+    offers = shortlist(shown, size).selectExpr(
         *kept, f"stack({len(CONFIDENCE_THRESHOLDS)}, {stacked}) AS (threshold, probability, confidence)"
-    ).withColumns({name: round_half_up(name, PICK_DECIMALS) for name in ("probability", "confidence")})
+    )
 
     board = ["model_version", "pick_date", "threshold"]
     picks = top_per_key(offers, board, [F.desc("confidence"), "player_id"], size, "pick_rank")
