@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
-from formcast.operators.keyed import top_per_key
+from formcast.operators.keyed import as_dimension, top_per_key
 from formcast.operators.timeline import Timeline
 from formcast.schemas import INPUTS, LABEL, LABEL_DATE, LINE_KEY, SNAPSHOT_KEY
 
@@ -46,7 +46,7 @@ def with_sides(rows: DataFrame) -> DataFrame:
 
 def game_log(stats: DataFrame, games: DataFrame, through: date | None = None) -> DataFrame:
     """The lines of known games, dated ``through`` that day if given, each with its date and sides."""
-    games = games.select("game_id", "game_date", "home_team_id", "away_team_id")
+    games = as_dimension(games.select("game_id", "game_date", "home_team_id", "away_team_id"))
     games = games.where("game_date IS NOT NULL" if through is None else F.col("game_date") <= through)
     return with_sides(stats.withColumn("minutes", finite("minutes")).join(games, "game_id"))
 

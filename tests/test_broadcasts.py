@@ -21,6 +21,14 @@ def games(spark, warehouse):
     return warehouse.table(GAMES).replace(numbered.withColumnRenamed("id", "game_id")).rows
 
 
+@pytest.mark.parametrize("dating", [game_log])
+def test_many_games_are_not_broadcast_to_date_lines(spark, games, dating):
+    lines = spark.range(4 * MANY).selectExpr("string(id) AS game_id", "1 AS team_id", "1D AS minutes")
+    dated = dating(lines, games).selectExpr("count(game_date)")
+    assert "Broadcast" not in plan_of(dated)
+    assert rows_of(dated) == [(MANY,)]
+
+
 def test_a_scope_of_many_values_is_not_broadcast(games):
     found = KeyScope(games.where("game_id != '7'"), "game_id").matching(games).selectExpr("count(*)")
     assert "Broadcast" not in plan_of(found)
