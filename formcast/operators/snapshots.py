@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.features import GAME_ORDER
-from formcast.operators.keyed import last_per_key
+from formcast.operators.keyed import as_dimension, last_per_key
 from formcast.schemas import FEATURES, LINE_KEY
 
 
@@ -25,7 +25,7 @@ def as_snapshots(features: DataFrame, start: date, end: date) -> DataFrame:
 
 def with_game_date(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Add each row's ``game_date``, null for a game that is not stored."""
-    return rows.join(games.select("game_id", "game_date"), "game_id", "left")
+    return rows.join(as_dimension(games.select("game_id", "game_date")), "game_id", "left")
 
 
 def latest_per_player(features: DataFrame, games: DataFrame) -> DataFrame:

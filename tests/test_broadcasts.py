@@ -21,7 +21,7 @@ def games(spark, warehouse):
     return warehouse.table(GAMES).replace(numbered.withColumnRenamed("id", "game_id")).rows
 
 
-@pytest.mark.parametrize("dating", [game_log])
+@pytest.mark.parametrize("dating", [game_log, with_game_date])
 def test_many_games_are_not_broadcast_to_date_lines(spark, games, dating):
     lines = spark.range(4 * MANY).selectExpr("string(id) AS game_id", "1 AS team_id", "1D AS minutes")
     dated = dating(lines, games).selectExpr("count(game_date)")
