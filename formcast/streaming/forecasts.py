@@ -61,11 +61,11 @@ class Forecaster:
     def revise(self, game_ids: DataFrame) -> None:
         """Take in the stored lines of these games, new or not, and forecast their players again."""
         scope = KeyScope(game_ids, "game_id")
-        games = scope.narrow(self._warehouse.read(GAMES)).join(game_ids, "game_id", "left_semi")
+        games = scope.matching(self._warehouse.read(GAMES))
         with cached(self._log(scope.narrow(self._warehouse.read(STATS)), as_lookup(games))) as new:
-            players = new.select("player_id").distinct()
-            remembered = self._history.read(KeyScope(new, "player_id")).join(players, "player_id")
-            earlier = remembered.selectExpr("player_id", "inline(lines)").join(new, list(LINE_KEY), "left_anti")
+            players = KeyScope(new, "player_id")
+            remembered = players.matching(self._history.read(players)).selectExpr("player_id", "inline(lines)")
+            earlier = remembered.join(new.hint("merge"), list(LINE_KEY), "left_anti")
             self._score(earlier.unionByName(new))
 
     def _log(self, stats: DataFrame, games: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ class FeedLoader:
         values = f"struct({', '.join(STATS.values)})"
         stored = scope.narrow(stats.read()).selectExpr(*key, f"{values} AS stored")
         origins = scope.narrow(self._origins.read()).groupBy(*key).agg(F.min("seq").alias("stored_seq"))
-        compared = first_lines(accepted).join(stored, key, "left").join(origins, key, "left")
+        compared = first_lines(accepted).join(stored.hint("merge"), key, "left").join(origins.hint("merge"), key, "left")
         with cached(compared.where("stored IS NULL OR seq <= stored_seq")) as winners:
             # Origins go first. A line without one would pass for somebody else's if the batch were repeated.
             self._origins.append(winners.withColumn("batch", F.lit(label)))
