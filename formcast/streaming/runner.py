@@ -18,7 +18,8 @@ class MicroBatch:
     """The rows that landed since the batch before.
 
     ``label`` is the same when a batch is repeated after a failure, and different for any other batch, even one
-    with the same number under a new checkpoint.
+    with the same number under a new checkpoint. ``tagged`` has each row's ``source``, and the columns of every source
+    under its name. They are not nested, because Spark caches a struct without compressing it.
     """
 
     label: str
@@ -29,7 +30,9 @@ class MicroBatch:
 
     def lines(self, spec: TableSpec) -> DataFrame:
         """The rows together with any damaged lines, as ``Landing.scan`` gives them."""
-        return self.tagged.where(f"{spec.name} IS NOT NULL").select(f"{spec.name}.*")
+        prefix = _prefix(spec)
+        own = [f"{name} AS {name.removeprefix(prefix)}" for name in self.tagged.columns if name.startswith(prefix)]
+        return self.tagged.where(f"source = '{spec.name}'").selectExpr(*own)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Runner:
 
     def start(self, sources: Sequence[TableSpec], handle: Callable[[MicroBatch], object]) -> StreamingQuery:
         """Read all ``sources`` in one query, so that they share a checkpoint and their tables have one writer."""
-        stream, *others = (self.landing.stream(spec).selectExpr(f"struct(*) AS {spec.name}") for spec in sources)
+        stream, *others = (_tagged(self.landing.stream(spec), spec) for spec in sources)
         for other in others:
             stream = stream.unionByName(other, allowMissingColumns=True)
 
@@ -56,3 +59,11 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.foreachBatch(process).trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+
+def _prefix(spec: TableSpec) -> str:
+    return f"{spec.name}__"
+
+
+def _tagged(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    return lines.selectExpr(f"'{spec.name}' AS source", *[f"{name} AS {_prefix(spec)}{name}" for name in lines.columns])
