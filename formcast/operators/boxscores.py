@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numeric import finite
 from formcast.functions.parsing import duration_minutes, json_integer, json_text, json_type
-from formcast.operators.keyed import first_per_key
+from formcast.operators.keyed import as_dimension, first_per_key
 from formcast.schemas import LINE_KEY, STATS
 
 RECORD_COLUMNS = ("seq", "feed_date", "game_id", "payload")
@@ -98,8 +98,8 @@ def screen_lines(records: DataFrame, games: DataFrame, players: DataFrame) -> Da
     first_fault = F.min_by("line_fault", precedence).over(Window.partitionBy("seq"))
     return (
         lines_or_fault(records)
-        .join(games.selectExpr("game_id", "true AS game_known"), "game_id", "left")
-        .join(players.selectExpr("player_id", "true AS player_known"), "player_id", "left")
+        .join(as_dimension(games).selectExpr("game_id", "true AS game_known"), "game_id", "left")
+        .join(as_dimension(players).selectExpr("player_id", "true AS player_known"), "player_id", "left")
         .withColumn("line_fault", F.expr(line_fault))
         .withColumn("record_fault", F.coalesce("payload_fault", first_fault))
         .drop("game_known", "player_known", "payload_fault", "minutes_type", "minutes_text")

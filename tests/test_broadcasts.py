@@ -42,3 +42,11 @@ def test_stored_keys_are_not_broadcast_to_find_new_rows(spark, warehouse, monkey
     added = stats.insert_new(frame(spark, STATS, [stat("a", 1), stat("b", 1)]))
     assert "Broadcast" not in plans[0]
     assert rows_of(added.rows, "game_id") == [("b",)]
+
+
+def test_many_games_and_players_are_not_broadcast_to_screen_lines(spark, warehouse, games):
+    players = warehouse.table(PLAYERS).replace(spark.range(MANY).selectExpr("id AS player_id", "'' AS player_name"))
+    records = frame(spark, BOXSCORE_FEED, [boxscore(1, "7", [line("7", 3)]), boxscore(2, "8", [line("8", MANY)])])
+    screened = screen_lines(records, games, players.rows)
+    assert "Broadcast" not in plan_of(screened)
+    assert rows_of(screened, "seq", "record_fault") == [(1, None), (2, "unknown_player")]
