@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.feeds import conform_players
-from formcast.operators.keyed import split_by_key, union_all
+from formcast.operators.keyed import as_dimension, split_by_key, union_all
 from formcast.plans import ingest, rosters
 from formcast.queries import sql_parts as sql
 from formcast.queries.sandbox import RUN_DATE, SEASON_SO_FAR, Sandbox
@@ -99,7 +99,7 @@ UNION ALL SELECT policy, 'games', (SELECT count(*) FROM games), (SELECT count(*)
 
 
 def _lines_with_games(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(STATS).join(warehouse.read(GAMES).drop("season"), "game_id", "left")
+    return warehouse.read(STATS).join(as_dimension(warehouse.read(GAMES)).drop("season"), "game_id", "left")
 
 
 def _lines_with_games_sql(listed: str) -> str:

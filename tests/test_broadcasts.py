@@ -50,3 +50,10 @@ def test_many_games_and_players_are_not_broadcast_to_screen_lines(spark, warehou
     screened = screen_lines(records, games, players.rows)
     assert "Broadcast" not in plan_of(screened)
     assert rows_of(screened, "seq", "record_fault") == [(1, None), (2, "unknown_player")]
+
+
+def test_many_games_are_not_broadcast_to_show_loaded_lines(spark, warehouse, games):
+    warehouse.table(STATS).append(frame(spark, STATS, [stat("7", 1), stat("unknown", 1)]))
+    shown = _lines_with_games(warehouse)
+    assert "Broadcast" not in plan_of(shown)
+    assert rows_of(shown, "game_id", "game_date") == [("7", day(0)), ("unknown", None)]
