@@ -30,6 +30,7 @@ from formcast.llm.batches import offsets_of, ranges, run_starts, sliced_by
 from formcast.llm.frames import map_batches, stored
 from formcast.llm.parcels import PARCELS, Columns, deal, merged, opened, pack, shard_of, shuffled, summed, unpack
 from formcast.llm.words import ODD_CONSTANT, mix
+from formcast.operators.keyed import union_all
 
 BEGIN, END, FIRST_WORD, SHORT_KEYS = 0, 1, 2, (1 << 21) - 1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -68,15 +69,31 @@ class TrigramModels:
     loads: Mapping[int, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Wave:
+    """One of ``count`` equal parts of every model's shards."""
+
+    number: int = 0
+    count: int = 1
+
+    def holds(self, group: int, shards: np.ndarray) -> np.ndarray:
+        return (shards.astype(np.int32) + group) % self.count == self.number
+
+
 def train(texts: DataFrame, encode: Encoder, shards: Mapping[int, int]) -> TrigramModels:
     """Train a model per ``group`` on all trigrams of its ``text`` rows, in ``shards[group]`` shards. None is pruned.
 
     ``encode(group, texts)`` runs in tasks and gives the word keys of all texts and the number that each has. Keys
-    from ``FIRST_WORD`` up to ``SHORT_KEYS`` take less room than others, with the same result.
+    from ``FIRST_WORD`` up to ``SHORT_KEYS`` take less room than others, with the same result. Even groups are counted
+    first, and release their shuffle files before the odd ones begin.
     """
-    by_suffix = map_batches(texts.select("group", "text"), lambda rows: _count(rows, encode, shards), PARCELS)
-    by_context = map_batches(shuffled(by_suffix), lambda rows: _adjust(rows, shards), PARCELS)
-    counts = stored(map_batches(shuffled(by_context), lambda rows: _tally(rows, shards), _COUNTS), "ngram-counts")
+
+    def counted(part: DataFrame) -> DataFrame:
+        by_suffix = map_batches(part.select("group", "text"), lambda rows: _count(rows, encode, shards), PARCELS)
+        by_context = map_batches(shuffled(by_suffix), lambda rows: _adjust(rows, shards), PARCELS)
+        return stored(map_batches(shuffled(by_context), lambda rows: _tally(rows, shards), _COUNTS), "ngram-counts")
+
+    counts = union_all(counted(texts.where(F.pmod("group", F.lit(2)) == parity)) for parity in range(2))
     grams, discounts, totals, unknown = counts.where("order > 0"), {}, {}, {}
     for group, order, entries, total, *tally in grams.groupBy("group", "order").sum(*_TALLIES).collect():
         discounts[group, order] = np.array([0, *estimate_discounts(*tally)])
@@ -96,18 +113,23 @@ def train(texts: DataFrame, encode: Encoder, shards: Mapping[int, int]) -> Trigr
     return TrigramModels(encode, counts, discounts, totals, unknown, shared, loads)
 
 
-def costs(texts: DataFrame, models: TrigramModels, lanes_per_shard: Mapping[int, float]) -> DataFrame:
+def costs(
+    texts: DataFrame, models: TrigramModels, lanes_per_shard: Mapping[int, float], wave: Wave = Wave()
+) -> DataFrame:
     """Per ``group`` and ``doc_id``: ``cost``, the negative log-probability of its text, and its ``n_tokens``.
 
     A text's end is a token too. Wordless texts, null ids and groups without a model give no row. A shard is joined
     with its trigrams in ``lanes_per_shard[group]`` lanes, and in more if it holds a very frequent word pair.
+    Only the groups that are given lanes are joined, and of those the shards of ``wave``. The costs and tokens of all
+    waves add up to exactly those of the text.
     """
     encode, discounts, per_word = models.encode, models.discounts, models.per_word
-    totals, unknown, counts = models.totals, models.unknown, models.counts.where("order != 1")
-    lanes = {group: np.ceil(load * lanes_per_shard[group]).astype(np.int64) for group, load in models.loads.items()}
+    totals, unknown, groups = models.totals, models.unknown, models.loads.keys() & lanes_per_shard.keys()
+    lanes = {group: np.ceil(models.loads[group] * lanes_per_shard[group]).astype(np.int64) for group in groups}
+    counts = models.counts.where(F.col("group").isin(*lanes)).where("order != 1")
     asked = texts.where(F.col("group").isin(*lanes) & F.col("doc_id").isNotNull()).select("group", "doc_id", "text")
-    requests = map_batches(asked, lambda rows: _ask(rows, encode, lanes), PARCELS)
-    entries = map_batches(counts, lambda rows: _weigh(rows, discounts, totals, lanes), PARCELS)
+    requests = map_batches(asked, lambda rows: _ask(rows, encode, lanes, wave), PARCELS)
+    entries = map_batches(counts, lambda rows: _weigh(rows, discounts, totals, lanes, wave), PARCELS)
 
     both = entries.withColumn("is_request", F.lit(False)).union(requests.withColumn("is_request", F.lit(True)))
     joined = shuffled(both, "is_request")
@@ -307,20 +329,25 @@ def _entries(order: int, columns: Columns, discounts: np.ndarray, total: int, sh
 
 
 def _weigh(
-    batches: Iterator[pa.RecordBatch], discounts: Discounts, totals: Mapping[int, int], lanes: Mapping[int, np.ndarray]
+    batches: Iterator[pa.RecordBatch],
+    discounts: Discounts,
+    totals: Mapping[int, int],
+    lanes: Mapping[int, np.ndarray],
+    wave: Wave,
 ) -> Iterator[pa.RecordBatch]:
     """Send ratios, backoffs and the shares of long keys to every lane of the shards that need them."""
     for group, order, columns in _stored_counts(batches):
         entries = _entries(order, columns, discounts[group, max(order, 1)], totals[group], len(lanes[group]))
         for places, grams, values in entries:
-            parcels = _deal_grams(group, places, grams, values.astype(np.float32))
+            due = np.flatnonzero(wave.holds(group, places))
+            parcels = _deal_grams(group, places[due], grams.take(due, axis=1), values[due].astype(np.float32))
             shards, first_lanes = parcels["shard"].to_numpy(), offsets_of(lanes[group])
             for lane in range(lanes[group][shards].max(initial=0)):
                 yield _readdressed(parcels, first_lanes[shards] + lane).filter(lanes[group][shards] > lane)
 
 
 def _ask(
-    batches: Iterator[pa.RecordBatch], encode: Encoder, lanes: Mapping[int, np.ndarray]
+    batches: Iterator[pa.RecordBatch], encode: Encoder, lanes: Mapping[int, np.ndarray], wave: Wave
 ) -> Iterator[pa.RecordBatch]:
     """Send each trigram and long key to a lane of its shard. The document decides which, as a repeated task would."""
     for group, batch in sliced_by(batches, "group", "text", _TEXT_BYTES_PER_DEAL):
@@ -329,6 +356,8 @@ def _ask(
         is_long = _is_long(grams[2])
         grams, doc_ids = np.hstack([grams, _grams(END, END, grams[2, is_long])]), np.append(doc_ids, doc_ids[is_long])
         shards = _home(*grams[1:], len(lanes[group]))
+        due = np.flatnonzero(wave.holds(group, shards))
+        grams, doc_ids, shards = grams.take(due, axis=1), doc_ids[due], shards[due]
         places = offsets_of(lanes[group])[shards] + shard_of(doc_ids, 2**31) % lanes[group][shards]
         places = places.astype(np.min_scalar_type(lanes[group].sum()))
         yield _deal_grams(group, places, grams, doc_ids, packed=_packed_by_document)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.batches import sliced_by, slices
 from formcast.llm.frames import broadcast_if_small, distinct_values, map_batches, position_in, stored
-from formcast.llm.kneser_ney import FIRST_WORD, SHORT_KEYS, Encoder, costs, train
+from formcast.llm.kneser_ney import FIRST_WORD, SHORT_KEYS, Encoder, Wave, costs, train
 from formcast.llm.language import MAX_LANGUAGES
 from formcast.llm.parcels import PARCELS, deal, merged, opened, shard_of, shuffled
 from formcast.llm.words import LOWER_CASE, Words
@@ -33,8 +33,8 @@ class QualitySettings:
 
     The other settings do not change the result. Up to ``own_words`` of a language's most frequent words go by their
     rank, which takes less room than the 64-bit hash that every other word goes by. A shard holds the n-grams of about
-    ``shard_words`` words, and the corpus is scored in ``waves``, each of which releases its shuffle files before the
-    next begins.
+    ``shard_words`` words, and each half's shards are joined with its texts in ``waves``, each of which releases its
+    shuffle files before the next begins.
     """
 
     quantile: float = 0.99
@@ -85,10 +85,11 @@ def _log_perplexities(docs: DataFrame, trusted: DataFrame, languages: int, setti
     models = train(training.withColumn("group", 2 * F.col("language") + half), encode, shards)
 
     scored, read = (dict(rows.groupBy("language").count().collect()) for rows in (docs, training))
-    lanes = {group: scored[group // 2] / read[group // 2] / settings.waves / _REQUESTS_PER_ENTRY for group in groups}
+    lanes = {group: scored[group // 2] / read[group // 2] / _REQUESTS_PER_ENTRY for group in groups}
     asked = docs.withColumn("group", 2 * F.col("language") + 1 - half)
-    waves = (asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.waves)) == wave) for wave in range(settings.waves))
-    totals = union_all(stored(costs(wave, models, lanes), "costs") for wave in waves)
+    halves = [{group: lanes[group] for group in groups[first::2]} for first in range(2)]
+    waves = [Wave(number, settings.waves) for number in range(settings.waves)]
+    totals = union_all(stored(costs(asked, models, of_half, wave), "costs") for of_half in halves for wave in waves)
     per_document = totals.groupBy("doc_id", F.expr("int(group DIV 2) AS language"))
     return per_document.agg(F.expr("sum(cost) / sum(n_tokens) AS log_perplexity"))
 

@@ -153,3 +153,18 @@ def test_held_out_labels_are_told_apart(spark, medium_data):
     )
     shares = dict(judged.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas().groupby("quality").kept.mean())
     assert shares[1] > 0.9 and shares[0] < 0.5
+
+
+def test_waves_divide_the_shards_and_add_up_to_the_whole_cost(spark):
+    def encode(group, texts):
+        words = [text.split() for text in texts.to_pylist()]
+        ids = np.array(sum(words, []), np.int64)
+        return np.where(ids < 30, ids, ids << 40), np.array([len(some) for some in words])
+
+    rows = [(n % 2, n, " ".join(map(str, zipf_ids(n, 80)))) for n in range(20)]
+    texts, lanes = documents(spark, rows, "group int, doc_id long, text string"), {0: 1, 1: 2}
+    models = kneser_ney.train(texts.where("doc_id < 14"), encode, {0: 6, 1: 5})
+    whole = {row.doc_id: (row.cost, row.n_tokens) for row in kneser_ney.costs(texts, models, lanes).collect()}
+    first, second = (kneser_ney.costs(texts, models, lanes, kneser_ney.Wave(n, 2)).collect() for n in range(2))
+    pairs = zip(sorted(first), sorted(second), strict=True)
+    assert {one.doc_id: (one.cost + other.cost, one.n_tokens + other.n_tokens) for one, other in pairs} == whole
