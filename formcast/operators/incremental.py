@@ -77,6 +77,6 @@ def current_features(recent: DataFrame, log: DataFrame) -> DataFrame:
     scope = KeyScope(unsettled, "player_id")
     if scope.is_empty:
         return settled
-    theirs = scope.narrow(log).join(as_lookup(unsettled), "player_id", "left_semi")
+    theirs = scope.narrow(log).join(as_dimension(as_lookup(unsettled), scope.count), "player_id", "left_semi")
     features = pregame_features(timeline_of(theirs)).where(HAS_HISTORY).select(*settled.columns)
     return settled.unionByName(unsettled.join(last_per_key(features, ["player_id"], GAME_ORDER), "player_id", "left"))

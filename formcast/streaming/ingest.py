@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formcast.operators.boxscores import distinct_records, first_lines, read_payloads, rejected_records, screen_lines
 from formcast.operators.feeds import announced_games
-from formcast.operators.keyed import KeyScope, as_lookup
+from formcast.operators.keyed import KeyScope, as_dimension, as_lookup
 from formcast.plans.ingest import load_games
 from formcast.plans.intake import quarantine_damage
 from formcast.schemas import (
@@ -101,7 +101,8 @@ class FeedLoader:
         warehouse, scoreboard = self._warehouse, batch.rows(SCOREBOARD_FEED)
         _load_headers(warehouse, batch)
         quarantine_damage(warehouse, batch.lines(BOXSCORE_FEED))
-        announced = as_lookup(announced_games(scoreboard).distinct().toDF("awaited_game_id"))
+        listed = announced_games(scoreboard).toDF("awaited_game_id")
+        announced = as_dimension(as_lookup(listed.distinct()), listed.count())
         released = self._held.read().join(announced, "awaited_game_id", "left_semi")
         offered = batch.rows(BOXSCORE_FEED).unionByName(released, allowMissingColumns=True)
 

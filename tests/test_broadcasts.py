@@ -2,14 +2,17 @@
 
 import pytest
 
+from formcast.operators import keyed
 from formcast.operators.boxscores import screen_lines
 from formcast.operators.features import game_log
+from formcast.operators.incremental import RECENT_LINES, current_features, recent_history
 from formcast.operators.keyed import KeyScope
 from formcast.operators.snapshots import with_game_date
 from formcast.queries.ingest import _lines_with_games
 from formcast.schemas import BOXSCORE_FEED, GAMES, PLAYERS, STATS
+from formcast.session import materialize
 from formcast.sources.table import Table
-from tests.builders import boxscore, day, frame, line, rows_of, stat
+from tests.builders import boxscore, day, frame, game, line, rows_of, stat
 from tests.test_plans import plan_of
 
 MANY = 250_000
@@ -57,3 +60,14 @@ def test_many_games_are_not_broadcast_to_show_loaded_lines(spark, warehouse, gam
     shown = _lines_with_games(warehouse)
     assert "Broadcast" not in plan_of(shown)
     assert rows_of(shown, "game_id", "game_date") == [("7", day(0)), ("unknown", None)]
+
+
+def test_many_benched_players_are_not_broadcast_to_find_their_features(spark, monkeypatch):
+    played = range(3 + RECENT_LINES)
+    lines = frame(spark, STATS, [stat(str(number), 1, minutes=30.0 if number < 3 else None) for number in played])
+    log = materialize(game_log(lines, frame(spark, GAMES, [game(str(number), number) for number in played])), "log")
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    current = current_features(materialize(recent_history(log), "recent"), log)
+    semi_joins = [step for step in plan_of(current).splitlines() if "LeftSemi" in step]
+    assert semi_joins and not any("Broadcast" in step for step in semi_joins)
+    assert rows_of(current, "player_id", "game_id") == [(1, "12")]
