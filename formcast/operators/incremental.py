@@ -14,7 +14,7 @@ from formcast.operators.features import (
     timeline_of,
     trailing_inputs,
 )
-from formcast.operators.keyed import KeyScope, as_dimension, as_lookup, last_per_key, top_per_key
+from formcast.operators.keyed import MAX_BROADCAST_KEYS, KeyScope, as_dimension, as_lookup, last_per_key, top_per_key
 from formcast.schemas import INPUT_TYPES, TableSpec
 
 RECENT_LINES = 2 * HISTORY_LINES
@@ -33,11 +33,17 @@ def history_around(log: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The part of a log that new lines can affect or depend on.
 
     For each of their players, that is the lines from the first new date to the last, and ten on either side.
+    If the players are too many to broadcast, cutting takes a shuffle of the log. Where new lines are dense enough to
+    reach all of it anyway, the further lines are left in instead.
     """
     dated = new_lines.where("game_date IS NOT NULL")
     spans = dated.groupBy("player_id").agg(F.min("game_date").alias("first"), F.max("game_date").alias("last"))
     players = KeyScope(dated, "player_id")
-    theirs = players.narrow(log).join(as_dimension(as_lookup(spans), players.count), "player_id")
+    narrowed, is_many = players.narrow(log), players.count > MAX_BROADCAST_KEYS
+    if is_many and dated.count() * HISTORY_LINES >= narrowed.count():
+        return narrowed.where("game_date IS NOT NULL").select(*log.columns)
+    # Left to choose, Spark would broadcast a well-compressed log of a million lines.
+    theirs = narrowed.join(as_lookup(spans).hint("shuffle_hash" if is_many else "broadcast"), "player_id")
     placed = theirs.withColumn("side", F.expr("int(game_date > last) - int(game_date < first)"))
     nearest_first = [F.when(F.col("side") < 0, F.struct(*GAME_ORDER)).desc(), *GAME_ORDER]
     neighbours = top_per_key(placed.where("side != 0"), ["player_id", "side"], nearest_first, HISTORY_LINES, "distance")

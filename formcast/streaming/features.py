@@ -11,7 +11,7 @@ from formcast.operators.form import current_form
 from formcast.operators.incremental import RECENT_LINE, affected_features, history_around
 from formcast.operators.keyed import KeyScope
 from formcast.schemas import GAMES, INPUT_TYPES, LINE_KEY, LINE_KEY_TYPES, STATS, TableSpec, doubles
-from formcast.session import cached
+from formcast.session import cached, tasks_sized_for
 from formcast.sources.warehouse import Warehouse
 from formcast.streaming.runner import MicroBatch, Runner
 from formcast.streaming.state import Arrivals, LiveTable
@@ -70,8 +70,12 @@ def stream_features(runner: Runner, warehouse: Warehouse) -> StreamingQuery:
     lines, features = Arrivals(warehouse, FEATURE_LINES), LiveTable(warehouse, LIVE_FEATURES).create()
 
     def revise(batch: MicroBatch) -> None:
-        log = _take_in(batch, warehouse, lines)
-        with cached(history_around(log, log.where("is_new"))) as history:
+        with tasks_sized_for(batch.tagged.sparkSession, batch.tagged.count()):
+            log = _take_in(batch, warehouse, lines)
+        with (
+            tasks_sized_for(log.sparkSession, log.count()),
+            cached(history_around(log, log.where("is_new"))) as history,
+        ):
             features.apply(affected_features(history), batch.label, keep=HAS_HISTORY)
 
     return runner.start([STATS], revise)

@@ -53,17 +53,28 @@ class LiveTable:
 
     def read(self, scope: KeyScope | None = None) -> DataFrame:
         """The current rows, or with a ``scope`` on a key column at least those within it."""
-        changes = scope.narrow(self._log.read()) if scope else self._log.read()
-        return self._newest(changes).where("NOT removed").select(*self._spec.columns)
+        newest = self._newest(scope.narrow(self._log.read())) if scope else self._newest_of_all()
+        return newest.where("NOT removed").select(*self._spec.columns)
 
     def has_applied(self, label: str) -> bool:
         return self._log.version().tag == label
 
     def apply(self, changes: DataFrame, label: str | None = None, keep: str = "true") -> Written:
-        """Make each of ``changes`` the current row of its key, or remove the key where ``keep`` does not hold."""
+        """Make each of ``changes`` the current row of its key, or remove the key where ``keep`` does not hold.
+
+        ``changes`` must not repeat a key.
+        """
         self._log.merge_folders(math.inf, self._newest)
         logged = changes.selectExpr("*", f"NOT ({keep}) AS removed", f"{self._log.version().number} AS revision")
         return self._log.append(logged, label)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._spec.key, ["revision"])
+
+    def _newest_of_all(self) -> DataFrame:
+        """The last batch's changes are current as they stand, so only their keys are shuffled."""
+        version = self._log.require()
+        changes, is_last = self._log.read(version), F.col("revision") == version.number - 1
+        last = changes.where(is_last)
+        unrevised = changes.where(~is_last).join(last.hint("merge"), list(self._spec.key), "left_anti")
+        return last.unionByName(self._newest(unrevised))
