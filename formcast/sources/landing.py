@@ -15,6 +15,8 @@ from formcast.sources.files import Folder
 from formcast.sources.table import empty_rows
 
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A compressed file is read by one task, so each is kept short.
+_JSON_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 10_000}
 _ORIGIN_TYPES = {"file": "string", "file_size": "bigint", "landed_ts": "timestamp", "damaged_text": "string"}
 _FILE = ["_metadata.file_path AS file", "_metadata.file_size AS file_size"]
 
@@ -71,7 +73,8 @@ class Landing:
 
     def deliver(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land rows as new files, for instance to load an archived feed again."""
-        rows.selectExpr(*spec.columns).write.save(self.folder(spec), spec.file_format, "append", **_WRITE_OPTIONS)
+        options = _WRITE_OPTIONS | (_JSON_OPTIONS if spec.file_format == "json" else {})
+        rows.selectExpr(*spec.columns).write.save(self.folder(spec), spec.file_format, "append", **options)
 
     def _is_absent(self, spec: TableSpec) -> bool:
         root = Folder(self.spark, self.root)
