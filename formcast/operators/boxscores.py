@@ -15,6 +15,9 @@ from formcast.schemas import LINE_KEY, STATS
 
 RECORD_COLUMNS = ("seq", "feed_date", "game_id", "payload")
 
+# Two full benches. It only serves to divide the work before any payload has been parsed.
+LINES_PER_GAME = 30
+
 # What can be wrong with a payload, and with a line. A record is rejected for the first of these that applies.
 PAYLOAD_FAULTS = ("fetch_failed", "malformed", "empty")
 LINE_FAULTS = ("null_key", "unknown_game", "unknown_player")

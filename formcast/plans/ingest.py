@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formcast.operators.boxscores import (
+    LINES_PER_GAME,
     PAYLOAD_FAULTS,
     distinct_records,
     first_lines,
@@ -33,7 +34,7 @@ from formcast.schemas import (
     SCOREBOARD_FEED,
     STATS,
 )
-from formcast.session import cached, materialize
+from formcast.session import cached, materialize, tasks_sized_for
 from formcast.sources.landing import Landing, intact
 from formcast.sources.warehouse import Warehouse
 
@@ -62,8 +63,9 @@ def backfill(landing: Landing, warehouse: Warehouse, start: date, end: date) ->
         report = IngestReport(load_games(warehouse, scoreboard), LoadCounts(0, 0, 0))
         quarantine_damage(warehouse, scanned)
         if report.games.attempted > report.games.rejected:
-            boxscores = boxscores_of(announced_games(scoreboard), landing, warehouse)
-            report = report._replace(lines=load_boxscores(warehouse, boxscores))
+            with tasks_sized_for(warehouse.spark, report.games.attempted * LINES_PER_GAME):
+                boxscores = boxscores_of(announced_games(scoreboard), landing, warehouse)
+                report = report._replace(lines=load_boxscores(warehouse, boxscores))
     log.info("loaded %s to %s: %s", start, end, report)
     return report
 

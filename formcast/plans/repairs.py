@@ -12,6 +12,7 @@ from formcast.model.bundle import ModelStore
 from formcast.operators.audits import stat_corrections
 from formcast.operators.boxscores import (
     LINE_FAULTS,
+    LINES_PER_GAME,
     PAYLOAD_FAULTS,
     first_lines,
     parse_lines,
@@ -24,7 +25,7 @@ from formcast.operators.incremental import affected_features, history_around
 from formcast.operators.keyed import KeyScope, first_per_key
 from formcast.plans.scoring import score_rows
 from formcast.schemas import FEATURES, GAMES, LINE_KEY, PLAYERS, PREDICTIONS, REJECTED_BOXSCORES, STATS
-from formcast.session import cached, materialize
+from formcast.session import cached, materialize, tasks_sized_for
 from formcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,7 @@ def retry_quarantine(warehouse: Warehouse) -> DataFrame:
     precedence = F.array_position(F.lit([*PAYLOAD_FAULTS, *LINE_FAULTS]), F.col("reason"))
     held = quarantine.read(quarantine.version()).withColumn("precedence", precedence)
     with (
+        tasks_sized_for(warehouse.spark, held.count() * LINES_PER_GAME),
         cached(first_per_key(held, ["seq"], ["precedence"]).withColumnRenamed("reason", "first_reason")) as records,
         cached(screen_lines(records, warehouse.read(GAMES), warehouse.read(PLAYERS))) as screened,
     ):
