@@ -135,17 +135,26 @@ LEFT JOIN picks USING (as_of_date, game_id, player_id)
 LEFT JOIN ({LIKELIEST_AND_SAFEST_SQL}) choices USING (as_of_date, game_id)
 """
 
+# The hints hash the one row per player and stream the long tables past it, which would otherwise be sorted whole.
 _LATEST_FORECASTS = """
+WITH played AS (
+    SELECT /*+ SHUFFLE_HASH(latest) */ latest.*, points, team_id
+    FROM v_player_features_latest latest
+    LEFT JOIN player_game_stats line ON line.game_id = latest.game_id AND line.player_id = latest.player_id
+),
+scored_latest AS (
+    SELECT /*+ SHUFFLE_HASH(played) */ played.*, mu_pts, sigma_pts, conf20, model_version
+    FROM played
+    LEFT JOIN predictions_daily forecast ON forecast.game_id = played.game_id
+         AND forecast.player_id = played.player_id AND forecast.as_of_date = played.as_of_date
+)
 SELECT latest.player_id, latest.as_of_date, latest.game_id, rolling_pts_10, player_name, game_date, points,
        own.team_name, opponent.team_name AS opponent_name, mu_pts, sigma_pts, conf20, model_version
-FROM v_player_features_latest latest
+FROM scored_latest latest
 LEFT JOIN players ON players.player_id = latest.player_id
 LEFT JOIN games ON games.game_id = latest.game_id
-LEFT JOIN player_game_stats line ON line.game_id = latest.game_id AND line.player_id = latest.player_id
-LEFT JOIN teams own ON own.team_id = line.team_id
+LEFT JOIN teams own ON own.team_id = latest.team_id
 LEFT JOIN teams opponent ON opponent.team_id = latest.opponent_team_id
-LEFT JOIN predictions_daily forecast ON forecast.as_of_date = latest.as_of_date
-     AND forecast.game_id = latest.game_id AND forecast.player_id = latest.player_id
 """
 
 
