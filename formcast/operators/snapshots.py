@@ -20,6 +20,8 @@ def snapshot(table: DataFrame, day: date) -> DataFrame:
 def as_snapshots(features: DataFrame, start: date, end: date) -> DataFrame:
     """Repeat each feature row for the run dates from ``start`` through ``end`` on which its game had taken place."""
     first_seen = F.greatest("game_date", F.lit(start))
+    if start == end:
+        return features.where(first_seen <= end).withColumn("as_of_date", F.lit(end))
     return features.withColumn("as_of_date", F.explode(F.when(first_seen <= end, F.sequence(first_seen, F.lit(end)))))
 
 

@@ -222,21 +222,27 @@ class Table:
         return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
 
     def _located(self, version: Version) -> DataFrame:
-        """The rows of a version, each with the ``_file`` that it lies in. A filter on that skips whole files."""
+        """The rows of a version, each with the ``_file`` that it lies in.
+
+        A filter on that skips whole files, but Spark tests it again on every row that it reads. So folders that have
+        lost no file are read without one.
+        """
         spec, data = self.spec, f"{self.path}/data"
+        thinned, is_live = set(map(_folder_of, version.dropped)), ~F.col("_file").isin(*version.dropped)
         parts = []
         if version.adopted:
             within = f", '/{spec.partition}=', string({spec.partition})" if spec.partition else ""
             file = f"concat('{_ADOPTED}'{within}, '/', _metadata.file_path) AS _file"
             rows = self.spark.read.schema(spec.ddl).parquet(version.adopted)
-            parts.append(rows.where(f"NOT {self._on_dates(version.superseded)}").selectExpr(*spec.columns, file))
-        if version.folders:
-            file = f"substring_index(_metadata.file_path, '/', {-3 if spec.partition else -2}) AS _file"
-            reader = self.spark.read.schema(f"{spec.ddl}, write string").option("basePath", data)
-            rows = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
-            parts.append(rows.selectExpr(*spec.columns, file))
-        located = union_all(parts or [empty_rows(self.spark, spec).withColumn("_file", F.lit(""))])
-        return located.where(~F.col("_file").isin(*version.dropped)) if version.dropped else located
+            rows = rows.where(f"NOT {self._on_dates(version.superseded)}").selectExpr(*spec.columns, file)
+            parts.append(rows.where(is_live) if version.dropped else rows)
+        for is_thinned in (False, True):
+            if paths := [f"{data}/{folder}" for folder in version.folders if (folder in thinned) == is_thinned]:
+                file = f"substring_index(_metadata.file_path, '/', {-3 if spec.partition else -2}) AS _file"
+                reader = self.spark.read.schema(f"{spec.ddl}, write string").option("basePath", data)
+                rows = reader.parquet(*paths).selectExpr(*spec.columns, file)
+                parts.append(rows.where(is_live) if is_thinned else rows)
+        return union_all(parts or [empty_rows(self.spark, spec).withColumn("_file", F.lit(""))])
 
     def _displace(
         self, version: Version, stored: DataFrame, keys: DataFrame, scope: KeyScope | None

@@ -2,11 +2,12 @@
 
 import re
 
-from formcast.operators.snapshots import latest_per_player
+from formcast.operators.snapshots import as_snapshots, latest_per_player
 from formcast.plans.dashboard import query_warehouse
 from formcast.queries.reports import _LATEST_FORECASTS
 from formcast.schemas import FEATURES, GAMES, PREDICTIONS, STATS
-from tests.builders import complete_inputs, frame, game, keyed, rows_of, stat, store
+from formcast.sources.warehouse import Warehouse
+from tests.builders import complete_inputs, day, frame, game, keyed, rows_of, stat, store
 from tests.test_plans import plan_of
 
 
@@ -38,3 +39,21 @@ def test_lines_and_predictions_are_not_sorted_to_look_up_the_latest(warehouse, c
     answer = query_warehouse(warehouse, _LATEST_FORECASTS)
     assert not re.search(r"SortMergeJoin \[[^\]]*game_id[^\]]*player_id", plan_of(answer))
     assert rows_of(answer, "player_id", "game_id", "points", "mu_pts") == [(1, "b", 7, 9.0), (2, "a", None, None)]
+
+
+def test_rows_written_over_an_adopted_table_are_read_without_a_test_of_their_file(spark, tmp_path):
+    stored = [keyed(0, "a", 1, mu_pts=1.0), keyed(0, "a", 2, mu_pts=2.0), keyed(1, "a", 1, mu_pts=3.0)]
+    frame(spark, PREDICTIONS, stored).coalesce(1).write.parquet(str(tmp_path / "outside"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.table(PREDICTIONS).create(adopt=str(tmp_path / "outside"))
+    warehouse.create_tables()
+    warehouse.table(PREDICTIONS).upsert(frame(spark, PREDICTIONS, [keyed(0, "a", 1, mu_pts=9.0)]))
+    answer = query_warehouse(warehouse, "SELECT mu_pts FROM predictions_daily")
+    assert "substring_index" not in plan_of(answer)
+    assert rows_of(answer) == [(2.0,), (3.0,), (9.0,)]
+
+
+def test_a_single_snapshot_builds_no_list_of_dates_for_each_row(spark):
+    dated = as_snapshots(frame(spark, GAMES, [game("a", 0), game("b", 1), game("c", 2)]), day(1), day(1))
+    assert "Generate" not in plan_of(dated)
+    assert rows_of(dated, "game_id", "as_of_date") == [("a", day(1)), ("b", day(1))]
