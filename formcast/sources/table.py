@@ -24,6 +24,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.operators.bloom import MAX_FILTER_VALUES, bloom_filter
 from formcast.operators.keyed import MAX_BROADCAST_KEYS, KeyScope, union_all
 from formcast.schemas import TableSpec
 from formcast.session import cached, configured
@@ -255,7 +256,7 @@ class Table:
             if not (count := sum(collisions.values())):
                 return version, 0
             neighbours = stored.where(F.col("_file").isin(*collisions))
-            rewritten = self._write(neighbours.join(_sized(displaced.select(*key), count), key, "left_anti"))
+            rewritten = self._write_others(neighbours, displaced.select(*key), count)
         dropped = {*version.dropped, *collisions}
         emptied = [
             folder
@@ -264,6 +265,20 @@ class Table:
         ]
         return dataclasses.replace(version, dropped=sorted(dropped)).without(emptied).plus(rewritten.folders), count
 
+    def _write_others(self, rows: DataFrame, keys: DataFrame, count: int) -> Written:
+        """Write stored ``rows`` again, less the ``count`` of them that have these keys.
+
+        Where most of many rows go, as when a day is run again, the keys alone are compared first. Whole rows are then
+        shuffled only if they may be among those that stay.
+        """
+        key, gone = list(self.spec.key), _sized(keys, count)
+        if count <= MAX_BROADCAST_KEYS or (others := rows.count() - count) > min(count, MAX_FILTER_VALUES):
+            return self._write(rows.join(gone, key, "left_anti"))
+        with cached(rows.join(gone, key, "left_anti").select(F.struct(*key).alias("_key"))) as staying:
+            may_stay = bloom_filter(staying.select(F.xxhash64("_key").alias("hash")), others)
+            narrowed = rows.where(may_stay(F.xxhash64(F.struct(*key))))
+            return self._write(narrowed.join(_sized(staying, others), F.struct(*key) == F.col("_key"), "left_semi"))
+
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/data/{name}")
 
