@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -62,6 +64,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1)
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. In a reused worker, Arrow and glibc would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of rows that are equal in all ``columns`` begins."""
     begins = np.zeros(len(columns[0]), bool)

@@ -15,11 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from formcast.llm.batches import offsets_of, ranges, run_starts, sliced_by, slices
-from formcast.llm.frames import distinct_values, map_batches, position_in, with_fields
+from formcast.llm.frames import column_function, distinct_values, map_batches, position_in, with_fields
 from formcast.llm.parcels import PARCELS, deal, merged, opened, shard_of, shuffled, unpack
 from formcast.llm.scripts import FEATURE_BITS, LONGEST_GRAM, SCRIPT_COUNT, Alphabet, Spelling, alphabet
 
@@ -91,7 +89,7 @@ def identify_languages(
         spellings = (Spelling(texts[rows], tables) for rows in slices(texts, 2 << 20))
         return pa.concat_arrays([_predict(words, known, switch_penalty, word_limit) for words in spellings])
 
-    return with_fields(docs, F.arrow_udf(predict, from_arrow_type(_PREDICTION))("text"))
+    return with_fields(docs, column_function(predict, _PREDICTION)("text"))
 
 
 def drop_misfits(
@@ -118,7 +116,7 @@ def drop_misfits(
             verdicts[rows] &= np.bincount(words.owners, shortfalls, len(words.counts)) <= allowance
         return pa.array(verdicts)
 
-    return docs.where(F.arrow_udf(fits, "boolean")("text", "lang_pred"))
+    return docs.where(column_function(fits, pa.bool_())("text", "lang_pred"))
 
 
 def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:

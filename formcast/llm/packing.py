@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.batches import binary_array, offsets_of, ranges, sliced
+from formcast.llm.batches import binary_array, offsets_of, ranges, release_memory, sliced
 from formcast.llm.bin_search import best_fit_decreasing, improve
 from formcast.llm.frames import map_batches, map_groups, stored
 from formcast.llm.tokens import TextEncoder
@@ -44,6 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
             lengths = np.minimum(ends, capacity)
             packed = binary_array(ids, 4 * offsets_of(lengths))
             yield pa.record_batch([batch["doc_id"].take(owner), piece, ends - lengths, lengths, packed], _PIECES)
+            release_memory()
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, _PIECES)
 

@@ -52,6 +52,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own cache of words is held by each thread and outlives the model, so a reused worker would gain one
+        # with every job. Clearing it frees nothing.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._by_word = splits_into_words(json.loads(definition))
         self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.empty(0, np.uint32), np.empty(0, np.int32)
 
